@@ -101,6 +101,7 @@ def _account_months(postings: DataFrame, is_new: Column) -> DataFrame:
     position = F.struct(*posting_order())
     next_month = Window.partitionBy(*ACCOUNT).orderBy(F.asc_nulls_last("month"))
     gains_sweep = F.col("ends_in_credit") & F.lead("first.is_new").over(next_month)
+    is_touched = F.col("has_new") | gains_sweep.eqNullSafe(True)
     return (
         postings.where(all_present(ACCOUNT))
         .groupBy(*ACCOUNT, year_month("datetime").alias("month"))
@@ -109,7 +110,7 @@ def _account_months(postings: DataFrame, is_new: Column) -> DataFrame:
             F.min_by(F.struct(*_FEE_COLUMNS, is_new.alias("is_new")), position).alias("first"),
             F.max_by(is_credit(), position).alias("ends_in_credit"),
         )
-        .select(*ACCOUNT, "month", "first", (F.col("has_new") | gains_sweep).alias("is_touched"))
+        .select(*ACCOUNT, "month", "first", is_touched.alias("is_touched"))
     )
 
 
@@ -122,20 +123,23 @@ def _months_to_refresh(
         .where(F.col("datetime").isNotNull())
         .withColumn("month", year_month("datetime"))
     )
-    touched = spans.where("is_touched").drop("first")
+    # A new entry can add matches to its id only if its account has postings in that month.
+    may_change_matches = F.col("is_touched") | (is_new & F.col("is_touched").isNotNull())
     without_id = F.when(F.col("transaction_id").isNull(), F.col("month"))
+    is_stale = F.col("may_change") | F.array_contains("new_months", F.col("month"))
     # One row per pair of months that share a transaction id, so the calendar bounds the result.
     ties = (
-        lookup(dated, touched, [*ACCOUNT, "month"], row_id="entry_id")
+        lookup(dated, spans.drop("first"), [*ACCOUNT, "month"], row_id="entry_id")
         .groupBy("transaction_id", without_id)
         .agg(
             F.collect_set("month").alias("months"),
-            F.max(is_new | F.col("is_touched").isNotNull()).alias("is_stale"),
+            F.collect_set(F.when(is_new, F.col("month"))).alias("new_months"),
+            F.max(may_change_matches).alias("may_change"),
         )
         .withColumn("month", F.explode("months"))
         .withColumn("source", F.explode("months"))
         .groupBy("month", "source")
-        .agg(F.max("is_stale").alias("is_stale"))
+        .agg(F.max(is_stale).alias("is_stale"))
         .collect()
     )
     stale = {tie.month for tie in ties if tie.is_stale}

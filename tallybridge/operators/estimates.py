@@ -24,18 +24,17 @@ def active_clients(postings: DataFrame, precision_bits: int = 14) -> DataFrame:
         postings.where(is_credit() & all_present(["client_name", "provider_name", "datetime"]))
         .groupBy("provider_name", year_month("datetime").alias("year_month"))
         .agg(F.count("*").alias("n_credits"), clients.alias("clients"))
-        .withColumns(
-            {
-                "n_clients": F.hll_sketch_estimate("clients"),
-                "n_clients_to_date": F.hll_sketch_estimate(
-                    F.hll_union_agg("clients").over(to_date)
-                ),
-            }
-        )
-        .drop("clients")
+        .withColumn("clients_to_date", F.hll_union_agg("clients").over(to_date))
+        .withColumns({f"n_{name}": _estimate(name) for name in ("clients", "clients_to_date")})
+        .drop("clients", "clients_to_date")
     )
 
 
+def _estimate(sketch: str) -> Column:
+    """A sketch that was never merged estimates from the order of its input, so merge it first."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def deposit_quantiles(postings: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Credit quantiles per bank and currency: real credits, within ``1 / accuracy`` in rank."""
     group = ["provider_name", "currency"]

@@ -23,7 +23,7 @@ from tallybridge.operators.matching import PAYMENT
 from tallybridge.plans.hot_keys import min_slice_rows
 from tallybridge.plans.sequences import running_count, running_max
 from tallybridge.plans.shipping import ship_with_tasks
-from tallybridge.plans.storage import checkpointed
+from tallybridge.plans.storage import checkpointed, staged
 
 ship_with_tasks(__name__)
 
@@ -48,13 +48,13 @@ def pair_on_time_lines(items: DataFrame, keys: Sequence[str], reach: int) -> Dat
         linked = checkpointed(_linked_items(items, keys, reach, max_depth))
         links = _pair_in_blocks(linked, keys, reach, max_depth, shifted=pass_no % 2 == 1)
         spills = F.col("place") > max_depth * _STACKS_PER_BLOCK // 2
-        if linked.where(spills | (F.col("depth") > max_depth)).isEmpty():
+        if linked.where(spills | (F.col("depth") >= max_depth)).isEmpty():
             return reduce(DataFrame.union, accepted, links)
         links = checkpointed(links.union(_pair_facing_stacks(linked, keys, max_depth)))
         accepted.append(links)
         ends = links.selectExpr("stack(2, true, posting_id, false, entry_id) AS (is_credit, item_id)")
         still_open = linked.join(ends, ["is_credit", "item_id"], "left_anti")
-        items = checkpointed(still_open.select(*keys, *LINE_ORDER))
+        items = staged(still_open.select(*keys, *LINE_ORDER), "open-items")
 
 
 def _linked_items(items: DataFrame, keys: Sequence[str], reach: int, max_depth: int) -> DataFrame:
@@ -142,6 +142,9 @@ def _certain_links(
     """
     before = [-math.inf if at is None else at for at in before]
     after = [math.inf if at is None else at for at in after]
+    if items[-1]["depth"] == max_depth:
+        # The rest of a cut-off stack is no rival, because the block ends when its top is used up.
+        after[items[-1]["is_credit"]] = math.inf
     stacks = [deque(s) for _, s in groupby(items, lambda item: (item["at"], item["is_credit"]))]
     previous, following = list(range(-1, len(stacks) - 1)), list(range(1, len(stacks) + 1))
     queue = []

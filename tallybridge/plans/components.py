@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.plans.joins import lookup
-from tallybridge.plans.storage import checkpointed
+from tallybridge.plans.storage import checkpointed, staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,11 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         steps.append(leaders)
         contracted = _follow(_follow(edges, edges, "a", "b", leaders), edges, "b", "a", leaders)
         led_a, led_b = F.col("a_leader"), F.col("b_leader")
-        edges = checkpointed(
-            contracted.where(led_a != led_b)
-            .select(F.least(led_a, led_b).alias("a"), F.greatest(led_a, led_b).alias("b"))
-            .distinct()
-        )
+        ends = F.least(led_a, led_b).alias("a"), F.greatest(led_a, led_b).alias("b")
+        edges = staged(contracted.select(*ends).where(a != b).distinct(), "edges")
         if edges.isEmpty():
             break
 

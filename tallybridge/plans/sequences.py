@@ -18,6 +18,7 @@ from tallybridge.plans.hot_keys import HotKeys, attach_bounded, find_hot_keys
 from tallybridge.plans.storage import checkpointed
 
 _SLICE = "_slice"
+_IS_HOT = "_is_hot"
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -109,7 +110,7 @@ class Sequences:
     @property
     def rows(self) -> DataFrame:
         """The rows, with all columns added so far."""
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(_SLICE, _IS_HOT)
 
     def scan(self, **scans: Scan) -> Sequences:
         """Add one column per scan. Successive calls share one shuffle."""
@@ -122,8 +123,9 @@ class Sequences:
 
         carried = {name: f"_carried_{name}" for name in scans}
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        summaries = (
-            rows.where(F.col(_SLICE).isNotNull())
+        # Left lazy, the summaries would double the size of the plan with every further scan.
+        summaries = checkpointed(
+            rows.where(_IS_HOT)
             .groupBy(*groups)
             .agg(*[scans[name].summary(name, _position(self.order)).alias(name) for name in scans])
             .withColumns({carried[name]: scans[name].across(name, slices) for name in scans})
@@ -163,12 +165,15 @@ def _position(order: Sequence[Column | str]) -> Column:
 
 
 def _with_slice(rows: DataFrame, hot: HotKeys, position: Column) -> DataFrame:
-    """Count the cut points below each row of a hot group by binary search; null for the others."""
+    """Number each row's slice by a binary search among the cut points of its group.
+
+    Never filter on the slice number: pushing such a filter down inlines every step into the next.
+    """
     cuts, found = F.col("_cuts"), F.col(_SLICE)
-    rows = hot.with_cuts(rows, "_cuts").withColumn(_SLICE, F.when(cuts.isNotNull(), 0))
+    rows = hot.with_cuts(rows, "_cuts").withColumns(
+        {_IS_HOT: cuts.isNotNull(), _SLICE: F.lit(0), "_position": position}
+    )
     for bit in reversed(range(hot.most_cuts.bit_length())):
-        further = found + (1 << bit)
-        rows = rows.withColumn(
-            _SLICE, F.when(F.get(cuts, further - 1) < position, further).otherwise(found)
-        )
-    return rows.drop("_cuts")
+        is_beyond = F.get(cuts, found + (2**bit - 1)) < F.col("_position")
+        rows = rows.withColumn(_SLICE, found + F.when(is_beyond, 2**bit).otherwise(0))
+    return rows.drop("_cuts", "_position")

@@ -34,7 +34,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like ``checkpointed``, but as Parquet: for wide rows whose readers each need few columns."""
+    """Like ``checkpointed``, but as a Parquet table, whose readers skip the columns they ignore.
+
+    Loops use this as well. A checkpoint inherits the size estimate of its plan, which joins
+    multiply from pass to pass until planning itself runs out of memory; a table has a true size.
+    """
     path = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
