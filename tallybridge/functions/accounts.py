@@ -21,9 +21,11 @@ def all_present(names: Iterable[str]) -> Column:
     return reduce(and_, [F.col(name).isNotNull() for name in names])
 
 
-def account_holder(account: str = "account_name", suffix: int = ACCOUNT_SUFFIX_LENGTH) -> Column:
+def account_holder(
+    account: Column | str = "account_name", suffix: int = ACCOUNT_SUFFIX_LENGTH
+) -> Column:
     """The client name in a register account; empty if the account is no longer than its suffix."""
-    return F.left(F.col(account), F.length(account) - suffix)
+    return F.left(account, F.length(account) - suffix)
 
 
 def parent_client(client: Column | str) -> Column:

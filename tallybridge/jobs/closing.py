@@ -10,10 +10,11 @@ from tallybridge.operators import reports
 from tallybridge.operators.fee_audit import audit_rates
 from tallybridge.operators.ledger import BASE_KEY, base_from_fees, reconciled_fees
 from tallybridge.operators.reconciliation import ROW_IDS, reconcile
+from tallybridge.plans.concurrency import side_by_side
 from tallybridge.plans.storage import checkpointed
 from tallybridge.sinks.datasets import write_csv, write_parquet
 from tallybridge.sources.currencies import ISO_CURRENCIES
-from tallybridge.sources.deliveries import read_archives, read_register_exports
+from tallybridge.sources.deliveries import has_table, read_archives, read_register_exports
 
 
 def close_books(
@@ -34,20 +35,32 @@ def close_books(
     again. Besides those of ``merge_archives`` and ``load_exports``, the datasets are
     ``reconciliation``, ``fee_audit``, ``monthly_base``, ``turnover_report`` and ``type_report``.
     """
-    if f"{output_dir.rstrip('/')}/".startswith(f"{input_dir.rstrip('/')}/"):
-        raise ValueError("the output folder must lie outside the input folder")
+    is_nested = f"{output_dir}/".startswith(f"{input_dir.rstrip('/')}/")
+    if is_nested and not has_table(spark, input_dir, "register_files"):
+        raise ValueError("write outside the input folder, or the next run would read the output")
     options = {"currencies": currencies, "strict": strict}
-    postings = merge_archives(read_archives(spark, input_dir), output_dir, **options)
-    entries = load_exports(read_register_exports(spark, input_dir), output_dir, **options)
+    postings, entries = side_by_side(
+        spark,
+        lambda: merge_archives(read_archives(spark, input_dir), output_dir, **options),
+        lambda: load_exports(read_register_exports(spark, input_dir), output_dir, **options),
+    )
     postings = postings.withColumn("posting_id", F.struct(*ARCHIVE_RECORD))
     entries = entries.withColumn("entry_id", F.struct(*EXPORT_RECORD))
 
-    reconciliation = publish_rows(reconcile(postings, entries), output_dir, "reconciliation")
-    write_csv(audit_rates(reconciliation, tariffs).drop(*ROW_IDS), output_dir, "fee_audit")
-    base = base_from_fees(entries, reconciled_fees(reconciliation), tariffs, company, banks)
-    base = publish_monthly_base(base, output_dir)
-    publish_type_report(base, output_dir)
-    return publish_turnover_report(base, output_dir)
+    reconciliation = checkpointed(reconcile(postings, entries).drop(*ROW_IDS))
+    totals = base_from_fees(entries, reconciled_fees(reconciliation), tariffs, company, banks)
+    base, *_ = side_by_side(
+        spark,
+        lambda: publish_monthly_base(totals, output_dir),
+        lambda: write_csv(reconciliation, output_dir, "reconciliation"),
+        lambda: write_csv(audit_rates(reconciliation, tariffs), output_dir, "fee_audit"),
+    )
+    turnover, _ = side_by_side(
+        spark,
+        lambda: publish_turnover_report(base, output_dir),
+        lambda: publish_type_report(base, output_dir),
+    )
+    return turnover
 
 
 def publish_rows(rows: DataFrame, output_dir: str, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallybridge.functions.accounts import all_present, is_credit
-from tallybridge.functions.times import moment, year_month
+from tallybridge.functions.times import moment, month_of, year_month
 from tallybridge.operators.ledger import (
     BASE_KEY,
     BASE_MEASURES,
@@ -21,7 +21,7 @@ from tallybridge.operators.ledger import (
 )
 from tallybridge.operators.matching import keyed_entries, with_provider_labels
 from tallybridge.operators.sweeps import ACCOUNT, posting_order
-from tallybridge.plans.joins import lookup
+from tallybridge.plans.joins import broadcast_if_small, lookup
 from tallybridge.plans.storage import checkpointed
 from tallybridge.schemas import TEXT, TIME, TOTAL, schema_of
 from tallybridge.sinks.standing import StandingTable
@@ -63,17 +63,10 @@ def refresh_feed(
     'changed' or 'same'; it is stored with the figures, so a repeated refresh reports it again.
     """
     feed = stored_feed(postings.sparkSession, output_dir)
-    is_new = F.col("loaded_at") >= moment(since)
-    spans = checkpointed(_account_months(postings, is_new))
-    stale, sources = _months_to_refresh(entries, spans, is_new)
+    stale, sources = _months_to_refresh(postings, entries, F.col("loaded_at") >= moment(since))
     state = F.when(F.col("state_since") == moment(since), F.col("row_state")).otherwise("same")
     if stale:
-        # The last credit of a month may be swept by its account's first posting in a later one.
-        sweeps = spans.where(~F.col("month").isin(sources).eqNullSafe(True))
-        context = _in_months(postings, sources).select(*ACCOUNT, *_FEE_COLUMNS).unionByName(
-            sweeps.select(*ACCOUNT, *[f"first.{name}" for name in _FEE_COLUMNS])
-        )
-        fees = fees_by_transaction(context, _in_months(entries, sources))
+        fees = fees_by_transaction(_with_sweeps(postings, sources), _in_months(entries, sources))
         fresh = base_from_fees(_in_months(entries, stale), fees, tariffs, company)
 
         figures = F.struct(*BASE_MEASURES)
@@ -96,51 +89,78 @@ def _in_months(rows: DataFrame, months: Sequence[str]) -> DataFrame:
     return rows.where(not_older & year_month("datetime").isin(list(months)))
 
 
+def _with_sweeps(postings: DataFrame, months: Sequence[str]) -> DataFrame:
+    """The postings of these months, and all that could sweep a credit at the end of one.
+
+    Those are each account's first posting in every other, later month, and its first undated one.
+    """
+    month = year_month("datetime")
+    first = F.min_by(F.struct(*_FEE_COLUMNS), F.struct(*posting_order()))
+    openers = (
+        postings.where(month.isNull() | ((month > min(months)) & ~month.isin(list(months))))
+        .groupBy(*ACCOUNT, month)
+        .agg(first.alias("first"))
+        .select(*ACCOUNT, "first.*")
+    )
+    return _in_months(postings, months).select(openers.columns).union(checkpointed(openers))
+
+
+def _months_to_refresh(
+    postings: DataFrame, entries: DataFrame, is_new: Column
+) -> tuple[list[str], list[str]]:
+    """The months that may be stale, and all months whose matches feed into those."""
+    spans = checkpointed(_account_months(postings, is_new))
+    dated = keyed_entries(with_provider_labels(entries)).where(F.col("datetime").isNotNull())
+    dated = dated.withColumn("month", month_of("datetime"))
+    touched = spans.where("is_touched").select("month").union(dated.where(is_new).select("month"))
+    # One row per pair of months, so the calendar bounds what is collected.
+    ties = (
+        _months_sharing_ids(dated, spans, is_new)
+        .union(touched.dropna().select("month", "month", F.lit(True)))
+        .groupBy("month", "source")
+        .agg(F.max("is_stale").alias("is_stale"))
+        .withColumns({name: year_month(name) for name in ("month", "source")})
+        .collect()
+    )
+    stale = {tie.month for tie in ties if tie.is_stale}
+    return sorted(stale), sorted({tie.source for tie in ties if tie.month in stale})
+
+
 def _account_months(postings: DataFrame, is_new: Column) -> DataFrame:
-    """Per account and month, its ``first`` posting and whether its credits or fees may differ."""
-    position = F.struct(*posting_order())
-    next_month = Window.partitionBy(*ACCOUNT).orderBy(F.asc_nulls_last("month"))
-    gains_sweep = F.col("ends_in_credit") & F.lead("first.is_new").over(next_month)
-    is_touched = F.col("has_new") | gains_sweep.eqNullSafe(True)
+    """Each account's months, and whether new postings may have changed their credits or fees."""
+    time = F.col("datetime")
+    may_start_new = F.max(is_new) & F.min(F.when(is_new, time)).eqNullSafe(F.min(time))
+    may_end_in_credit = F.max(F.when(is_credit(), time)).eqNullSafe(F.max(time))
+    by_month = Window.partitionBy(*ACCOUNT).orderBy(F.asc_nulls_last("month"))
+    may_gain_sweep = F.col("may_end_in_credit") & F.lead("may_start_new", 1, False).over(by_month)
     return (
         postings.where(all_present(ACCOUNT))
-        .groupBy(*ACCOUNT, year_month("datetime").alias("month"))
+        .groupBy(*ACCOUNT, month_of(time).alias("month"))
         .agg(
             F.max(is_new).alias("has_new"),
-            F.min_by(F.struct(*_FEE_COLUMNS, is_new.alias("is_new")), position).alias("first"),
-            F.max_by(is_credit(), position).alias("ends_in_credit"),
+            may_start_new.alias("may_start_new"),
+            may_end_in_credit.alias("may_end_in_credit"),
         )
-        .select(*ACCOUNT, "month", "first", is_touched.alias("is_touched"))
+        .select(*ACCOUNT, "month", (F.col("has_new") | may_gain_sweep).alias("is_touched"))
     )
 
 
-def _months_to_refresh(
-    entries: DataFrame, spans: DataFrame, is_new: Column
-) -> tuple[list[str], list[str]]:
-    """The months that may be stale, and all months whose matches feed into those."""
-    dated = (
-        keyed_entries(with_provider_labels(entries))
-        .where(F.col("datetime").isNotNull())
-        .withColumn("month", year_month("datetime"))
+def _months_sharing_ids(entries: DataFrame, spans: DataFrame, is_new: Column) -> DataFrame:
+    """The ``month`` and ``source`` month that each id ties, and whether its matches may differ."""
+    straddling_ids = checkpointed(
+        entries.groupBy("transaction_id")
+        .agg((F.min("month") < F.max("month")).alias("straddles"))
+        .where("straddles")
+    )
+    tied = lookup(
+        entries, broadcast_if_small(straddling_ids), ["transaction_id"], "semi", row_id="entry_id"
     )
     # A new entry can add matches to its id only if its account has postings in that month.
     may_change_matches = F.col("is_touched") | (is_new & F.col("is_touched").isNotNull())
-    without_id = F.when(F.col("transaction_id").isNull(), F.col("month"))
-    is_stale = F.col("may_change") | F.array_contains("new_months", F.col("month"))
-    # One row per pair of months that share a transaction id, so the calendar bounds the result.
-    ties = (
-        lookup(dated, spans.drop("first"), [*ACCOUNT, "month"], row_id="entry_id")
-        .groupBy("transaction_id", without_id)
-        .agg(
-            F.collect_set("month").alias("months"),
-            F.collect_set(F.when(is_new, F.col("month"))).alias("new_months"),
-            F.max(may_change_matches).alias("may_change"),
-        )
+    return (
+        lookup(tied, spans, [*ACCOUNT, "month"], row_id="entry_id", distributed_like=entries)
+        .groupBy("transaction_id")
+        .agg(F.collect_set("month").alias("months"), F.max(may_change_matches).alias("is_stale"))
         .withColumn("month", F.explode("months"))
-        .withColumn("source", F.explode("months"))
-        .groupBy("month", "source")
-        .agg(F.max(is_stale).alias("is_stale"))
-        .collect()
+        .select("month", F.explode("months").alias("source"), "is_stale")
     )
-    stale = {tie.month for tie in ties if tie.is_stale}
-    return sorted(stale), sorted({tie.source for tie in ties if tie.month in stale})

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallybridge.operators.validation import (
@@ -14,6 +14,7 @@ from tallybridge.operators.validation import (
     violations,
     with_failures,
 )
+from tallybridge.plans.concurrency import side_by_side
 from tallybridge.plans.storage import checkpointed, staged
 from tallybridge.schemas import STATEMENT_FIELDS
 from tallybridge.sinks.datasets import write_csv, write_parquet
@@ -49,10 +50,14 @@ def merge_archives(
     Writes ``statements``, ``unreadable_members``, ``statement_violations`` and
     ``statement_verdict``. Violations remove no row; with ``strict`` they stop the job.
     """
-    members = checkpointed(archive_members(archives))
-    write_csv(unreadable_members(members), output_dir, "unreadable_members")
+    members = archive_members(archives)
     text = statement_text_from_files(member_texts(members), ["archive_id", "member_no"])
-    loaded = staged(typed_statements(with_failures(text, statement_rules(currencies))), "statements")
+    checked = with_failures(text, statement_rules(currencies))
+    loaded, _ = side_by_side(
+        archives.sparkSession,
+        lambda: staged(typed_statements(checked), "statements"),
+        lambda: write_csv(unreadable_members(members), output_dir, "unreadable_members"),
+    )
     report_validation(loaded, ARCHIVE_RECORD, output_dir, "statement", strict=strict)
     write_csv(loaded.select(*STATEMENT_FIELDS), output_dir, "statements")
     return loaded.drop("failures")
@@ -94,10 +99,17 @@ def report_validation(
     strict: bool = False,
 ) -> None:
     """Write ``<subject>_violations``, and write and log the one-row ``<subject>_verdict``."""
-    write_csv(violations(checked, row_keys), output_dir, f"{subject}_violations")
-    summary = checkpointed(verdict(checked))
-    write_csv(summary, output_dir, f"{subject}_verdict")
-    found = summary.first()
+
+    def write_verdict() -> Row:
+        summary = checkpointed(verdict(checked))
+        write_csv(summary, output_dir, f"{subject}_verdict")
+        return summary.first()
+
+    found, _ = side_by_side(
+        checked.sparkSession,
+        write_verdict,
+        lambda: write_csv(violations(checked, row_keys), output_dir, f"{subject}_violations"),
+    )
     if found.is_valid:
         log.info("all %d %s records are valid", found.n_records, subject)
         return
@@ -117,15 +129,19 @@ def quarantine_records(
 
     Repeated records count once. Returns the verdict on each batch.
     """
-    text = statement_text_from_cells(records.dropDuplicates(list(FEED_RECORD)), [*FEED_RECORD, "cells"])
+    distinct = records.dropDuplicates(list(FEED_RECORD))
+    text = statement_text_from_cells(distinct, [*FEED_RECORD, "cells"])
     checked = checkpointed(with_failures(text, statement_rules(currencies)))
     is_bad = F.size("failures") > 0
     good = typed_statements(checked.where(~is_bad).select(*FEED_RECORD, *STATEMENT_FIELDS))
     bad = checked.where(is_bad).select(
         *FEED_RECORD, "cells", F.col("failures.field_name").alias("failed_fields")
     )
-    accepted = write_parquet(good, output_dir, "accepted_records")
-    rejected = write_parquet(bad, output_dir, "quarantined_records")
+    accepted, rejected = side_by_side(
+        records.sparkSession,
+        lambda: write_parquet(good, output_dir, "accepted_records"),
+        lambda: write_parquet(bad, output_dir, "quarantined_records"),
+    )
     return (
         accepted.select("batch_id")
         .unionByName(rejected.select(*FEED_RECORD), allowMissingColumns=True)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallybridge.functions.times import year_month
 from tallybridge.operators.versions import BANK_TRANSACTION, is_identified, latest_postings
+from tallybridge.plans.joins import broadcast_if_small
 from tallybridge.plans.storage import checkpointed
 from tallybridge.schemas import TABLES, TEXT, TIME, schema_of
 from tallybridge.sinks.standing import StandingTable, distinct_periods
@@ -28,20 +29,41 @@ def rejected_postings(spark: SparkSession, output_dir: str) -> StandingTable:
 def merge_postings(postings: DataFrame, output_dir: str) -> DataFrame:
     """Merge a load of postings into the standing table, and return the table.
 
-    Only the months that gain a transaction, or hold one that was sent again, are rewritten. Loads
-    may come in any order, and merging one a second time changes nothing.
+    Only the months in which a row is added or changed are rewritten. Loads may come in any order,
+    and merging one a second time changes nothing.
     """
     spark = postings.sparkSession
     rejects = postings.where(~is_identified()).withColumn("load_month", year_month("loaded_at"))
     rejected_postings(spark, output_dir).upsert(rejects, ["posting_id"])
 
     table = standing_postings(spark, output_dir)
-    homes = table.read().select(*BANK_TRANSACTION, "load_month")
-    arrivals = checkpointed(
-        latest_postings(postings.where(is_identified()))
-        .join(homes, list(BANK_TRANSACTION), "left")
-        .withColumn("load_month", F.coalesce("load_month", year_month("first_loaded_at")))
-    )
-    touched = table.read(distinct_periods(arrivals, "load_month"))
-    table.replace_periods(latest_postings(touched.unionByName(arrivals), also_by=["load_month"]))
+    arrivals = latest_postings(postings.where(is_identified()))
+    arrivals = arrivals.withColumn("load_month", year_month("first_loaded_at"))
+    table.replace_periods(_changed_months(table, arrivals) if table.is_created() else arrivals)
     return table.read().drop("load_month")
+
+
+def _changed_months(table: StandingTable, arrivals: DataFrame) -> DataFrame:
+    """All rows, after the merge, of the months that the arrivals change.
+
+    An arrival either supersedes the stored row or, if it is older, at most moves its first load.
+    Which of the two is decided on the table's keys and load times alone.
+    """
+    key, version = list(BANK_TRANSACTION), F.struct("loaded_at", "posting_id")
+    state = F.struct(version.alias("version"), "first_loaded_at", "load_month").alias("stored")
+    changes = checkpointed(
+        arrivals.join(table.read().select(*key, state), key, "left")
+        .withColumn("supersedes", F.coalesce(version > F.col("stored.version"), F.lit(True)))
+        .where(F.col("supersedes") | (F.col("first_loaded_at") < F.col("stored.first_loaded_at")))
+        .withColumn("first_loaded_at", F.least("first_loaded_at", "stored.first_loaded_at"))
+        .withColumn("load_month", F.coalesce("stored.load_month", "load_month"))
+    )
+    effects = changes.select(*key, "supersedes", F.col("first_loaded_at").alias("known_since"))
+    kept = (
+        table.read(distinct_periods(changes, "load_month"))
+        .join(broadcast_if_small(effects), key, "left")
+        .where(~F.col("supersedes").eqNullSafe(True))
+        .withColumn("first_loaded_at", F.coalesce("known_since", "first_loaded_at"))
+    )
+    columns = table.schema.names
+    return kept.select(columns).union(changes.where("supersedes").select(columns))

@@ -10,8 +10,8 @@ lower bound for any line. A group is done when the two are close, usually in the
 """
 
 import math
+from collections.abc import Callable
 from functools import reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +33,9 @@ SCHEDULE_KEY = ("provider_name", "currency", "year_month")
 RELATIVE_SLACK = 0.02
 ABSOLUTE_SLACK = 0.001
 
-_FIRST_GROWTH = 0.2
-_DOUBLE_NOISE = 1e-13
+# How much wider each cell is than its inner neighbour, pass by pass. Every pass removes most of the
+# excess error, so after these only the rounding noise of enormous amounts can be left.
+_CELL_GROWTH = (0.2, 0.2, 0.2, 0.1, 0.1, 0.05, 0.05, 0.025, 0.025, 0.025)
 
 
 def fee_schedules(postings: DataFrame, min_debits: int = 10) -> DataFrame:
@@ -56,25 +57,24 @@ def fee_schedules(postings: DataFrame, min_debits: int = 10) -> DataFrame:
             (F.min("debit") < F.max("debit")).alias("has_slope"),
             F.avg(x).alias("mean_x"),
             (F.stddev_pop(x) / F.sqrt(F.count("*"))).alias("x_unit"),
-            (F.avg(F.abs(y)) * _DOUBLE_NOISE).alias("noise"),
             (F.sum(y) / F.sum(x)).alias("rate"),
             F.lit(0.0).alias("flat_fee"),
         )
         .where(F.col("has_slope") & (F.col("n_debits") >= min_debits))
     )
 
-    slack = ABSOLUTE_SLACK + F.col("noise") + F.abs("flat_fee") * _DOUBLE_NOISE
-    is_proven = F.col("mean_abs_error") <= F.col("fit.error") * (1 + RELATIVE_SLACK) + slack
-    proven = []
-    for pass_no in count():
-        judged = checkpointed(_refit(debits, lines, _FIRST_GROWTH / 2 ** (pass_no // 3)))
-        proven.append(judged.where(is_proven))
-        lines = judged.where(~is_proven).withColumns(
-            {"rate": F.col("fit.rate"), "flat_fee": F.col("fit.flat_fee")}
-        ).select(lines.columns)
+    error_bound = F.col("fit.error") * (1 + RELATIVE_SLACK) + ABSOLUTE_SLACK
+    better_line = {"rate": F.col("fit.rate"), "flat_fee": F.col("fit.flat_fee")}
+    finished = []
+    for pass_no, growth in enumerate(_CELL_GROWTH, start=1):
+        judged = checkpointed(_refit(debits, lines, growth))
+        is_done = (F.col("mean_abs_error") <= error_bound) | F.lit(pass_no == len(_CELL_GROWTH))
+        finished.append(judged.where(is_done))
+        lines = judged.where(~is_done).withColumns(better_line).select(lines.columns)
         if lines.isEmpty():
-            schedules = reduce(DataFrame.union, proven)
-            return schedules.select(*SCHEDULE_KEY, "n_debits", "rate", "flat_fee", "mean_abs_error")
+            break
+    schedules = reduce(DataFrame.union, finished)
+    return schedules.select(*SCHEDULE_KEY, "n_debits", "rate", "flat_fee", "mean_abs_error")
 
 
 def _refit(debits: DataFrame, lines: DataFrame, growth: float) -> DataFrame:
@@ -144,16 +144,16 @@ def _least_absolute_line(weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> t
     return slope, *centre_and_spread(y - slope * x)
 
 
-def _golden_section(convex, low: float, high: float, steps: int = 45) -> float:
-    """Where a convex function is least, to within a billionth of the interval."""
+def _golden_section(convex: Callable[[float], float], near: float, far: float) -> float:
+    """Where a convex function is least, to within a billionth of the interval searched."""
     inset = (3 - math.sqrt(5)) / 2
-    best = low + inset * (high - low)
+    best = near + inset * (far - near)
     best_value = convex(best)
-    for _ in range(steps):
-        probe = best + inset * (high - best)
+    for _ in range(45):
+        probe = best + inset * (far - best)
         value = convex(probe)
         if value < best_value:
-            low, best, best_value = best, probe, value
+            near, best, best_value = best, probe, value
         else:
-            low, high = probe, low
+            near, far = probe, near
     return best

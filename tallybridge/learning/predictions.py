@@ -22,7 +22,8 @@ def match_scores(
         facts = F.struct(*MATCH_KEY, payment_numbers(text).alias("numbers"))
         return rows.select(row_id, facts.alias(name))
 
-    banked = side(postings.withColumn("amount", F.col("credit")), "posting_id", "description", "bank")
+    postings = postings.withColumn("amount", F.col("credit"))
+    banked = side(postings, "posting_id", "description", "bank")
     booked = side(keyed_entries(entries), "entry_id", "commentary", "book")
     pairs = lookup(reviews, banked, ["posting_id"], row_id="review_id")
     pairs = lookup(pairs, booked, ["entry_id"], row_id="review_id", distributed_like=reviews)
@@ -38,7 +39,8 @@ def match_scores(
         )
     )
     classifier = fit_classifier(described.where("is_example"), F.col("is_same"))
-    return classifier.with_probability(described.where("NOT is_example").drop("is_example"), "score")
+    others = described.where("NOT is_example").drop("is_example")
+    return classifier.with_probability(others, "score")
 
 
 def break_risks(postings: DataFrame, entries: DataFrame, learn_before: str) -> DataFrame:

@@ -34,10 +34,11 @@ def timed(items: DataFrame) -> DataFrame:
 
 
 def time_lines(items: DataFrame, keys: Sequence[str]) -> Sequences:
-    """Timed items in order, each with the time of the nearest credit and entry on either side."""
+    """Timed items in order, numbered, with the nearest credit's and entry's time on either side."""
     credit_at = F.when(F.col("is_credit"), F.col("at"))
     entry_at = F.when(~F.col("is_credit"), F.col("at"))
     return sequences(items, keys, LINE_ORDER).scan(
+        row_no=running_count(),
         credit_before=preceding(credit_at),
         entry_before=preceding(entry_at),
         credit_after=following(credit_at),

@@ -8,7 +8,9 @@ from tallybridge.plans.sequences import overall, preceding, sequences
 from tallybridge.plans.storage import checkpointed
 
 
-def fingerprints(deliveries: DataFrame, source: str, key: str, name: str, content: str) -> DataFrame:
+def fingerprints(
+    deliveries: DataFrame, source: str, key: str, name: str, content: str
+) -> DataFrame:
     """Reduce deliveries to their size and SHA-256 digest, so that no content is ever shuffled."""
     return deliveries.select(
         F.lit(source).alias("source_table"),

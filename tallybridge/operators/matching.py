@@ -22,7 +22,9 @@ from tallybridge.plans.sequences import overall, sequences
 from tallybridge.plans.storage import checkpointed
 
 PAYMENT = (*ACCOUNT, "amount")
-MATCH_KEY = (*PAYMENT, "datetime")
+
+# The time comes first because it is nearly unique, which makes sorting by this key much faster.
+MATCH_KEY = ("datetime", *PAYMENT)
 
 
 def keyed_credits(postings: DataFrame) -> DataFrame:

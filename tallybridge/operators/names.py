@@ -57,10 +57,10 @@ def _one_edit_links(names: DataFrame) -> DataFrame:
     """
     name, position = F.col("plain"), F.col("position")
     remainder = F.concat(F.left(name, position - 1), F.substr(name, position + 1))
-    shortened = names.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(name)))).select(
-        _short(name).alias("a"),
-        "position",
-        _short(remainder).alias("remainder"),
+    # Position 0 leaves nothing out, and so lists the whole name among the remainders.
+    positions = F.sequence(F.lit(0), F.length(name))
+    shortened = names.withColumn("position", F.explode(positions)).select(
+        _short(name).alias("a"), "position", _short(remainder).alias("remainder")
     )
     same_remainder = Window.partitionBy("remainder")
     same_position = Window.partitionBy("remainder", "position")
@@ -77,5 +77,5 @@ def _short(text: Column) -> Column:
 
 
 def _plain_forms(spellings: pa.Array) -> pa.Array:
-    forms = [unicodedata.normalize("NFC", text).lower().strip(" ") for text in spellings.to_pylist()]
-    return pa.array(forms, pa.string())
+    composed = [unicodedata.normalize("NFC", spelling) for spelling in spellings.to_pylist()]
+    return pa.array([text.lower().strip(" ") for text in composed], pa.string())

@@ -73,7 +73,6 @@ def _linked_items(items: DataFrame, keys: Sequence[str], reach: int, max_depth:
     depth = F.col("row_no") - F.col("top_row_no") + 1
     return (
         time_lines(items.select(*keys, *LINE_ORDER), keys)
-        .scan(row_no=running_count())
         .scan(top_row_no=running_max(F.when(~at.eqNullSafe(same_before), F.col("row_no"))))
         .scan(place=running_count(is_linked & (depth <= max_depth)))
         .rows.where(is_linked)

@@ -9,7 +9,7 @@ names the evidence it rests on:
 ``total_only``      nothing but the totals; a clerk should confirm these
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -33,7 +33,7 @@ from tallybridge.plans.sequences import (
 )
 from tallybridge.plans.shipping import ship_with_tasks
 from tallybridge.plans.storage import checkpointed
-from tallybridge.schemas import TOTAL
+from tallybridge.schemas import MONEY, TOTAL
 
 ship_with_tasks(__name__)
 
@@ -41,6 +41,7 @@ EVIDENCE = ("payment_number", "same_burst", "equal_amount", "total_only")
 
 _CLIENT = ("client_name", "currency")
 _ANY_GAP = 2**62
+_BLOCK_ITEMS = 2_048
 
 # Every subset of this many neighbouring items is tried, at a cost of 2 * 2**12 sums.
 _NEIGHBOURS = 24
@@ -98,69 +99,46 @@ def settlements(
 
 
 def _balance(items: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
-    """Mark balanced groups among items that share ``keys`` and follow each other within the gap.
+    """Mark balanced groups in *bursts*: items that share ``keys`` and follow within ``max_gap``.
 
-    Unbroken runs of any length are found first. Groups that are interleaved with other items, for
-    which no efficient method exists in general, are then sought among close neighbours.
+    A burst is searched block by block. One that is longer than a block and balances as a whole
+    becomes a single group instead, so a group may be of any size.
     """
-    runs = checkpointed(_mark_runs(items.where(all_present(keys)), keys, max_gap))
-    interleaved = checkpointed(_mark_subsets(runs.where("group IS NULL").drop("group"), keys))
-    return (
-        runs.where("group IS NOT NULL")
-        .unionByName(interleaved)
-        .unionByName(items.where(~all_present(keys)), allowMissingColumns=True)
-    )
-
-
-def _mark_runs(items: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
-    """Mark the runs at whose end a burst's running balance is back at an earlier value.
-
-    Of runs that overlap, the one that ends first is taken. The other items get a ``block``.
-    """
-    place, balance, starts_after = F.col("place"), F.col("balance"), F.col("starts_after")
+    place, balance = F.col("place"), F.col("balance")
     starts_burst = F.coalesce(F.col("at") - F.col("at_before") > max_gap, F.lit(True))
-    state_before = F.struct((place - 1).alias("place"), (balance - _signed()).alias("balance"))
-    burst = F.col("opening.place")
-    level = F.struct(burst.alias("burst"), balance)
-    last_time_level = F.when(F.col("level_before") == level, F.col("place_before")).when(
-        balance == F.col("opening.balance"), burst
-    )
-    ends_run = starts_after >= F.coalesce("last_end", F.lit(0))
-    own_run = F.when(ends_run, F.struct(starts_after, _item().alias("group")))
-    run = F.coalesce(own_run, "next_run")
-    group = F.when(place > run["starts_after"], run["group"])
-    is_open = group.isNull()
-    open_before = F.col("n_open") - is_open.cast("int")
-    block_no = F.floor((open_before - F.col("open_before_burst")) / _NEIGHBOURS)
-    return (
-        sequences(items, keys, LINE_ORDER)
-        .scan(place=running_count(), balance=running_sum(_signed()), at_before=preceding(F.col("at")))
-        .scan(opening=running_max(F.when(starts_burst, state_before)))
-        .reorder(level, place)
-        .scan(level_before=preceding(level), place_before=preceding(place))
-        .reorder(place)
-        .add(starts_after=last_time_level)
-        .scan(last_end=preceding(F.when(starts_after.isNotNull(), place)))
-        .scan(next_run=following(own_run))
-        .scan(n_open=running_count(is_open))
-        .scan(open_before_burst=running_max(F.when(starts_burst, open_before)))
-        .rows.select(*items.columns, group.alias("group"), F.array(burst, block_no).alias("block"))
+    ends_burst = F.coalesce(F.col("at_after") - F.col("at") > max_gap, F.lit(True))
+    opening = F.struct(place, (balance - _signed()).alias("balance"), _item().alias("item"))
+    closing = F.when(ends_burst, F.struct(place, balance))
+    first, last = F.col("first"), F.coalesce(closing, "next_closing")
+    is_long = last["place"] - first["place"] >= _BLOCK_ITEMS
+    blocks = (
+        sequences(items.where(all_present(keys)), keys, LINE_ORDER)
+        .scan(
+            place=running_count(),
+            balance=running_sum(_signed()),
+            at_before=preceding(F.col("at")),
+            at_after=following(F.col("at")),
+        )
+        .scan(first=running_max(F.when(starts_burst, opening)), next_closing=following(closing))
+        .rows.groupBy(
+            *keys,
+            (place - (place - first["place"]) % _BLOCK_ITEMS).alias("block"),
+            F.when(is_long & (first["balance"] == last["balance"]), first["item"]).alias("whole"),
+        )
+        .agg(F.sort_array(F.collect_list(F.struct(place, *items.columns))).alias("members"))
     )
 
+    def with_group(member: Column, leader_position: Column) -> Column:
+        leader = F.get("members", leader_position)
+        led_group = F.when(leader.isNotNull(), _item(leader["is_credit"], leader["item_id"]))
+        return member.withField("group", F.coalesce("whole", led_group))
 
-def _mark_subsets(items: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Mark the balanced subsets of each block."""
-    leaders = F.arrow_udf(_group_leaders, "array<int>")
-    member = F.struct(*LINE_ORDER, _signed().alias("signed"), F.struct(*items.columns).alias("row"))
-    leader = F.get("members", F.col("leader"))["row"]
-    group = F.when(F.col("leader").isNotNull(), _item(leader["is_credit"], leader["item_id"]))
-    return (
-        items.groupBy(*keys, "block")
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
-        .select("members", F.posexplode(leaders("members.signed")).alias("place", "leader"))
-        .select(F.get("members", F.col("place"))["row"].alias("row"), group.alias("group"))
-        .select("row.*", "group")
-    )
+    find_leaders = F.arrow_udf(_group_leaders, "array<int>")
+    searched = F.when(F.col("whole").isNull(), F.col("members.amount"))
+    blocks = blocks.withColumn("leaders", find_leaders("members.is_credit", searched))
+    marked = blocks.select(F.inline(F.zip_with("members", "leaders", with_group)))
+    keyless = items.where(~all_present(keys))
+    return checkpointed(marked).unionByName(keyless, allowMissingColumns=True)
 
 
 def _pair_equal_amounts(items: DataFrame) -> DataFrame:
@@ -180,20 +158,45 @@ def _signed() -> Column:
     return F.when(F.col("is_credit"), F.col("amount")).otherwise(-F.col("amount"))
 
 
-def _group_leaders(blocks: pa.Array) -> pa.Array:
-    """For each block of signed amounts, the position of the first item of each item's group."""
+def _group_leaders(sides: pa.Array, amounts: pa.Array) -> pa.Array:
+    """For each item of each block, the position of one item that names its group; else null."""
     found = []
-    for amounts in blocks.to_pylist():
-        leaders = [None] * len(amounts)
-        remaining = {position: int(amount.scaleb(6)) for position, amount in enumerate(amounts)}
-        while members := _smallest_balanced(remaining):
-            for position in members:
-                leaders[position] = members[0]
-                del remaining[position]
-        found.append(leaders)
+    for are_credits, sizes in zip(sides.to_pylist(), amounts.to_pylist()):
+        signs = [1 if is_credit else -1 for is_credit in are_credits]
+        signed = [sign * int(size.scaleb(MONEY.scale)) for sign, size in zip(signs, sizes or [])]
+        leaders = {position: group[0] for group in _balanced_groups(signed) for position in group}
+        found.append([leaders.get(position) for position in range(len(signs))])
     return pa.array(found, pa.list_(pa.int32()))
 
 
+def _balanced_groups(amounts: list[int]) -> Iterator[Sequence[int]]:
+    """Disjoint sets of positions whose signed amounts add up to 0.
+
+    Unbroken runs come first: one ends whenever the running balance is back at an earlier value.
+    Groups that are interleaved with other items, for which no efficient method exists in general,
+    are then sought among close neighbours.
+    """
+    open_at, balance = {0: None}, 0
+    for position, amount in enumerate(amounts):
+        balance += amount
+        if balance in open_at:
+            run = [position]
+            while next(reversed(open_at)) != balance:
+                run.append(open_at.popitem()[1])
+            yield run
+        else:
+            open_at[balance] = position
+
+    remaining, neighbours = list(open_at.values())[1:], {}
+    for position in remaining:
+        neighbours[position] = amounts[position]
+        if len(neighbours) == _NEIGHBOURS or position == remaining[-1]:
+            while group := _smallest_balanced(neighbours):
+                neighbours = {key: neighbours[key] for key in neighbours if key not in group}
+                yield group
+            neighbours = dict(list(neighbours.items())[-_NEIGHBOURS // 2 :])
+
+
 def _smallest_balanced(amounts: dict[int, int]) -> tuple[int, ...]:
     """The fewest positions whose amounts add up to 0, by meeting in the middle; empty if none."""
     if len({amount > 0 for amount in amounts.values()}) < 2:

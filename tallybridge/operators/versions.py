@@ -1,16 +1,17 @@
 """Transactions that arrive more than once, as plain copies or as corrections."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.plans.sequences import following, preceding, running_count, sequences
+from tallybridge.plans.sequences import following, overall, preceding, running_count, sequences
 from tallybridge.schemas import REGISTER_FIELDS, STATEMENT_FIELDS
 
 # Banks number their transactions independently, so an id means something only beside its bank.
 BANK_TRANSACTION = ("provider_name", "transaction_id")
 
+# Aggregates of text sort their input, which is much faster with the nearly unique id in front.
+_ID_FIRST = ("transaction_id", "provider_name")
+
 _POSTING_DETAILS = tuple(name for name in STATEMENT_FIELDS if name not in BANK_TRANSACTION)
 
 
@@ -28,37 +29,29 @@ def repeated_transactions(postings: DataFrame) -> DataFrame:
         return F.when(is_partly_null | (F.min(name) != F.max(name)), name)
 
     differing = F.array_compact(F.array(*map(name_if_differing, sorted(_POSTING_DETAILS))))
+    has_key = F.col("provider_name").isNotNull() & (F.col("transaction_id") != "")
     return (
-        postings.where(F.col("provider_name").isNotNull() & (F.col("transaction_id") != ""))
-        .groupBy(*BANK_TRANSACTION, *_POSTING_DETAILS)
-        .agg(F.count("*").alias("n_copies"), F.min("posting_id").alias("posting_id"))
-        .groupBy(*BANK_TRANSACTION)
+        sequences(postings.where(has_key), _ID_FIRST, ["posting_id"])
+        .scan(n_postings=overall(F.sum, F.lit(1)))
+        .rows.where(F.col("n_postings") >= 2)
+        .groupBy(*BANK_TRANSACTION, "n_postings", *_POSTING_DETAILS)
+        .agg(F.min("posting_id").alias("posting_id"))
+        .groupBy(*BANK_TRANSACTION, "n_postings")
         .agg(
-            F.sum("n_copies").alias("n_postings"),
             F.count("*").alias("n_versions"),
             F.min("posting_id").alias("first_posting_id"),
             differing.alias("differing_fields"),
         )
-        .where(F.col("n_postings") >= 2)
     )
 
 
-def latest_postings(postings: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
-    """One row per bank transaction: its last loaded posting, and when it was first loaded.
-
-    Earlier results may be among the input; merging the same rows again changes nothing.
-    """
-    first_load = "first_loaded_at" if "first_loaded_at" in postings.columns else "loaded_at"
+def latest_postings(postings: DataFrame) -> DataFrame:
+    """One row per bank transaction: its last loaded posting, and when it was first loaded."""
     latest = F.max(F.struct("loaded_at", "posting_id", *_POSTING_DETAILS))
     return (
-        postings.groupBy(*reversed(BANK_TRANSACTION), *also_by)
-        .agg(latest.alias("latest"), F.min(first_load).alias("first_loaded_at"))
-        .select(
-            *BANK_TRANSACTION,
-            *[f"latest.{name}" for name in ("posting_id", *_POSTING_DETAILS, "loaded_at")],
-            "first_loaded_at",
-            *also_by,
-        )
+        postings.groupBy(*_ID_FIRST)
+        .agg(latest.alias("latest"), F.min("loaded_at").alias("first_loaded_at"))
+        .select(*BANK_TRANSACTION, "latest.*", "first_loaded_at")
     )
 
 

@@ -19,6 +19,7 @@ from tallybridge.plans.storage import checkpointed
 
 _SLICE = "_slice"
 _IS_HOT = "_is_hot"
+_GROUP_HASH = "_group_hash"
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -110,14 +111,17 @@ class Sequences:
     @property
     def rows(self) -> DataFrame:
         """The rows, with all columns added so far."""
-        return self.sliced.drop(_SLICE, _IS_HOT)
+        return self.sliced.drop(_SLICE, _IS_HOT, _GROUP_HASH)
 
     def scan(self, **scans: Scan) -> Sequences:
-        """Add one column per scan. Successive calls share one shuffle."""
-        rows = self.sliced.withColumns({name: scan.value for name, scan in scans.items()})
-        groups = [*self.keys, _SLICE] if self.has_hot_groups else self.keys
-        window = Window.partitionBy(*groups).orderBy(*self.order)
-        scanned = rows.withColumns({name: scans[name].within(name, window) for name in scans})
+        """Add one column per scan. Successive calls share the shuffle of the rows."""
+        values = {name: scan.value for name, scan in scans.items()}
+        window = Window.partitionBy(_GROUP_HASH, *self._groups).orderBy(*self.order)
+        scanned = (
+            self._shuffled()
+            .withColumns(values)
+            .withColumns({name: scan.within(name, window) for name, scan in scans.items()})
+        )
         if not self.has_hot_groups:
             return replace(self, sliced=scanned)
 
@@ -125,27 +129,36 @@ class Sequences:
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         # Left lazy, the summaries would double the size of the plan with every further scan.
         summaries = checkpointed(
-            rows.where(_IS_HOT)
-            .groupBy(*groups)
+            self.sliced.where(_IS_HOT)
+            .withColumns(values)
+            .groupBy(*self._groups)
             .agg(*[scans[name].summary(name, _position(self.order)).alias(name) for name in scans])
             .withColumns({carried[name]: scans[name].across(name, slices) for name in scans})
             .drop(*scans)
         )
-        merged = attach_bounded(scanned, summaries, groups).withColumns(
+        merged = attach_bounded(scanned, summaries, self._groups).withColumns(
             {name: scans[name].merge(F.col(name), F.col(carried[name])) for name in scans}
         )
         return replace(self, sliced=merged.drop(*carried.values()))
 
-    def add(self, **columns: Column) -> Sequences:
-        """Add ordinary columns between two scans."""
-        return replace(self, sliced=self.sliced.withColumns(columns))
-
     def reorder(self, *order: Column | str) -> Sequences:
         """The same groups in another order. Only hot groups make this shuffle again."""
         if self.has_hot_groups:
             return sequences(checkpointed(self.rows), self.keys, order)
         return replace(self, order=order)
 
+    @property
+    def _groups(self) -> list[str]:
+        """The window's keys. With the flag among them, a filter on it can pass below a window."""
+        return [_IS_HOT, _SLICE, *self.keys] if self.has_hot_groups else list(self.keys)
+
+    def _shuffled(self) -> DataFrame:
+        """The rows by group. Sorting on a hash first tells groups apart without comparing text."""
+        if _GROUP_HASH in self.sliced.columns:
+            return self.sliced
+        by_group = self.sliced.repartition(*self._groups)
+        return by_group.withColumn(_GROUP_HASH, F.xxhash64(*self._groups))
+
 
 def sequences(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Sequences:
     """Group rows by ``keys`` (null is a value) and sort them by ``order`` (nulls first).

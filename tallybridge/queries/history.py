@@ -48,7 +48,7 @@ def refresh_monthly_base(
     """
     output_dir = output_folder(spark, output_dir)
     books, tariffs = read_books(spark, data_dir), read_table(spark, data_dir, "tariffs")
-    if dashboard_feed.stored_feed(spark, output_dir).read().isEmpty():
+    if not dashboard_feed.stored_feed(spark, output_dir).is_created():
         earlier = [rows.where(F.col("loaded_at") < moment(since)) for rows in books]
         dashboard_feed.build_feed(*earlier, tariffs, company, output_dir)
     return dashboard_feed.refresh_feed(*books, tariffs, company, output_dir, since)

@@ -48,5 +48,10 @@ def read_parquet(spark: SparkSession, output_dir: str, name: str, schema: Struct
     path = f"{output_dir}/{name}"
     if exists(spark, path):
         return spark.read.schema(schema).parquet(path).select(schema.names)
+    return no_rows(spark, schema)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(1).select(nulls).limit(0)

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallybridge.plans.storage import exists, touch
-from tallybridge.sinks.datasets import read_parquet
+from tallybridge.plans.joins import broadcast_if_small
+from tallybridge.plans.storage import checkpointed, exists, touch
+from tallybridge.sinks.datasets import no_rows, read_parquet
 
 
 def distinct_periods(rows: DataFrame, period: str) -> list[str]:
     """The values of a column of months or days, as a list that lets a scan skip partitions."""
-    return sorted(row[0] for row in rows.select(period).distinct().collect())
+    return sorted(row[0] for row in rows.select(period).dropna().distinct().collect())
 
 
 @dataclass(frozen=True)
@@ -21,8 +22,9 @@ class StandingTable:
     """A table partitioned by a calendar period, with one writer at a time.
 
     Swapping partitions is not atomic, so their new content is first saved in full under
-    ``_pending``, which Parquet readers ignore. If a job stops halfway through a swap, the next
-    ``read`` finishes it from there and no row is lost.
+    ``_pending``, which Parquet readers ignore. If a job stops halfway through a swap, the next use
+    of the table finishes it from there and no row is lost. The very first write has nothing to
+    lose and goes straight to the table, which counts as empty until that write is complete.
     """
 
     spark: SparkSession
@@ -31,43 +33,55 @@ class StandingTable:
     schema: StructType
     period: str
 
-    @property
-    def path(self) -> str:
-        """The table's folder."""
-        return f"{self.output_dir}/{self.name}"
+    def is_created(self) -> bool:
+        """Whether a first write has been completed."""
+        return exists(self.spark, f"{self._path}/_CREATED")
 
     def read(self, periods: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows, or those of some periods; none if nothing was written yet."""
+        """The stored rows, or those of some periods."""
+        if not self.is_created():
+            return no_rows(self.spark, self.schema)
         self._finish_swap()
         rows = read_parquet(self.spark, self.output_dir, self.name, self.schema)
         return rows if periods is None else rows.where(F.col(self.period).isin(list(periods)))
 
     def replace_periods(self, rows: DataFrame) -> None:
         """Make ``rows``, which may derive from this table, the whole content of their periods."""
-        self._finish_swap()
         clustered = rows.select(self.schema.names).hint("rebalance", self.period)
-        clustered.write.mode("overwrite").parquet(self._pending)
-        touch(self.spark, f"{self._pending}/_SAVED")
-        self._finish_swap()
+        if self.is_created():
+            self._finish_swap()
+            clustered.write.mode("overwrite").parquet(self._pending)
+            touch(self.spark, f"{self._pending}/_SAVED")
+            self._finish_swap()
+        else:
+            self._overwrite(clustered, "static")
+            touch(self.spark, f"{self._path}/_CREATED")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert rows, replacing stored ones with the same keys. A key never changes its period.
+        """Insert rows with distinct keys, replacing stored ones. A key never changes its period."""
+        if self.is_created():
+            rows = checkpointed(rows)
+            periods = distinct_periods(rows, self.period)
+            if not periods:
+                return
+            replaced = broadcast_if_small(rows.select(*keys))
+            rows = self.read(periods).join(replaced, list(keys), "left_anti").unionByName(rows)
+        self.replace_periods(rows)
 
-        ``rows`` has each key once, and is read several times.
-        """
-        periods = distinct_periods(rows, self.period)
-        if periods:
-            kept = self.read(periods).join(rows, list(keys), "left_anti")
-            self.replace_periods(kept.unionByName(rows))
+    @property
+    def _path(self) -> str:
+        return f"{self.output_dir}/{self.name}"
 
     @property
     def _pending(self) -> str:
-        return f"{self.path}/_pending/rows"
+        return f"{self._path}/_pending/rows"
 
     def _finish_swap(self) -> None:
         saved, swapped = f"{self._pending}/_SAVED", f"{self._pending}/_SWAPPED"
         if exists(self.spark, saved) and not exists(self.spark, swapped):
-            rows = self.spark.read.schema(self.schema).parquet(self._pending)
-            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(self.period).parquet(self.path)
+            self._overwrite(self.spark.read.schema(self.schema).parquet(self._pending), "dynamic")
             touch(self.spark, swapped)
+
+    def _overwrite(self, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+        writer.partitionBy(self.period).parquet(self._path)

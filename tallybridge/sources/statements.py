@@ -4,7 +4,7 @@ Statements are read as text first, so that validation can show what the bank rea
 typed afterwards.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,18 +22,16 @@ DIRECTION_FLAG = "Debi/Credit"
 FLAGGED_AMOUNT = "amount"
 PAYMENT_INFO = "payment info"
 
+_KNOWN_NAMES = (*STATEMENT_FIELDS, DIRECTION_FLAG, FLAGGED_AMOUNT, PAYMENT_INFO)
+
 
 def statement_dialects(files: DataFrame, preamble: int = PREAMBLE_RECORDS) -> DataFrame:
     """Replace each file's ``csv_text`` with its delimiter, header names and layout."""
     text = F.col("csv_text")
-
-    def has(name: str) -> Column:
-        return F.array_contains("header", name)
-
-    layout = F.when(has("debit") & has("credit"), "columns").when(
-        has(DIRECTION_FLAG) & has(FLAGGED_AMOUNT), "flag"
+    layout = F.when(_has("debit") & _has("credit"), "columns").when(
+        _has(DIRECTION_FLAG) & _has(FLAGGED_AMOUNT), "flag"
     )
-    described_by = F.when(has(PAYMENT_INFO), PAYMENT_INFO).when(has("description"), "description")
+    described_by = F.when(_has(PAYMENT_INFO), PAYMENT_INFO).when(_has("description"), "description")
     return with_header(files, guess_delimiter(text), preamble).select(
         *files.drop("csv_text").columns,
         occurrences(text, ",").alias("n_commas"),
@@ -75,15 +73,13 @@ def statement_text_from_files(
 
     The delimiter is guessed per file unless one is given, which may be any punctuation or a tab.
     """
-    names = [*STATEMENT_FIELDS, DIRECTION_FLAG, FLAGGED_AMOUNT, PAYMENT_INFO]
-    records = named_cells(_blocks(files, keys, delimiter, preamble), names, last_wins=True)
-    fields = _standard_fields(lambda name: F.array_contains("header", name))
-    return records.select(*keys, "record_no", *fields)
+    records = named_cells(_blocks(files, keys, delimiter, preamble), _KNOWN_NAMES, last_wins=True)
+    return records.select(*keys, "record_no", *_standard_fields())
 
 
 def statement_text_from_cells(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``keep`` and the ten statement fields, as text, from a ``cells`` map of names to values."""
-    return records.select(*keep, *_standard_fields(lambda name: F.map_contains_key("cells", name)))
+    return records.withColumn("header", F.map_keys("cells")).select(*keep, *_standard_fields())
 
 
 def typed_statements(statement_text: DataFrame) -> DataFrame:
@@ -101,18 +97,22 @@ def _blocks(
     return record_blocks(files, keys, F.lit(delimiter), preamble)
 
 
-def _standard_fields(has: Callable[[str], Column]) -> list[Column]:
+def _has(name: str) -> Column:
+    return F.array_contains("header", name)
+
+
+def _standard_fields() -> list[Column]:
     """The ten fields out of ``cells``. A column that exists wins even where its value is empty."""
     cells = F.col("cells")
 
     def direction(name: str, own_flag: str, other_flag: str) -> Column:
         return (
-            F.when(has(name), cells[name])
+            F.when(_has(name), cells[name])
             .when(cells[DIRECTION_FLAG] == own_flag, cells[FLAGGED_AMOUNT])
             .when(cells[DIRECTION_FLAG] == other_flag, "0")
         )
 
-    description = F.when(has(PAYMENT_INFO), cells[PAYMENT_INFO]).otherwise(cells["description"])
+    description = F.when(_has(PAYMENT_INFO), cells[PAYMENT_INFO]).otherwise(cells["description"])
     derived = {
         "credit": direction("credit", "C", "D"),
         "debit": direction("debit", "D", "C"),

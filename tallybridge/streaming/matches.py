@@ -68,9 +68,8 @@ def absorb_items(batch: DataFrame, batch_no: int, output_dir: str) -> None:
 def current_reconciliation(spark: SparkSession, output_dir: str) -> DataFrame:
     """All matches found so far, and one row with a null ``entry_id`` per credit still open."""
     matches = read_parquet(spark, output_dir, "matches", _MATCH)
-    items = read_parquet(
-        spark, output_dir, "item_journal", schema_of(is_credit=BooleanType(), item_id=ID, amount=MONEY)
-    )
+    item = schema_of(is_credit=BooleanType(), item_id=ID, amount=MONEY)
+    items = read_parquet(spark, output_dir, "item_journal", item)
     credits = items.where("is_credit").select(
         F.col("item_id").alias("posting_id"),
         F.col("amount").alias("credit"),

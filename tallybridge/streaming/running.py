@@ -28,7 +28,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: Any)
     return spark.readStream.schema(TABLES[name]).options(**options).parquet(path)
 
 
-def start_appending(rows: DataFrame, output_dir: str, name: str, trigger: Trigger) -> StreamingQuery:
+def start_appending(
+    rows: DataFrame, output_dir: str, name: str, trigger: Trigger
+) -> StreamingQuery:
     """Append a stream to the Parquet table ``name``, each row exactly once."""
     writer = rows.writeStream.format("parquet").option("path", f"{output_dir}/{name}")
     return start(writer, output_dir, name, trigger)
@@ -42,8 +44,9 @@ def start(writer: DataStreamWriter, output_dir: str, name: str, trigger: Trigger
 
 @contextmanager
 def large_state(spark: SparkSession) -> Iterator[None]:
-    """Jobs started within keep their state on disk, unless the session chose a store itself."""
+    """Jobs started within keep their state on disk, over all cores; the session's choices win."""
     settings = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallybridge.functions.accounts import is_credit
 from tallybridge.operators.sweeps import ACCOUNT, of_fee_source, posting_order, with_sweep_fees
-from tallybridge.plans.storage import checkpointed
 from tallybridge.schemas import ID, MONEY, TEXT, schema_of
 from tallybridge.sinks.standing import StandingTable, distinct_periods
 from tallybridge.streaming.journal import Journal, booking_month
@@ -26,7 +25,7 @@ def credit_fees(spark: SparkSession, output_dir: str) -> StandingTable:
 def start_fee_transfer(
     postings: DataFrame, output_dir: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Keep ``credit_fees`` up to date, correcting a credit when a posting arrives right after it."""
+    """Keep ``credit_fees`` up to date, correcting a credit whenever its next posting changes."""
     slim = postings.select(*ACCOUNT, *_POSTING, booking_month())
     writer = slim.writeStream.foreachBatch(partial(absorb_postings, output_dir=output_dir))
     return start(writer, output_dir, "credit_fees", trigger)
@@ -40,7 +39,8 @@ def absorb_postings(batch: DataFrame, batch_no: int, output_dir: str) -> None:
     for the batch's months only, and the other months are stood in for by their two ends.
     """
     journal = Journal(f"{output_dir}/posting_journal").record(batch, batch_no, by=["month"])
-    ends = Journal(f"{output_dir}/month_ends").record(_month_ends(journal.where("is_new")), batch_no)
+    new_ends = _month_ends(journal.where("is_new"))
+    ends = Journal(f"{output_dir}/month_ends").record(new_ends, batch_no)
     in_batch = F.col("month").isin(distinct_periods(ends.where("is_new"), "month"))
     context = journal.where(in_batch).unionByName(ends.where(~in_batch))
     changed = (
@@ -48,7 +48,7 @@ def absorb_postings(batch: DataFrame, batch_no: int, output_dir: str) -> None:
         .where(is_credit() & (F.col("is_new") | F.col("next.is_new")))
         .select("posting_id", of_fee_source("posting_id").alias("fee_posting_id"), "fee", "month")
     )
-    credit_fees(batch.sparkSession, output_dir).upsert(checkpointed(changed), ["posting_id"])
+    credit_fees(batch.sparkSession, output_dir).upsert(changed, ["posting_id"])
 
 
 def _month_ends(postings: DataFrame) -> DataFrame:

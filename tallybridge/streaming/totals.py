@@ -13,7 +13,6 @@ from pyspark.sql.types import DateType
 from tallybridge.functions.times import day_of, year_month
 from tallybridge.operators.reports import daily_turnover
 from tallybridge.operators.validation import failure_counts, register_rules
-from tallybridge.plans.storage import checkpointed
 from tallybridge.schemas import ID, TEXT, schema_of
 from tallybridge.sinks.standing import StandingTable
 from tallybridge.sources.register import register_text_from_files
@@ -50,7 +49,7 @@ def _keep(
 
     def store(changed: DataFrame, _: int) -> None:
         table = StandingTable(changed.sparkSession, output_dir, name, changed.schema, "month")
-        table.upsert(checkpointed(changed), keys)
+        table.upsert(changed, keys)
 
     updates = totals.withColumn("month", year_month(keys[0])).writeStream.outputMode("update")
     with small_state(totals.sparkSession):

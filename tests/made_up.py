@@ -12,7 +12,7 @@ from tallybridge.queries.defaults import COMPANY
 from tallybridge.schemas import REGISTER_FIELDS
 from tests.support import entry, money, posting, zipped
 
-CLIENTS = ["Acme"] * 20 + ["Acme_north", "acme ", "Acne", "Bolt", "Zoé", "Zoé", "𝔛y", "", None]
+CLIENTS = ["Acme"] * 20 + ["Acme_north", "acme ", "Acne", "Bolt", "Zoé", "Zoe\u0301", "𝔛y", "", None]
 BANKS = ["North Bank"] * 16 + ["South Bank", "South Bank", "Untariffed", "nan", COMPANY, "", None]
 CURRENCIES = ["USD"] * 16 + ["EUR", "EUR", "usd", None]
 AMOUNTS = [100] * 6 + [50] * 4 + [25, 75, 75, 150, "0.000001", "12345678901.234567", 0, -100, None]
@@ -123,9 +123,8 @@ def _postings(rng):
         amount, other = rng.choice(AMOUNTS), rng.choice([0, 0, 0, 100, None])
         credit, debit = (amount, other) if rng.random() < 0.65 else (other, amount)
         details = {"client_name": rng.choice(CLIENTS), "description": rng.choice(TEXTS)}
-        rows.append(
-            posting(0, _time(rng), credit, debit, rng.choice(FEES), **details, **_shared_fields(rng))
-        )
+        time, fee = _time(rng), rng.choice(FEES)
+        rows.append(posting(0, time, credit, debit, fee, **details, **_shared_fields(rng)))
     return _with_copies(rng, rows, "posting_id")
 
 
@@ -176,7 +175,7 @@ def _csv_text(rng, preamble, header, delimiter):
 
 
 def _statement_text(rng):
-    preamble = rng.choices([["Statement"], ["Bank", "North\nBank"], ["﻿Start"], []], k=5)
+    preamble = rng.choices([["Statement"], ["Bank", "North\nBank"], ["\ufeffStart"], []], k=5)
     return _csv_text(rng, preamble, _statement_header(rng), rng.choice(",;"))
 
 

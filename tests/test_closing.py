@@ -121,7 +121,7 @@ def deliver(folder, delimiter, flagged):
     members = [(f"{i}.csv", preamble + lines(rows[i::2], names, delimiter)) for i in (0, 1)]
     folder.mkdir()
     (folder / "statements.zip").write_bytes(zipped(members))
-    (folder / "register.csv").write_text("﻿" + lines(ENTRIES, list(REGISTER_FIELDS), ","))
+    (folder / "register.csv").write_text("\ufeff" + lines(ENTRIES, list(REGISTER_FIELDS), ","))
     return str(folder)
 
 
@@ -279,9 +279,9 @@ def test_command_line(spark, tangled_dir, tmp_path, capsys, monkeypatch):
     lines = [",".join(map(str, [bank, *terms])) for bank in TERMS for terms in TERMS[bank]]
     (tmp_path / "tariffs.csv").write_text("\n".join([",".join(["bank", *Terms._fields]), *lines]))
     output = ["--output", str(tmp_path / "out"), "--company", COMPANY]
-    inputs = ["--input", deliver(tmp_path / "in", ";", True), "--tariffs", f"{tmp_path}/tariffs.csv"]
+    input_dir = deliver(tmp_path / "in", ";", flagged=True)
 
-    cli.main(["close-books", *inputs, *output])
+    cli.main(["close-books", "--input", input_dir, "--tariffs", f"{tmp_path}/tariffs.csv", *output])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/turnover_report"), TURNOVER)
     cli.main(["query", "top_clients", "--data", tangled_dir, *output])
     assert spark.read.parquet(f"{tmp_path}/out/top_clients").count() > 0

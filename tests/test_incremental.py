@@ -41,19 +41,18 @@ class PowerCut(Exception):
 
 @pytest.fixture
 def cut_power(monkeypatch):
-    """Stop a table's n-th swap at the worst moment: old partitions gone, new ones not yet there."""
+    """Stop a table's n-th write at the worst moment: with one of its partitions missing."""
 
-    def arm(table_dir, swap_no):
-        swaps, touch = [], standing.touch
+    def arm(table_dir, write_no):
+        states, touch = [{}], standing.touch
 
         def failing_touch(spark, path):
-            if path.startswith(f"{table_dir}/") and path.endswith("_SAVED"):
-                swaps.append(data_files(table_dir))
-            elif path.startswith(f"{table_dir}/") and len(swaps) == swap_no:
-                for partition in rewritten(table_dir, swaps[-1]):
-                    shutil.rmtree(table_dir / partition)
-                monkeypatch.undo()
-                raise PowerCut
+            if path.startswith(f"{table_dir}/") and path.endswith(("_CREATED", "_SWAPPED")):
+                if len(states) == write_no:
+                    shutil.rmtree(table_dir / min(rewritten(table_dir, states[-1])))
+                    monkeypatch.undo()
+                    raise PowerCut
+                states.append(data_files(table_dir))
             touch(spark, path)
 
         monkeypatch.setattr(standing, "touch", failing_touch)
@@ -97,7 +96,7 @@ def test_a_merge_rewrites_only_the_months_it_touches(spark, tmp_path):
     assert changed == {"load_month=2024-02", "load_month=2025-06"}
 
 
-@pytest.mark.parametrize("swap_no", [1, 2])
+@pytest.mark.parametrize("write_no", [1, 2])
 @pytest.mark.parametrize(
     ("query", "table", "sql"),
     [
@@ -107,9 +106,9 @@ def test_a_merge_rewrites_only_the_months_it_touches(spark, tmp_path):
     ids=["postings", "feed"],
 )
 def test_a_job_that_stopped_in_a_swap_can_be_run_again(
-    spark, tangled_dir, tmp_path, cut_power, query, table, sql, swap_no
+    spark, tangled_dir, tmp_path, cut_power, query, table, sql, write_no
 ):
-    cut_power(tmp_path / table, swap_no)
+    cut_power(tmp_path / table, write_no)
     with pytest.raises(PowerCut):
         query(spark, tangled_dir, str(tmp_path))
     assert_same_rows(query(spark, tangled_dir, str(tmp_path)), plain_sql(tangled_dir, sql))

@@ -165,15 +165,16 @@ def test_a_strict_load_passes_valid_data_and_stops_at_invalid_data(spark, tmp_pa
         rows = [{"export_id": 1, "csv_text": f"{REGISTER_HEADER}\n{record}\n"}]
         return load_exports(frame(spark, "register_files", rows), str(tmp_path), strict=True)
 
-    loaded = load(VALID_ENTRY).first()
-    assert (loaded.transaction_id, loaded.provider_name, loaded.commentary) == ("00123", "nan", "NA")
+    loaded = load(VALID_ENTRY).select("transaction_id", "provider_name", "commentary")
+    assert tuples(loaded) == [("00123", "nan", "NA")]
     assert written_verdict(spark, tmp_path / "register_verdict").is_valid
     with pytest.raises(InvalidDataError, match="1 of 1 register records"):
         load(VALID_ENTRY.replace("outcome", "refund"))
 
 
 def test_a_splittable_register_scan_reads_the_same_fields(spark, tmp_path):
-    text = f'{REGISTER_HEADER}\n{VALID_ENTRY}\n\nab, x ,,1,"A, ""B""",income,EUR,1e3,0,"two\nlines"\n'
+    awkward_entry = 'ab, x ,,1,"A, ""B""",income,EUR,1e3,0,"two\nlines"'
+    text = f"{REGISTER_HEADER}\n{VALID_ENTRY}\n\n{awkward_entry}\n"
     (tmp_path / "register.csv").write_text(text)
     scanned = register.scan_register_csv(spark, str(tmp_path), multi_line=True)
     assert_same_rows(scanned.drop("export_id"), by_hand.register_cells(text))
@@ -196,7 +197,8 @@ def test_each_feed_record_lands_in_exactly_one_output(spark, data_dir, tmp_path)
     assert_same_rows(accepted, typed.join(failed, keys, "left_anti"))
     quarantined = spark.read.parquet(str(tmp_path / "quarantined_records"))
     assert_same_rows(quarantined.select(*keys, F.explode("failed_fields")), failed)
-    sent = {row[:2]: row.cells for row in read_table(spark, data_dir, "statement_records").collect()}
+    feed = read_table(spark, data_dir, "statement_records")
+    sent = {row[:2]: row.cells for row in feed.collect()}
     assert all(row.cells == sent[row[:2]] for row in quarantined.collect())
 
 
@@ -219,7 +221,8 @@ def test_streamed_exports_give_daily_failure_counts(spark, data_dir):
 
 
 def test_awkward_values_survive_the_csv_round_trip(spark, tmp_path):
-    texts = ["", None, " ", '"', '""', "\\", 'a\\"b', "a\rb", "a\r\nb\n", "#x", "null", "é" * 50_000]
+    texts = ["", None, " ", '"', '""', "\\", 'a\\"b', "a\rb", "a\r\nb\n"]
+    texts += ["#x", "null", "é" * 50_000]
     rows = [
         posting(i, "2024-03-31 02:30:00.000001", "-0.000001", account_name=text, description=text)
         for i, text in enumerate(texts)

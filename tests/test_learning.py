@@ -193,7 +193,8 @@ def scaled_features(rows):
 
 
 def scatter(points, labels):
-    return sum(((points[labels == k] - points[labels == k].mean(0)) ** 2).sum() for k in set(labels))
+    groups = [points[labels == label] for label in set(labels)]
+    return sum(((group - group.mean(0)) ** 2).sum() for group in groups)
 
 
 def test_account_habits(spark, data_dir):

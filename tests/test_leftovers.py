@@ -92,6 +92,12 @@ def test_a_group_may_be_of_any_size(spark, any_slicing):
     assert settled_groups(spark, postings, entries) == [([2, 3, *range(101, 601)], "same_burst")]
 
 
+def test_a_group_may_be_larger_than_a_block(spark):
+    entries = [entry(1 + i, i, i) for i in range(1, 5_001)]
+    expected = [(list(range(1, 5_002)), "same_burst")]
+    assert settled_groups(spark, [posting(1, 0, 5_000 * 5_001 // 2)], entries) == expected
+
+
 def test_interleaved_groups_are_told_apart(spark):
     postings = [posting(1, 0, 100), posting(2, 1, "70.07"), posting(3, 2, "999.99")]
     amounts = [60, "30.03", 40, 5000, "40.04"]
@@ -124,9 +130,10 @@ def test_stronger_evidence_is_used_first_and_weaker_can_be_refused(spark):
 
 @pytest.mark.parametrize("padding", ["", "x" * 59, "x" * 3_000])
 def test_spellings_are_linked_by_single_edits_only(spark, padding):
-    clusters = [["abcd", "abcd", "abce", "abcef", "ABCEF ", "bcef"], ["wxyz"], ["wyxz"], ["é", "é"]]
+    clusters = [["abcd", "abcd", "abce", "abcef", "ABCEF ", "bcef"], ["wxyz"], ["wyxz"]]
+    clusters += [["é", "e\u0301"]]
     names = [name.replace(name.strip(), name.strip() + padding) for c in clusters for name in c]
     postings = [posting(i, client_name=name) for i, name in enumerate(names)]
     found = spelling_clusters(*books(spark, postings, [])).select("canonical_name", "n_spellings")
-    expected = [("abcd", 5), ("é", 2), ("wxyz", 1), ("wyxz", 1)]
+    expected = [("abcd", 5), ("e\u0301", 2), ("wxyz", 1), ("wyxz", 1)]
     assert tuples(found.distinct()) == [(name + padding, size) for name, size in expected]

@@ -15,9 +15,9 @@ from tests.made_up import NUMBER_TEXTS, TIME_TEXTS
 in_bulk = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
 
-def evaluate(spark, texts, column):
+def evaluate(spark, texts, function):
     rows = spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
-    return rows.select(column).toArrow()[0].to_pylist()
+    return rows.select(function(F.col("text"))).toArrow()[0].to_pylist()
 
 
 def many_texts(*pieces, max_size):
@@ -28,7 +28,7 @@ def split_csv(delimiter):
     def fields(record):
         return F.when(record == "", F.array()).otherwise(csv_text.split_fields(record, delimiter))
 
-    return F.transform(csv_text.split_records(F.col("text"), delimiter), fields)
+    return lambda text: F.transform(csv_text.split_records(text, delimiter), fields)
 
 
 def test_money_is_rounded_half_up_and_malformed_money_is_null(spark):
@@ -43,21 +43,21 @@ def test_money_is_rounded_half_up_and_malformed_money_is_null(spark):
         "99999999999999.999999": Decimal("99999999999999.999999"),
         **dict.fromkeys(["1e14", "1e999999999", "1,5", "nan", "inf", "1_000", "", ".", "٣", None]),
     }
-    assert evaluate(spark, list(expected), amounts.parse_money(F.col("text"))) == list(expected.values())
+    assert evaluate(spark, list(expected), amounts.parse_money) == list(expected.values())
 
 
 @in_bulk
 @given(texts=many_texts(*"0159.-+e ", "9999999", "000000", max_size=6))
 def test_money_agrees_with_the_decimal_module(spark, texts):
     texts = texts + NUMBER_TEXTS + ["99999999999999.9999996"]
-    assert evaluate(spark, texts, amounts.parse_money(F.col("text"))) == list(map(by_hand.money, texts))
-    assert evaluate(spark, texts, amounts.is_money(F.col("text"))) == list(map(by_hand.is_money, texts))
+    assert evaluate(spark, texts, amounts.parse_money) == list(map(by_hand.money, texts))
+    assert evaluate(spark, texts, amounts.is_money) == list(map(by_hand.is_money, texts))
 
 
 def test_times_must_be_real_and_complete(spark):
     texts = TIME_TEXTS + ["2024-02-29 23:59:59", "2023-02-29 00:00:00", "2024-01-01 00:00:60"]
     texts += ["0000-01-01 00:00:00", "0001-01-01 00:00:00", "2024-01-01 00:00:00\n", None]
-    parsed = evaluate(spark, texts, times.parse_datetime(F.col("text")))
+    parsed = evaluate(spark, texts, times.parse_datetime)
     assert parsed == list(map(by_hand.time, texts))
     assert datetime(2025, 7, 1, 1, 2, 3) in parsed
 
@@ -71,20 +71,22 @@ def test_time_arithmetic_ignores_daylight_saving(spark):
 
 
 def test_quotients_are_rounded_away_from_zero(spark):
-    quotient = amounts.rounded_quotient(amounts.parse_money(F.col("text")), F.lit(Decimal(3)))
+    def quotient(text):
+        return amounts.rounded_quotient(amounts.parse_money(text), F.lit(Decimal(3)))
+
     assert evaluate(spark, ["4.5", "-4.5", "4.499999", "0"], quotient) == [2, -2, 1, 0]
 
 
 def test_client_names_come_from_account_names(spark):
     texts = ["Acme_USD", "Acme_north_EUR", "_USD", "abc", "𝔛𝔜_𝔛𝔜𝔛", None]
-    holder = accounts.account_holder("text")
-    assert evaluate(spark, texts, holder) == ["Acme", "Acme_north", "", "", "𝔛𝔜", None]
-    assert evaluate(spark, texts[:3], accounts.parent_client(holder)) == ["Acme", "Acme", ""]
+    holders = evaluate(spark, texts, accounts.account_holder)
+    assert holders == ["Acme", "Acme_north", "", "", "𝔛𝔜", None]
+    assert evaluate(spark, holders[:3], accounts.parent_client) == ["Acme", "Acme", ""]
 
 
 def test_a_tie_between_delimiters_goes_to_the_semicolon(spark):
     texts = ["a,b;c", "a,b,c;d", '"a,b,c";d', ""]
-    assert evaluate(spark, texts, csv_text.guess_delimiter(F.col("text"))) == [";", ",", ",", ";"]
+    assert evaluate(spark, texts, csv_text.guess_delimiter) == [";", ",", ",", ";"]
 
 
 @in_bulk
@@ -95,9 +97,11 @@ def test_csv_splitting_agrees_with_the_csv_module(spark, texts, delimiter):
     expected = [by_hand.records(text, delimiter) for text in texts]
     assert evaluate(spark, texts, split_csv(F.lit(delimiter))) == expected
 
-    third = csv_text.record_after(F.col("text"), F.lit(delimiter), 2)
-    listed = F.coalesce(F.get(csv_text.split_records(F.col("text"), F.lit(delimiter)), 2), F.lit(""))
-    assert all(evaluate(spark, texts, third == listed))
+    def third_record_agrees(text):
+        listed = F.get(csv_text.split_records(text, F.lit(delimiter)), 2)
+        return csv_text.record_after(text, F.lit(delimiter), 2) == F.coalesce(listed, F.lit(""))
+
+    assert all(evaluate(spark, texts, third_record_agrees))
 
 
 def test_a_lone_carriage_return_is_plain_text(spark):
