@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallybridge.functions.accounts import all_present, is_debit
 from tallybridge.functions.times import year_month
+from tallybridge.plans.hot_keys import parallelism
 from tallybridge.plans.joins import broadcast_if_small
 from tallybridge.plans.shipping import ship_with_tasks
 from tallybridge.plans.storage import checkpointed
@@ -91,7 +92,7 @@ def _refit(debits: DataFrame, lines: DataFrame, growth: float) -> DataFrame:
             _cell(residual, F.lit(ABSOLUTE_SLACK), growth),
         )
         .agg(F.array(F.count("*"), F.avg(offset), F.avg(residual)).alias("cell"))
-        .repartition(debits.sparkSession.sparkContext.defaultParallelism, *SCHEDULE_KEY)
+        .repartition(parallelism(debits.sparkSession), *SCHEDULE_KEY)
         .groupBy(*lines.columns)
         .agg(
             F.sum(F.abs(F.col("cell")[0] * F.col("cell")[2])).alias("total_error"),

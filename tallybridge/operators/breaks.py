@@ -1,4 +1,4 @@
-"""Explaining why credits failed to match. Both functions take ``matching.leftovers``."""
+"""Explaining why credits failed to match."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,10 +6,7 @@ from pyspark.sql import functions as F
 from tallybridge.functions.accounts import all_present
 from tallybridge.functions.times import MICROS_PER_SECOND, block_start, micros
 from tallybridge.operators.matching import MATCH_KEY
-from tallybridge.operators.sweeps import ACCOUNT
-from tallybridge.plans.joins import join_many, lookup
-from tallybridge.plans.sequences import following, overall, running_count, running_min, sequences
-from tallybridge.plans.storage import checkpointed
+from tallybridge.plans.sequences import running_min, sequences
 
 # Each reason with the match field that it blames, in order of precedence.
 REASONS = {
@@ -22,7 +19,7 @@ REASONS = {
 
 
 def break_reasons(items: DataFrame, max_hours: int = 48) -> DataFrame:
-    """For each leftover credit, the one field in which some leftover entry differs from it.
+    """For each credit in ``matching.leftovers``, the one field in which an entry there differs.
 
     The first of ``REASONS`` with such an entry is given, with the lowest ``entry_id``; the reason
     is 'absent' if there is none. For 'time', the two may be at most ``max_hours`` apart.
@@ -72,73 +69,3 @@ def break_reasons(items: DataFrame, max_hours: int = 48) -> DataFrame:
         .agg(F.min("miss").alias("miss"))
         .select("posting_id", F.coalesce(reason, F.lit("absent")).alias("reason"), "miss.entry_id")
     )
-
-
-def split_deposits(items: DataFrame, max_seconds: int = 900) -> DataFrame:
-    """Leftover credits that equal the sum of two leftover entries within ``max_seconds``.
-
-    Each comes with its number of such pairs, and the pair with the lowest ids. Pairs of entries
-    are counted, not formed: copies are collapsed on both sides, each distinct credit meets the
-    smaller entries of its own time window, and these are grouped with their complements.
-    """
-    reach = max_seconds * MICROS_PER_SECOND
-    block_width = max(reach, 1)
-    amount, at = F.col("amount"), F.col("at")
-    deposit = (*ACCOUNT, "amount", "at")
-    usable = items.where(all_present(MATCH_KEY) & (amount > 0)).withColumn("at", micros("datetime"))
-    credits = usable.where("is_credit")
-
-    wholes = (
-        credits.groupBy(*deposit)
-        .agg(F.min("item_id").alias("credit_id"))
-        .withColumn("block", block_start(at, block_width))
-    )
-    reached = F.sequence(block_start(at - reach, block_width), at + reach, F.lit(block_width))
-    parts = _collapse_copies(usable.where(~F.col("is_credit")), deposit).select(
-        *ACCOUNT,
-        F.explode(reached).alias("block"),
-        amount.alias("part"),
-        at.alias("part_at"),
-        "n_copies",
-        "first_id",
-        "second_id",
-    )
-
-    part, rest = F.col("part"), amount - F.col("part")
-    n_small, n_large, n_halves = (
-        F.sum(F.when(kind, F.col("n_copies"))) for kind in (part < rest, part > rest, part == rest)
-    )
-    unequal = F.array(*[F.min(F.when(kind, F.col("first_id"))) for kind in (part < rest, part > rest)])
-    halves = F.flatten(F.collect_list(F.when(part == rest, F.array("first_id", "second_id"))))
-    lowest_pair = F.slice(F.sort_array(F.array_compact(F.concat(unequal, halves))), 1, 2)
-    n_pairs = F.coalesce(n_small * n_large, F.shiftright(n_halves * (n_halves - 1), 1))
-    splits = (
-        join_many(
-            wholes, parts, [*ACCOUNT, "block"], "inner", left_id="credit_id", right_id="first_id"
-        )
-        .where((part < amount) & (F.abs(F.col("part_at") - at) <= reach))
-        .groupBy(*deposit, "block", F.least(part, rest))
-        .agg(n_pairs.alias("n_pairs"), lowest_pair.alias("pair"))
-        .where(F.col("n_pairs") > 0)
-        .groupBy(*deposit, "block")
-        .agg(F.min("pair").alias("pair"), F.sum("n_pairs").alias("n_splits"))
-    )
-    return lookup(credits, splits, deposit, "inner", row_id="item_id").select(
-        F.col("item_id").alias("posting_id"),
-        F.col("pair")[0].alias("first_entry_id"),
-        F.col("pair")[1].alias("second_entry_id"),
-        "n_splits",
-    )
-
-
-def _collapse_copies(items: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """One row per key, with its number of items and their two lowest ids."""
-    copies = sequences(items, keys, ["item_id"]).scan(
-        copy_no=running_count(),
-        n_copies=overall(F.sum, F.lit(1)),
-        second_id=following(F.col("item_id")),
-    )
-    firsts = copies.rows.where(F.col("copy_no") == 1)
-    return checkpointed(
-        firsts.select(*keys, "n_copies", F.col("item_id").alias("first_id"), "second_id")
-    )

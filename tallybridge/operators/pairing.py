@@ -3,15 +3,21 @@
 Links are taken in the order (gap, posting id, entry id), and a link is accepted if both its ends
 are still free. A time line can be too long for one task, so it is cut into blocks. Each block
 accepts the links that nothing outside it can change, and what stays open is cut anew for another
-pass. Short lines are finished in the first pass.
+pass. Lines of ordinary length are finished in the first pass.
+
+Items of one side and time form a *stack*, lowest id on top. Blocks hold only the top ``max_depth``
+items of a stack; deeper ones are paired by their depth, or wait until they come up.
 """
 
+from __future__ import annotations
+
 import heapq
 import math
 from collections import deque
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
-from itertools import count, groupby
+from itertools import count, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,14 +26,13 @@ from pyspark.sql import functions as F
 from tallybridge.functions.times import MICROS_PER_SECOND, whole_seconds
 from tallybridge.operators.cases import LINE_ORDER, time_lines, timed
 from tallybridge.operators.matching import PAYMENT
-from tallybridge.plans.hot_keys import min_slice_rows
 from tallybridge.plans.sequences import running_count, running_max
 from tallybridge.plans.shipping import ship_with_tasks
 from tallybridge.plans.storage import checkpointed, staged
 
 ship_with_tasks(__name__)
 
-_LINK = pa.schema([("posting_id", pa.int64()), ("entry_id", pa.int64()), ("lag", pa.int64())])
+_LINK = pa.schema({"posting_id": pa.int64(), "entry_id": pa.int64(), "lag": pa.int64()})
 
 # A block has room for this many full stacks, and every second pass shifts the blocks by half.
 # The best open link and its rivals, four stacks at most, so come to lie within one block.
@@ -40,29 +45,31 @@ def closest_first(items: DataFrame, max_seconds: int = 3600) -> DataFrame:
     return links.select("posting_id", "entry_id", whole_seconds(F.col("lag")).alias("lag_seconds"))
 
 
-def pair_on_time_lines(items: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+def pair_on_time_lines(
+    items: DataFrame, keys: Sequence[str], reach: int, max_depth: int = 65_536
+) -> DataFrame:
     """Accepted links between timed items of equal ``keys``, at most ``reach`` microseconds long."""
-    max_depth = min_slice_rows(items.sparkSession)
     accepted = []
-    for pass_no in count():
+    while True:
         linked = checkpointed(_linked_items(items, keys, reach, max_depth))
-        links = _pair_in_blocks(linked, keys, reach, max_depth, shifted=pass_no % 2 == 1)
-        spills = F.col("place") > max_depth * _STACKS_PER_BLOCK // 2
-        if linked.where(spills | (F.col("depth") >= max_depth)).isEmpty():
+        links = _pair_in_blocks(linked, keys, reach, max_depth, shifted=len(accepted) % 2 == 1)
+        may_span_blocks = F.col("place") > max_depth * _STACKS_PER_BLOCK // 2
+        if linked.where(may_span_blocks | (F.col("depth") >= max_depth)).isEmpty():
             return reduce(DataFrame.union, accepted, links)
         links = checkpointed(links.union(_pair_facing_stacks(linked, keys, max_depth)))
         accepted.append(links)
-        ends = links.selectExpr("stack(2, true, posting_id, false, entry_id) AS (is_credit, item_id)")
-        still_open = linked.join(ends, ["is_credit", "item_id"], "left_anti")
+        still_open = linked.join(link_ends(links), ["is_credit", "item_id"], "left_anti")
         items = staged(still_open.select(*keys, *LINE_ORDER), "open-items")
 
 
-def _linked_items(items: DataFrame, keys: Sequence[str], reach: int, max_depth: int) -> DataFrame:
-    """The items that have a link, with their ``depth`` and ``place``.
+def link_ends(links: DataFrame) -> DataFrame:
+    """Each link twice, once with the ``is_credit`` and ``item_id`` of either end."""
+    ends = F.stack(F.lit(2), F.lit(True), "posting_id", F.lit(False), "entry_id")
+    return links.select("*", ends.alias("is_credit", "item_id"))
 
-    Items of one side and time form a *stack*, lowest id on top, and ``depth`` counts from the top.
-    ``place`` numbers those of a line's items that are at most ``max_depth`` deep.
-    """
+
+def _linked_items(items: DataFrame, keys: Sequence[str], reach: int, max_depth: int) -> DataFrame:
+    """The items that have a link, with their ``depth`` in the stack and ``place`` in the blocks."""
     is_credit, at = F.col("is_credit"), F.col("at")
     same_before = F.when(is_credit, F.col("credit_before")).otherwise(F.col("entry_before"))
     other_before = F.when(is_credit, F.col("entry_before")).otherwise(F.col("credit_before"))
@@ -105,29 +112,40 @@ def _pair_in_blocks(
     linked: DataFrame, keys: Sequence[str], reach: int, max_depth: int, shifted: bool
 ) -> DataFrame:
     block_size = max_depth * _STACKS_PER_BLOCK
-    block_no = F.floor((F.col("place") - 1 + shifted * block_size // 2) / block_size)
+    block_no = F.floor((F.col("place") - 1 + (block_size // 2 if shifted else 0)) / block_size)
     blocks = (
         linked.where(F.col("depth") <= max_depth)
         .groupBy(*keys, block_no)
         .agg(
-            F.sort_array(F.collect_list(F.struct(*LINE_ORDER, "depth"))).alias("items"),
+            F.sort_array(F.collect_list(F.struct(*LINE_ORDER))).alias("items"),
             F.min_by(F.array("entry_before", "credit_before"), "place").alias("before"),
             F.max_by(F.array("entry_after", "credit_after"), "place").alias("after"),
         )
+        .select("items", "before", "after")
     )
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = [
-                dict(zip(_LINK.names, link))
+                link
                 for block in batch.to_struct_array()
                 for link in _certain_links(**block.as_py(), reach=reach, max_depth=max_depth)
             ]
-            yield pa.RecordBatch.from_pylist(links, _LINK)
+            yield pa.RecordBatch.from_struct_array(pa.array(links, pa.struct(_LINK)))
 
-    return blocks.select("items", "before", "after").mapInArrow(
-        pair, "posting_id long, entry_id long, lag long"
-    )
+    return blocks.mapInArrow(pair, "posting_id long, entry_id long, lag long")
+
+
+@dataclass(eq=False)
+class _Stack:
+    """The free items of one side and time, between the nearest stacks that still have some."""
+
+    at: int
+    is_credit: bool
+    ids: deque[int]
+    is_cut_off: bool
+    earlier: _Stack | None = None
+    later: _Stack | None = None
 
 
 def _certain_links(
@@ -135,53 +153,58 @@ def _certain_links(
 ) -> Iterator[tuple[int, int, int]]:
     """Accept a block's links in order, as far as they are certain.
 
-    ``before`` and ``after`` hold the times of the nearest undecided entry and credit on each side.
-    Two stacks that one of these could come between become undecided themselves. The best open
-    link always joins neighbouring stacks, so the queue holds only such links.
+    The best open link always joins neighbouring stacks, so only such links are queued. ``before``
+    and ``after``, indexed by ``is_credit``, hold the times of the nearest undecided items on each
+    side. Two stacks that one of those could come between become undecided themselves.
     """
+    stacks = []
+    for key, members in groupby(items, lambda item: (item["at"], item["is_credit"])):
+        ids = deque(member["item_id"] for member in members)
+        stacks.append(_Stack(*key, ids, is_cut_off=len(ids) == max_depth))
     before = [-math.inf if at is None else at for at in before]
     after = [math.inf if at is None else at for at in after]
-    if items[-1]["depth"] == max_depth:
-        # The rest of a cut-off stack is no rival, because the block ends when its top is used up.
-        after[items[-1]["is_credit"]] = math.inf
-    stacks = [deque(s) for _, s in groupby(items, lambda item: (item["at"], item["is_credit"]))]
-    previous, following = list(range(-1, len(stacks) - 1)), list(range(1, len(stacks) + 1))
-    queue = []
-
-    def offer(left: int, right: int) -> None:
-        if left >= 0:
-            following[left] = right
-        if right < len(stacks):
-            previous[right] = left
-        if left >= 0 and right < len(stacks) and stacks[left] and stacks[right]:
-            first, second = stacks[left][0], stacks[right][0]
-            credit, entry = (first, second) if first["is_credit"] else (second, first)
-            lag = entry["at"] - credit["at"]
-            if first["is_credit"] != second["is_credit"] and abs(lag) <= reach:
-                heights = len(stacks[left]), len(stacks[right])
-                link = credit["item_id"], entry["item_id"], lag
-                heapq.heappush(queue, (abs(lag), link, left, right, heights))
-
-    for left in range(len(stacks) - 1):
-        offer(left, left + 1)
+    if stacks[-1].is_cut_off:
+        # The rest of this stack is no rival, because the block ends when its top is used up.
+        after[stacks[-1].is_credit] = math.inf
+
+    queue, serial = [], count()
+
+    def connect(left: _Stack | None, right: _Stack | None) -> None:
+        if left:
+            left.later = right
+        if right:
+            right.earlier = left
+        if (link := _top_link(left, right)) and right.at - left.at <= reach:
+            heapq.heappush(queue, (right.at - left.at, link, next(serial), left, right))
+
+    for left, right in pairwise(stacks):
+        connect(left, right)
     while queue:
-        gap, link, left, right, heights = heapq.heappop(queue)
-        if not (stacks[left] and stacks[right]):
+        gap, link, _, left, right = heapq.heappop(queue)
+        if not (left.ids and right.ids):
             continue
-        first, second = stacks[left][0], stacks[right][0]
-        first_side, second_side = first["is_credit"], second["is_credit"]
-        if heights != (len(stacks[left]), len(stacks[right])):
-            offer(left, right)
-        elif first["at"] - before[second_side] <= gap or first["at"] <= before[first_side]:
-            before[first_side] = max(before[first_side], first["at"])
-            before[second_side] = max(before[second_side], second["at"])
-            stacks[left] = stacks[right] = deque()
-        elif after[first_side] - second["at"] <= gap:
-            after[first_side] = min(after[first_side], first["at"])
-            after[second_side] = min(after[second_side], second["at"])
-            stacks[left] = stacks[right] = deque()
+        if link != _top_link(left, right):
+            connect(left, right)
+        elif left.at - before[right.is_credit] <= gap or left.at <= before[left.is_credit]:
+            for stack in (left, right):
+                before[stack.is_credit] = max(before[stack.is_credit], stack.at)
+                stack.ids.clear()
+        elif after[left.is_credit] - right.at <= gap:
+            for stack in (left, right):
+                after[stack.is_credit] = min(after[stack.is_credit], stack.at)
+                stack.ids.clear()
         else:
             yield link
-            if max_depth in (stacks[left].popleft()["depth"], stacks[right].popleft()["depth"]):
-                return
-            offer(left if stacks[left] else previous[left], right if stacks[right] else following[right])
+            for stack in (left, right):
+                stack.ids.popleft()
+                if stack.is_cut_off and not stack.ids:
+                    return
+            connect(left if left.ids else left.earlier, right if right.ids else right.later)
+
+
+def _top_link(left: _Stack | None, right: _Stack | None) -> tuple[int, int, int] | None:
+    """The posting id, entry id and lag of the best link between two stacks, if they have one."""
+    if left and right and left.ids and right.ids and left.is_credit != right.is_credit:
+        credits, entries = (left, right) if left.is_credit else (right, left)
+        return credits.ids[0], entries.ids[0], entries.at - credits.at
+    return None

@@ -21,7 +21,8 @@ from tallybridge.functions.text import payment_number
 from tallybridge.functions.times import MICROS_PER_SECOND, micros
 from tallybridge.operators.cases import LINE_ORDER, side_name
 from tallybridge.operators.matching import MATCH_KEY, leftovers
-from tallybridge.operators.pairing import pair_on_time_lines
+from tallybridge.operators.pairing import link_ends, pair_on_time_lines
+from tallybridge.plans.hot_keys import parallelism
 from tallybridge.plans.sequences import (
     following,
     overall,
@@ -120,11 +121,10 @@ def _balance(items: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
             at_after=following(F.col("at")),
         )
         .scan(first=running_max(F.when(starts_burst, opening)), next_closing=following(closing))
-        .rows.groupBy(
-            *keys,
-            (place - (place - first["place"]) % _BLOCK_ITEMS).alias("block"),
-            F.when(is_long & (first["balance"] == last["balance"]), first["item"]).alias("whole"),
-        )
+        .rows.withColumn("block", place - (place - first["place"]) % _BLOCK_ITEMS)
+        .withColumn("whole", F.when(is_long & (first["balance"] == last["balance"]), first["item"]))
+        .repartition(parallelism(items.sparkSession), *keys, "block")
+        .groupBy(*keys, "block", "whole")
         .agg(F.sort_array(F.collect_list(F.struct(place, *items.columns))).alias("members"))
     )
 
@@ -143,9 +143,8 @@ def _balance(items: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
 
 def _pair_equal_amounts(items: DataFrame) -> DataFrame:
     links = pair_on_time_lines(items, [*_CLIENT, "amount"], _ANY_GAP)
-    credit = _item(F.lit(True), F.col("posting_id"))
-    entry = _item(F.lit(False), F.col("entry_id"))
-    groups = links.select(F.inline(F.array(credit, entry)), credit.alias("group"))
+    credit = _item(F.lit(True), "posting_id")
+    groups = link_ends(links).select("is_credit", "item_id", credit.alias("group"))
     return checkpointed(items.join(groups, ["is_credit", "item_id"], "left"))
 
 

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from tallybridge.plans.storage import checkpointed
 
 MIN_SLICE_ROWS_SETTING = "spark.tallybridge.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 65_536
+DEFAULT_MIN_SLICE_ROWS = 16_384
 
 # Bounds the sample, and with it every broadcast table of hot keys, whatever the input's size.
 MAX_SLICES = 65_536
 
+# An input too small for this many slices is done sooner than it could be sampled.
+_MIN_SLICES = 16
+
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
 
@@ -40,9 +43,10 @@ class HotKeys:
         return attach_bounded(rows, counts, self.keys).fillna(1, [name])
 
 
-def min_slice_rows(spark: SparkSession) -> int:
-    """The number of rows below which a group is not worth splitting."""
-    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks a shuffle should feed: the configured number, or more if cores would idle."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column) -> HotKeys | None:
@@ -52,13 +56,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column) -> Hot
     """
     spark = rows.sparkSession
     n_rows = rows.count()
-    partitions = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
-    slices = min(n_rows // min_slice_rows(spark), partitions * _SLICES_PER_PARTITION, MAX_SLICES)
-    if slices < _SLICES_PER_PARTITION:
+    min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    if n_rows < min_slice_rows * _MIN_SLICES:
         return None
 
+    slices = min(n_rows // min_slice_rows, parallelism(spark) * _SLICES_PER_PARTITION, MAX_SLICES)
     per_slice = min(_SAMPLES_PER_SLICE, n_rows // slices)
     sample_size = slices * per_slice
     sample = rows.sample(sample_size / n_rows, seed=0).select(*keys, position.alias("_cut"))

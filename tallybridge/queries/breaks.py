@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybridge.operators import breaks, cases, names, pairing, settlement
+from tallybridge.operators import breaks, cases, names, pairing, settlement, splits
 from tallybridge.operators.matching import leftovers
 from tallybridge.sources.tables import read_books
 
@@ -14,7 +14,7 @@ def reconciliation_break_reasons(spark: SparkSession, data_dir: str) -> DataFram
 
 def split_deposit_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find credits that the register booked as two smaller entries."""
-    return breaks.split_deposits(leftovers(*read_books(spark, data_dir)))
+    return splits.split_deposits(leftovers(*read_books(spark, data_dir)))
 
 
 def match_leftovers_closest_first(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from tallybridge.queries.defaults import COMPANY
 from tallybridge.schemas import REGISTER_FIELDS
 from tests.support import entry, money, posting, zipped
 
-CLIENTS = ["Acme"] * 20 + ["Acme_north", "acme ", "Acne", "Bolt", "Zoé", "Zoe\u0301", "𝔛y", "", None]
+MISSPELT = ["acme ", "Acne"]
+CLIENTS = ["Acme"] * 20 + ["Acme_north", *MISSPELT, "Bolt", "Zoé", "Zoe\u0301", "𝔛y", "", None]
 BANKS = ["North Bank"] * 16 + ["South Bank", "South Bank", "Untariffed", "nan", COMPANY, "", None]
 CURRENCIES = ["USD"] * 16 + ["EUR", "EUR", "usd", None]
 AMOUNTS = [100] * 6 + [50] * 4 + [25, 75, 75, 150, "0.000001", "12345678901.234567", 0, -100, None]

@@ -9,9 +9,20 @@ from tallybridge.operators.matching import leftovers
 from tallybridge.operators.names import spelling_clusters
 from tallybridge.operators.pairing import pair_on_time_lines
 from tallybridge.operators.settlement import settlements
-from tallybridge.queries import breaks
+from tallybridge.operators.splits import split_deposits
+from tallybridge.queries import breaks, breaks_sql
 from tallybridge.sources.tables import read_books
-from tests.support import DAY, assert_same_rows, books, entry, posting, tuples
+from tests.support import (
+    DAY,
+    assert_same_rows,
+    books,
+    entry,
+    money,
+    plain_sql,
+    posting,
+    tuples,
+    write_tables,
+)
 
 REACH = 10
 
@@ -40,7 +51,8 @@ def time_lines(rng):
         yield [(rng.randrange(span), rng.random() < share) for _ in range(rng.randrange(1, 70))]
 
 
-def test_closest_first_equals_taking_all_links_in_order(spark, any_slicing):
+@pytest.mark.parametrize("max_depth", [2, 5, 1_000])
+def test_closest_first_equals_taking_all_links_in_order(spark, max_depth):
     lines = [
         [(line_no, at, is_credit, 100 * line_no + i) for i, (at, is_credit) in enumerate(line)]
         for line_no, line in enumerate(time_lines(random.Random(0)))
@@ -48,7 +60,24 @@ def test_closest_first_equals_taking_all_links_in_order(spark, any_slicing):
     schema = "line int, at long, is_credit boolean, item_id long"
     items = spark.createDataFrame([item for line in lines for item in line], schema)
     expected = [link for line in lines for link in greedy_links(line)]
-    assert_same_rows(pair_on_time_lines(items, ["line"], REACH), expected)
+    assert_same_rows(pair_on_time_lines(items, ["line"], REACH, max_depth), expected)
+
+
+@pytest.mark.parametrize("tile_points", [1, 10, 10_000])
+@pytest.mark.parametrize("unit", ["0.000001", "2.5", "3000000000000.000001"])
+def test_splits_equal_trying_all_pairs_however_they_are_tiled(spark, tmp_path, tile_points, unit):
+    rng = random.Random(tile_points)
+
+    def rows(build, second, largest):
+        times = [rng.randrange(-8, 9) * 300 + rng.choice([0, second, second]) for _ in range(150)]
+        return [build(i, at, rng.randrange(largest) * money(unit)) for i, at in enumerate(times)]
+
+    tables = {"bank_postings": rows(posting, 1, 30), "register_entries": rows(entry, -1, 12)}
+    data_dir = write_tables(tmp_path, **tables)
+    found = split_deposits(leftovers(*read_books(spark, data_dir)), tile_points=tile_points)
+    expected = plain_sql(data_dir, breaks_sql.SPLIT_DEPOSIT_MATCHES)
+    assert expected.num_rows > 50
+    assert_same_rows(found, expected)
 
 
 def settled_groups(spark, postings, entries, **options):

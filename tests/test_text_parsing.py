@@ -105,7 +105,8 @@ def test_csv_splitting_agrees_with_the_csv_module(spark, texts, delimiter):
 
 
 def test_a_lone_carriage_return_is_plain_text(spark):
-    assert evaluate(spark, ["a\rb,c\r\r\nd\r"], split_csv(F.lit(","))) == [[["a\rb", "c\r"], ["d\r"]]]
+    (records,) = evaluate(spark, ["a\rb,c\r\r\nd\r"], split_csv(F.lit(",")))
+    assert records == [["a\rb", "c\r"], ["d\r"]]
 
 
 def test_huge_fields_and_records_do_not_exhaust_the_stack(spark):
