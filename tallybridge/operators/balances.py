@@ -14,7 +14,7 @@ from tallybridge.functions.amounts import or_zero, total
 from tallybridge.functions.times import day_of, month_of, year_month
 from tallybridge.operators.sweeps import ACCOUNT
 from tallybridge.plans.calendar import fill_quiet_periods
-from tallybridge.plans.sequences import following, preceding, running_sum, sequences
+from tallybridge.plans.sequences import following, preceding, running_count, running_sum, sequences
 from tallybridge.schemas import MONEY, TOTAL
 
 REGISTER_ACCOUNT = ("account_name", "currency")
@@ -79,6 +79,28 @@ def account_statements(entries: DataFrame, company: str) -> DataFrame:
     )
 
 
+def overdrafts(entries: DataFrame) -> DataFrame:
+    """The spells in which a client account had been paid out more than it had paid in.
+
+    A spell that has not ended has a null ``ended_at``.
+    """
+    amount, balance = or_zero("amount"), F.col("balance")
+    change = F.when(is_income(), amount).otherwise(-amount - or_zero("commission"))
+    is_overdrawn, was_overdrawn = balance < 0, balance - change < 0
+    return (
+        sequences(_account_movements(entries), REGISTER_ACCOUNT, ["datetime", "entry_id"])
+        .scan(balance=running_sum(change))
+        .scan(spell_no=running_count(is_overdrawn & ~was_overdrawn))
+        .rows.where(is_overdrawn | was_overdrawn)
+        .groupBy(*REGISTER_ACCOUNT, "spell_no")
+        .agg(
+            F.min("datetime").alias("started_at"),
+            F.max(F.when(~is_overdrawn, F.col("datetime"))).alias("ended_at"),
+            F.min(balance).cast(TOTAL).alias("lowest_balance"),
+        )
+    )
+
+
 def fifo_funding(entries: DataFrame) -> DataFrame:
     """How much of each outcome was funded by which deposit, oldest money first.
 

@@ -17,6 +17,7 @@ from tallybridge.operators.matching import (
     keyed_credits,
     keyed_entries,
     per_match_key,
+    stack_sides,
     unmatched_credits,
     with_provider_labels,
 )
@@ -97,6 +98,31 @@ def control_totals(postings: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def bridge(postings: DataFrame, entries: DataFrame) -> DataFrame:
+    """The classic reconciliation statement, per month, bank and currency.
+
+    ``bank_total - bank_only + register_only = register_total``, where the two adjustments are
+    what remains when credits and income entries are paired one to one.
+    """
+    items = stack_sides(keyed_credits(postings), keyed_entries(entries).where(is_income()))
+    amount, n_credits, n_entries = F.col("amount"), F.col("n_credits"), F.col("n_entries")
+    n_pairs = F.when(all_present(MATCH_KEY), F.least(n_credits, n_entries)).otherwise(0)
+    return (
+        items.groupBy(*MATCH_KEY)
+        .agg(
+            F.count_if("is_credit").alias("n_credits"),
+            F.count_if(~F.col("is_credit")).alias("n_entries"),
+        )
+        .groupBy(year_month("datetime").alias("year_month"), "provider_name", "currency")
+        .agg(
+            total(amount * n_credits).alias("bank_total"),
+            total(amount * (n_credits - n_pairs)).alias("bank_only"),
+            total(amount * (n_entries - n_pairs)).alias("register_only"),
+            total(amount * n_entries).alias("register_total"),
+        )
+    )
+
+
 def daily_backlog(postings: DataFrame, entries: DataFrame) -> DataFrame:
     """Credits opened, cleared and still open, per currency and day of loading.
 

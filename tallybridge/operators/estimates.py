@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallybridge.functions.accounts import all_present, is_credit
 from tallybridge.functions.times import year_month
 from tallybridge.operators.matching import MATCH_KEY, keyed_credits, keyed_entries
+from tallybridge.plans.hot_keys import parallelism
 from tallybridge.plans.joins import broadcast_if_small, lookup
 from tallybridge.plans.storage import checkpointed
 from tallybridge.schemas import MONEY
@@ -21,7 +22,8 @@ def active_clients(postings: DataFrame, precision_bits: int = 14) -> DataFrame:
     clients = F.hll_sketch_agg(F.xxhash64("client_name"), precision_bits)
     to_date = Window.partitionBy("provider_name").orderBy("year_month")
     return (
-        postings.where(is_credit() & all_present(["client_name", "provider_name", "datetime"]))
+        _in_few_tasks(postings)
+        .where(is_credit() & all_present(["client_name", "provider_name", "datetime"]))
         .groupBy("provider_name", year_month("datetime").alias("year_month"))
         .agg(F.count("*").alias("n_credits"), clients.alias("clients"))
         .withColumn("clients_to_date", F.hll_union_agg("clients").over(to_date))
@@ -30,15 +32,10 @@ def active_clients(postings: DataFrame, precision_bits: int = 14) -> DataFrame:
     )
 
 
-def _estimate(sketch: str) -> Column:
-    """A sketch that was never merged estimates from the order of its input, so merge it first."""
-    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
-
-
-def deposit_quantiles(postings: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def deposit_quantiles(postings: DataFrame, accuracy: int = 4_000) -> DataFrame:
     """Credit quantiles per bank and currency: real credits, within ``1 / accuracy`` in rank."""
     group = ["provider_name", "currency"]
-    credits = postings.where(is_credit() & all_present(group))
+    credits = _in_few_tasks(postings).where(is_credit() & all_present(group))
     size = F.col("credit").cast("double")
     sketched = checkpointed(
         credits.groupBy(*group).agg(
@@ -63,12 +60,13 @@ def heavy_clients(postings: DataFrame, min_share: float = 0.01) -> DataFrame:
     A frequent-items sketch per bank keeps each count within a twentieth of that share.
     """
     listed_share = 0.9 * min_share
-    most_listed, tracked = int(1 / listed_share) + 20, int(100 / min_share)
+    most_listed, tracked = int(1 / listed_share) + 20, int(50 / min_share)
     leaders = F.call_function(
         "approx_top_k", F.col("client_name"), F.lit(most_listed), F.lit(tracked)
     )
     return (
-        postings.where(all_present(["provider_name", "client_name"]))
+        _in_few_tasks(postings)
+        .where(all_present(["provider_name", "client_name"]))
         .groupBy("provider_name")
         .agg(leaders.alias("leaders"), F.count("*").alias("n_bank_postings"))
         .select(
@@ -93,5 +91,15 @@ def missing_credit_screen(postings: DataFrame, entries: DataFrame) -> DataFrame:
     return missing.drop("fingerprint")
 
 
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """One task merges all sketches of a group, so their number must not grow with the input."""
+    return rows.coalesce(4 * parallelism(rows.sparkSession))
+
+
+def _estimate(sketch: str) -> Column:
+    """A sketch that was never merged estimates from the order of its input, so merge it first."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _fingerprint() -> Column:
     return F.when(all_present(MATCH_KEY), F.xxhash64(*MATCH_KEY)).alias("fingerprint")

@@ -28,6 +28,14 @@ def turnover(base: DataFrame) -> DataFrame:
     )
 
 
+def overstatement(reported: DataFrame, corrected: DataFrame) -> DataFrame:
+    """A corrected turnover report, with how much higher each figure was as first reported."""
+    figures = ("income", "outcome", "balance")
+    before = reported.select(*TURNOVER_KEY, F.struct(*figures).alias("before"))
+    excess = [(F.col("before")[name] - F.col(name)).alias(f"excess_{name}") for name in figures]
+    return corrected.join(before, list(TURNOVER_KEY)).select(*corrected.columns, *excess)
+
+
 def breakdown(
     base: DataFrame,
     types: Sequence[str] = STANDARD_TYPES,

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.functions.accounts import all_present, is_credit
+from tallybridge.functions.amounts import total
+from tallybridge.functions.times import day_of, micros, whole_seconds, year_month
 from tallybridge.plans.sequences import following, sequences
 
 ACCOUNT = ("client_name", "provider_name", "currency")
@@ -60,3 +62,23 @@ def fee_transfers(postings: DataFrame) -> DataFrame:
         "fee_moved",
         "fee",
     )
+
+
+def sweep_delays(postings: DataFrame) -> DataFrame:
+    """Per month, bank and currency, how much was never swept and how long the rest lay idle."""
+    is_swept = F.col("fee_moved")
+    delay = F.when(is_swept, whole_seconds(micros("next.datetime") - micros("datetime")))
+    is_overnight = is_swept & (day_of("next.datetime") > day_of("datetime"))
+    return (
+        with_sweep_fees(postings.where(all_present(ACCOUNT)), also_next=["datetime"])
+        .where(is_credit() & F.col("datetime").isNotNull())
+        .groupBy(year_month("datetime").alias("year_month"), "provider_name", "currency")
+        .agg(
+            F.count("*").alias("n_credits"),
+            F.count_if(is_swept).alias("n_swept"),
+            F.count_if(is_overnight).alias("n_overnight"),
+            total("credit", ~is_swept).alias("unswept_credit"),
+            F.avg(delay).alias("mean_delay_seconds"),
+            F.max(delay).alias("max_delay_seconds"),
+        )
+    )

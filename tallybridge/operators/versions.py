@@ -55,6 +55,11 @@ def latest_postings(postings: DataFrame) -> DataFrame:
     )
 
 
+def without_copies(rows: DataFrame, row_id: str) -> DataFrame:
+    """One of each set of postings or entries that differ only in their id and load time."""
+    return rows.groupBy(rows.drop(row_id, "loaded_at").columns).agg(F.min(row_id).alias(row_id))
+
+
 def version_history(entries: DataFrame) -> DataFrame:
     """One row per version of each register transaction, with the time during which it held.
 

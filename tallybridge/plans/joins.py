@@ -19,8 +19,18 @@ MAX_BROADCAST_ROWS = 200_000
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a table of narrow rows for broadcast if it is small; a larger one is shuffled."""
-    is_small = table.select().offset(max_rows).isEmpty()
-    return F.broadcast(table) if is_small else table
+    return F.broadcast(table) if _has_at_most(table, max_rows) else table
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows whose key, nulls included, occurs in ``wanted``; nothing is shuffled.
+
+    If ``wanted`` is small, hardly any other rows are left. If it is large, all of them are.
+    """
+    if not _has_at_most(wanted, MAX_BROADCAST_ROWS):
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
 def lookup(
@@ -77,6 +87,10 @@ def join_many(
     return joined.drop(*salts)
 
 
+def _has_at_most(table: DataFrame, n_rows: int) -> bool:
+    return table.select().offset(n_rows).isEmpty()
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return find_hot_keys(rows, keys, position=F.lit(0))
 

@@ -24,6 +24,11 @@ def client_monthly_statements(
     return balances.account_statements(read_table(spark, data_dir, "register_entries"), company)
 
 
+def overdraft_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find when, for how long and how deeply client accounts were overdrawn."""
+    return balances.overdrafts(read_table(spark, data_dir, "register_entries"))
+
+
 def fifo_payout_funding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace which deposits funded each payout or account fee, oldest money first."""
     return balances.fifo_funding(read_table(spark, data_dir, "register_entries"))

@@ -75,6 +75,27 @@ SELECT account_name, currency, strftime(month, '%Y-%m') AS year_month,
 FROM months
 """
 
+OVERDRAFT_SPELLS = f"""
+WITH balances AS (
+    SELECT account_name, currency, datetime, row_number() OVER account AS place,
+        lead(datetime) OVER account AS next_at,
+        sum(if(
+            {IS_INCOME}, coalesce(amount, 0), -coalesce(amount, 0) - coalesce(commission, 0)
+        )) OVER account AS balance
+    {_MOVEMENTS}
+    WINDOW account AS (PARTITION BY account_name, currency ORDER BY datetime, entry_id)
+),
+overdrawn AS (
+    SELECT *, place - row_number() OVER (PARTITION BY account_name, currency ORDER BY place) AS run
+    FROM balances WHERE balance < 0
+)
+SELECT account_name, currency,
+    row_number() OVER (PARTITION BY account_name, currency ORDER BY run) AS spell_no,
+    min(datetime) AS started_at, last(next_at ORDER BY place) AS ended_at,
+    min(balance) AS lowest_balance
+FROM overdrawn GROUP BY account_name, currency, run
+"""
+
 FIFO_PAYOUT_FUNDING = f"""
 WITH stretches AS (
     SELECT *, sum(amount) OVER (

@@ -14,6 +14,11 @@ def transfer_sweep_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweeps.fee_transfers(read_table(spark, data_dir, "bank_postings"))
 
 
+def sweep_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how reliably and how fast each bank sweeps deposits on to the company."""
+    return sweeps.sweep_delays(read_table(spark, data_dir, "bank_postings"))
+
+
 def audit_commissions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

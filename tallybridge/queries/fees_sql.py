@@ -9,6 +9,21 @@ SELECT posting_id, successor.debit AS next_debit, successor.commission AS next_c
 FROM postings
 """
 
+SWEEP_TIMELINESS = f"""
+WITH {BOOKS},
+delays AS (
+    SELECT *, CASE WHEN fee_moved THEN successor.datetime END AS swept_at,
+        (epoch_us(swept_at) - epoch_us(datetime)) // 1000000 AS delay
+    FROM credits WHERE client_name || provider_name || currency IS NOT NULL AND datetime IS NOT NULL
+)
+SELECT {MONTH} AS year_month, provider_name, currency, count(*) AS n_credits,
+    count(*) FILTER (fee_moved) AS n_swept,
+    count(*) FILTER (swept_at::DATE > datetime::DATE) AS n_overnight,
+    {total("credit", "NOT fee_moved")} AS unswept_credit,
+    avg(delay) AS mean_delay_seconds, max(delay) AS max_delay_seconds
+FROM delays GROUP BY 1, 2, 3
+"""
+
 # Going through text gives the double nearest to a decimal.
 AUDIT_COMMISSIONS = f"""
 WITH {BOOKS}

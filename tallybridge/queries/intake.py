@@ -69,6 +69,14 @@ def quarantine_statement_records(
     )
 
 
+def statement_quality_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the malformed values in each bank's statement files, field by field."""
+    files = read_table(spark, data_dir, "statement_files")
+    text = statements.statement_text_from_files(files, ["file_id", "sender"])
+    rules = validation.statement_rules(currencies_in(spark, data_dir))
+    return validation.failure_counts(text, rules, ["sender"])
+
+
 def archive_member_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what each archive holds, and which archives and members cannot be read."""
     members = archives.archive_members(read_table(spark, data_dir, "statement_archives"))

@@ -59,3 +59,8 @@ def match_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def statement_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days for which a bank's statements are missing."""
     return controls.statement_gaps(*read_books(spark, data_dir))
+
+
+def reconciliation_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk from each month's bank total to the register's, by way of what only one side has."""
+    return controls.bridge(*read_books(spark, data_dir))

@@ -134,3 +134,14 @@ SELECT *, (gap_end - gap_start + 1)::INT AS n_days, (
 ) AS n_register_entries
 FROM gaps g WHERE gap_end >= gap_start
 """
+
+RECONCILIATION_BRIDGE = f"""
+SELECT strftime(coalesce(c.datetime, e.datetime), '%Y-%m') AS year_month,
+    coalesce(c.provider_name, e.provider_name) AS provider_name, pairs.currency,
+    {total("credit")} AS bank_total, {total("credit", "status = 'bank_only'")} AS bank_only,
+    {total("e.amount", "status = 'register_only'")} AS register_only,
+    {total("e.amount")} AS register_total
+FROM ({RECONCILE_ONE_TO_ONE}) pairs
+LEFT JOIN bank_postings c USING (posting_id) LEFT JOIN register_entries e USING (entry_id)
+GROUP BY 1, 2, 3
+"""

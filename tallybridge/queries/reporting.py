@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybridge.jobs import closing
 from tallybridge.operators import ledger, reports
+from tallybridge.operators.findings import checklist
+from tallybridge.operators.reconciliation import ROW_IDS
+from tallybridge.operators.versions import without_copies
+from tallybridge.plans.storage import staged
 from tallybridge.queries.defaults import COMPANY, currencies_in, output_folder
 from tallybridge.sources.tables import read_books, read_table
 
@@ -65,6 +69,24 @@ def turnover_trend(spark: SparkSession, data_dir: str, company: str = COMPANY) -
     return reports.trend(reports.turnover(_base(spark, data_dir, company)))
 
 
+def turnover_without_copies(
+    spark: SparkSession, data_dir: str, company: str = COMPANY
+) -> DataFrame:
+    """Report the turnover as if no row had been sent twice, and what the copies add to it."""
+    postings, entries = (
+        staged(without_copies(rows, row_id), "distinct-rows")
+        for rows, row_id in zip(read_books(spark, data_dir), ROW_IDS)
+    )
+    base = ledger.monthly_base(postings, entries, read_table(spark, data_dir, "tariffs"), company)
+    reported = reports.turnover(_base(spark, data_dir, company))
+    return reports.overstatement(reported, reports.turnover(base))
+
+
+def closing_checklist(spark: SparkSession, data_dir: str, company: str = COMPANY) -> DataFrame:
+    """Answer the three audit questions for the books as a whole, one row each."""
+    return checklist(*read_books(spark, data_dir), read_table(spark, data_dir, "tariffs"), company)
+
+
 def dashboard_cube(spark: SparkSession, data_dir: str, company: str = COMPANY) -> DataFrame:
     """Give volumes and active accounts, with subtotals over months and providers."""
     return reports.volume_cube(read_table(spark, data_dir, "register_entries"), company)

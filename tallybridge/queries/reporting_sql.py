@@ -1,5 +1,7 @@
 """The reporting queries in plain SQL."""
 
+from tallybridge.queries.fees_sql import FEE_DISCREPANCY_SUMMARY
+from tallybridge.queries.reconciliation_sql import REGISTER_COVERAGE
 from tallybridge.queries.shared_sql import (
     BOOKS,
     IS_INCOME,
@@ -85,6 +87,41 @@ SELECT *, balance - lag(balance) OVER to_date AS balance_change,
 FROM months WINDOW to_date AS (PARTITION BY currency ORDER BY year_month)
 """
 
+TURNOVER_WITHOUT_COPIES = f"""
+SELECT corrected.*, reported.income - corrected.income AS excess_income,
+    reported.outcome - corrected.outcome AS excess_outcome,
+    reported.balance - corrected.balance AS excess_balance
+FROM ({MONTHLY_TURNOVER_REPORT}) reported
+JOIN (
+    WITH bank_postings AS (
+        SELECT min(posting_id) AS posting_id, * EXCLUDE (posting_id, loaded_at)
+        FROM main.bank_postings GROUP BY ALL
+    ),
+    register_entries AS (
+        SELECT min(entry_id) AS entry_id, * EXCLUDE (entry_id, loaded_at)
+        FROM main.register_entries GROUP BY ALL
+    )
+    {MONTHLY_TURNOVER_REPORT}
+) corrected USING (year_month, currency)
+"""
+
+CLOSING_CHECKLIST = f"""
+SELECT question, n_checked::BIGINT AS n_checked, n_failed::BIGINT AS n_failed,
+    n_failed = 0 AS is_passed
+FROM (
+    SELECT 'Is every bank credit in the register?', sum(n_credits), sum(n_credits - n_present)
+    FROM ({REGISTER_COVERAGE})
+    UNION ALL
+    SELECT 'Is every bank fee at the agreed rate?', sum(n_rows), sum(n_flagged)
+    FROM ({FEE_DISCREPANCY_SUMMARY})
+    UNION ALL
+    SELECT 'Were account fees paid in every month?', count(DISTINCT {MONTH}),
+        count(DISTINCT {MONTH}) - count(DISTINCT {MONTH}) FILTER ({IS_OWN})
+    FROM register_entries
+) answers(question, n_checked, n_failed)
+WHERE n_checked > 0
+"""
+
 DASHBOARD_CUBE = f"""
 WITH {BOOKS}
 SELECT currency,

@@ -15,7 +15,7 @@ from tallybridge.operators.matching import (
     stack_sides,
     with_provider_labels,
 )
-from tallybridge.plans.joins import join_many
+from tallybridge.plans.joins import join_many, narrowed_to
 from tallybridge.schemas import ID, MONEY, TIME, schema_of
 from tallybridge.sinks.datasets import read_parquet
 from tallybridge.sinks.standing import distinct_periods
@@ -48,7 +48,9 @@ def start_reconciliation(
 def absorb_items(batch: DataFrame, batch_no: int, output_dir: str) -> None:
     """Store the matches in which a batch takes part. Repeating a batch changes nothing."""
     journal = Journal(f"{output_dir}/item_journal").record(batch, batch_no, by=["month"])
-    items = journal.where(F.col("month").isin(distinct_periods(journal.where("is_new"), "month")))
+    new = journal.where("is_new")
+    same_months = journal.where(F.col("month").isin(distinct_periods(new, "month")))
+    old = narrowed_to(same_months.where("NOT is_new"), new, MATCH_KEY)
 
     def matches(credits: DataFrame, entries: DataFrame) -> DataFrame:
         banked = credits.where("is_credit").select(
@@ -60,8 +62,7 @@ def absorb_items(batch: DataFrame, batch_no: int, output_dir: str) -> None:
             "posting_id", "entry_id", "amount", F.greatest("banked_at", "loaded_at"), "has_id"
         )
 
-    new, old = items.where("is_new"), items.where("NOT is_new")
-    found = matches(new, items).union(matches(old, new)).toDF(*_MATCH.names)
+    found = matches(new, new.union(old)).union(matches(old, new)).toDF(*_MATCH.names)
     Journal(f"{output_dir}/matches").record(found, batch_no)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallybridge.functions.accounts import is_credit
 from tallybridge.operators.sweeps import ACCOUNT, of_fee_source, posting_order, with_sweep_fees
+from tallybridge.plans.joins import narrowed_to
 from tallybridge.schemas import ID, MONEY, TEXT, schema_of
 from tallybridge.sinks.standing import StandingTable, distinct_periods
 from tallybridge.streaming.journal import Journal, booking_month
@@ -39,10 +40,11 @@ def absorb_postings(batch: DataFrame, batch_no: int, output_dir: str) -> None:
     for the batch's months only, and the other months are stood in for by their two ends.
     """
     journal = Journal(f"{output_dir}/posting_journal").record(batch, batch_no, by=["month"])
-    new_ends = _month_ends(journal.where("is_new"))
-    ends = Journal(f"{output_dir}/month_ends").record(new_ends, batch_no)
+    new = journal.where("is_new")
+    ends = Journal(f"{output_dir}/month_ends").record(_month_ends(new), batch_no)
     in_batch = F.col("month").isin(distinct_periods(ends.where("is_new"), "month"))
-    context = journal.where(in_batch).unionByName(ends.where(~in_batch))
+    history = journal.where(in_batch).unionByName(ends.where(~in_batch)).where("NOT is_new")
+    context = new.unionByName(narrowed_to(history, ends.where("is_new"), ACCOUNT))
     changed = (
         with_sweep_fees(context, also_next=["posting_id", "is_new"])
         .where(is_credit() & (F.col("is_new") | F.col("next.is_new")))

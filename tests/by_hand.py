@@ -61,18 +61,34 @@ def typed(cells, fields):
     return [parsers.get(kind, lambda v: v)(cells.get(name)) for name, kind in fields.items()]
 
 
-def statement_rows(text):
-    """The record number and ten typed fields of each record."""
+def statement_cells(text):
     header, body = statement_parts(text)
-    for record_no, values in enumerate(body, start=1):
+    for values in body:
         cells = dict(zip(header, values))
         sides = {"C": ("credit", "debit"), "D": ("debit", "credit")}.get(cells.get("Debi/Credit"))
         cells = {**dict(zip(sides or (), (cells.get("amount"), "0"))), **cells}
         cells["description"] = cells.get("payment info", cells.get("description"))
         cells["commission"] = cells.get("commission") and cells["commission"].replace(",", ".")
+        yield {name: cells.get(name) for name in STATEMENT_FIELDS}
+
+
+def statement_rows(text):
+    """The record number and ten typed fields of each record."""
+    for record_no, cells in enumerate(statement_cells(text), start=1):
         yield record_no, *typed(cells, STATEMENT_FIELDS)
 
 
+def statement_checks(cells, currencies):
+    """Whether each field is valid."""
+    return {
+        **{name: value is not None for name, value in cells.items()},
+        **{name: bool(cells[name]) for name in ("account_name", "transaction_id")},
+        **{name: is_money(cells[name]) for name in ("credit", "debit", "commission")},
+        "datetime": time(cells["datetime"]) is not None,
+        "currency": cells["currency"] in currencies,
+    }
+
+
 def register_cells(text):
     header, *body = records(text, ",") or [[]]
     for values in filter(None, body):

@@ -28,6 +28,13 @@ def register_checks(data_dir):
                 yield export, index, name, cells[name], is_valid
 
 
+def tally(checks):
+    """Per group and field, the number of checks and of failures."""
+    checked = Counter((group, name) for group, name, _ in checks)
+    failed = Counter((group, name) for group, name, is_valid in checks if not is_valid)
+    return [(*key, checked[key], failed[key]) for key in checked]
+
+
 def written_verdict(spark, folder):
     return spark.read.csv(str(folder), header=True, inferSchema=True).first()
 
@@ -118,6 +125,17 @@ def test_layout_drift(spark, data_dir, any_slicing):
     assert_same_rows(intake.statement_layout_drift(spark, data_dir), expected)
 
 
+def test_failures_per_sender(spark, data_dir):
+    currencies = {row["code"] for row in stored_rows(data_dir, "currency_codes")}
+    checks = [
+        (file["sender"], name, is_valid)
+        for file in stored_rows(data_dir, "statement_files")
+        for cells in by_hand.statement_cells(file["csv_text"])
+        for name, is_valid in by_hand.statement_checks(cells, currencies).items()
+    ]
+    assert_same_rows(intake.statement_quality_by_sender(spark, data_dir), tally(checks))
+
+
 def test_one_large_file_is_spread_over_tasks_and_keeps_its_numbering(spark):
     text = "transaction_id|description\n" + "".join(f'{i}|"a\n{i}"\n\n' for i in range(1, 9_001))
     files = frame(spark, "statement_files", [{"file_id": 1, "csv_text": text}])
@@ -212,12 +230,11 @@ def test_streamed_files_give_the_same_postings(spark, data_dir):
 
 
 def test_streamed_exports_give_daily_failure_counts(spark, data_dir):
-    checked, failed = Counter(), Counter()
-    for export, _, name, _, is_valid in register_checks(data_dir):
-        checked[export["received_at"].date(), name] += 1
-        failed[export["received_at"].date(), name] += not is_valid
-    expected = [(*key, checked[key], failed[key]) for key in checked]
-    assert_same_rows(streams.stream_register_validation(spark, data_dir), expected)
+    checks = [
+        (export["received_at"].date(), name, is_valid)
+        for export, _, name, _, is_valid in register_checks(data_dir)
+    ]
+    assert_same_rows(streams.stream_register_validation(spark, data_dir), tally(checks))
 
 
 def test_awkward_values_survive_the_csv_round_trip(spark, tmp_path):

@@ -103,6 +103,14 @@ def test_only_a_small_table_is_broadcast(spark, tiny_slices, capsys):
         assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
 
 
+def test_narrowing_keeps_all_wanted_rows(spark, skewed):
+    wanted = skewed.where("id IN (0, 1)")
+    expected = skewed.where("key IS NULL OR key = 'hot'")
+    assert_same_rows(joins.narrowed_to(skewed, wanted, ["key"]), expected)
+    too_many = spark.range(-joins.MAX_BROADCAST_ROWS, 1)
+    assert joins.narrowed_to(skewed, too_many, ["id"]).count() == N_ROWS
+
+
 def test_copies_are_thinned_out_before_any_shuffle(skewed):
     thinned = thin_out_copies(skewed.coalesce(1), "key")
     assert thinned.where("key = 'hot'").count() <= 3
