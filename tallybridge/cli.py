@@ -3,9 +3,11 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 
 from tallybridge.jobs.closing import close_books
+from tallybridge.jobs.intake import InvalidDataError
 from tallybridge.queries.catalog import all_queries
 from tallybridge.session import build_session
 from tallybridge.sinks.datasets import write_parquet
@@ -20,7 +22,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tallybridge").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
-    options.command(options)
+    try:
+        options.command(options)
+    except InvalidDataError as error:
+        sys.exit(f"stopped: {error}")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -48,14 +48,12 @@ def break_risks(postings: DataFrame, entries: DataFrame, learn_before: str) -> D
 
     Only the statement is evidence; ``is_break`` tells what really happened.
     """
-    odd_hour = ~F.hour("datetime").between(7, 18)
-    client = F.col("client_name")
     facts = F.array(
-        clue("bank", F.col("provider_name")),
         clue("currency", F.col("currency")),
-        clue("off hours", odd_hour, F.weekday("datetime") >= 5),
+        clue("office hours", F.hour("datetime").between(7, 18)),
+        clue("weekend", F.weekday("datetime") >= 5),
         clue("well formed", all_present(MATCH_KEY) & F.col("currency").rlike(r"\A[A-Z]{3}\z")),
-        clue("tidy name", client.rlike(r"\A\p{Lu}\p{Ll}.*\S\z")),
+        clue("tidy name", F.col("client_name").rlike(r"\A\p{Lu}\p{Ll}.*\S\z")),
     )
     credits = checkpointed(
         credits_with_matches(postings, entries, F.count("*").alias("n_matches")).select(

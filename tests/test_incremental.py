@@ -1,5 +1,6 @@
 """Tables that absorb new rows: what they rewrite, and what happens when a job stops halfway."""
 
+import random
 import shutil
 from functools import partial
 
@@ -154,6 +155,23 @@ def test_a_refresh_follows_sweeps_and_ids_into_other_months_and_no_further(
     assert not rewritten(tmp_path / "dashboard_feed", before)
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_a_refresh_for_a_few_random_rows_equals_a_rebuild(spark, tmp_path, seed):
+    rng = random.Random(seed)
+    times = [f"{2020 + rng.randrange(4)}-{rng.randrange(1, 13):02}-28" for _ in range(40)] + [None]
+    postings = [
+        posting(i, rng.choice(times), *rng.choice([(100, 0), (0, 100), (100, 100)]), commission=i)
+        for i in range(50)
+    ]
+    ids = [None, *map(str, range(50))]
+    entries = [entry(i, rng.choice(times), 100, transaction_id=rng.choice(ids)) for i in range(70)]
+    for row in rng.sample(postings, 6) + rng.sample(entries, 3):
+        row.update(LATE)
+    data_dir = write_tables(tmp_path, bank_postings=postings, register_entries=entries)
+    expected = plain_sql(data_dir, history_sql.REFRESH_MONTHLY_BASE)
+    assert_same_rows(history.refresh_monthly_base(spark, data_dir), expected)
+
+
 @pytest.mark.parametrize("query", REPLAYED)
 def test_a_replay_may_be_cut_anywhere_and_repeat_a_batch(spark, tangled_dir, tmp_path, query):
     expected = plain_sql(tangled_dir, REPLAYED[query])
