@@ -1,9 +1,5 @@
 """Whose money a row is about, and what kind of movement it is."""
 
-from collections.abc import Iterable
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,11 +12,6 @@ MISSING_PROVIDER = "nan"
 ACCOUNT_SUFFIX_LENGTH = 4
 
 
-def all_present(names: Iterable[str]) -> Column:
-    """Whether none of the named columns is null."""
-    return reduce(and_, [F.col(name).isNotNull() for name in names])
-
-
 def account_holder(
     account: Column | str = "account_name", suffix: int = ACCOUNT_SUFFIX_LENGTH
 ) -> Column:

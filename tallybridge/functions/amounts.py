@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tallybridge.functions.nulls import or_zero
 from tallybridge.schemas import MONEY, TOTAL
 
 # The most that rounding a fee to whole cents can move it.
@@ -40,11 +41,6 @@ def decimal_comma(text: Column) -> Column:
     return F.replace(text, F.lit(","), F.lit("."))
 
 
-def or_zero(value: Column | str) -> Column:
-    """The value, or 0 where it is missing."""
-    return F.coalesce(value, F.lit(0))
-
-
 def total(value: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum over the rows that meet ``where``; 0 if there is nothing to add."""
     value = F.col(value) if isinstance(value, str) else value

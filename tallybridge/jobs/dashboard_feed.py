@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallybridge.functions.accounts import all_present, is_credit
+from tallybridge.functions.accounts import is_credit
+from tallybridge.functions.nulls import all_present
 from tallybridge.functions.times import moment, month_of, year_month
 from tallybridge.operators.ledger import (
     BASE_KEY,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybridge.functions.nulls import is_true
 from tallybridge.functions.times import year_month
 from tallybridge.operators.versions import BANK_TRANSACTION, is_identified, latest_postings
 from tallybridge.plans.joins import broadcast_if_small
@@ -62,7 +63,7 @@ def _changed_months(table: StandingTable, arrivals: DataFrame) -> DataFrame:
     kept = (
         table.read(distinct_periods(changes, "load_month"))
         .join(broadcast_if_small(effects), key, "left")
-        .where(~F.col("supersedes").eqNullSafe(True))
+        .where(~is_true(F.col("supersedes")))
         .withColumn("first_loaded_at", F.coalesce("known_since", "first_loaded_at"))
     )
     columns = table.schema.names

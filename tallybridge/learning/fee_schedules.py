@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.functions.accounts import all_present, is_debit
+from tallybridge.functions.accounts import is_debit
+from tallybridge.functions.nulls import all_present
 from tallybridge.functions.times import year_month
 from tallybridge.plans.hot_keys import parallelism
 from tallybridge.plans.joins import broadcast_if_small
@@ -83,7 +84,14 @@ def _refit(debits: DataFrame, lines: DataFrame, growth: float) -> DataFrame:
     offset = F.col("x") - F.col("mean_x")
     residual = F.col("y") - (F.col("flat_fee") + F.col("rate") * F.col("x"))
     correct = F.arrow_udf(_corrections, "slope double, shift double, error double")
-    change = F.col("change")
+    slope, shift, error = (F.col("change")[name] for name in ("slope", "shift", "error"))
+    fit = F.struct(
+        (F.col("rate") + slope).alias("rate"),
+        (F.col("flat_fee") + shift - slope * F.col("mean_x")).alias("flat_fee"),
+        error.alias("error"),
+    )
+    mean_error = F.sum(F.col("weight") * F.abs("residual")) / F.sum("weight")
+    cells = F.flatten(F.sort_array(F.collect_list(F.array("weight", "offset", "residual"))))
     return (
         debits.join(broadcast_if_small(lines), list(SCHEDULE_KEY))
         .groupBy(
@@ -91,25 +99,16 @@ def _refit(debits: DataFrame, lines: DataFrame, growth: float) -> DataFrame:
             _cell(offset, F.greatest("x_unit", F.lit(1e-6)), growth),
             _cell(residual, F.lit(ABSOLUTE_SLACK), growth),
         )
-        .agg(F.array(F.count("*"), F.avg(offset), F.avg(residual)).alias("cell"))
-        .repartition(parallelism(debits.sparkSession), *SCHEDULE_KEY)
-        .groupBy(*lines.columns)
         .agg(
-            F.sum(F.abs(F.col("cell")[0] * F.col("cell")[2])).alias("total_error"),
-            F.flatten(F.sort_array(F.collect_list("cell"))).alias("cells"),
+            F.count("*").alias("weight"),
+            F.avg(offset).alias("offset"),
+            F.avg(residual).alias("residual"),
         )
+        .repartition(parallelism(debits.sparkSession), *SCHEDULE_KEY)
+        .groupBy(*lines.columns)
+        .agg(mean_error.alias("mean_abs_error"), cells.alias("cells"))
         .withColumn("change", correct("cells"))
-        .select(
-            *lines.columns,
-            (F.col("total_error") / F.col("n_debits")).alias("mean_abs_error"),
-            F.struct(
-                (F.col("rate") + change["slope"]).alias("rate"),
-                (F.col("flat_fee") + change["shift"] - change["slope"] * F.col("mean_x")).alias(
-                    "flat_fee"
-                ),
-                change["error"].alias("error"),
-            ).alias("fit"),
-        )
+        .select(*lines.columns, "mean_abs_error", fit.alias("fit"))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybridge.functions.accounts import is_credit
-from tallybridge.functions.amounts import or_zero
+from tallybridge.functions.nulls import or_zero
 from tallybridge.functions.times import day_of
 from tallybridge.plans.storage import checkpointed
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.functions.accounts import all_present, is_income
+from tallybridge.functions.accounts import is_income
+from tallybridge.functions.nulls import all_present, is_true
 from tallybridge.functions.text import payment_numbers, words
 from tallybridge.functions.times import MICROS_PER_SECOND, micros, moment
 from tallybridge.learning.classifier import band, clue, fit_classifier
@@ -76,7 +77,7 @@ def operation_type_suggestions(entries: DataFrame, learn_before: str) -> DataFra
         clue("amount", band(F.col("amount"), [0, 100, 1_000, 10_000])),
     )
     described = entries.withColumn("clues", F.concat(facts, words("commentary")))
-    is_valid = F.col("operation_type").isin(*OPERATION_TYPES).eqNullSafe(True)
+    is_valid = is_true(F.col("operation_type").isin(*OPERATION_TYPES))
     is_example = is_valid & (F.col("loaded_at") < moment(learn_before))
     classifier = fit_classifier(described.where(is_example), is_income())
     others = described.where(~is_example).select("entry_id", "operation_type", "clues")
@@ -97,7 +98,7 @@ def _pair_clues() -> Column:
     same_number = F.when(both_numbered, F.arrays_overlap(bank["numbers"], book["numbers"]))
     return F.array(
         *[clue(name, value) for name, value in agrees.items()],
-        clue("fields agreeing", sum(v.eqNullSafe(True).cast("int") for v in agrees.values())),
+        clue("fields agreeing", sum(is_true(same).cast("int") for same in agrees.values())),
         clue("name edits", F.levenshtein(bank["client_name"], book["client_name"], 2)),
         clue("amount gap", band(amount_gap, [0, 0.02, 0.1])),
         clue("delay", delay),

@@ -6,8 +6,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.functions.accounts import all_present, is_income, is_payout
+from tallybridge.functions.accounts import is_income, is_payout
 from tallybridge.functions.amounts import total
+from tallybridge.functions.nulls import all_present
 from tallybridge.operators.balances import REGISTER_ACCOUNT
 from tallybridge.plans.storage import checkpointed
 

@@ -3,14 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybridge.functions.accounts import (
-    all_present,
-    is_income,
-    is_outcome,
-    is_own,
-    register_totals,
-)
-from tallybridge.functions.amounts import or_zero, total
+from tallybridge.functions.accounts import is_income, is_outcome, is_own, register_totals
+from tallybridge.functions.amounts import total
+from tallybridge.functions.nulls import all_present, or_zero
 from tallybridge.functions.times import day_of, month_of, year_month
 from tallybridge.operators.sweeps import ACCOUNT
 from tallybridge.plans.calendar import fill_quiet_periods

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.functions.accounts import all_present, is_own, is_payout
-from tallybridge.functions.amounts import or_zero, over_or_under, total
+from tallybridge.functions.accounts import is_own, is_payout
+from tallybridge.functions.amounts import over_or_under, total
+from tallybridge.functions.nulls import all_present, or_zero
 from tallybridge.functions.times import year_month
 from tallybridge.operators.pricing import with_company_tariff
 from tallybridge.schemas import TOTAL

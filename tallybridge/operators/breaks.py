@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.functions.accounts import all_present
+from tallybridge.functions.nulls import all_present
 from tallybridge.functions.times import MICROS_PER_SECOND, block_start, micros
 from tallybridge.operators.matching import MATCH_KEY
 from tallybridge.plans.sequences import running_min, sequences

@@ -10,13 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.functions.accounts import all_present
+from tallybridge.functions.nulls import all_present
 from tallybridge.functions.times import MICROS_PER_SECOND, micros
 from tallybridge.operators.matching import MATCH_KEY, PAYMENT
 from tallybridge.plans.sequences import (
     Sequences,
     following,
     overall,
+    overall_count,
     preceding,
     running_count,
     sequences,
@@ -71,8 +72,8 @@ def competing_cases(items: DataFrame, max_seconds: int = 3600) -> DataFrame:
         sequences(members, case, ["item_id"])
         .scan(
             case_id=overall(F.min, F.when(is_credit, F.col("item_id"))),
-            n_credits=overall(F.sum, is_credit.cast("int")),
-            n_entries=overall(F.sum, (~is_credit).cast("int")),
+            n_credits=overall_count(is_credit),
+            n_entries=overall_count(~is_credit),
         )
         .rows.where((F.col("n_credits") > 0) & (F.col("n_entries") > 0))
         .select(side_name(), "item_id", "case_id", "n_credits", "n_entries")

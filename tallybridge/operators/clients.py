@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tallybridge.functions.accounts import (
     account_holder,
-    all_present,
     is_income,
     is_outcome,
     is_own,
     parent_client,
 )
 from tallybridge.functions.amounts import total
+from tallybridge.functions.nulls import all_present
 from tallybridge.functions.times import year_month
 from tallybridge.plans.sequences import preceding, running_count, running_max, sequences
 from tallybridge.plans.storage import checkpointed

@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybridge.functions.accounts import all_present, is_credit, is_income
+from tallybridge.functions.accounts import is_credit, is_income
 from tallybridge.functions.amounts import total
+from tallybridge.functions.nulls import all_present
 from tallybridge.functions.times import day_of, year_month
 from tallybridge.operators.matching import (
     MATCH_KEY,

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybridge.functions.accounts import all_present, is_credit
+from tallybridge.functions.accounts import is_credit
+from tallybridge.functions.nulls import all_present
 from tallybridge.functions.times import year_month
 from tallybridge.operators.matching import MATCH_KEY, keyed_credits, keyed_entries
 from tallybridge.plans.hot_keys import parallelism

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybridge.functions.accounts import all_present, is_debit
+from tallybridge.functions.accounts import is_debit
 from tallybridge.functions.amounts import (
     HALF_CENT,
     observed_rate,
@@ -14,6 +14,7 @@ from tallybridge.functions.amounts import (
     rounded_quotient,
     total,
 )
+from tallybridge.functions.nulls import all_present, is_true
 from tallybridge.functions.times import day_of, year_month
 from tallybridge.operators.matching import (
     MATCH_KEY,
@@ -42,7 +43,7 @@ def audit_rates(reconciliation: DataFrame, tariffs: DataFrame) -> DataFrame:
         *reconciliation.columns,
         charged.alias("bank_fact_commission"),
         agreed.alias("dict_commissions"),
-        F.coalesce(charged == agreed, F.lit(False)).alias("is_correct_commission"),
+        is_true(charged == agreed).alias("is_correct_commission"),
     )
 
 
@@ -56,7 +57,7 @@ def audit_amounts(
         *reconciliation.columns,
         expected.cast(TOTAL).alias("expected_fee"),
         gap.cast(TOTAL).alias("fee_gap"),
-        F.coalesce(F.abs(gap) <= F.lit(tolerance), F.lit(False)).alias("is_correct_commission"),
+        is_true(F.abs(gap) <= F.lit(tolerance)).alias("is_correct_commission"),
     )
 
 

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from tallybridge.functions.accounts import (
     account_holder,
-    all_present,
     is_income,
     is_outcome,
     is_own,
     is_payout,
     parent_client,
 )
-from tallybridge.functions.amounts import or_zero, total
+from tallybridge.functions.amounts import total
+from tallybridge.functions.nulls import all_present, or_zero
 from tallybridge.functions.times import year_month
 from tallybridge.operators.matching import (
     MATCH_KEY,

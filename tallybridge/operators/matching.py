@@ -9,13 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.functions.accounts import (
-    account_holder,
-    all_present,
-    is_credit,
-    is_income,
-    labelled_provider,
-)
+from tallybridge.functions.accounts import account_holder, is_credit, is_income, labelled_provider
+from tallybridge.functions.nulls import all_present
 from tallybridge.operators.sweeps import ACCOUNT
 from tallybridge.plans.joins import lookup
 from tallybridge.plans.sequences import overall, sequences

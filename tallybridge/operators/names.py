@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallybridge.functions.accounts import account_holder
 from tallybridge.plans.components import connected_components
-from tallybridge.plans.sequences import overall, sequences
+from tallybridge.plans.sequences import overall, overall_count, sequences
 from tallybridge.plans.shipping import ship_with_tasks
 from tallybridge.plans.storage import checkpointed
 
@@ -41,7 +41,7 @@ def spelling_clusters(postings: DataFrame, entries: DataFrame) -> DataFrame:
     most_used_first = F.struct((-F.col("n_rows")).alias("rarity"), "spelling")
     return (
         sequences(clustered, ["cluster"], ["spelling"])
-        .scan(best=overall(F.min, most_used_first), n_spellings=overall(F.sum, F.lit(1)))
+        .scan(best=overall(F.min, most_used_first), n_spellings=overall_count())
         .rows.select(
             "spelling", "n_rows", F.col("best.spelling").alias("canonical_name"), "n_spellings"
         )

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tallybridge.functions.times import MICROS_PER_SECOND, whole_seconds
 from tallybridge.operators.cases import LINE_ORDER, time_lines, timed
 from tallybridge.operators.matching import PAYMENT
-from tallybridge.plans.sequences import running_count, running_max
+from tallybridge.plans.sequences import overall_count, running_count, running_max
 from tallybridge.plans.shipping import ship_with_tasks
 from tallybridge.plans.storage import checkpointed, staged
 
@@ -69,7 +69,10 @@ def link_ends(links: DataFrame) -> DataFrame:
 
 
 def _linked_items(items: DataFrame, keys: Sequence[str], reach: int, max_depth: int) -> DataFrame:
-    """The items that have a link, with their ``depth`` in the stack and ``place`` in the blocks."""
+    """The items that may get a partner, with their ``depth`` and their ``place`` in the blocks.
+
+    An item cannot if it has no link, or if the items above it would use up the whole other side.
+    """
     is_credit, at = F.col("is_credit"), F.col("at")
     same_before = F.when(is_credit, F.col("credit_before")).otherwise(F.col("entry_before"))
     other_before = F.when(is_credit, F.col("entry_before")).otherwise(F.col("credit_before"))
@@ -78,13 +81,19 @@ def _linked_items(items: DataFrame, keys: Sequence[str], reach: int, max_depth:
     is_linked = F.least(back, ahead) <= reach
     nearest = F.when(back == F.least(back, ahead), other_before).otherwise(other_after)
     depth = F.col("row_no") - F.col("top_row_no") + 1
+    n_others = F.when(is_credit, F.col("n_entries")).otherwise(F.col("n_credits"))
+    has_chance = is_linked & (depth <= n_others)
     return (
         time_lines(items.select(*keys, *LINE_ORDER), keys)
-        .scan(top_row_no=running_max(F.when(~at.eqNullSafe(same_before), F.col("row_no"))))
-        .scan(place=running_count(is_linked & (depth <= max_depth)))
-        .rows.where(is_linked)
+        .scan(
+            top_row_no=running_max(F.when(~at.eqNullSafe(same_before), F.col("row_no"))),
+            n_credits=overall_count(is_linked & is_credit),
+            n_entries=overall_count(is_linked & ~is_credit),
+        )
+        .scan(place=running_count(has_chance & (depth <= max_depth)))
+        .rows.where(has_chance)
         .withColumns({"depth": depth, "sole_nearest": F.when(~back.eqNullSafe(ahead), nearest)})
-        .drop("row_no", "top_row_no")
+        .drop("row_no", "top_row_no", "n_credits", "n_entries")
     )
 
 
@@ -163,9 +172,10 @@ def _certain_links(
         stacks.append(_Stack(*key, ids, is_cut_off=len(ids) == max_depth))
     before = [-math.inf if at is None else at for at in before]
     after = [math.inf if at is None else at for at in after]
-    if stacks[-1].is_cut_off:
+    last = stacks[-1]
+    if after[last.is_credit] == last.at:
         # The rest of this stack is no rival, because the block ends when its top is used up.
-        after[stacks[-1].is_credit] = math.inf
+        last.is_cut_off, after[last.is_credit] = True, math.inf
 
     queue, serial = [], count()
 

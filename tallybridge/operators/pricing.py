@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tallybridge.functions.accounts import all_present, is_credit, is_debit
+from tallybridge.functions.accounts import is_credit, is_debit
 from tallybridge.functions.amounts import total
+from tallybridge.functions.nulls import all_present
 from tallybridge.plans.joins import broadcast_if_small
 from tallybridge.schemas import CENTS, TOTAL
 

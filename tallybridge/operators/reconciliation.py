@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.functions.accounts import all_present, is_income
+from tallybridge.functions.accounts import is_income
+from tallybridge.functions.nulls import all_present
 from tallybridge.functions.times import MICROS_PER_SECOND, micros, whole_seconds
 from tallybridge.operators.matching import (
     MATCH_KEY,

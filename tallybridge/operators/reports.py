@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybridge.functions.accounts import all_present, register_totals
+from tallybridge.functions.accounts import register_totals
+from tallybridge.functions.nulls import all_present
 from tallybridge.functions.times import day_of, month_of, year_month
 from tallybridge.operators.ledger import ALL_TYPES
 from tallybridge.operators.matching import with_provider_labels
@@ -67,26 +68,20 @@ def with_line_numbers(report: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def trend(monthly_turnover: DataFrame) -> DataFrame:
     """The turnover of every calendar month, with changes and running totals per currency."""
-    months = fill_quiet_periods(
-        monthly_turnover.withColumn("year_month", F.col("year_month").cast("date")),
-        ["currency"],
-        "year_month",
-        "month",
+    dated = monthly_turnover.withColumn("month", day_of("year_month")).drop("year_month")
+    to_date = Window.partitionBy("currency").orderBy("month")
+    year_to_date = Window.partitionBy("currency", F.year("month")).orderBy("month")
+    return fill_quiet_periods(dated, ["currency"], "month", unit="month").select(
+        year_month("month").alias("year_month"),
+        "currency",
+        "income",
+        "outcome",
+        "balance",
+        (F.col("balance") - F.lag("balance").over(to_date)).cast(TOTAL).alias("balance_change"),
+        F.lag("income", 12).over(to_date).alias("income_year_ago"),
+        F.sum("balance").over(year_to_date).alias("balance_ytd"),
+        F.sum("balance").over(to_date).alias("balance_to_date"),
     )
-    to_date = Window.partitionBy("currency").orderBy("year_month")
-    year_to_date = Window.partitionBy("currency", F.year("year_month")).orderBy("year_month")
-    return (
-        months.select(
-            *TURNOVER_KEY,
-            "income",
-            "outcome",
-            "balance",
-            (F.col("balance") - F.lag("balance").over(to_date)).cast(TOTAL).alias("balance_change"),
-            F.lag("income", 12).over(to_date).alias("income_year_ago"),
-            F.sum("balance").over(year_to_date).alias("balance_ytd"),
-            F.sum("balance").over(to_date).alias("balance_to_date"),
-        )
-    ).withColumn("year_month", year_month("year_month"))
 
 
 def volume_cube(entries: DataFrame, company: str) -> DataFrame:

@@ -3,9 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.functions.accounts import all_present, is_credit
+from tallybridge.functions.accounts import is_credit
 from tallybridge.functions.amounts import rounded_quotient
-from tallybridge.plans.sequences import Sequences, overall, running_count, running_sum, sequences
+from tallybridge.functions.nulls import all_present
+from tallybridge.plans.sequences import (
+    Sequences,
+    overall,
+    overall_count,
+    running_count,
+    running_sum,
+    sequences,
+)
 from tallybridge.schemas import MONEY, TOTAL
 
 
@@ -55,5 +63,5 @@ def outsized_credits(postings: DataFrame, min_credits: int = 10, spreads: int =
 def _with_median(in_order: Sequences, value: Column, name: str) -> Sequences:
     """Add each group's size, and the lower median of the value by which the group is ordered."""
     in_lower_half = F.col("place") * 2 <= F.col("n_credits") + 1
-    ranked = in_order.scan(place=running_count(), n_credits=overall(F.sum, F.lit(1)))
+    ranked = in_order.scan(place=running_count(), n_credits=overall_count())
     return ranked.scan(**{name: overall(F.max, F.when(in_lower_half, value))})

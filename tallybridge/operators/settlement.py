@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.functions.accounts import all_present
+from tallybridge.functions.nulls import all_present
 from tallybridge.functions.text import payment_number
 from tallybridge.functions.times import MICROS_PER_SECOND, micros
 from tallybridge.operators.cases import LINE_ORDER, side_name
@@ -26,6 +26,7 @@ from tallybridge.plans.hot_keys import parallelism
 from tallybridge.plans.sequences import (
     following,
     overall,
+    overall_count,
     preceding,
     running_count,
     running_max,
@@ -83,8 +84,8 @@ def settlements(
     is_credit = F.col("is_credit")
     groups = sequences(reduce(DataFrame.unionByName, settled), ["group"], ["item_id"]).scan(
         settlement_id=overall(F.min, F.when(is_credit, F.col("item_id"))),
-        n_credits=overall(F.sum, is_credit.cast("int")),
-        n_entries=overall(F.sum, (~is_credit).cast("int")),
+        n_credits=overall_count(is_credit),
+        n_entries=overall_count(~is_credit),
         total=overall(F.sum, F.when(is_credit, F.col("amount"))),
     )
     return groups.rows.select(

@@ -23,7 +23,7 @@ from tallybridge.operators.matching import PAYMENT
 from tallybridge.operators.sweeps import ACCOUNT
 from tallybridge.plans.hot_keys import parallelism
 from tallybridge.plans.joins import lookup
-from tallybridge.plans.sequences import following, overall, sequences
+from tallybridge.plans.sequences import following, overall, overall_count, sequences
 from tallybridge.plans.shipping import ship_with_tasks
 from tallybridge.plans.storage import checkpointed
 from tallybridge.schemas import MONEY
@@ -46,7 +46,7 @@ def split_deposits(
     item_id = F.col("item_id")
     copies = sequences(positive, [*PAYMENT, "at", "is_credit"], [item_id]).scan(
         point_id=overall(F.min, item_id),
-        n_copies=overall(F.sum, F.lit(1)),
+        n_copies=overall_count(),
         next_id=following(item_id),
     )
     labelled = checkpointed(copies.rows)
@@ -81,7 +81,7 @@ def _tiles(points: DataFrame, reach: int, tile_points: int) -> DataFrame:
     stretch = [*ACCOUNT, "stretch"]
     placed = points.withColumn("stretch", F.explode(reached))
     counted = sequences(placed, stretch, ["point_id"]).scan(
-        n_points=overall(F.sum, F.lit(1)),
+        n_points=overall_count(),
         has_credit=overall(F.max, is_credit),
         n_entries=overall(F.sum, F.when(~is_credit, F.col("n_copies"))),
     )

@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.functions.accounts import all_present, is_credit
+from tallybridge.functions.accounts import is_credit
 from tallybridge.functions.amounts import total
+from tallybridge.functions.nulls import all_present, is_true
 from tallybridge.functions.times import day_of, micros, whole_seconds, year_month
 from tallybridge.plans.sequences import following, sequences
 
@@ -31,11 +32,10 @@ def with_sweep_fees(postings: DataFrame, also_next: Sequence[str] = ()) -> DataF
     Filtering postings by month or direction beforehand would change the result.
     """
     accounts = sequences(postings, ACCOUNT, posting_order())
-    swept = F.coalesce(F.col("credit") == F.col("next.debit"), F.lit(False))
     return (
         accounts.scan(next=following(F.struct("debit", "commission", *also_next)))
         .rows.withColumn("next", F.when(all_present(ACCOUNT), F.col("next")))
-        .withColumn("fee_moved", swept)
+        .withColumn("fee_moved", is_true(F.col("credit") == F.col("next.debit")))
         .withColumn("fee", of_fee_source("commission"))
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.functions.amounts import is_money, is_number
+from tallybridge.functions.nulls import is_true, or_zero
 from tallybridge.functions.times import parse_datetime
 from tallybridge.sources.currencies import ISO_CURRENCIES
 
@@ -76,7 +77,7 @@ def verdict(checked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .agg(
             F.count("*").alias("n_records"),
             F.count_if(n_failures > 0).alias("n_bad_records"),
-            F.coalesce(F.sum(n_failures), F.lit(0)).alias("n_violations"),
+            or_zero(F.sum(n_failures)).alias("n_violations"),
         )
         .withColumn("is_valid", F.col("n_violations") == 0)
     )
@@ -84,7 +85,7 @@ def verdict(checked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def failure_counts(text: DataFrame, rules: Rules, by: Sequence[str]) -> DataFrame:
     """Per group and field, the records checked and those that failed. Also works on a stream."""
-    failed = [F.count_if(~rule.eqNullSafe(True)).alias(name) for name, rule in rules.items()]
+    failed = [F.count_if(~is_true(rule)).alias(name) for name, rule in rules.items()]
     return (
         text.groupBy(*by)
         .agg(F.count("*").alias("n_checked"), *failed)

@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.plans.sequences import following, overall, preceding, running_count, sequences
+from tallybridge.functions.nulls import is_true
+from tallybridge.plans.sequences import (
+    following,
+    overall_count,
+    preceding,
+    running_count,
+    sequences,
+)
 from tallybridge.schemas import REGISTER_FIELDS, STATEMENT_FIELDS
 
 # Banks number their transactions independently, so an id means something only beside its bank.
@@ -17,8 +24,7 @@ _POSTING_DETAILS = tuple(name for name in STATEMENT_FIELDS if name not in BANK_T
 
 def is_identified() -> Column:
     """Whether a posting names both its bank and its transaction id. Never null."""
-    named = (F.col("provider_name") != "") & (F.col("transaction_id") != "")
-    return F.coalesce(named, F.lit(False))
+    return is_true((F.col("provider_name") != "") & (F.col("transaction_id") != ""))
 
 
 def repeated_transactions(postings: DataFrame) -> DataFrame:
@@ -32,7 +38,7 @@ def repeated_transactions(postings: DataFrame) -> DataFrame:
     has_key = F.col("provider_name").isNotNull() & (F.col("transaction_id") != "")
     return (
         sequences(postings.where(has_key), _ID_FIRST, ["posting_id"])
-        .scan(n_postings=overall(F.sum, F.lit(1)))
+        .scan(n_postings=overall_count())
         .rows.where(F.col("n_postings") >= 2)
         .groupBy(*BANK_TRANSACTION, "n_postings", *_POSTING_DETAILS)
         .agg(F.min("posting_id").alias("posting_id"))

@@ -17,28 +17,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     step shrinks even a long chain by a constant share, so the number of steps grows with the
     logarithm of the largest component (randomised contraction; Bögeholz et al., ICDE 2020).
     """
-    a, b = F.col("a"), F.col("b")
-    edges = checkpointed(edges.where(a != b))
+    edges = checkpointed(edges.where("a <> b"))
     steps = []
     for seed in count():
-        leaders = checkpointed(_leaders(edges, seed))
-        steps.append(leaders)
-        contracted = _follow(_follow(edges, edges, "a", "b", leaders), edges, "b", "a", leaders)
-        led_a, led_b = F.col("a_leader"), F.col("b_leader")
-        ends = F.least(led_a, led_b).alias("a"), F.greatest(led_a, led_b).alias("b")
-        edges = staged(contracted.select(*ends).where(a != b).distinct(), "edges")
+        steps.append(checkpointed(_choose_leaders(edges, seed)))
+        edges = staged(_contract(edges, steps[-1]), "edges")
         if edges.isEmpty():
             break
 
-    labels = steps.pop()
+    # A node's component is that of its leader, or the leader itself if that had no edge left.
+    labels = steps.pop().toDF("node", "component")
     for leaders in reversed(steps):
-        members = leaders.toDF("member", "via")
-        followed = _follow(members, members, "via", "member", labels)
-        labels = followed.select("member", F.coalesce("via_leader", "via")).toDF("node", "leader")
-    return labels.toDF("node", "component")
+        followed = lookup(leaders, labels.toDF("leader", "component"), ["leader"], row_id="node")
+        labels = followed.select("node", F.coalesce("component", "leader").alias("component"))
+    return labels
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its ``leader``: the one with the lowest hash of it and its neighbours."""
+
     def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("leader"))
 
@@ -50,9 +47,9 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _follow(
-    rows: DataFrame, stored_rows: DataFrame, node: str, row_id: str, leaders: DataFrame
-) -> DataFrame:
-    """Add the leader of the column ``node`` as ``<node>_leader``."""
-    table = leaders.toDF(node, f"{node}_leader")
-    return lookup(rows, table, [node], row_id=row_id, distributed_like=stored_rows)
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The distinct edges between the leaders of the given edges' ends."""
+    led = lookup(edges, leaders.toDF("a", "leader_a"), ["a"], row_id="b")
+    led = lookup(led, leaders.toDF("b", "leader_b"), ["b"], row_id="a", distributed_like=edges)
+    ends = F.least("leader_a", "leader_b").alias("a"), F.greatest("leader_a", "leader_b").alias("b")
+    return led.select(*ends).where("a <> b").distinct()

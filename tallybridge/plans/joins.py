@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.functions.accounts import all_present
+from tallybridge.functions.nulls import all_present
 from tallybridge.plans.hot_keys import HotKeys, find_hot_keys
 
 MAX_BROADCAST_ROWS = 200_000

@@ -60,7 +60,7 @@ def running_max(value: Column) -> Scan:
 
 def running_count(where: Column | None = None) -> Scan:
     """The number of rows, or of rows that meet ``where``, up to and including each row."""
-    return running_sum(F.lit(1) if where is None else F.when(where, 1).otherwise(0))
+    return running_sum(_one_if(where))
 
 
 def overall(aggregate: Callable[[str], Column], value: Column) -> Scan:
@@ -71,6 +71,11 @@ def overall(aggregate: Callable[[str], Column], value: Column) -> Scan:
     )
 
 
+def overall_count(where: Column | None = None) -> Scan:
+    """The number of rows, or of rows that meet ``where``, in each row's whole group."""
+    return overall(F.sum, _one_if(where))
+
+
 def preceding(value: Column) -> Scan:
     """The nearest earlier value that is not null. Of a struct, that is the very previous one."""
     latest = _framed(lambda name: F.last(name, ignorenulls=True), _BEFORE)
@@ -86,6 +91,10 @@ def following(value: Column) -> Scan:
     return Scan(value, earliest, _outermost(F.min_by), earliest, F.coalesce)
 
 
+def _one_if(where: Column | None) -> Column:
+    return F.lit(1) if where is None else F.when(where, 1).otherwise(0)
+
+
 def _running(value: Column, aggregate: Callable, merge: Callable) -> Scan:
     within, across = _framed(aggregate, _SO_FAR), _framed(aggregate, _BEFORE)
     return Scan(value, within, lambda name, _: aggregate(name), across, merge)

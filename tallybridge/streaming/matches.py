@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
-from tallybridge.functions.accounts import all_present
+from tallybridge.functions.nulls import all_present
 from tallybridge.operators.matching import (
     MATCH_KEY,
     keyed_credits,

@@ -8,17 +8,19 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, LongType
 
 from tallybridge.functions.times import day_of, year_month
 from tallybridge.operators.reports import daily_turnover
 from tallybridge.operators.validation import failure_counts, register_rules
-from tallybridge.schemas import ID, TEXT, schema_of
+from tallybridge.schemas import TEXT, schema_of
 from tallybridge.sinks.standing import StandingTable
 from tallybridge.sources.register import register_text_from_files
 from tallybridge.streaming.running import UNTIL_CAUGHT_UP, Trigger, small_state, start
 
-DAILY_FAILURES = schema_of(received_date=DateType(), field_name=TEXT, n_checked=ID, n_failed=ID)
+DAILY_FAILURES = schema_of(
+    received_date=DateType(), field_name=TEXT, n_checked=LongType(), n_failed=LongType()
+)
 
 
 def start_register_watch(

@@ -10,8 +10,14 @@ from tallybridge import cli
 from tallybridge.jobs.closing import close_books
 from tallybridge.operators import billing, controls, fee_audit, ledger, reports
 from tallybridge.operators.reconciliation import ROW_IDS, reconcile
-from tallybridge.queries import fees, fees_sql, reconciliation, reconciliation_sql
-from tallybridge.queries import reporting, reporting_sql
+from tallybridge.queries import (
+    fees,
+    fees_sql,
+    reconciliation,
+    reconciliation_sql,
+    reporting,
+    reporting_sql,
+)
 from tallybridge.schemas import REGISTER_FIELDS, STATEMENT_FIELDS
 from tallybridge.sinks.datasets import read_csv
 from tallybridge.sources.tariffs import Terms, combine_tariffs, provider_tariff

@@ -25,6 +25,7 @@ from tests.support import (
     posting,
     stored_rows,
     tuples,
+    write_tables,
 )
 
 LATE = {"loaded_at": at(LATEST_LOAD)}

@@ -46,8 +46,9 @@ def time_lines(rng):
     yield chain[::-1]
     yield [(0, True)] * 50 + [(4, False)] * 45
     yield rng.sample([(0, True)] * 9 + [(-2, False)] * 5 + [(2, False)] * 5, 19)
-    for _ in range(60):
-        span, share = rng.choice([12, 40, 150, 600]), rng.choice([0.3, 0.5, 0.5])
+    yield [(-2, False), (0, True), *[(2, False)] * 30]
+    for _ in range(80):
+        span, share = rng.choice([4, 12, 40, 150, 600]), rng.choice([0.1, 0.3, 0.5, 0.5, 0.9])
         yield [(rng.randrange(span), rng.random() < share) for _ in range(rng.randrange(1, 70))]
 
 
