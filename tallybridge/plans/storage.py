@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,10 +51,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Note how far a job has come in a tiny file."""
     file_system, location = _resolve(spark, path)
-    file_system.createNewFile(location)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of a marker; None if it has never been written."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybridge.plans.joins import broadcast_if_small
-from tallybridge.plans.storage import checkpointed, exists, touch
+from tallybridge.plans.storage import checkpointed, exists, read_marker, write_marker
 from tallybridge.sinks.datasets import no_rows, read_parquet
 
 
@@ -35,7 +35,7 @@ class StandingTable:
 
     def is_created(self) -> bool:
         """Whether a first write has been completed."""
-        return exists(self.spark, f"{self._path}/_CREATED")
+        return exists(self.spark, self._state)
 
     def read(self, periods: Sequence[str] | None = None) -> DataFrame:
         """The stored rows, or those of some periods."""
@@ -51,11 +51,11 @@ class StandingTable:
         if self.is_created():
             self._finish_swap()
             clustered.write.mode("overwrite").parquet(self._pending)
-            touch(self.spark, f"{self._pending}/_SAVED")
+            write_marker(self.spark, self._state, "swapping")
             self._finish_swap()
         else:
             self._overwrite(clustered, "static")
-            touch(self.spark, f"{self._path}/_CREATED")
+            write_marker(self.spark, self._state, "ready")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows with distinct keys, replacing stored ones. A key never changes its period."""
@@ -76,11 +76,14 @@ class StandingTable:
     def _pending(self) -> str:
         return f"{self._path}/_pending/rows"
 
+    @property
+    def _state(self) -> str:
+        return f"{self._path}/_STATE"
+
     def _finish_swap(self) -> None:
-        saved, swapped = f"{self._pending}/_SAVED", f"{self._pending}/_SWAPPED"
-        if exists(self.spark, saved) and not exists(self.spark, swapped):
+        if read_marker(self.spark, self._state) == "swapping":
             self._overwrite(self.spark.read.schema(self.schema).parquet(self._pending), "dynamic")
-            touch(self.spark, swapped)
+            write_marker(self.spark, self._state, "ready")
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)

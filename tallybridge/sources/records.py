@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.functions.csv_text import record_after, split_fields, split_records
+from tallybridge.plans.hot_keys import parallelism
 
 _BLOCK_RECORDS = 2_000
 
@@ -42,13 +43,15 @@ def record_blocks(
             F.slice(records, offset + 1, _BLOCK_RECORDS).alias("records"),
         ),
     )
+    # In a stream, the session's number of partitions is that of the state, which may be tiny.
+    n_tasks = [parallelism(files.sparkSession)] if files.isStreaming else []
     return (
         with_header(files, delimiter, preamble)
         .withColumn("records", split_records(F.col("csv_text"), F.col("delimiter")))
         .withColumn("records", body)
         .select(*keys, "delimiter", "header", F.inline(blocks))
         .withColumn("header", F.coalesce("header", F.array().cast("array<string>")))
-        .repartition(*keys, "offset")
+        .repartition(*n_tasks, *keys, "offset")
     )
 
 

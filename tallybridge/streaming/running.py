@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallybridge.functions.times import moment
-from tallybridge.plans.storage import exists, touch
+from tallybridge.plans.storage import exists, write_marker
 from tallybridge.schemas import TABLES
+from tallybridge.sinks.datasets import write_parquet
 
 # Arguments of ``DataStreamWriter.trigger``, such as ``{"processingTime": "1 minute"}``.
 Trigger = Mapping[str, Any]
@@ -93,11 +94,14 @@ def replay(
     spark = tables[0].sparkSession
     folders = [f"{landing_dir}/table-{number}" for number in range(len(tables))]
     for delivery_no, (since, until) in enumerate(pairwise([None, *cuts, None])):
-        for table, folder in zip(tables, folders):
-            delivery = f"{folder}/delivery-{delivery_no}"
-            if not exists(spark, f"{delivery}/_LANDED"):
-                _loaded_between(table, since, until).write.mode("overwrite").parquet(delivery)
-                touch(spark, f"{delivery}/_LANDED")
+        landed = f"{landing_dir}/_LANDED_{delivery_no}"
+        if not exists(spark, landed):
+            for table, folder in zip(tables, folders):
+                write_parquet(_loaded_in(table, since, until), folder, f"delivery-{delivery_no}")
+            write_marker(spark, landed)
+        elif until is not None:
+            # The next delivery may be half written; the job must not see it before it is redone.
+            continue
         streams = [
             spark.readStream.schema(table.schema).parquet(f"{folder}/delivery-*")
             for table, folder in zip(tables, folders)
@@ -105,7 +109,7 @@ def replay(
         start_job(*streams).awaitTermination()
 
 
-def _loaded_between(rows: DataFrame, since: str | None, until: str | None) -> DataFrame:
+def _loaded_in(rows: DataFrame, since: str | None, until: str | None) -> DataFrame:
     if since:
         rows = rows.where(F.col("loaded_at") >= moment(since))
     return rows.where(F.col("loaded_at") < moment(until)) if until else rows

@@ -10,10 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from tallybridge.jobs import dashboard_feed, posting_table
 from tallybridge.operators.ledger import monthly_base
+from tallybridge.plans.storage import write_marker
 from tallybridge.queries import history, history_sql, streams, streams_sql
 from tallybridge.queries.defaults import COMPANY, LATEST_LOAD
 from tallybridge.sinks import standing
 from tallybridge.sources.tables import read_table
+from tallybridge.streaming import running
 from tests.support import (
     arrow_table,
     assert_same_rows,
@@ -46,18 +48,18 @@ def cut_power(monkeypatch):
     """Stop a table's n-th write at the worst moment: with one of its partitions missing."""
 
     def arm(table_dir, write_no):
-        states, touch = [{}], standing.touch
+        states = [{}]
 
-        def failing_touch(spark, path):
-            if path.startswith(f"{table_dir}/") and path.endswith(("_CREATED", "_SWAPPED")):
+        def failing_marker(spark, path, text):
+            if path.startswith(f"{table_dir}/") and text == "ready":
                 if len(states) == write_no:
                     shutil.rmtree(table_dir / min(rewritten(table_dir, states[-1])))
                     monkeypatch.undo()
                     raise PowerCut
                 states.append(data_files(table_dir))
-            touch(spark, path)
+            write_marker(spark, path, text)
 
-        monkeypatch.setattr(standing, "touch", failing_touch)
+        monkeypatch.setattr(standing, "write_marker", failing_marker)
 
     return arm
 
@@ -181,6 +183,28 @@ def test_a_replay_may_be_cut_anywhere_and_repeat_a_batch(spark, tangled_dir, tmp
     assert_same_rows(query(spark, tangled_dir, str(tmp_path), cuts=EVERY_LOAD), expected)
 
 
+def test_a_delivery_that_lands_twice_is_counted_once(spark, tangled_dir, tmp_path, monkeypatch):
+    def failing_marker(spark, path):
+        if path.endswith("_1"):
+            monkeypatch.undo()
+            raise PowerCut
+        write_marker(spark, path)
+
+    monkeypatch.setattr(running, "write_marker", failing_marker)
+    run = partial(streams.stream_daily_turnover, spark, tangled_dir, str(tmp_path))
+    with pytest.raises(PowerCut):
+        run()
+    assert_same_rows(run(), plain_sql(tangled_dir, streams_sql.STREAM_DAILY_TURNOVER))
+
+
+def test_streams_leave_the_session_as_they_found_it(spark, tangled_dir):
+    before = spark.conf.getAll
+    streams.stream_dedup_postings(spark, tangled_dir)
+    streams.stream_register_validation(spark, tangled_dir)
+    assert spark.conf.getAll == before
+    assert not spark.streams.active
+
+
 @pytest.mark.parametrize(
     ("query", "table"),
     [
