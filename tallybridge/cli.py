@@ -40,6 +40,11 @@ def _parser() -> argparse.ArgumentParser:
     close.add_argument("--currencies", nargs="+", default=ISO_CURRENCIES, help="accepted codes")
     close.add_argument("--banks", nargs="+", help="providers that charge a monthly price")
     close.add_argument("--strict", action="store_true", help="stop if any record is invalid")
+    close.add_argument(
+        "--large-register",
+        action="store_true",
+        help="split register files between tasks; their fields must hold no line breaks",
+    )
     close.set_defaults(command=_close_books)
 
     query = commands.add_parser("query", help="run a ready-made query and store its result")
@@ -65,6 +70,7 @@ def _close_books(options: argparse.Namespace) -> None:
         currencies=options.currencies,
         banks=options.banks,
         strict=options.strict,
+        large_register=options.large_register,
     )
     report.orderBy("year_month", "currency").show(_ROWS_SHOWN, truncate=False)
 

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybridge.jobs.intake import ARCHIVE_RECORD, EXPORT_RECORD, load_exports, merge_archives
+from tallybridge.jobs.intake import ARCHIVE_RECORD, EXPORT_RECORD, load_entries, merge_archives
 from tallybridge.operators import reports
 from tallybridge.operators.fee_audit import audit_rates
 from tallybridge.operators.ledger import BASE_KEY, base_from_fees, reconciled_fees
@@ -15,6 +15,7 @@ from tallybridge.plans.storage import checkpointed
 from tallybridge.sinks.datasets import write_csv, write_parquet
 from tallybridge.sources.currencies import ISO_CURRENCIES
 from tallybridge.sources.deliveries import has_table, read_archives, read_register_exports
+from tallybridge.sources.register import register_text_from_files, scan_register_csv
 
 
 def close_books(
@@ -27,22 +28,29 @@ def close_books(
     currencies: Collection[str] = ISO_CURRENCIES,
     banks: Collection[str] | None = None,
     strict: bool = False,
+    large_register: bool = False,
 ) -> DataFrame:
     """Load, reconcile, audit and report; returns the published turnover report.
 
     ``input_dir`` holds statement archives and register exports, as loose files or as tables.
     Each dataset in ``output_dir`` is replaced whole, so a run that stopped is simply started
-    again. Besides those of ``merge_archives`` and ``load_exports``, the datasets are
+    again. Besides those of ``merge_archives`` and ``load_entries``, the datasets are
     ``reconciliation``, ``fee_audit``, ``monthly_base``, ``turnover_report`` and ``type_report``.
+
+    With ``large_register``, loose exports may be of any size but hold no line breaks in fields.
     """
     is_nested = f"{output_dir}/".startswith(f"{input_dir.rstrip('/')}/")
     if is_nested and not has_table(spark, input_dir, "register_files"):
         raise ValueError("write outside the input folder, or the next run would read the output")
+    if large_register:
+        register_text = scan_register_csv(spark, input_dir)
+    else:
+        register_text = register_text_from_files(read_register_exports(spark, input_dir))
     options = {"currencies": currencies, "strict": strict}
     postings, entries = side_by_side(
         spark,
         lambda: merge_archives(read_archives(spark, input_dir), output_dir, **options),
-        lambda: load_exports(read_register_exports(spark, input_dir), output_dir, **options),
+        lambda: load_entries(register_text, output_dir, **options),
     )
     postings = postings.withColumn("posting_id", F.struct(*ARCHIVE_RECORD))
     entries = entries.withColumn("entry_id", F.struct(*EXPORT_RECORD))

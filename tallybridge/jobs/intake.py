@@ -20,7 +20,7 @@ from tallybridge.schemas import STATEMENT_FIELDS
 from tallybridge.sinks.datasets import write_csv, write_parquet
 from tallybridge.sources.archives import archive_members, member_texts, unreadable_members
 from tallybridge.sources.currencies import ISO_CURRENCIES
-from tallybridge.sources.register import register_text_from_files, typed_register
+from tallybridge.sources.register import typed_register
 from tallybridge.sources.statements import (
     statement_text_from_cells,
     statement_text_from_files,
@@ -63,19 +63,19 @@ def merge_archives(
     return loaded.drop("failures")
 
 
-def load_exports(
-    exports: DataFrame,
+def load_entries(
+    register_text: DataFrame,
     output_dir: str,
     currencies: Collection[str] = ISO_CURRENCIES,
     *,
     strict: bool = False,
 ) -> DataFrame:
-    """All entries in the register exports as one typed table, with the ``EXPORT_RECORD`` of each.
+    """The records that ``sources.register`` read, as one typed table.
 
     Writes ``register_violations`` and ``register_verdict``. Violations remove no row; with
     ``strict`` they stop the job.
     """
-    checked = with_failures(register_text_from_files(exports), register_rules(currencies))
+    checked = with_failures(register_text, register_rules(currencies))
     loaded = staged(typed_register(checked), "register")
     report_validation(loaded, EXPORT_RECORD, output_dir, "register", strict=strict)
     return loaded.drop("failures")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallybridge.functions.nulls import is_true
 from tallybridge.functions.times import year_month
 from tallybridge.operators.versions import BANK_TRANSACTION, is_identified, latest_postings
+from tallybridge.plans.concurrency import side_by_side
 from tallybridge.plans.joins import broadcast_if_small
 from tallybridge.plans.storage import checkpointed
 from tallybridge.schemas import TABLES, TEXT, TIME, schema_of
@@ -35,12 +36,15 @@ def merge_postings(postings: DataFrame, output_dir: str) -> DataFrame:
     """
     spark = postings.sparkSession
     rejects = postings.where(~is_identified()).withColumn("load_month", year_month("loaded_at"))
-    rejected_postings(spark, output_dir).upsert(rejects, ["posting_id"])
-
-    table = standing_postings(spark, output_dir)
     arrivals = latest_postings(postings.where(is_identified()))
     arrivals = arrivals.withColumn("load_month", year_month("first_loaded_at"))
-    table.replace_periods(_changed_months(table, arrivals) if table.is_created() else arrivals)
+    table = standing_postings(spark, output_dir)
+
+    def merge() -> None:
+        table.replace_periods(_changed_months(table, arrivals) if table.is_created() else arrivals)
+
+    quarantine = rejected_postings(spark, output_dir)
+    side_by_side(spark, merge, lambda: quarantine.upsert(rejects, ["posting_id"]))
     return table.read().drop("load_month")
 
 

@@ -2,5 +2,5 @@
 
 A *posting* is a line of a bank statement and a *credit* is a posting that brings money in. An
 *entry* is a row of the company's register. ``posting_id`` and ``entry_id`` identify them and break
-ties in time; they may be of any type that sorts.
+ties in time. They are integers, though exact matching and the reports take any type that sorts.
 """

@@ -9,7 +9,7 @@ names the evidence it rests on:
 ``total_only``      nothing but the totals; a clerk should confirm these
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -22,6 +22,7 @@ from tallybridge.functions.times import MICROS_PER_SECOND, micros
 from tallybridge.operators.cases import LINE_ORDER, side_name
 from tallybridge.operators.matching import MATCH_KEY, leftovers
 from tallybridge.operators.pairing import link_ends, pair_on_time_lines
+from tallybridge.operators.subset_sums import balanced_groups
 from tallybridge.plans.hot_keys import parallelism
 from tallybridge.plans.sequences import (
     following,
@@ -45,9 +46,6 @@ _CLIENT = ("client_name", "currency")
 _ANY_GAP = 2**62
 _BLOCK_ITEMS = 2_048
 
-# Every subset of this many neighbouring items is tried, at a cost of 2 * 2**12 sums.
-_NEIGHBOURS = 24
-
 
 def settlements(
     postings: DataFrame,
@@ -164,56 +162,6 @@ def _group_leaders(sides: pa.Array, amounts: pa.Array) -> pa.Array:
     for are_credits, sizes in zip(sides.to_pylist(), amounts.to_pylist()):
         signs = [1 if is_credit else -1 for is_credit in are_credits]
         signed = [sign * int(size.scaleb(MONEY.scale)) for sign, size in zip(signs, sizes or [])]
-        leaders = {position: group[0] for group in _balanced_groups(signed) for position in group}
+        leaders = {position: group[0] for group in balanced_groups(signed) for position in group}
         found.append([leaders.get(position) for position in range(len(signs))])
     return pa.array(found, pa.list_(pa.int32()))
-
-
-def _balanced_groups(amounts: list[int]) -> Iterator[Sequence[int]]:
-    """Disjoint sets of positions whose signed amounts add up to 0.
-
-    Unbroken runs come first: one ends whenever the running balance is back at an earlier value.
-    Groups that are interleaved with other items, for which no efficient method exists in general,
-    are then sought among close neighbours.
-    """
-    open_at, balance = {0: None}, 0
-    for position, amount in enumerate(amounts):
-        balance += amount
-        if balance in open_at:
-            run = [position]
-            while next(reversed(open_at)) != balance:
-                run.append(open_at.popitem()[1])
-            yield run
-        else:
-            open_at[balance] = position
-
-    remaining, neighbours = list(open_at.values())[1:], {}
-    for position in remaining:
-        neighbours[position] = amounts[position]
-        if len(neighbours) == _NEIGHBOURS or position == remaining[-1]:
-            while group := _smallest_balanced(neighbours):
-                neighbours = {key: neighbours[key] for key in neighbours if key not in group}
-                yield group
-            neighbours = dict(list(neighbours.items())[-_NEIGHBOURS // 2 :])
-
-
-def _smallest_balanced(amounts: dict[int, int]) -> tuple[int, ...]:
-    """The fewest positions whose amounts add up to 0, by meeting in the middle; empty if none."""
-    if len({amount > 0 for amount in amounts.values()}) < 2:
-        return ()
-    pairs = list(amounts.items())
-    left, right = _subset_sums(pairs[: len(pairs) // 2]), _subset_sums(pairs[len(pairs) // 2 :])
-    balanced = [members + right[-total] for total, members in left.items() if -total in right]
-    balanced += [half[0] for half in (left, right) if 0 in half]
-    return min(balanced, key=lambda members: (len(members), members[-1] - members[0]), default=())
-
-
-def _subset_sums(amounts: list[tuple[int, int]]) -> dict[int, tuple[int, ...]]:
-    """Every sum that some of the amounts reach, with the fewest positions that reach it."""
-    sums = {}
-    for position, amount in amounts:
-        for total, members in [(0, ()), *sums.items()]:
-            known = sums.get(total + amount)
-            if known is None or len(known) > len(members) + 1:
-                sums[total + amount] = (*members, position)
-    return sums

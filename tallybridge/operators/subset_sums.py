@@ -1,0 +1,122 @@
+"""Finding amounts that cancel out, within one bounded block of a settlement.
+
+Amounts are whole numbers, positive for credits and negative for entries, and are known by their
+positions in time order.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+
+from tallybridge.plans.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_NEIGHBOURS = 24
+
+# The problem is NP-hard, so the full search may fill in this many table cells, a second's work.
+# A table has one cell per item and cent, or whatever unit all the amounts share.
+_TABLE_BUDGET = 2**34
+
+
+def balanced_groups(amounts: Sequence[int]) -> Iterator[Sequence[int]]:
+    """Disjoint groups of positions that add up to 0, the most plausible first.
+
+    Unbroken runs come first, then the smallest groups of close neighbours, then any others.
+    """
+    still_open = dict(enumerate(amounts))
+    for search in (_runs, _neighbouring_groups, _scattered_groups):
+        for group in search(dict(still_open)):
+            _remove(still_open, group)
+            yield group
+
+
+def _runs(amounts: dict[int, int]) -> Iterator[Sequence[int]]:
+    """A run ends whenever the running balance is back at an earlier value."""
+    reached_by, balance = {0: None}, 0
+    for position, amount in amounts.items():
+        balance += amount
+        if balance in reached_by:
+            run = [position]
+            while next(reversed(reached_by)) != balance:
+                run.append(reached_by.popitem()[1])
+            yield run
+        else:
+            reached_by[balance] = position
+
+
+def _neighbouring_groups(amounts: dict[int, int]) -> Iterator[Sequence[int]]:
+    """Try every subset of overlapping windows, by matching the sums of a window's two halves."""
+    window, last = {}, max(amounts, default=None)
+    for position, amount in amounts.items():
+        window[position] = amount
+        if len(window) < _NEIGHBOURS and position != last:
+            continue
+        while window and min(window.values()) < 0 < max(window.values()):
+            members, middle = list(window.items()), len(window) // 2
+            left, right = _subset_sums(members[:middle]), _subset_sums(members[middle:])
+            groups = [left[total] + right[-total] for total in left if -total in right]
+            groups += [half[0] for half in (left, right) if 0 in half]
+            if not groups:
+                break
+            tightest = min(groups, key=lambda group: (len(group), group[-1] - group[0]))
+            _remove(window, tightest)
+            yield tightest
+        _remove(window, list(window)[: -_NEIGHBOURS // 2])
+
+
+def _subset_sums(members: list[tuple[int, int]]) -> dict[int, tuple[int, ...]]:
+    """Every sum that some of the members reach, with the fewest positions that reach it."""
+    sums = {}
+    for position, amount in members:
+        for total, group in [(0, ()), *sums.items()]:
+            known = sums.get(total + amount)
+            if known is None or len(known) > len(group) + 1:
+                sums[total + amount] = (*group, position)
+    return sums
+
+
+def _scattered_groups(amounts: dict[int, int]) -> Iterator[Sequence[int]]:
+    """Take the lowest total that both sides can reach, with any number of items, again and again.
+
+    A side's reachable totals are the set bits of one integer, tabulated up to a growing limit.
+    Once the remaining items fit into one window, trying their subsets is quicker.
+    """
+    unit, limit, budget = math.gcd(*amounts.values()), 2**12, _TABLE_BUDGET
+    while len(amounts) > _NEIGHBOURS and (budget := budget - limit * len(amounts)) >= 0:
+        credits = [(position, size // unit) for position, size in amounts.items() if size > 0]
+        entries = [(position, -size // unit) for position, size in amounts.items() if size < 0]
+        if common := _reachable(credits, limit) & _reachable(entries, limit) & ~1:
+            total = (common & -common).bit_length() - 1
+            group = _making(credits, total) + _making(entries, total)
+            _remove(amounts, group)
+            yield group
+        elif limit >= min(sum(size for _, size in side) for side in (credits, entries)):
+            return
+        else:
+            limit *= 2
+    yield from _neighbouring_groups(amounts)
+
+
+def _reachable(members: list[tuple[int, int]], limit: int) -> int:
+    totals, within_limit = 1, (2 << limit) - 1
+    for _, size in members:
+        if size <= limit:
+            totals |= (totals << size) & within_limit
+    return totals
+
+
+def _making(members: list[tuple[int, int]], total: int) -> list[int]:
+    """Positions that add up to a reachable total, by finding each half's share of it."""
+    if total == 0 or len(members) == 1:
+        return [members[0][0]] if total else []
+    left, right = members[: len(members) // 2], members[len(members) // 2 :]
+    rests = 1 << total
+    for _, size in right:
+        rests |= rests >> size
+    share = (_reachable(left, total) & rests).bit_length() - 1
+    return _making(left, share) + _making(right, total - share)
+
+
+def _remove(amounts: dict[int, int], positions: Sequence[int]) -> None:
+    for position in positions:
+        del amounts[position]

@@ -25,8 +25,8 @@ def merge_bank_statements(
 
 def load_register(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the register exports into a validated, typed ledger that is ready for matching."""
-    return intake.load_exports(
-        read_table(spark, data_dir, "register_files"),
+    return intake.load_entries(
+        register_text_from_files(read_table(spark, data_dir, "register_files")),
         output_folder(spark, output_dir),
         currencies_in(spark, data_dir),
     ).drop("row_index")

@@ -8,7 +8,7 @@ import pytest
 from tallybridge.plans.hot_keys import MIN_SLICE_ROWS_SETTING
 from tallybridge.session import build_session
 from tests.made_up import tangled_tables
-from tests.support import write_tables
+from tests.support import setting, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Europe/Berlin",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.local.dir": str(tmp_path_factory.mktemp("executor")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
@@ -33,12 +34,11 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def tiny_slices(spark):
     """Treat a handful of rows as a hot group and broadcast nothing unasked, as at full scale."""
-    settings = {MIN_SLICE_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with (
+        setting(spark, MIN_SLICE_ROWS_SETTING, "2"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        yield
 
 
 @pytest.fixture(params=["whole", "sliced"])

@@ -2,6 +2,7 @@
 
 import io
 import zipfile
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -18,6 +19,16 @@ START = datetime(2024, 1, 15, 12)
 DAY = 86_400
 
 
+@contextmanager
+def setting(spark, key, value):
+    """Change a setting of the session that is otherwise at its default."""
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def money(value):
     return None if value is None else Decimal(str(value))
 

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallybridge.jobs.intake import InvalidDataError, load_exports
+from tallybridge.jobs.intake import InvalidDataError, load_entries
 from tallybridge.operators import validation
 from tallybridge.queries import intake, streams
 from tallybridge.schemas import REGISTER_FIELDS, STATEMENT_FIELDS, schema_of
@@ -14,7 +14,7 @@ from tallybridge.sinks.datasets import read_csv, write_csv
 from tallybridge.sources import archives, register, statements
 from tallybridge.sources.tables import read_table
 from tests import by_hand
-from tests.support import assert_same_rows, frame, posting, stored_rows, tuples, zipped
+from tests.support import assert_same_rows, frame, posting, setting, stored_rows, tuples, zipped
 
 REGISTER_HEADER = ",".join(REGISTER_FIELDS)
 VALID_ENTRY = "Acme_USD,2025-7-1 1:2:3,00123,,,outcome,USD,5,,NA"
@@ -140,11 +140,8 @@ def test_one_large_file_is_spread_over_tasks_and_keeps_its_numbering(spark):
     text = "transaction_id|description\n" + "".join(f'{i}|"a\n{i}"\n\n' for i in range(1, 9_001))
     files = frame(spark, "statement_files", [{"file_id": 1, "csv_text": text}])
     records = statements.statement_text_from_files(files, ["file_id"], delimiter="|", preamble=0)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         rows = tuples(records.select("record_no", "description", F.spark_partition_id()))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert [row[:2] for row in rows] == [(i, f"a\n{i}") for i in range(1, 9_001)]
     assert len({row[2] for row in rows}) > 1
 
@@ -181,7 +178,8 @@ def test_register_violations_and_verdict(spark, data_dir, tmp_path):
 def test_a_strict_load_passes_valid_data_and_stops_at_invalid_data(spark, tmp_path):
     def load(record):
         rows = [{"export_id": 1, "csv_text": f"{REGISTER_HEADER}\n{record}\n"}]
-        return load_exports(frame(spark, "register_files", rows), str(tmp_path), strict=True)
+        text = register.register_text_from_files(frame(spark, "register_files", rows))
+        return load_entries(text, str(tmp_path), strict=True)
 
     loaded = load(VALID_ENTRY).select("transaction_id", "provider_name", "commentary")
     assert tuples(loaded) == [("00123", "nan", "NA")]
@@ -195,7 +193,17 @@ def test_a_splittable_register_scan_reads_the_same_fields(spark, tmp_path):
     text = f"{REGISTER_HEADER}\n{VALID_ENTRY}\n\n{awkward_entry}\n"
     (tmp_path / "register.csv").write_text(text)
     scanned = register.scan_register_csv(spark, str(tmp_path), multi_line=True)
-    assert_same_rows(scanned.drop("export_id"), by_hand.register_cells(text))
+    expected = [(i, *cells.values()) for i, cells in enumerate(by_hand.register_cells(text))]
+    assert_same_rows(scanned.drop("export_id"), expected)
+
+
+def test_rows_of_a_split_register_file_keep_their_order(spark, tmp_path, tiny_slices):
+    lines = [VALID_ENTRY.replace("00123", str(i)) for i in range(2_000)]
+    (tmp_path / "register.csv").write_text("\r\n".join([REGISTER_HEADER, *lines]))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "5000"):
+        scanned = register.scan_register_csv(spark, str(tmp_path))
+    expected = [(i, str(i)) for i in range(2_000)]
+    assert_same_rows(scanned.select("row_index", "transaction_id"), expected)
 
 
 def test_callers_can_replace_a_rule(spark, tangled_dir):

@@ -10,6 +10,7 @@ from tallybridge.operators.names import spelling_clusters
 from tallybridge.operators.pairing import pair_on_time_lines
 from tallybridge.operators.settlement import settlements
 from tallybridge.operators.splits import split_deposits
+from tallybridge.operators.subset_sums import balanced_groups
 from tallybridge.queries import breaks, breaks_sql
 from tallybridge.sources.tables import read_books
 from tests.support import (
@@ -128,6 +129,30 @@ def test_a_group_may_be_larger_than_a_block(spark):
     assert settled_groups(spark, [posting(1, 0, 5_000 * 5_001 // 2)], entries) == expected
 
 
+def test_a_large_group_is_found_among_items_that_do_not_belong(spark):
+    parts = [entry(100 + i, 2 * i, "20.01") for i in range(200)]
+    strays = [entry(500 + i, 20 * i + 1, 5_000 + i) for i in range(20)]
+    expected = [([1, *range(100, 300)], "same_burst")]
+    assert settled_groups(spark, [posting(1, 0, 4_002)], parts + strays) == expected
+
+
+def test_no_balanced_group_is_left_in_a_block():
+    rng = random.Random(0)
+    for _ in range(200):
+        share, size = rng.choice([0.05, 0.5]), rng.randrange(1, 80)
+        amounts = [
+            rng.randrange(200, 4_000) if rng.random() < share else -rng.randrange(90, 110)
+            for _ in range(size)
+        ]
+        still_open = dict(enumerate(amounts))
+        for group in balanced_groups(amounts):
+            assert sum(still_open.pop(position) for position in group) == 0
+        totals = set()
+        for amount in still_open.values():
+            totals |= {amount, *[total + amount for total in totals]}
+        assert 0 not in totals
+
+
 def test_interleaved_groups_are_told_apart(spark):
     postings = [posting(1, 0, 100), posting(2, 1, "70.07"), posting(3, 2, "999.99")]
     amounts = [60, "30.03", 40, 5000, "40.04"]

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallybridge.queries.catalog import all_queries
+from tests.support import setting
 
 QUERIES = all_queries()
 
@@ -17,9 +18,8 @@ def plan_of(spark, sample_dir, capsys):
         QUERIES[name](spark, sample_dir).explain("formatted")
         return capsys.readouterr().out
 
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield explain
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield explain
 
 
 def operators(plan):
