@@ -50,9 +50,10 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column) -> HotKeys | None:
-    """The keys with enough rows for two slices or more, cut along ``position``; None if none.
+    """The keys that would fill a shuffle partition on their own, cut along ``position``.
 
-    This reads ``rows`` twice, so they should come straight from a table or a checkpoint.
+    None if there are no such keys. This reads ``rows`` twice, so they should come straight from a
+    table or a checkpoint.
     """
     spark = rows.sparkSession
     n_rows = rows.count()
@@ -73,6 +74,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column) -> Hot
         .where("_is_cut")
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        .where(F.size("_cuts") + 1 >= _SLICES_PER_PARTITION)
     )
     most_cuts = table.agg(F.max(F.size("_cuts"))).first()[0]
     return HotKeys(table, keys, most_cuts) if most_cuts else None

@@ -111,9 +111,9 @@ def _shared_fields(rng):
     }
 
 
-def _with_copies(rng, rows, id_name):
-    """Add copies, a crowd of them for one row, and hand out ids and load times at random."""
-    rows = rows + rng.choices(rows, k=len(rows) // 5) + [rng.choice(rows)] * 30
+def _with_copies(rng, rows, flooding_row, id_name):
+    """Add copies, a flood of them for one row, and hand out ids and load times at random."""
+    rows = rows + rng.choices(rows, k=len(rows) // 5) + [flooding_row] * 140
     ids = rng.sample(range(-50, 5_000), len(rows))
     return [{**row, id_name: i, "loaded_at": rng.choice(LOADS)} for row, i in zip(rows, ids)]
 
@@ -126,7 +126,9 @@ def _postings(rng):
         details = {"client_name": rng.choice(CLIENTS), "description": rng.choice(TEXTS)}
         time, fee = _time(rng), rng.choice(FEES)
         rows.append(posting(0, time, credit, debit, fee, **details, **_shared_fields(rng)))
-    return _with_copies(rng, rows, "posting_id")
+    flooding = posting(0, DAYS[1], credit=150, commission="2.1")
+    rows.append(posting(0, DAYS[2], credit=75))
+    return _with_copies(rng, rows, flooding, "posting_id")
 
 
 def _entries(rng):
@@ -140,7 +142,9 @@ def _entries(rng):
         }
         amount, fee = rng.choice(AMOUNTS), rng.choice(FEES)
         rows.append(entry(0, _time(rng), amount, fee, **details, **_shared_fields(rng)))
-    return _with_copies(rng, rows, "entry_id")
+    flooding = entry(0, DAYS[2], amount=75)
+    rows.append(entry(0, DAYS[1], amount=150, transaction_id="t0"))
+    return _with_copies(rng, rows, flooding, "entry_id")
 
 
 def _reviews(rng, postings, entries):
