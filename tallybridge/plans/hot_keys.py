@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallybridge.plans.storage import checkpointed
 
 MIN_SLICE_ROWS_SETTING = "spark.tallybridge.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 16_384
+DEFAULT_MIN_SLICE_ROWS = 8_192
 
 # Bounds the sample, and with it every broadcast table of hot keys, whatever the input's size.
 MAX_SLICES = 65_536

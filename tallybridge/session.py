@@ -10,7 +10,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Lets Spark reclaim a checkpoint once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column doubles the time spent building plans.
+    # Micro-batches and loops repeat their plans, whose compiled code outgrows the default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
