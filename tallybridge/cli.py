@@ -39,7 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     close.add_argument("--company", required=True, help="the company's name as a provider")
     close.add_argument("--currencies", nargs="+", default=ISO_CURRENCIES, help="accepted codes")
     close.add_argument("--banks", nargs="+", help="providers that charge a monthly price")
-    close.add_argument("--strict", action="store_true", help="stop if any record is invalid")
+    close.add_argument("--strict", action="store_true", help="stop at invalid or unreadable input")
     close.add_argument(
         "--large-register",
         action="store_true",

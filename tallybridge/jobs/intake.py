@@ -35,7 +35,7 @@ log = logging.getLogger(__name__)
 
 
 class InvalidDataError(ValueError):
-    """A strict load met records that break the format rules."""
+    """A strict load met deliveries that are unreadable or break the format rules."""
 
 
 def merge_archives(
@@ -48,7 +48,8 @@ def merge_archives(
     """All postings in the archives as one typed table, with the ``ARCHIVE_RECORD`` of each.
 
     Writes ``statements``, ``unreadable_members``, ``statement_violations`` and
-    ``statement_verdict``. Violations remove no row; with ``strict`` they stop the job.
+    ``statement_verdict``. Violations remove no row. With ``strict``, any violation or unreadable
+    member stops the job.
     """
     members = archive_members(archives)
     text = statement_text_from_files(member_texts(members), ["archive_id", "member_no"])
@@ -56,9 +57,9 @@ def merge_archives(
     loaded, _ = side_by_side(
         archives.sparkSession,
         lambda: staged(typed_statements(checked), "statements"),
-        lambda: write_csv(unreadable_members(members), output_dir, "unreadable_members"),
+        lambda: _report_unreadable(members, output_dir, strict=strict),
     )
-    report_validation(loaded, ARCHIVE_RECORD, output_dir, "statement", strict=strict)
+    _report_validation(loaded, ARCHIVE_RECORD, output_dir, "statement", strict=strict)
     write_csv(loaded.select(*STATEMENT_FIELDS), output_dir, "statements")
     return loaded.drop("failures")
 
@@ -77,7 +78,7 @@ def load_entries(
     """
     checked = with_failures(register_text, register_rules(currencies))
     loaded = staged(typed_register(checked), "register")
-    report_validation(loaded, EXPORT_RECORD, output_dir, "register", strict=strict)
+    _report_validation(loaded, EXPORT_RECORD, output_dir, "register", strict=strict)
     return loaded.drop("failures")
 
 
@@ -86,42 +87,10 @@ def validate(
 ) -> DataFrame:
     """Check records without loading them; writes both reports and returns the violations."""
     checked = checkpointed(with_failures(text, rules).select(*row_keys, "failures"))
-    report_validation(checked, row_keys, output_dir, subject)
+    _report_validation(checked, row_keys, output_dir, subject)
     return violations(checked, row_keys)
 
 
-def report_validation(
-    checked: DataFrame,
-    row_keys: Sequence[str],
-    output_dir: str,
-    subject: str,
-    *,
-    strict: bool = False,
-) -> None:
-    """Write ``<subject>_violations``, and write and log the one-row ``<subject>_verdict``."""
-
-    def write_verdict() -> Row:
-        summary = checkpointed(verdict(checked))
-        write_csv(summary, output_dir, f"{subject}_verdict")
-        return summary.first()
-
-    found, _ = side_by_side(
-        checked.sparkSession,
-        write_verdict,
-        lambda: write_csv(violations(checked, row_keys), output_dir, f"{subject}_violations"),
-    )
-    if found.is_valid:
-        log.info("all %d %s records are valid", found.n_records, subject)
-        return
-    message = (
-        f"{found.n_bad_records} of {found.n_records} {subject} records are invalid; "
-        f"see {output_dir}/{subject}_violations"
-    )
-    if strict:
-        raise InvalidDataError(message)
-    log.warning(message)
-
-
 def quarantine_records(
     records: DataFrame, output_dir: str, currencies: Collection[str] = ISO_CURRENCIES
 ) -> DataFrame:
@@ -153,3 +122,44 @@ def quarantine_records(
         )
         .withColumn("is_clean", F.col("n_bad") == 0)
     )
+
+
+def _report_validation(
+    checked: DataFrame,
+    row_keys: Sequence[str],
+    output_dir: str,
+    subject: str,
+    *,
+    strict: bool = False,
+) -> None:
+    """Write ``<subject>_violations``, and write and log the one-row ``<subject>_verdict``."""
+
+    def write_verdict() -> Row:
+        summary = checkpointed(verdict(checked))
+        write_csv(summary, output_dir, f"{subject}_verdict")
+        return summary.first()
+
+    found, _ = side_by_side(
+        checked.sparkSession,
+        write_verdict,
+        lambda: write_csv(violations(checked, row_keys), output_dir, f"{subject}_violations"),
+    )
+    if found.is_valid:
+        log.info("all %d %s records are valid", found.n_records, subject)
+    else:
+        problem = f"{found.n_bad_records} of {found.n_records} {subject} records are invalid"
+        _complain(f"{problem}; see {output_dir}/{subject}_violations", strict=strict)
+
+
+def _report_unreadable(members: DataFrame, output_dir: str, *, strict: bool) -> None:
+    lost = checkpointed(unreadable_members(members))
+    write_csv(lost, output_dir, "unreadable_members")
+    if n_lost := lost.count():
+        problem = f"{n_lost} archives or members cannot be read"
+        _complain(f"{problem}; see {output_dir}/unreadable_members", strict=strict)
+
+
+def _complain(message: str, *, strict: bool) -> None:
+    if strict:
+        raise InvalidDataError(message)
+    log.warning(message)

@@ -61,7 +61,7 @@ def heavy_clients(postings: DataFrame, min_share: float = 0.01) -> DataFrame:
     A frequent-items sketch per bank keeps each count within a twentieth of that share.
     """
     listed_share = 0.9 * min_share
-    most_listed, tracked = int(1 / listed_share) + 20, int(50 / min_share)
+    most_listed, tracked = int(2 / min_share), int(50 / min_share)
     leaders = F.call_function(
         "approx_top_k", F.col("client_name"), F.lit(most_listed), F.lit(tracked)
     )

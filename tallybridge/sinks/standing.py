@@ -35,7 +35,8 @@ class StandingTable:
 
     def is_created(self) -> bool:
         """Whether a first write has been completed."""
-        return exists(self.spark, self._state)
+        state = read_marker(self.spark, self._state)
+        return state not in (None, "creating") and exists(self.spark, self._path)
 
     def read(self, periods: Sequence[str] | None = None) -> DataFrame:
         """The stored rows, or those of some periods."""
@@ -53,7 +54,10 @@ class StandingTable:
             clustered.write.mode("overwrite").parquet(self._pending)
             write_marker(self.spark, self._state, "swapping")
             self._finish_swap()
+        elif exists(self.spark, self._path) and not exists(self.spark, self._state):
+            raise FileExistsError(f"{self._path} is not a standing table: {self._state} is missing")
         else:
+            write_marker(self.spark, self._state, "creating")
             self._overwrite(clustered, "static")
             write_marker(self.spark, self._state, "ready")
 
@@ -78,7 +82,7 @@ class StandingTable:
 
     @property
     def _state(self) -> str:
-        return f"{self._path}/_STATE"
+        return f"{self.output_dir}/_state/{self.name}"
 
     def _finish_swap(self) -> None:
         if read_marker(self.spark, self._state) == "swapping":

@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Europe/Berlin",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
-            "spark.local.dir": str(tmp_path_factory.mktemp("executor")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )

@@ -51,7 +51,7 @@ def cut_power(monkeypatch):
         states = [{}]
 
         def failing_marker(spark, path, text):
-            if path.startswith(f"{table_dir}/") and text == "ready":
+            if path.endswith(f"/{table_dir.name}") and text == "ready":
                 if len(states) == write_no:
                     shutil.rmtree(table_dir / min(rewritten(table_dir, states[-1])))
                     monkeypatch.undo()
@@ -87,6 +87,14 @@ def test_loads_can_be_merged_in_any_order_and_again(spark, tangled_dir, tmp_path
     assert_same_rows(rejected, keyless)
 
 
+def test_a_folder_that_is_no_standing_table_is_left_alone(spark, tmp_path):
+    (tmp_path / "standing_postings").mkdir()
+    (tmp_path / "standing_postings" / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        posting_table.merge_postings(books(spark, [posting(1)], [])[0], str(tmp_path))
+    assert (tmp_path / "standing_postings" / "notes.txt").read_text() == "keep me"
+
+
 def test_a_merge_rewrites_only_the_months_it_touches(spark, tmp_path):
     def merge(rows):
         return posting_table.merge_postings(books(spark, rows, [])[0], str(tmp_path))

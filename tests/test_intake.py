@@ -1,4 +1,4 @@
-"""Reading deliveries, compared with reading them by hand."""
+"""Reading deliveries, compared with reading them by hand. Broken inputs here are made up."""
 
 import hashlib
 from collections import Counter
@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallybridge.jobs.intake import InvalidDataError, load_entries
+from tallybridge.jobs.intake import InvalidDataError, load_entries, merge_archives
 from tallybridge.operators import validation
 from tallybridge.queries import intake, streams
 from tallybridge.schemas import REGISTER_FIELDS, STATEMENT_FIELDS, schema_of
@@ -75,6 +75,12 @@ def test_what_cannot_be_read_is_reported(spark, tangled_dir, tmp_path):
     assert_same_rows(reported, lost)
 
 
+def test_a_strict_merge_stops_at_a_broken_archive(spark, tmp_path):
+    broken = frame(spark, "statement_archives", [{"archive_id": 1, "zip_bytes": b"timed out"}])
+    with pytest.raises(InvalidDataError, match="1 archives or members cannot be read"):
+        merge_archives(broken, str(tmp_path), strict=True)
+
+
 def test_a_large_archive_is_verified_before_any_member_is_passed_on(spark):
     whole = zipped([(f"{i}.txt", "x" * 12_000_000) for i in range(4)])
     # One byte in the data of the last member is corrupted on purpose.

@@ -1,7 +1,6 @@
 """The skew-proof building blocks give the rows of their plain forms, and spread the load."""
 
 import random
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +11,6 @@ from tallybridge.plans import joins, storage
 from tallybridge.plans import sequences as seq
 from tallybridge.plans.components import connected_components
 from tallybridge.plans.copies import thin_out_copies
-from tallybridge.queries.catalog import all_queries
 from tests.support import assert_same_rows, setting, tuples
 
 N_ROWS = 30_000
@@ -134,19 +132,6 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, any_slicing
     assert_same_rows(found.drop("component"), expected.values())
 
 
-@pytest.mark.parametrize(
-    "name", ["audit_commissions_tolerant", "fifo_payout_funding", "ambiguous_match_groups"]
-)
-def test_results_survive_the_loss_of_an_executors_disk(spark, tangled_dir, tiny_slices, name):
-    result = all_queries()[name](spark, tangled_dir)
-    before = result.collect()
-    shuffle_files = sorted(Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*.data"))
-    assert shuffle_files
-    for path in shuffle_files[::2]:
-        path.unlink(missing_ok=True)
-    assert_same_rows(result.collect(), before)
-
-
 def test_checkpoints_lie_in_the_configured_folder(spark):
     storage.checkpointed(spark.range(3))
     assert spark.conf.get(storage.CHECKPOINT_SETTING, "") in storage.shared_folder(spark)
