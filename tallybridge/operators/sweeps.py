@@ -13,7 +13,7 @@ from tallybridge.functions.accounts import is_credit
 from tallybridge.functions.amounts import total
 from tallybridge.functions.nulls import all_present, is_true
 from tallybridge.functions.times import day_of, micros, whole_seconds, year_month
-from tallybridge.plans.sequences import following, sequences
+from tallybridge.plans.sequences import with_next
 
 ACCOUNT = ("client_name", "provider_name", "currency")
 
@@ -31,10 +31,9 @@ def with_sweep_fees(postings: DataFrame, also_next: Sequence[str] = ()) -> DataF
     account. Where that debit equals this credit, its commission replaces this one as the ``fee``.
     Filtering postings by month or direction beforehand would change the result.
     """
-    accounts = sequences(postings, ACCOUNT, posting_order())
     return (
-        accounts.scan(next=following(F.struct("debit", "commission", *also_next)))
-        .rows.withColumn("next", F.when(all_present(ACCOUNT), F.col("next")))
+        with_next(postings, ACCOUNT, posting_order(), ["debit", "commission", *also_next])
+        .withColumn("next", F.when(all_present(ACCOUNT), F.col("next")))
         .withColumn("fee_moved", is_true(F.col("credit") == F.col("next.debit")))
         .withColumn("fee", of_fee_source("commission"))
     )

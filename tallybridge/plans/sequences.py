@@ -14,11 +14,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallybridge.plans.hot_keys import HotKeys, attach_bounded, find_hot_keys
+from tallybridge.plans.hot_keys import attach_bounded, find_hot_keys
 from tallybridge.plans.storage import checkpointed
 
 _SLICE = "_slice"
 _IS_HOT = "_is_hot"
+_AT_NEXT_CUT = "_at_next_cut"
 _GROUP_HASH = "_group_hash"
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -120,16 +121,15 @@ class Sequences:
     @property
     def rows(self) -> DataFrame:
         """The rows, with all columns added so far."""
-        return self.sliced.drop(_SLICE, _IS_HOT, _GROUP_HASH)
+        return self.sliced.drop(_SLICE, _IS_HOT, _AT_NEXT_CUT, _GROUP_HASH)
 
     def scan(self, **scans: Scan) -> Sequences:
         """Add one column per scan. Successive calls share the shuffle of the rows."""
         values = {name: scan.value for name, scan in scans.items()}
-        window = Window.partitionBy(_GROUP_HASH, *self._groups).orderBy(*self.order)
         scanned = (
             self._shuffled()
             .withColumns(values)
-            .withColumns({name: scan.within(name, window) for name, scan in scans.items()})
+            .withColumns({name: scan.within(name, self._window) for name, scan in scans.items()})
         )
         if not self.has_hot_groups:
             return replace(self, sliced=scanned)
@@ -161,6 +161,10 @@ class Sequences:
         """The window's keys. With the flag among them, a filter on it can pass below a window."""
         return [_IS_HOT, _SLICE, *self.keys] if self.has_hot_groups else list(self.keys)
 
+    @property
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(_GROUP_HASH, *self._groups).orderBy(*self.order)
+
     def _shuffled(self) -> DataFrame:
         """The rows by group. Sorting on a hash first tells groups apart without comparing text."""
         if _GROUP_HASH in self.sliced.columns:
@@ -175,10 +179,23 @@ def sequences(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     ``order`` should leave no ties, since rows that tie cannot be put into different slices.
     The rows are read several times, so they should come straight from a table or a checkpoint.
     """
-    position = _position(order)
-    hot = find_hot_keys(rows, keys, position)
-    sliced = _with_slice(rows, hot, position) if hot else rows
-    return Sequences(sliced, keys, order, has_hot_groups=hot is not None)
+    return _cut(rows, keys, order, value=F.lit(0))
+
+
+def with_next(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]
+) -> DataFrame:
+    """Add ``next``: a struct of the named columns of each row's successor in its sequence.
+
+    This is ``following`` without its summary pass. Every cut point is the first row of a slice, so
+    it can bring along what the last row of the slice before needs.
+    """
+    value = F.struct(*columns)
+    groups = _cut(rows, keys, order, value)
+    successor = F.lead(value).over(groups._window)
+    if groups.has_hot_groups:
+        successor = F.coalesce(successor, _AT_NEXT_CUT)
+    return replace(groups, sliced=groups._shuffled().withColumn("next", successor)).rows
 
 
 def _position(order: Sequence[Column | str]) -> Column:
@@ -186,16 +203,24 @@ def _position(order: Sequence[Column | str]) -> Column:
     return F.struct(*[column.alias(f"by_{i}") for i, column in enumerate(columns)])
 
 
-def _with_slice(rows: DataFrame, hot: HotKeys, position: Column) -> DataFrame:
-    """Number each row's slice by a binary search among the cut points of its group.
+def _cut(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column
+) -> Sequences:
+    """Number the slices of hot groups by binary search, and note the ``value`` at the next cut.
 
     Never filter on the slice number: pushing such a filter down inlines every step into the next.
     """
+    position = _position(order)
+    hot = find_hot_keys(rows, keys, F.struct(position.alias("position"), value.alias("value")))
+    if not hot:
+        return Sequences(rows, keys, order, has_hot_groups=False)
+
     cuts, found = F.col("_cuts"), F.col(_SLICE)
     rows = hot.with_cuts(rows, "_cuts").withColumns(
         {_IS_HOT: cuts.isNotNull(), _SLICE: F.lit(0), "_position": position}
     )
     for bit in reversed(range(hot.most_cuts.bit_length())):
-        is_beyond = F.get(cuts, found + (2**bit - 1)) < F.col("_position")
-        rows = rows.withColumn(_SLICE, found + F.when(is_beyond, 2**bit).otherwise(0))
-    return rows.drop("_cuts", "_position")
+        is_reached = F.get(cuts, found + (2**bit - 1))["position"] <= F.col("_position")
+        rows = rows.withColumn(_SLICE, found + F.when(is_reached, 2**bit).otherwise(0))
+    rows = rows.withColumn(_AT_NEXT_CUT, F.get(cuts, found)["value"]).drop("_cuts", "_position")
+    return Sequences(rows, keys, order, has_hot_groups=True)

@@ -59,6 +59,12 @@ def test_scans_equal_plain_windows(skewed, any_slicing):
     assert_same_rows(actual, skewed.select("*", *[column for _, column in pairs]))
 
 
+def test_successors_equal_a_plain_lead(skewed, any_slicing):
+    successor = F.lead(F.struct("value")).over(Window.partitionBy("key").orderBy("time", "id"))
+    actual = seq.with_next(skewed, ["key"], ["time", "id"], ["value"])
+    assert_same_rows(actual, skewed.withColumn("next", successor))
+
+
 def test_scans_can_be_chained_and_reordered(skewed, any_slicing):
     forwards = seq.sequences(skewed, ["key"], ["id"]).scan(up=seq.running_count())
     both = forwards.reorder(-F.col("up")).scan(down=seq.running_count())
