@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallybridge.functions.accounts import is_debit
 from tallybridge.functions.nulls import all_present
 from tallybridge.functions.times import year_month
-from tallybridge.plans.hot_keys import parallelism
+from tallybridge.plans.hot_keys import python_tasks
 from tallybridge.plans.joins import broadcast_if_small
 from tallybridge.plans.shipping import ship_with_tasks
 from tallybridge.plans.storage import checkpointed
@@ -104,7 +104,7 @@ def _refit(debits: DataFrame, lines: DataFrame, growth: float) -> DataFrame:
             F.avg(offset).alias("offset"),
             F.avg(residual).alias("residual"),
         )
-        .repartition(parallelism(debits.sparkSession), *SCHEDULE_KEY)
+        .repartition(python_tasks(lines, rows_per_task=100), *SCHEDULE_KEY)
         .groupBy(*lines.columns)
         .agg(mean_error.alias("mean_abs_error"), cells.alias("cells"))
         .withColumn("change", correct("cells"))

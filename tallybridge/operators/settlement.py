@@ -23,7 +23,7 @@ from tallybridge.operators.cases import LINE_ORDER, side_name
 from tallybridge.operators.matching import MATCH_KEY, leftovers
 from tallybridge.operators.pairing import link_ends, pair_on_time_lines
 from tallybridge.operators.subset_sums import balanced_groups
-from tallybridge.plans.hot_keys import parallelism
+from tallybridge.plans.hot_keys import python_tasks
 from tallybridge.plans.sequences import (
     following,
     overall,
@@ -122,7 +122,7 @@ def _balance(items: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
         .scan(first=running_max(F.when(starts_burst, opening)), next_closing=following(closing))
         .rows.withColumn("block", place - (place - first["place"]) % _BLOCK_ITEMS)
         .withColumn("whole", F.when(is_long & (first["balance"] == last["balance"]), first["item"]))
-        .repartition(parallelism(items.sparkSession), *keys, "block")
+        .repartition(python_tasks(items), *keys, "block")
         .groupBy(*keys, "block", "whole")
         .agg(F.sort_array(F.collect_list(F.struct(place, *items.columns))).alias("members"))
     )

@@ -21,7 +21,7 @@ from tallybridge.functions.times import MICROS_PER_SECOND, block_start
 from tallybridge.operators.cases import timed
 from tallybridge.operators.matching import PAYMENT
 from tallybridge.operators.sweeps import ACCOUNT
-from tallybridge.plans.hot_keys import parallelism
+from tallybridge.plans.hot_keys import python_tasks
 from tallybridge.plans.joins import lookup
 from tallybridge.plans.sequences import following, overall, overall_count, sequences
 from tallybridge.plans.shipping import ship_with_tasks
@@ -98,7 +98,7 @@ def _tiles(points: DataFrame, reach: int, tile_points: int) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), modulus - 1)))
         .where(~is_credit | (other <= partner))
         .withColumn("tile", F.sort_array(F.array(other, partner)))
-        .repartition(parallelism(points.sparkSession), *stretch, "tile")
+        .repartition(python_tasks(points), *stretch, "tile")
         .groupBy(*stretch, "tile")
         .agg(F.sort_array(F.collect_list(point)).alias("points"))
     )

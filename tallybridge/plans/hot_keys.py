@@ -49,6 +49,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def python_tasks(rows: DataFrame, rows_per_task: int = 2_000) -> int:
+    """How many tasks to give a costly Python step, which Spark would size by its few bytes."""
+    return min(rows.count() // rows_per_task + 1, parallelism(rows.sparkSession))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column) -> HotKeys | None:
     """The keys that would fill a shuffle partition on their own, cut along ``position``.
 

@@ -90,6 +90,7 @@ def replay(
     The ascending times ``cuts`` divide the history into deliveries. After each has landed,
     ``start_job`` is called with one stream per table, and has to stop once it has caught up.
     A replay that was interrupted goes on with the first delivery that had not fully landed.
+    Rows added to the tables after that are not picked up; use ``stream_table`` to follow a table.
     """
     spark = tables[0].sparkSession
     folders = [f"{landing_dir}/table-{number}" for number in range(len(tables))]
