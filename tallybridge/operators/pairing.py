@@ -20,13 +20,14 @@ from functools import reduce
 from itertools import count, groupby, pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybridge.functions.nulls import is_true
 from tallybridge.functions.times import MICROS_PER_SECOND, whole_seconds
 from tallybridge.operators.cases import LINE_ORDER, time_lines, timed
 from tallybridge.operators.matching import PAYMENT
-from tallybridge.plans.sequences import overall_count, running_count, running_max
+from tallybridge.plans.sequences import overall_count, running_count, running_max, sequences
 from tallybridge.plans.shipping import ship_with_tasks
 from tallybridge.plans.storage import checkpointed, staged
 
@@ -38,6 +39,8 @@ _LINK = pa.schema({"posting_id": pa.int64(), "entry_id": pa.int64(), "lag": pa.i
 # The best open link and its rivals, four stacks at most, so come to lie within one block.
 _STACKS_PER_BLOCK = 8
 
+_OPPOSITE = {"before": "after", "after": "before"}
+
 
 def closest_first(items: DataFrame, max_seconds: int = 3600) -> DataFrame:
     """The accepted links among ``matching.leftovers``, with the entry's lag behind the credit."""
@@ -56,7 +59,7 @@ def pair_on_time_lines(
         may_span_blocks = F.col("place") > max_depth * _STACKS_PER_BLOCK // 2
         if linked.where(may_span_blocks | (F.col("depth") >= max_depth)).isEmpty():
             return reduce(DataFrame.union, accepted, links)
-        links = checkpointed(links.union(_pair_facing_stacks(linked, keys, max_depth)))
+        links = checkpointed(links.union(_pair_deep_items(linked, keys, max_depth)))
         accepted.append(links)
         still_open = linked.join(link_ends(links), ["is_credit", "item_id"], "left_anti")
         items = staged(still_open.select(*keys, *LINE_ORDER), "open-items")
@@ -68,52 +71,79 @@ def link_ends(links: DataFrame) -> DataFrame:
     return links.select("*", ends.alias("is_credit", "item_id"))
 
 
+def _neighbour_at(direction: str, *, same_side: bool) -> Column:
+    """The time of the nearest item 'before' or 'after' this one, on its own side or the other."""
+    is_credit = F.col("is_credit") == same_side
+    return F.when(is_credit, F.col(f"credit_{direction}")).otherwise(F.col(f"entry_{direction}"))
+
+
+def _distance(direction: str, *, same_side: bool) -> Column:
+    return F.abs(_neighbour_at(direction, same_side=same_side) - F.col("at"))
+
+
 def _linked_items(items: DataFrame, keys: Sequence[str], reach: int, max_depth: int) -> DataFrame:
     """The items that may get a partner, with their ``depth`` and their ``place`` in the blocks.
 
     An item cannot if it has no link, or if the items above it would use up the whole other side.
     """
-    is_credit, at = F.col("is_credit"), F.col("at")
-    same_before = F.when(is_credit, F.col("credit_before")).otherwise(F.col("entry_before"))
-    other_before = F.when(is_credit, F.col("entry_before")).otherwise(F.col("credit_before"))
-    other_after = F.when(is_credit, F.col("entry_after")).otherwise(F.col("credit_after"))
-    back, ahead = at - other_before, other_after - at
-    is_linked = F.least(back, ahead) <= reach
-    nearest = F.when(back == F.least(back, ahead), other_before).otherwise(other_after)
+    is_credit = F.col("is_credit")
+    is_linked = F.least(*[_distance(way, same_side=False) for way in _OPPOSITE]) <= reach
+    is_top = ~_distance("before", same_side=True).eqNullSafe(0)
     depth = F.col("row_no") - F.col("top_row_no") + 1
     n_others = F.when(is_credit, F.col("n_entries")).otherwise(F.col("n_credits"))
     has_chance = is_linked & (depth <= n_others)
     return (
         time_lines(items.select(*keys, *LINE_ORDER), keys)
         .scan(
-            top_row_no=running_max(F.when(~at.eqNullSafe(same_before), F.col("row_no"))),
+            top_row_no=running_max(F.when(is_top, F.col("row_no"))),
             n_credits=overall_count(is_linked & is_credit),
             n_entries=overall_count(is_linked & ~is_credit),
         )
         .scan(place=running_count(has_chance & (depth <= max_depth)))
         .rows.where(has_chance)
-        .withColumns({"depth": depth, "sole_nearest": F.when(~back.eqNullSafe(ahead), nearest)})
+        .withColumn("depth", depth)
         .drop("row_no", "top_row_no", "n_credits", "n_entries")
     )
 
 
-def _pair_facing_stacks(linked: DataFrame, keys: Sequence[str], max_depth: int) -> DataFrame:
-    """Pair the items too deep for a block, where two stacks are each other's sole nearest.
+def _pair_deep_items(linked: DataFrame, keys: Sequence[str], max_depth: int) -> DataFrame:
+    """Pair the items that lie too deep for a block.
 
-    Nothing can come between two such stacks, so they pair off depth by depth.
+    The items for which a stack is the sole nearest queue up for it by distance and id, and the k-th
+    of them gets the item at depth k. That is certain up to the first doubt: the distance of an item
+    that might go elsewhere, or might come from beyond the next stack of the same side.
     """
-    is_credit, at, nearest = F.col("is_credit"), F.col("at"), F.col("sole_nearest")
-    credit_at = F.when(is_credit, at).otherwise(nearest)
-    entry_at = F.when(is_credit, nearest).otherwise(at)
+
+    def mark(is_credit: Column, at: Column, distance: Column, is_sure: Column) -> Column:
+        fields = {"is_credit": is_credit, "at": at, "distance": distance, "is_sure": is_sure}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    marks = []
+    for way, other_way in _OPPOSITE.items():
+        to_other, to_own = _distance(way, same_side=False), _distance(way, same_side=True)
+        is_sole_nearest = ~is_true(_distance(other_way, same_side=False) <= to_other)
+        beyond_own = F.when((to_own > 0) & to_other.isNotNull(), F.greatest(to_own, to_other))
+        wanted_at = _neighbour_at(way, same_side=False)
+        marks.append(mark(~F.col("is_credit"), wanted_at, to_other, is_sole_nearest))
+        marks.append(mark(F.col("is_credit"), F.col("at"), beyond_own, F.lit(False)))
+
+    stack = [*keys, "is_credit", "at"]
+    queued = linked.select(
+        *keys, F.struct("item_id", "at").alias("suitor"), F.inline(F.array(*marks))
+    ).where(F.col("distance").isNotNull())
+    suitors = (
+        sequences(queued, stack, ["distance", "is_sure", "suitor.item_id"])
+        .scan(depth=running_count(), n_doubts=running_count(~F.col("is_sure")))
+        .rows.where((F.col("n_doubts") == 0) & (F.col("depth") > max_depth))
+    )
+    own, suitor = F.struct("item_id", "at"), F.col("suitor")
+    credit = F.when(F.col("is_credit"), own).otherwise(suitor)
+    entry = F.when(F.col("is_credit"), suitor).otherwise(own)
     return (
-        linked.where((F.col("depth") > max_depth) & nearest.isNotNull())
-        .groupBy(*keys, "depth", credit_at, (entry_at - credit_at).alias("lag"))
-        .agg(
-            F.max(F.when(is_credit, F.col("item_id"))).alias("posting_id"),
-            F.max(F.when(~is_credit, F.col("item_id"))).alias("entry_id"),
-        )
-        .select(_LINK.names)
-        .dropna()
+        linked.join(suitors, ["depth", *stack])
+        .select(credit["item_id"], entry["item_id"], entry["at"] - credit["at"])
+        .toDF(*_LINK.names)
+        .distinct()
     )
 
 

@@ -2,12 +2,13 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 
+from tallybridge.operators import pairing
 from tallybridge.operators.matching import leftovers
 from tallybridge.operators.names import spelling_clusters
-from tallybridge.operators.pairing import pair_on_time_lines
 from tallybridge.operators.settlement import settlements
 from tallybridge.operators.splits import split_deposits
 from tallybridge.operators.subset_sums import balanced_groups
@@ -48,21 +49,40 @@ def time_lines(rng):
     yield [(0, True)] * 50 + [(4, False)] * 45
     yield rng.sample([(0, True)] * 9 + [(-2, False)] * 5 + [(2, False)] * 5, 19)
     yield [(-2, False), (0, True), *[(2, False)] * 30]
+    for _ in range(40):
+        stacks = [(rng.randrange(16), rng.random() < 0.5) for _ in range(6)]
+        line = [item for item in stacks for _ in range(rng.choice([1, 1, 4, 12]))]
+        yield rng.sample(line, len(line))
     for _ in range(80):
         span, share = rng.choice([4, 12, 40, 150, 600]), rng.choice([0.1, 0.3, 0.5, 0.5, 0.9])
         yield [(rng.randrange(span), rng.random() < share) for _ in range(rng.randrange(1, 70))]
 
 
-@pytest.mark.parametrize("max_depth", [2, 5, 1_000])
-def test_closest_first_equals_taking_all_links_in_order(spark, max_depth):
+def assert_paired_greedily(spark, lines, max_depth):
     lines = [
-        [(line_no, at, is_credit, 100 * line_no + i) for i, (at, is_credit) in enumerate(line)]
-        for line_no, line in enumerate(time_lines(random.Random(0)))
+        [(line_no, at, is_credit, 1_000 * line_no + i) for i, (at, is_credit) in enumerate(line)]
+        for line_no, line in enumerate(lines)
     ]
     schema = "line int, at long, is_credit boolean, item_id long"
     items = spark.createDataFrame([item for line in lines for item in line], schema)
     expected = [link for line in lines for link in greedy_links(line)]
-    assert_same_rows(pair_on_time_lines(items, ["line"], REACH, max_depth), expected)
+    assert_same_rows(pairing.pair_on_time_lines(items, ["line"], REACH, max_depth), expected)
+
+
+@pytest.mark.parametrize("max_depth", [2, 5, 1_000])
+def test_closest_first_equals_taking_all_links_in_order(spark, max_depth):
+    assert_paired_greedily(spark, time_lines(random.Random(max_depth)), max_depth)
+
+
+def test_floods_of_copies_are_paired_in_a_few_passes(spark, any_slicing, monkeypatch):
+    rng, flood = random.Random(0), [(0, True)] * 300
+    scattered = [(rng.randrange(-9, 10), rng.random() < 0.01) for _ in range(400)]
+    others = ([(3, False)] * 250, [(-3, False), (3, False)] * 200, scattered)
+    stage_next_pass = Mock(wraps=pairing.staged)
+    monkeypatch.setattr(pairing, "staged", stage_next_pass)
+    lines = [rng.sample(flood + other, len(flood + other)) for other in others]
+    assert_paired_greedily(spark, lines, max_depth=5)
+    assert stage_next_pass.call_count <= 5
 
 
 @pytest.mark.parametrize("tile_points", [1, 10, 10_000])
