@@ -218,6 +218,12 @@ def test_loose_files_close_alike_in_any_layout(spark, tariffs, tmp_path, delimit
     assert_same_rows(report, TURNOVER)
 
 
+def test_a_split_register_closes_alike(spark, tariffs, tmp_path):
+    folders = deliver(tmp_path / "in", ",", flagged=False), str(tmp_path / "out")
+    report = close_books(spark, *folders, tariffs, COMPANY, strict=True, large_register=True)
+    assert_same_rows(report, TURNOVER)
+
+
 def test_outputs_are_never_read_as_inputs(spark, tariffs, tmp_path):
     with pytest.raises(ValueError, match="outside the input folder"):
         close_books(spark, str(tmp_path), str(tmp_path / "out"), tariffs, COMPANY)

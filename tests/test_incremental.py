@@ -15,8 +15,9 @@ from tallybridge.queries import history, history_sql, streams, streams_sql
 from tallybridge.queries.defaults import COMPANY, LATEST_LOAD
 from tallybridge.sinks import standing
 from tallybridge.sources.tables import read_table
-from tallybridge.streaming import running
+from tallybridge.streaming import matches, running, sweep_fees
 from tests.support import (
+    DAY,
     arrow_table,
     assert_same_rows,
     at,
@@ -191,6 +192,37 @@ def test_a_replay_may_be_cut_anywhere_and_repeat_a_batch(spark, tangled_dir, tmp
     assert_same_rows(query(spark, tangled_dir, str(tmp_path), cuts=EVERY_LOAD), expected)
 
 
+def test_running_jobs_correct_their_tables_as_rows_arrive(spark, tmp_path):
+    names, output_dir = ("bank_postings", "register_entries"), str(tmp_path / "out")
+    for name in names:
+        (tmp_path / f"{name}.parquet").mkdir()
+    postings, entries = (running.stream_table(spark, str(tmp_path), name) for name in names)
+    trigger = {"processingTime": "100 milliseconds"}
+    jobs = [
+        sweep_fees.start_fee_transfer(postings, output_dir, trigger),
+        matches.start_reconciliation(postings, entries, output_dir, trigger),
+    ]
+
+    def fee_and_entry_after(name, row):
+        pq.write_table(arrow_table(name, [row]), tmp_path / "upload")
+        (tmp_path / "upload").rename(tmp_path / f"{name}.parquet" / row["transaction_id"])
+        # The first wait may end with a poll that began before the file was there.
+        for job in jobs * 2:
+            job.processAllAvailable()
+        (fee,) = sweep_fees.credit_fees(spark, output_dir).read().collect()
+        (match,) = matches.current_reconciliation(spark, output_dir).collect()
+        return fee.fee, match.entry_id
+
+    try:
+        assert fee_and_entry_after(names[0], posting(1, 0, credit=100)) == (0, None)
+        assert fee_and_entry_after(names[0], posting(2, 60 * DAY, 0, 100, 2)) == (2, None)
+        assert fee_and_entry_after(names[1], entry(7, 0, 100)) == (2, 7)
+        assert fee_and_entry_after(names[0], posting(3, 30 * DAY, 0, 40, 1)) == (0, 7)
+    finally:
+        for job in jobs:
+            job.stop()
+
+
 def test_a_delivery_that_lands_twice_is_counted_once(spark, tangled_dir, tmp_path, monkeypatch):
     def failing_marker(spark, path):
         if path.endswith("_1"):
