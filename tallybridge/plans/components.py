@@ -16,6 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbourhood with the lowest hash, and the edges are contracted accordingly. A fresh hash per
     step shrinks even a long chain by a constant share, so the number of steps grows with the
     logarithm of the largest component (randomised contraction; Bögeholz et al., ICDE 2020).
+    Every other step, the first among them, goes by the nodes themselves instead of a hash. That
+    finishes a star around its smallest node at once.
     """
     edges = checkpointed(edges.where("a <> b"))
     steps = []
@@ -34,10 +36,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with its ``leader``: the one with the lowest hash of it and its neighbours."""
+    """Each ``node`` with its ``leader``: the one with the lowest rank of it and its neighbours."""
 
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("leader"))
+        rank = F.xxhash64(F.lit(seed), end) if seed % 2 else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("leader"))
 
     lower_end = F.least(ranked("a"), ranked("b")).alias("lower_end")
     return (
