@@ -14,7 +14,8 @@ from tallybridge.llm.batches import places
 # A capacity c has about c * c / 12 patterns of up to three lengths: 5.6 million at this bound.
 MAX_CAPACITY = 8_192
 
-_FIT_STEPS = 40
+# The fit has converged once a step gains less than this share of the loss of packing nothing.
+_MIN_GAIN = 5e-6
 
 # Pairs of a length and how many pieces of it one sequence holds.
 Recipe = tuple[tuple[int, int], ...]
@@ -53,9 +54,13 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     repeats = np.ones(patterns.shape[1])
     for lengths in patterns:
         repeats *= histogram.clip(1).take(lengths)
-    for _ in range(_FIT_STEPS):
-        repeats *= wanted / per_pattern(pieces_used(patterns, repeats, len(histogram)))
-    return repeats
+    used, loss = pieces_used(patterns, repeats, len(histogram)), np.inf
+    while True:
+        repeats *= wanted / per_pattern(used)
+        used = pieces_used(patterns, repeats, len(histogram))
+        loss, before = weights @ (used - histogram) ** 2, loss
+        if before - loss <= _MIN_GAIN * (weights * histogram) @ histogram:
+            return repeats
 
 
 def round_repeats(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> np.ndarray:
@@ -112,10 +117,7 @@ def plan_runs(histogram: np.ndarray) -> dict[str, np.ndarray]:
     The ``n_pieces`` from ``first_rank`` on, among those of that length, go into the sequences from
     ``first_sequence`` on: ``each`` into one sequence, side by side from ``offset``.
     """
-    patterns = full_patterns(histogram)
-    repeats = round_repeats(patterns, fit_repeats(patterns, histogram), histogram)
-    patterns, repeats = patterns[:, repeats > 0], repeats[repeats > 0]
-    rest = best_fit(histogram - pieces_used(patterns, repeats, len(histogram)).astype(np.int64))
+    patterns, repeats, rest = _patterns_and_residuals(histogram)
 
     def joined(fitted: np.ndarray, residual: list[int]) -> np.ndarray:
         return np.concatenate([fitted, np.array(residual, np.int64)], dtype=np.int64)
@@ -139,3 +141,21 @@ def plan_runs(histogram: np.ndarray) -> dict[str, np.ndarray]:
         "each": each,
         "offset": tokens_before - tokens_before[np.arange(len(length)) - places(n_runs)],
     }
+
+
+def _patterns_and_residuals(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
+    """The patterns in use, their repeats, and the best fit of the pieces that they leave.
+
+    Where pieces of over half a sequence are left without partners, patterns of short pieces have
+    taken those. Such patterns are rounded down to nothing if that saves sequences.
+    """
+    patterns = full_patterns(histogram)
+    repeats = round_repeats(patterns, fit_repeats(patterns, histogram), histogram)
+
+    def using(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
+        used = pieces_used(patterns[:, chosen], repeats[chosen], len(histogram))
+        return patterns[:, chosen], repeats[chosen], best_fit(histogram - used.astype(np.int64))
+
+    has_long_piece = patterns[0] > (len(histogram) - 1) / 2
+    plans = using(repeats > 0), using((repeats > 0) & has_long_piece)
+    return min(plans, key=lambda plan: plan[1].sum() + sum(count for _, count in plan[2]))
