@@ -6,13 +6,8 @@ from pyspark.sql import functions as F
 _PAYMENT_NUMBER = r"[0-9]{4,}"
 
 
-def payment_number(text: str) -> Column:
-    """The first run of four or more digits, usually an invoice or order number; else null."""
-    return F.regexp_substr(F.col(text), F.lit(_PAYMENT_NUMBER))
-
-
 def payment_numbers(text: str) -> Column:
-    """All runs of four or more digits."""
+    """All runs of four or more digits, which are usually invoice or order numbers."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PAYMENT_NUMBER), 0)
 
 

@@ -1,29 +1,30 @@
 """Settling leftovers in groups: any number of a client's credits against entries of equal total.
 
-Equal totals can be a coincidence, so the strongest evidence is used first and each settlement
-names the evidence it rests on:
+Among enough amounts, some always add up by coincidence. So groups are not searched for. They follow
+from rules about the data, which hold at any size, and each settlement names the rule it rests on:
 
-``payment_number``  the texts of all its items quote the same number
-``same_burst``      its items were booked within minutes of one another
+``payment_number``  a balanced run among the items that are filed under one number
+``same_burst``      a balanced run among items that were booked within minutes of one another
 ``equal_amount``    one credit and one entry of the same amount, closest in time first
-``total_only``      nothing but the totals; a clerk should confirm these
+``total_only``      a balanced run over any length of time; weak, and used only when asked for
+
+A *balanced run* is a stretch of consecutive items after which the running balance is back where it
+was. Sides *contradict* if each quotes a number that the other does not, and are then never settled.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.functions.nulls import all_present
-from tallybridge.functions.text import payment_number
+from tallybridge.functions.nulls import all_present, is_true
+from tallybridge.functions.text import payment_numbers
 from tallybridge.functions.times import MICROS_PER_SECOND, micros
 from tallybridge.operators.cases import LINE_ORDER, side_name
 from tallybridge.operators.matching import MATCH_KEY, leftovers
 from tallybridge.operators.pairing import link_ends, pair_on_time_lines
-from tallybridge.operators.subset_sums import balanced_groups
-from tallybridge.plans.hot_keys import python_tasks
+from tallybridge.plans.joins import lookup
 from tallybridge.plans.sequences import (
     following,
     overall,
@@ -34,17 +35,17 @@ from tallybridge.plans.sequences import (
     running_sum,
     sequences,
 )
-from tallybridge.plans.shipping import ship_with_tasks
-from tallybridge.plans.storage import checkpointed
-from tallybridge.schemas import MONEY, TOTAL
-
-ship_with_tasks(__name__)
+from tallybridge.plans.storage import checkpointed, staged
+from tallybridge.schemas import TOTAL
 
-EVIDENCE = ("payment_number", "same_burst", "equal_amount", "total_only")
+EVIDENCE = ("payment_number", "same_burst", "equal_amount")
 
 _CLIENT = ("client_name", "currency")
+_ITEM = ("is_credit", "item_id")
+
+# Undated items lie beyond every date, yet within reach of it.
+_UNDATED = 2**61
 _ANY_GAP = 2**62
-_BLOCK_ITEMS = 2_048
 
 
 def settlements(
@@ -55,31 +56,37 @@ def settlements(
 ) -> DataFrame:
     """One row per settled leftover; each is settled once, and both sides add up to ``total``.
 
-    ``settlement_id`` is the lowest posting id of the group. ``evidence`` names the kinds to accept,
-    in the order in which they are tried. A burst ends at a pause longer than ``burst_seconds``.
+    ``settlement_id`` is the lowest posting id of the group. ``evidence`` names the rules to apply,
+    in order. A burst ends at a pause longer than ``burst_seconds``, and has no undated items.
     """
-    finders = {
-        "payment_number": lambda items: _balance(items, [*_CLIENT, "number"], _ANY_GAP),
-        "same_burst": lambda items: _balance(items, _CLIENT, burst_seconds * MICROS_PER_SECOND),
-        "equal_amount": _pair_equal_amounts,
-        "total_only": lambda items: _balance(items, _CLIENT, _ANY_GAP),
+    is_credit, is_unnumbered = F.col("is_credit"), F.size("numbers") == 0
+    rules = {
+        "payment_number": [lambda items: _balanced_runs(_filed_by_number(items), "number")],
+        "same_burst": [lambda items: _balanced_runs(_in_bursts(items, burst_seconds), "burst")],
+        # Items that share a number have met by now, and an item without any contradicts nothing.
+        "equal_amount": [
+            lambda items: _equal_pairs(items.where(~is_credit | is_unnumbered)),
+            lambda items: _equal_pairs(items.where(is_credit | is_unnumbered)),
+        ],
+        "total_only": [_balanced_runs],
     }
     open_items = (
         leftovers(
-            postings.withColumn("number", payment_number("description")),
-            entries.withColumn("number", payment_number("commentary")),
-            keep=["number"],
+            postings.withColumn("numbers", F.array_distinct(payment_numbers("description"))),
+            entries.withColumn("numbers", F.array_distinct(payment_numbers("commentary"))),
+            keep=["numbers"],
         )
         .where(all_present(_CLIENT) & (F.col("amount") > 0))
-        .withColumn("at", F.coalesce(micros("datetime"), F.lit(0)))
+        .withColumn("at", F.coalesce(micros("datetime"), F.lit(_UNDATED)))
     )
     settled = []
     for kind in evidence:
-        marked = finders[kind](open_items).select(*open_items.columns, "group")
-        settled.append(marked.where("group IS NOT NULL").withColumn("evidence", F.lit(kind)))
-        open_items = marked.where("group IS NULL").drop("group")
+        for find_groups in rules[kind]:
+            groups = find_groups(open_items).select(*_ITEM, "group")
+            marked = staged(open_items.join(groups, list(_ITEM), "left"), "settlements")
+            settled.append(marked.where("group IS NOT NULL").withColumn("evidence", F.lit(kind)))
+            open_items = marked.where("group IS NULL").drop("group")
 
-    is_credit = F.col("is_credit")
     groups = sequences(reduce(DataFrame.unionByName, settled), ["group"], ["item_id"]).scan(
         settlement_id=overall(F.min, F.when(is_credit, F.col("item_id"))),
         n_credits=overall_count(is_credit),
@@ -98,70 +105,100 @@ def settlements(
     )
 
 
-def _balance(items: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
-    """Mark balanced groups in *bursts*: items that share ``keys`` and follow within ``max_gap``.
+def _filed_by_number(items: DataFrame) -> DataFrame:
+    """File each item under the rarest of its numbers that both sides quote; the longest on ties."""
+    quoted = items.withColumn("number", F.explode("numbers"))
+    key = [*_CLIENT, "number"]
+    shared = (
+        quoted.groupBy(*key)
+        .agg(F.count("*").alias("n_quoting"), _on_both_sides().alias("is_shared"))
+        .where("is_shared")
+    )
+    rarity = F.struct("n_quoting", -F.length("number"), "number")
+    return checkpointed(
+        lookup(quoted, shared, key, "inner", row_id="item_id")
+        .groupBy(*items.columns)
+        .agg(F.min_by("number", rarity).alias("number"))
+    )
 
-    A burst is searched block by block. One that is longer than a block and balances as a whole
-    becomes a single group instead, so a group may be of any size.
-    """
-    place, balance = F.col("place"), F.col("balance")
-    starts_burst = F.coalesce(F.col("at") - F.col("at_before") > max_gap, F.lit(True))
-    ends_burst = F.coalesce(F.col("at_after") - F.col("at") > max_gap, F.lit(True))
-    opening = F.struct(place, (balance - _signed()).alias("balance"), _item().alias("item"))
-    closing = F.when(ends_burst, F.struct(place, balance))
-    first, last = F.col("first"), F.coalesce(closing, "next_closing")
-    is_long = last["place"] - first["place"] >= _BLOCK_ITEMS
-    blocks = (
-        sequences(items.where(all_present(keys)), keys, LINE_ORDER)
-        .scan(
-            place=running_count(),
-            balance=running_sum(_signed()),
-            at_before=preceding(F.col("at")),
-            at_after=following(F.col("at")),
-        )
-        .scan(first=running_max(F.when(starts_burst, opening)), next_closing=following(closing))
-        .rows.withColumn("block", place - (place - first["place"]) % _BLOCK_ITEMS)
-        .withColumn("whole", F.when(is_long & (first["balance"] == last["balance"]), first["item"]))
-        .repartition(python_tasks(items), *keys, "block")
-        .groupBy(*keys, "block", "whole")
-        .agg(F.sort_array(F.collect_list(F.struct(place, *items.columns))).alias("members"))
+
+def _in_bursts(items: DataFrame, burst_seconds: int) -> DataFrame:
+    pause = F.col("at") - F.col("at_before")
+    return checkpointed(
+        sequences(items.where(F.col("datetime").isNotNull()), _CLIENT, LINE_ORDER)
+        .scan(at_before=preceding(F.col("at")))
+        .scan(burst=running_count(pause > burst_seconds * MICROS_PER_SECOND))
+        .rows
     )
 
-    def with_group(member: Column, leader_position: Column) -> Column:
-        leader = F.get("members", leader_position)
-        led_group = F.when(leader.isNotNull(), _item(leader["is_credit"], leader["item_id"]))
-        return member.withField("group", F.coalesce("whole", led_group))
 
-    find_leaders = F.arrow_udf(_group_leaders, "array<int>")
-    searched = F.when(F.col("whole").isNull(), F.col("members.amount"))
-    blocks = blocks.withColumn("leaders", find_leaders("members.is_credit", searched))
-    marked = blocks.select(F.inline(F.zip_with("members", "leaders", with_group)))
-    keyless = items.where(~all_present(keys))
-    return checkpointed(marked).unionByName(keyless, allowMissingColumns=True)
+def _balanced_runs(items: DataFrame, *within: str) -> DataFrame:
+    """The items of balanced runs whose sides do not contradict, each with its ``group``.
+
+    Runs may overlap. In a chain of overlapping runs, the one that ends first sets the balance, and
+    all runs back to that balance are taken: they follow each other without overlapping.
+    """
+    keys, place = [*_CLIENT, *within], F.col("place")
+    signed = F.when(F.col("is_credit"), F.col("amount")).otherwise(-F.col("amount"))
+    placed = sequences(_payable(items, keys), keys, LINE_ORDER).scan(
+        place=running_count(), balance=running_sum(signed)
+    )
+    placed = checkpointed(placed.rows.select(*keys, *_ITEM, "numbers", "amount", place, "balance"))
 
+    # A run that ends with an item began with the last item to set out from the same balance.
+    steps = F.stack(F.lit(2), F.lit(False), F.col("balance") - signed, F.lit(True), "balance")
+    visits = placed.withColumn("balance", F.col("balance").cast(TOTAL)).select(
+        "*", steps.alias("arrives", "level")
+    )
+    ends = sequences(visits, [*keys, "level"], ["place"]).scan(
+        began=preceding(F.when(~F.col("arrives"), place))
+    )
 
-def _pair_equal_amounts(items: DataFrame) -> DataFrame:
-    links = pair_on_time_lines(items, [*_CLIENT, "amount"], _ANY_GAP)
-    credit = _item(F.lit(True), "posting_id")
-    groups = link_ends(links).select("is_credit", "item_id", credit.alias("group"))
-    return checkpointed(items.join(groups, ["is_credit", "item_id"], "left"))
+    began, run = F.col("began"), F.coalesce("run", "next_run")
+    opens_chain = began > F.coalesce("last_end", F.lit(0))
+    is_taken = began.isNotNull() & (F.col("balance") == F.col("chain.balance"))
+    taken = F.when(is_taken, F.struct(began, F.struct(*_ITEM).alias("group")))
+    members = (
+        sequences(checkpointed(ends.rows.where("arrives")), keys, ["place"])
+        .scan(last_end=preceding(F.when(began.isNotNull(), place)))
+        .scan(chain=running_max(F.when(opens_chain, F.struct(place, "balance"))))
+        .scan(next_run=following(taken))
+        .rows.withColumn("run", taken)
+        .where(run["began"] <= place)
+        .select(*_ITEM, "numbers", run["group"].alias("group"))
+    )
+    return _without_contradictions(checkpointed(members))
 
 
-def _item(is_credit: Column | str = "is_credit", item_id: Column | str = "item_id") -> Column:
-    """What identifies an item. A group is known by one of its items."""
-    return F.named_struct(F.lit("is_credit"), is_credit, F.lit("item_id"), item_id)
+def _payable(items: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Leave out items that exceed the whole other side. They would only interrupt the runs."""
+    is_credit, amount = F.col("is_credit"), F.col("amount")
+    totalled = sequences(items, keys, LINE_ORDER).scan(
+        credited=overall(F.sum, F.when(is_credit, amount)),
+        booked=overall(F.sum, F.when(~is_credit, amount)),
+    )
+    other_side = F.when(is_credit, F.col("booked")).otherwise(F.col("credited"))
+    return checkpointed(totalled.rows.where(is_true(amount <= other_side)))
+
+
+def _without_contradictions(members: DataFrame) -> DataFrame:
+    contradictory = (
+        members.select("group", "is_credit", F.explode("numbers").alias("number"))
+        .groupBy("group", "number")
+        .agg(_on_both_sides().alias("is_shared"), F.max("is_credit").alias("is_credit"))
+        .where(~F.col("is_shared"))
+        .groupBy("group")
+        .agg(_on_both_sides().alias("contradicts"))
+        .where("contradicts")
+    )
+    return lookup(members, contradictory, ["group"], "left_anti", row_id="item_id")
 
 
-def _signed() -> Column:
-    return F.when(F.col("is_credit"), F.col("amount")).otherwise(-F.col("amount"))
+def _equal_pairs(items: DataFrame) -> DataFrame:
+    links = pair_on_time_lines(items, [*_CLIENT, "amount"], _ANY_GAP)
+    credit = F.struct(F.lit(True).alias("is_credit"), F.col("posting_id").alias("item_id"))
+    return link_ends(links).withColumn("group", credit)
 
 
-def _group_leaders(sides: pa.Array, amounts: pa.Array) -> pa.Array:
-    """For each item of each block, the position of one item that names its group; else null."""
-    found = []
-    for are_credits, sizes in zip(sides.to_pylist(), amounts.to_pylist()):
-        signs = [1 if is_credit else -1 for is_credit in are_credits]
-        signed = [sign * int(size.scaleb(MONEY.scale)) for sign, size in zip(signs, sizes or [])]
-        leaders = {position: group[0] for group in balanced_groups(signed) for position in group}
-        found.append([leaders.get(position) for position in range(len(signs))])
-    return pa.array(found, pa.list_(pa.int32()))
+def _on_both_sides() -> Column:
+    return F.min("is_credit") != F.max("is_credit")
