@@ -1,9 +1,11 @@
 """Pairing leftovers one to one, closest in time first.
 
 Links are taken in the order (gap, posting id, entry id), and a link is accepted if both its ends
-are still free. A time line can be too long for one task, so it is cut into blocks. Each block
-accepts the links that nothing outside it can change, and what stays open is cut anew for another
-pass. Lines of ordinary length are finished in the first pass.
+are still free. Two items that are each other's nearest are paired by window functions alone, which
+settles nearly all. Only the items that are still contested after that go to Python.
+
+A contested time line can be too long for one task, so it is cut into blocks. Each block accepts the
+links that nothing outside it can change, and what stays open is cut anew for another pass.
 
 Items of one side and time form a *stack*, lowest id on top. Blocks hold only the top ``max_depth``
 items of a stack; deeper ones are paired by their depth, or wait until they come up.
@@ -17,8 +19,9 @@ from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count, groupby, pairwise
+from itertools import count, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +30,14 @@ from tallybridge.functions.nulls import is_true
 from tallybridge.functions.times import MICROS_PER_SECOND, whole_seconds
 from tallybridge.operators.cases import LINE_ORDER, time_lines, timed
 from tallybridge.operators.matching import PAYMENT
-from tallybridge.plans.sequences import overall_count, running_count, running_max, sequences
+from tallybridge.plans.sequences import (
+    following,
+    overall_count,
+    preceding,
+    running_count,
+    running_max,
+    sequences,
+)
 from tallybridge.plans.shipping import ship_with_tasks
 from tallybridge.plans.storage import checkpointed, staged
 
@@ -49,13 +59,19 @@ def closest_first(items: DataFrame, max_seconds: int = 3600) -> DataFrame:
 
 
 def pair_on_time_lines(
-    items: DataFrame, keys: Sequence[str], reach: int, max_depth: int = 65_536
+    items: DataFrame, keys: Sequence[str], reach: int, max_depth: int = 16_384
 ) -> DataFrame:
     """Accepted links between timed items of equal ``keys``, at most ``reach`` microseconds long."""
-    accepted = []
+    judged = checkpointed(_with_mutual_partners(items, keys, reach))
+    mutual = judged.where("is_credit AND partner IS NOT NULL")
+    lag = F.col("partner.at") - F.col("at")
+    accepted = [mutual.select("item_id", "partner.item_id", lag).toDF(*_LINK.names)]
+    items = judged.where("partner IS NULL")
     while True:
         linked = checkpointed(_linked_items(items, keys, reach, max_depth))
-        links = _pair_in_blocks(linked, keys, reach, max_depth, shifted=len(accepted) % 2 == 1)
+        if linked.isEmpty():
+            return reduce(DataFrame.union, accepted)
+        links = _pair_in_blocks(linked, keys, reach, max_depth, shifted=len(accepted) % 2 == 0)
         may_span_blocks = F.col("place") > max_depth * _STACKS_PER_BLOCK // 2
         if linked.where(may_span_blocks | (F.col("depth") >= max_depth)).isEmpty():
             return reduce(DataFrame.union, accepted, links)
@@ -81,21 +97,53 @@ def _distance(direction: str, *, same_side: bool) -> Column:
     return F.abs(_neighbour_at(direction, same_side=same_side) - F.col("at"))
 
 
+def _is_linked(reach: int) -> Column:
+    return F.least(*[_distance(way, same_side=False) for way in _OPPOSITE]) <= reach
+
+
+def _is_top() -> Column:
+    return ~_distance("before", same_side=True).eqNullSafe(0)
+
+
+def _with_mutual_partners(items: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """The items that have a link, with a ``partner`` if one link is the best of both its ends.
+
+    Such a link is accepted before any rival, and taking its ends away changes no other outcome.
+    """
+
+    def prefers(way: str) -> Column:
+        near, far = (_distance(each, same_side=False) for each in (way, _OPPOSITE[way]))
+        return _is_top() & (near <= reach) & ~is_true(far <= near)
+
+    def offer(way: str) -> Column:
+        return F.struct(*LINE_ORDER, prefers(way).alias("is_willing"))
+
+    def accepted(way: str) -> Column:
+        other = F.col(f"offer_{way}")
+        is_other_side = other["is_credit"] != F.col("is_credit")
+        return F.when(prefers(way) & other["is_willing"] & is_other_side, other)
+
+    return (
+        time_lines(items.select(*keys, *LINE_ORDER), keys)
+        .scan(offer_before=preceding(offer("after")), offer_after=following(offer("before")))
+        .rows.where(_is_linked(reach))
+        .select(*keys, *LINE_ORDER, F.coalesce(*map(accepted, _OPPOSITE)).alias("partner"))
+    )
+
+
 def _linked_items(items: DataFrame, keys: Sequence[str], reach: int, max_depth: int) -> DataFrame:
     """The items that may get a partner, with their ``depth`` and their ``place`` in the blocks.
 
     An item cannot if it has no link, or if the items above it would use up the whole other side.
     """
-    is_credit = F.col("is_credit")
-    is_linked = F.least(*[_distance(way, same_side=False) for way in _OPPOSITE]) <= reach
-    is_top = ~_distance("before", same_side=True).eqNullSafe(0)
+    is_credit, is_linked = F.col("is_credit"), _is_linked(reach)
     depth = F.col("row_no") - F.col("top_row_no") + 1
     n_others = F.when(is_credit, F.col("n_entries")).otherwise(F.col("n_credits"))
     has_chance = is_linked & (depth <= n_others)
     return (
         time_lines(items.select(*keys, *LINE_ORDER), keys)
         .scan(
-            top_row_no=running_max(F.when(is_top, F.col("row_no"))),
+            top_row_no=running_max(F.when(_is_top(), F.col("row_no"))),
             n_credits=overall_count(is_linked & is_credit),
             n_entries=overall_count(is_linked & ~is_credit),
         )
@@ -167,8 +215,10 @@ def _pair_in_blocks(
         for batch in batches:
             links = [
                 link
-                for block in batch.to_struct_array()
-                for link in _certain_links(**block.as_py(), reach=reach, max_depth=max_depth)
+                for items, before, after in zip(*batch.columns)
+                for link in _certain_links(
+                    _stacks(items.values, max_depth), before.as_py(), after.as_py(), reach
+                )
             ]
             yield pa.RecordBatch.from_struct_array(pa.array(links, pa.struct(_LINK)))
 
@@ -187,8 +237,17 @@ class _Stack:
     later: _Stack | None = None
 
 
+def _stacks(items: pa.StructArray, max_depth: int) -> list[_Stack]:
+    at, is_credit, ids = (column.to_numpy(zero_copy_only=False) for column in items.flatten())
+    cuts = np.flatnonzero((at[1:] != at[:-1]) | (is_credit[1:] != is_credit[:-1])) + 1
+    return [
+        _Stack(int(at[i]), bool(is_credit[i]), deque(ids[i:j].tolist()), j - i == max_depth)
+        for i, j in pairwise([0, *cuts.tolist(), len(ids)])
+    ]
+
+
 def _certain_links(
-    items: list[dict], before: list, after: list, reach: int, max_depth: int
+    stacks: list[_Stack], before: list, after: list, reach: int
 ) -> Iterator[tuple[int, int, int]]:
     """Accept a block's links in order, as far as they are certain.
 
@@ -196,10 +255,6 @@ def _certain_links(
     and ``after``, indexed by ``is_credit``, hold the times of the nearest undecided items on each
     side. Two stacks that one of those could come between become undecided themselves.
     """
-    stacks = []
-    for key, members in groupby(items, lambda item: (item["at"], item["is_credit"])):
-        ids = deque(member["item_id"] for member in members)
-        stacks.append(_Stack(*key, ids, is_cut_off=len(ids) == max_depth))
     before = [-math.inf if at is None else at for at in before]
     after = [math.inf if at is None else at for at in after]
     last = stacks[-1]

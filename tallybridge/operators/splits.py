@@ -1,20 +1,21 @@
 """Finding credits that the register booked as two smaller entries.
 
 Asking which of n numbers is the sum of two others takes about n * n steps by any known method, so
-the aim is to keep n small and those steps cheap and spread out. No pair ever becomes a row:
+the aim is to keep n small and those steps cheap and spread out:
 
 1. Copies are collapsed into one point with a count.
 2. Points meet only within one account and one stretch of time.
-3. A crowded stretch is cut into tiles by the remainders of its amounts. Entries with remainders
-   i and j can only add up to a credit with remainder i + j, so each split lies in one tile.
-4. Within a tile, a credit looks up the complements of all amounts in one vectorised step.
+3. In an ordinary stretch, of a few points, an equi-join looks up what an entry leaves of a credit.
+4. A crowded stretch is cut into tiles by the remainders of its amounts. Entries with remainders
+   i and j can only add up to a credit with remainder i + j, so each split lies in one tile. There
+   a credit looks up the complements of all amounts in one vectorised step, and no pair is a row.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.functions.times import MICROS_PER_SECOND, block_start
@@ -30,6 +31,9 @@ from tallybridge.schemas import MONEY
 
 ship_with_tasks(__name__)
 
+_STRETCH = (*ACCOUNT, "stretch")
+_POINT = ("at", "is_credit", "n_copies", "point_id", "next_id")
+_JOINED_POINTS = 32
 _TILE_POINTS = 8_192
 _NO_ID = np.iinfo(np.int64).max
 _FOUND = pa.struct({"point_id": pa.int64(), "n_pairs": pa.int64(), "pair": pa.list_(pa.int64())})
@@ -52,17 +56,14 @@ def split_deposits(
     labelled = checkpointed(copies.rows)
     points = labelled.where(item_id == F.col("point_id"))
     reach = max_seconds * MICROS_PER_SECOND
-
-    @F.arrow_udf("array<struct<point_id: long, n_pairs: long, pair: array<long>>>")
-    def search(tiles: pa.Array) -> pa.Array:
-        found = [list(_splits_in_tile(tile.as_py(), reach)) for tile in tiles]
-        return pa.array(found, pa.list_(_FOUND))
-
-    splits = (
-        _tiles(points, reach, tile_points)
-        .select(F.inline_outer(search("points")))
-        .groupBy("point_id")
-        .agg(F.min("pair").alias("pair"), F.sum("n_pairs").alias("n_splits"))
+    placed = checkpointed(_in_stretches(points, reach))
+    is_crowded = F.col("n_points") > min(tile_points, _JOINED_POINTS)
+    found = _join_splits(placed.where(~is_crowded), reach)
+    if not placed.where(is_crowded).isEmpty():
+        found = found.unionByName(_search_tiles(placed.where(is_crowded), reach, tile_points))
+
+    splits = found.groupBy("point_id").agg(
+        F.min("pair").alias("pair"), F.sum("n_pairs").alias("n_splits")
     )
     credits = labelled.where("is_credit")
     return lookup(credits, splits, ["point_id"], "inner", row_id="item_id").select(
@@ -73,53 +74,96 @@ def split_deposits(
     )
 
 
-def _tiles(points: DataFrame, reach: int, tile_points: int) -> DataFrame:
-    """One row per tile, with its ``points`` in the order of their amounts."""
+def _in_stretches(points: DataFrame, reach: int) -> DataFrame:
+    """Each credit in its stretch and each entry in all that it reaches, where a split may lie."""
     is_credit, at, width = F.col("is_credit"), F.col("at"), max(reach, 1)
     spread = F.when(is_credit, 0).otherwise(reach)
     reached = F.sequence(block_start(at - spread, width), at + spread, F.lit(width))
-    stretch = [*ACCOUNT, "stretch"]
     placed = points.withColumn("stretch", F.explode(reached))
-    counted = sequences(placed, stretch, ["point_id"]).scan(
+    counted = sequences(placed, _STRETCH, ["point_id"]).scan(
         n_points=overall_count(),
         has_credit=overall(F.max, is_credit),
         n_entries=overall(F.sum, F.when(~is_credit, F.col("n_copies"))),
     )
+    return counted.rows.where(F.col("has_credit") & (F.col("n_entries") >= 2))
+
+
+def _join_splits(placed: DataFrame, reach: int) -> DataFrame:
+    """A credit's ``point_id`` for each two points that add up to it, with their entry pairs."""
+    credit, small, large = map(F.col, ("credit", "small", "large"))
+
+    def side(name: str, is_credit: bool) -> DataFrame:
+        point = F.struct("amount", "point_id", "at", "n_copies", "next_id").alias(name)
+        return placed.where(F.col("is_credit") == is_credit).select(*_STRETCH, point)
+
+    def is_near(entry: Column) -> Column:
+        return F.abs(entry["at"] - credit["at"]) <= reach
+
+    is_one_point, n = small["point_id"] == large["point_id"], small["n_copies"]
+    n_pairs = F.when(is_one_point, F.shiftright(n * (n - 1), 1)).otherwise(n * large["n_copies"])
+    other_id = F.when(is_one_point, small["next_id"]).otherwise(large["point_id"])
+    return (
+        side("credit", True)
+        .join(side("small", False), list(_STRETCH))
+        .where(is_near(small) & (2 * small["amount"] <= credit["amount"]))
+        .withColumn("rest", (credit["amount"] - small["amount"]).cast(MONEY))
+        .join(side("large", False).withColumn("rest", large["amount"]), [*_STRETCH, "rest"])
+        .where(is_near(large) & (small <= large) & (n_pairs > 0))
+        .select(
+            "credit.point_id",
+            n_pairs.alias("n_pairs"),
+            F.sort_array(F.array(small["point_id"], other_id)).alias("pair"),
+        )
+    )
+
+
+def _search_tiles(placed: DataFrame, reach: int, tile_points: int) -> DataFrame:
+    """Like ``_join_splits``, with one row per credit and tile."""
+
+    @F.arrow_udf("array<struct<point_id: long, n_pairs: long, pair: array<long>>>")
+    def search(tiles: pa.Array) -> pa.Array:
+        found = [list(_splits_in_tile(tile.values, reach)) for tile in tiles]
+        return pa.array(found, pa.list_(_FOUND))
 
     # 7, 37, 67, ... share no factor with round amounts, whose remainders thus vary evenly.
     n_points, modulus, own, other = map(F.col, ("n_points", "modulus", "remainder", "other"))
     crowded_modulus = 7 + 30 * F.floor(n_points / (30 * tile_points))
-    partner = F.when(is_credit, F.pmod(own - other, modulus)).otherwise(own)
-    point = F.struct("amount", "at", "is_credit", "n_copies", "point_id", "next_id")
+    partner = F.when(F.col("is_credit"), F.pmod(own - other, modulus)).otherwise(own)
     return (
-        counted.rows.where(F.col("has_credit") & (F.col("n_entries") >= 2))
+        placed.withColumn("next_id", F.coalesce("next_id", F.lit(_NO_ID)))
+        .withColumn("units", (F.col("amount") * 10**MONEY.scale).cast("decimal(20,0)"))
         .withColumn("modulus", F.when(n_points > tile_points, crowded_modulus).otherwise(1))
-        .withColumn("remainder", (F.col("amount") * 10**MONEY.scale % modulus).cast("long"))
+        .withColumn("remainder", (F.col("units") % modulus).cast("long"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), modulus - 1)))
-        .where(~is_credit | (other <= partner))
+        .where(~F.col("is_credit") | (other <= partner))
         .withColumn("tile", F.sort_array(F.array(other, partner)))
-        .repartition(python_tasks(points), *stretch, "tile")
-        .groupBy(*stretch, "tile")
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
+        .repartition(python_tasks(placed), *_STRETCH, "tile")
+        .groupBy(*_STRETCH, "tile")
+        .agg(F.sort_array(F.collect_list(F.struct("units", *_POINT))).alias("points"))
+        .select(F.inline_outer(search("points")))
     )
 
 
-def _splits_in_tile(points: list[dict], reach: int) -> Iterator[tuple[int, int, list[int]]]:
-    """For each credit with splits in the tile: its id, their number and the lowest pair."""
-    entries = [point for point in points if not point["is_credit"]]
-    if not entries:
+def _splits_in_tile(points: pa.StructArray, reach: int) -> Iterator[tuple[int, int, list[int]]]:
+    """For each credit with splits in a sorted tile: its id, their number and the lowest pair."""
+    sizes, *others = points.flatten()
+    at, is_credit, n_copies, point_ids, next_ids = (
+        column.to_numpy(zero_copy_only=False) for column in others
+    )
+    if is_credit.all():
         return
-    kind = np.int64 if _units(points[-1]) < 2**63 else object
-    units = np.array([_units(entry) for entry in entries], kind)
-    amounts, starts, amount_no = np.unique(units, return_index=True, return_inverse=True)
-    times, copies, ids, next_ids = (
-        np.array([_NO_ID if entry[name] is None else entry[name] for entry in entries])
-        for name in ("at", "n_copies", "point_id", "next_id")
+    if sizes[-1].as_py() < 2**63:
+        units = sizes.cast(pa.int64()).to_numpy()
+    else:
+        units = np.array([int(size) for size in sizes.to_pylist()], object)
+    booked, times, copies, ids, next_ids = (
+        column[~is_credit] for column in (units, at, n_copies, point_ids, next_ids)
     )
-    for credit in (point for point in points if point["is_credit"]):
-        is_near = np.abs(times - credit["at"]) <= reach
+    amounts, starts, amount_no = np.unique(booked, return_index=True, return_inverse=True)
+    for credit in np.flatnonzero(is_credit):
+        is_near = np.abs(times - at[credit]) <= reach
         counts = np.add.reduceat(copies * is_near, starts)
-        rests = _units(credit) - amounts
+        rests = units[credit] - amounts
         rest_no = amounts.searchsorted(rests).clip(max=len(amounts) - 1)
         # An entry of half the credit pairs with every such entry but itself.
         n_partners = (counts[rest_no] - (rests == amounts)) * (amounts[rest_no] == rests)
@@ -128,8 +172,4 @@ def _splits_in_tile(points: list[dict], reach: int) -> Iterator[tuple[int, int,
             first = usable[ids[usable].argmin()]
             partners = usable[amount_no[usable] == rest_no[amount_no[first]]]
             second_id = np.where(partners == first, next_ids[partners], ids[partners]).min()
-            yield credit["point_id"], n_pairs, [int(ids[first]), int(second_id)]
-
-
-def _units(point: dict) -> int:
-    return int(point["amount"].scaleb(MONEY.scale))
+            yield int(point_ids[credit]), n_pairs, [int(ids[first]), int(second_id)]

@@ -1,17 +1,17 @@
 """Pairing and settling leftovers, against brute force and against the rules they must obey."""
 
 import random
+import re
 from collections import defaultdict
 from unittest.mock import Mock
 
 import pytest
 
-from tallybridge.operators import pairing
+from tallybridge.operators import pairing, splits
 from tallybridge.operators.matching import leftovers
 from tallybridge.operators.names import spelling_clusters
-from tallybridge.operators.settlement import settlements
+from tallybridge.operators.settlement import EVIDENCE, settlements
 from tallybridge.operators.splits import split_deposits
-from tallybridge.operators.subset_sums import balanced_groups
 from tallybridge.queries import breaks, breaks_sql
 from tallybridge.sources.tables import read_books
 from tests.support import (
@@ -22,6 +22,7 @@ from tests.support import (
     money,
     plain_sql,
     posting,
+    stored_rows,
     tuples,
     write_tables,
 )
@@ -102,6 +103,15 @@ def test_splits_equal_trying_all_pairs_however_they_are_tiled(spark, tmp_path, t
     assert_same_rows(found, expected)
 
 
+def test_uncontested_items_never_reach_python(spark, monkeypatch):
+    monkeypatch.delattr(pairing, "_pair_in_blocks")
+    monkeypatch.delattr(splits, "_search_tiles")
+    lines = [[(0, True), (3, False)], [(0, True), (0, False), (7, False), (9, True), (99, True)]]
+    assert_paired_greedily(spark, lines, max_depth=5)
+    items = leftovers(*books(spark, [posting(1, 0, 100)], [entry(3, 1, 60), entry(2, 2, 40)]))
+    assert tuples(split_deposits(items)) == [(1, 2, 3, 1)]
+
+
 def settled_groups(spark, postings, entries, **options):
     groups = defaultdict(list)
     for row in settlements(*books(spark, postings, entries), **options).collect():
@@ -114,6 +124,14 @@ def test_settlements_balance_and_use_each_leftover_once(spark, data_dir, any_sli
         ("bank" if row.is_credit else "register", row.item_id): row
         for row in leftovers(*read_books(spark, data_dir)).collect()
     }
+    numbers = {
+        (side, row[row_id]): set(re.findall("[0-9]{4,}", row[text] or ""))
+        for side, table, row_id, text in (
+            ("bank", "bank_postings", "posting_id", "description"),
+            ("register", "register_entries", "entry_id", "commentary"),
+        )
+        for row in stored_rows(data_dir, table)
+    }
     n_leftovers, groups = len(open_items), defaultdict(list)
     for row in breaks.settle_many_to_many(spark, data_dir).collect():
         assert open_items.pop((row.side, row.item_id)).amount == row.amount
@@ -128,12 +146,19 @@ def test_settlements_balance_and_use_each_leftover_once(spark, data_dir, any_sli
         assert len({(row.client_name, row.currency) for row in rows}) == 1
         summaries = {(row.n_credits, row.n_entries, row.total) for row in rows}
         assert summaries == {(len(credits), len(entries), total)}
-
-    sides = defaultdict(set)
-    for row in open_items.values():
+        banked, booked = (
+            set().union(*[numbers[row.side, row.item_id] for row in side])
+            for side in (credits, entries)
+        )
+        assert banked <= booked or booked <= banked
+
+    # Equal amounts stay open on both sides only where all of them quote numbers.
+    equals = defaultdict(list)
+    for item, row in open_items.items():
         if None not in (row.client_name, row.currency, row.amount):
-            sides[row.client_name, row.currency, row.amount].add(row.is_credit)
-    assert all(len(found) == 1 for found in sides.values())
+            equals[row.client_name, row.currency, row.amount].append(item)
+    for items in equals.values():
+        assert len({side for side, _ in items}) == 1 or all(numbers[item] for item in items)
     assert len(open_items) < 0.6 * n_leftovers
 
 
@@ -143,7 +168,7 @@ def test_a_group_may_be_of_any_size(spark, any_slicing):
     assert settled_groups(spark, postings, entries) == [([2, 3, *range(101, 601)], "same_burst")]
 
 
-def test_a_group_may_be_larger_than_a_block(spark):
+def test_a_group_may_have_thousands_of_items(spark):
     entries = [entry(1 + i, i, i) for i in range(1, 5_001)]
     expected = [(list(range(1, 5_002)), "same_burst")]
     assert settled_groups(spark, [posting(1, 0, 5_000 * 5_001 // 2)], entries) == expected
@@ -156,31 +181,61 @@ def test_a_large_group_is_found_among_items_that_do_not_belong(spark):
     assert settled_groups(spark, [posting(1, 0, 4_002)], parts + strays) == expected
 
 
-def test_no_balanced_group_is_left_in_a_block():
-    rng = random.Random(0)
-    for _ in range(200):
-        share, size = rng.choice([0.05, 0.5]), rng.randrange(1, 80)
-        amounts = [
-            rng.randrange(200, 4_000) if rng.random() < share else -rng.randrange(90, 110)
-            for _ in range(size)
-        ]
-        still_open = dict(enumerate(amounts))
-        for group in balanced_groups(amounts):
-            assert sum(still_open.pop(position) for position in group) == 0
-        totals = set()
-        for amount in still_open.values():
-            totals |= {amount, *[total + amount for total in totals]}
-        assert 0 not in totals
-
-
-def test_interleaved_groups_are_told_apart(spark):
-    postings = [posting(1, 0, 100), posting(2, 1, "70.07"), posting(3, 2, "999.99")]
-    amounts = [60, "30.03", 40, 5000, "40.04"]
-    entries = [entry(11 + i, 10 + i, amount) for i, amount in enumerate(amounts)]
-    expected = [([1, 11, 13], "same_burst"), ([2, 12, 15], "same_burst")]
+def test_a_split_is_settled_after_any_number_of_unrelated_credits(spark):
+    postings, entries, expected = [], [], []
+    for n in (2_045, 2_046, 2_047):
+        first, client = 10_000 * n, f"Client {n}"
+        postings += [posting(first + i, i, "7.001", client_name=client) for i in range(n)]
+        postings.append(posting(first + n, n, 100, client_name=client))
+        for step, amount in ((1, 60), (2, 40)):
+            entries.append(entry(first + n + step, n + step, amount, account_name=f"{client}_USD"))
+        expected.append(([first + n, first + n + 1, first + n + 2], "same_burst"))
+    assert settled_groups(spark, postings, entries) == expected
+
+
+def test_splits_in_one_long_burst_stay_separate(spark, any_slicing):
+    postings = [posting(3 * i, 3 * i, 100 + i // 300) for i in range(683)]
+    entries = [entry(3 * i + 1, 3 * i + 1, 60 + i // 300) for i in range(683)]
+    entries += [entry(3 * i + 2, 3 * i + 2, 40) for i in range(683)]
+    expected = [([3 * i, 3 * i + 1, 3 * i + 2], "same_burst") for i in range(683)]
+    assert settled_groups(spark, postings, entries, evidence=["same_burst"]) == expected
+
+
+def test_scaling_all_amounts_changes_no_group(spark):
+    def groups(unit):
+        rng = random.Random(0)
+        postings, entries = (
+            [build(i, 7 * i + shift, rng.randrange(1, 12) * money(unit)) for i in ids]
+            for build, shift, ids in ((posting, 0, range(0, 300, 2)), (entry, 1, range(1, 300, 2)))
+        )
+        return settled_groups(spark, postings, entries)
+
+    small = groups("0.000001")
+    assert small == groups("2000000.000001")
+    assert max(len(ids) for ids, _ in small) > 2
+
+
+def test_interleaved_groups_are_told_apart_by_the_rarest_number_in_their_texts(spark):
+    postings = [
+        posting(1, 0, 100, description="2024 invoice 57170"),
+        posting(2, 1, "70.07", description="2024 invoice 57171"),
+        posting(3, 2, "999.99"),
+    ]
+    parts = [(60, 57170), ("30.03", 57171), (40, 57170), (5000, ""), ("40.04", 57171)]
+    entries = [
+        entry(11 + i, 10 + i, amount, commentary=f"2024 invoice {number}")
+        for i, (amount, number) in enumerate(parts)
+    ]
+    expected = [([1, 11, 13], "payment_number"), ([2, 12, 15], "payment_number")]
     assert settled_groups(spark, postings, entries) == expected
 
 
+def test_coincidences_stay_open(spark):
+    postings = [posting(1, 0, 100, description="2024 invoice 1111"), posting(2, None, 9)]
+    entries = [entry(11, 5, 100, commentary="2024 invoice 2222")]
+    assert settled_groups(spark, postings, [*entries, entry(12, None, 4), entry(13, None, 5)]) == []
+
+
 def test_stronger_evidence_is_used_first_and_weaker_can_be_refused(spark):
     postings = [
         posting(1, 0, 100, description="invoice 7001"),
@@ -199,7 +254,7 @@ def test_stronger_evidence_is_used_first_and_weaker_can_be_refused(spark):
         ([2, 11], "equal_amount"),
         ([3, 14, 15], "total_only"),
     ]
-    assert settled_groups(spark, postings, entries) == expected
+    assert settled_groups(spark, postings, entries, evidence=[*EVIDENCE, "total_only"]) == expected
     assert settled_groups(spark, postings, entries, evidence=["payment_number"]) == expected[:1]
 
 
