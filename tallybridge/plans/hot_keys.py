@@ -60,13 +60,10 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column) -> Hot
     None if there are no such keys. This reads ``rows`` twice, so they should come straight from a
     table or a checkpoint.
     """
-    spark = rows.sparkSession
     n_rows = rows.count()
-    min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    if n_rows < min_slice_rows * _MIN_SLICES:
+    if not (slices := _slices(rows.sparkSession, n_rows)):
         return None
 
-    slices = min(n_rows // min_slice_rows, parallelism(spark) * _SLICES_PER_PARTITION, MAX_SLICES)
     per_slice = min(_SAMPLES_PER_SLICE, n_rows // slices)
     sample_size = slices * per_slice
     sample = rows.sample(sample_size / n_rows, seed=0).select(*keys, position.alias("_cut"))
@@ -85,6 +82,42 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column) -> Hot
     return HotKeys(table, keys, most_cuts) if most_cuts else None
 
 
+def find_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys of a join whose rows and pairs would fill a shuffle partition; None if none does.
+
+    ``_left_ways`` and ``_right_ways`` cut each into cells that are about square. Keys are counted
+    exactly, since one that is too rare for any sample can still make most of the pairs. Should more
+    than ``MAX_SLICES`` be heavy, the lighter ones are each a tiny share of the work and stay whole.
+    """
+    sides = left.select(*keys, F.lit(1).alias("_is_left")).union(right.select(*keys, F.lit(0)))
+    n_rows = sides.count()
+    if not (slices := _slices(left.sparkSession, n_rows)):
+        return None
+
+    n_left, n_right, slice_rows = F.col("_n_left"), F.col("_n_right"), n_rows / slices
+    work = n_left * n_right + n_left + n_right
+    most_cells = parallelism(left.sparkSession) * _SLICES_PER_PARTITION**2
+    cells = F.least(F.ceil(work / slice_rows), F.lit(most_cells))
+
+    def ways(own: Column, other: Column) -> Column:
+        square = F.ceil(F.sqrt(cells * own / F.greatest(other, F.lit(1))))
+        return F.greatest(F.least(square, cells, own), F.lit(1)).cast("int")
+
+    grids = checkpointed(
+        sides.groupBy(*keys)
+        .agg(
+            F.sum("_is_left").cast("double").alias("_n_left"),
+            F.sum(1 - F.col("_is_left")).cast("double").alias("_n_right"),
+        )
+        .where(work >= slice_rows * _SLICES_PER_PARTITION)
+        .orderBy(work.desc())
+        .limit(MAX_SLICES)
+        .withColumns({"_left_ways": ways(n_left, n_right), "_right_ways": ways(n_right, n_left)})
+        .drop("_n_left", "_n_right")
+    )
+    return None if grids.isEmpty() else grids
+
+
 def attach_bounded(rows: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join, null keys included, to a table with at most one row per slice of a hot key.
 
@@ -94,3 +127,11 @@ def attach_bounded(rows: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     joined = rows.join(F.broadcast(per_slice.withColumnsRenamed(renamed)), same_key, "left")
     return joined.drop(*renamed.values())
+
+
+def _slices(spark: SparkSession, n_rows: int) -> int:
+    """Into how many slices to divide this many rows; 0 if splitting them is not worth it."""
+    min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    if n_rows < min_slice_rows * _MIN_SLICES:
+        return 0
+    return min(n_rows // min_slice_rows, parallelism(spark) * _SLICES_PER_PARTITION, MAX_SLICES)

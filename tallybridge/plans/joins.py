@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.functions.nulls import all_present
-from tallybridge.plans.hot_keys import HotKeys, find_hot_keys
+from tallybridge.plans.hot_keys import attach_bounded, find_grids, find_hot_keys, parallelism
 
 MAX_BROADCAST_ROWS = 200_000
 
@@ -47,10 +47,11 @@ def lookup(
     Hot keys are sought in ``distributed_like`` if given: a stand-in with about the same keys as
     ``rows`` that is cheaper to read.
     """
-    hot = _hot_keys(rows if distributed_like is None else distributed_like, keys)
+    hot = find_hot_keys(rows if distributed_like is None else distributed_like, keys, F.lit(0))
     if not hot:
         return rows.join(table, list(keys), how)
-    rows, table = _scatter(rows, hot, row_id, "_salt"), _replicate(table, hot, "_salt")
+    rows = _scatter(hot.with_slice_count(rows, "_salt"), row_id, "_salt")
+    table = _replicate(hot.with_slice_count(table, "_salt"), "_salt")
     return rows.join(table, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -64,46 +65,39 @@ def join_many(
     right_id: str,
     left_distributed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join in which a key may be hot on either side, or on both.
+    """An inner or left join in which a key may have many rows on either side, or many pairs.
 
-    The matches of a hot key are laid out as a grid, with one cell for each pair of salts.
+    The pairs of such a key are laid out as a grid, and its cells are spread over all tasks.
     """
     right = right.where(all_present(keys))
-    hot_left = _hot_keys(left if left_distributed_like is None else left_distributed_like, keys)
-    hot_right = _hot_keys(right, keys)
-    salts = []
-    if hot_left:
-        salts.append("_left_salt")
-        left = _scatter(left, hot_left, left_id, "_left_salt")
-        right = _replicate(right, hot_left, "_left_salt")
-    if hot_right:
-        salts.append("_right_salt")
-        right = _scatter(right, hot_right, right_id, "_right_salt")
-        left = _replicate(left, hot_right, "_right_salt")
-    joined = left.join(right, [*keys, *salts], how)
-    if hot_right:
-        # A key that is hot on the right has matches, even if some of its cells stay empty.
-        joined = joined.where((F.col("_right_salt") == 0) | F.col(right_id).isNotNull())
-    return joined.drop(*salts)
+    counted = left if left_distributed_like is None else left_distributed_like
+    grids = find_grids(counted, right, keys)
+    if grids is None:
+        return left.join(right, list(keys), how)
+
+    salts = ["_left_ways", "_right_ways"]
+    left, right = (attach_bounded(side, grids, keys).fillna(1, salts) for side in (left, right))
+    left = _replicate(_scatter(left, left_id, "_left_ways"), "_right_ways")
+    right = _replicate(_scatter(right, right_id, "_right_ways"), "_left_ways")
+    # A fixed number of tasks, because Spark would merge the cells by the size of their input.
+    cell, n_tasks = [*keys, *salts], parallelism(left.sparkSession)
+    joined = left.repartition(n_tasks, *cell).join(right.repartition(n_tasks, *cell), cell, how)
+    # A key that is split on the right has matches, even if some of its cells stay empty.
+    return joined.where((F.col("_right_ways") == 0) | F.col(right_id).isNotNull()).drop(*salts)
 
 
 def _has_at_most(table: DataFrame, n_rows: int) -> bool:
     return table.select().offset(n_rows).isEmpty()
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    return find_hot_keys(rows, keys, position=F.lit(0))
-
-
-def _scatter(rows: DataFrame, hot: HotKeys, row_id: str, salt: str) -> DataFrame:
-    """Give each row of a hot key one of that key's salts, which run from 1; other rows get 0."""
+def _scatter(rows: DataFrame, row_id: str, salt: str) -> DataFrame:
+    """Turn a key's number of ways into one of its salts, which run from 1; 0 if it is not split."""
     ways = F.col(salt)
-    chosen = F.when(ways > 1, F.pmod(F.hash(row_id), ways) + 1).otherwise(0)
-    return hot.with_slice_count(rows, salt).withColumn(salt, chosen)
+    return rows.withColumn(salt, F.when(ways > 1, F.pmod(F.hash(row_id), ways) + 1).otherwise(0))
 
 
-def _replicate(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
-    """Repeat each row of a hot key under all of that key's salts; other rows get 0."""
+def _replicate(rows: DataFrame, salt: str) -> DataFrame:
+    """Turn a key's number of ways into one row for each of its salts; 0 if it is not split."""
     ways = F.col(salt)
     every = F.when(ways > 1, F.sequence(F.lit(1), ways)).otherwise(F.array(F.lit(0)))
-    return hot.with_slice_count(rows, salt).withColumn(salt, F.explode(every))
+    return rows.withColumn(salt, F.explode(every))

@@ -102,6 +102,18 @@ def test_a_key_that_is_hot_on_either_side_is_joined_in_many_tasks(
     assert largest_share_of_hot_key(fanned_out) < 0.5
 
 
+def test_the_pairs_of_a_key_that_is_common_on_both_sides_are_spread(spark):
+    def side(row_id):
+        return spark.range(200_000).selectExpr(f"id AS {row_id}", "greatest(id, 2999) AS key")
+
+    pairs = joins.join_many(side("a"), side("b"), ["key"], left_id="a", right_id="b")
+    per_task = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.hash("a", "b")))
+    _, counts, checksums = zip(*per_task.collect())
+    plain = side("a").join(side("b"), "key").agg(F.count("*"), F.sum(F.hash("a", "b")))
+    assert (sum(counts), sum(checksums)) == plain.first()
+    assert max(counts) < sum(counts) / 4
+
+
 def test_only_a_small_table_is_broadcast(spark, tiny_slices, capsys):
     for size, is_broadcast in ((10, True), (11, False)):
         spark.range(99).join(joins.broadcast_if_small(spark.range(size), 10), "id").explain()
