@@ -41,7 +41,10 @@ _CELL_GROWTH = (0.2, 0.2, 0.2, 0.1, 0.1, 0.05, 0.05, 0.025, 0.025, 0.025)
 
 
 def fee_schedules(postings: DataFrame, min_debits: int = 10) -> DataFrame:
-    """Per bank, currency and month, ``flat_fee + rate * debit`` fitted to the commissions."""
+    """Per bank, currency and month, ``flat_fee + rate * debit`` fitted to the commissions.
+
+    Every line returned is proven to be within the slack. If one cannot be, the job fails.
+    """
     x, y = F.col("x"), F.col("y")
     debits = postings.where(
         is_debit() & all_present(["provider_name", "currency", "datetime", "commission"])
@@ -66,15 +69,17 @@ def fee_schedules(postings: DataFrame, min_debits: int = 10) -> DataFrame:
     )
 
     error_bound = F.col("fit.error") * (1 + RELATIVE_SLACK) + ABSOLUTE_SLACK
+    is_done = F.col("mean_abs_error") <= error_bound
     better_line = {"rate": F.col("fit.rate"), "flat_fee": F.col("fit.flat_fee")}
     finished = []
-    for pass_no, growth in enumerate(_CELL_GROWTH, start=1):
+    for growth in _CELL_GROWTH:
         judged = checkpointed(_refit(debits, lines, growth))
-        is_done = (F.col("mean_abs_error") <= error_bound) | F.lit(pass_no == len(_CELL_GROWTH))
         finished.append(judged.where(is_done))
         lines = judged.where(~is_done).withColumns(better_line).select(lines.columns)
         if lines.isEmpty():
             break
+    else:
+        raise ArithmeticError(f"no line is provably good for {lines.select(*SCHEDULE_KEY).first()}")
     schedules = reduce(DataFrame.union, finished)
     return schedules.select(*SCHEDULE_KEY, "n_debits", "rate", "flat_fee", "mean_abs_error")
 

@@ -88,6 +88,13 @@ def test_fee_schedules_withstand_outliers_and_awkward_debits(spark):
     assert (learned.rate, learned.flat_fee) == pytest.approx((0.013, 2.5), rel=1e-3)
 
 
+def test_a_fee_schedule_that_cannot_be_proven_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(fee_schedules, "_CELL_GROWTH", (0.2,))
+    rows = [posting(i, 0, 0, 100 + i, 1 if i else 10**6) for i in range(20)]
+    with pytest.raises(ArithmeticError, match="North Bank"):
+        fee_schedules.fee_schedules(frame(spark, "bank_postings", rows))
+
+
 def test_the_forecast_is_the_least_squares_fit(spark, data_dir):
     codes = {row["code"] for row in stored_rows(data_dir, "currency_codes")}
     inflows = defaultdict(lambda: defaultdict(float))
