@@ -13,6 +13,7 @@ from tallybridge.functions.accounts import is_credit
 from tallybridge.functions.amounts import total
 from tallybridge.functions.nulls import all_present, is_true
 from tallybridge.functions.times import day_of, micros, whole_seconds, year_month
+from tallybridge.plans.queues import first_in_first_out
 from tallybridge.plans.sequences import with_next
 
 ACCOUNT = ("client_name", "provider_name", "currency")
@@ -64,20 +65,32 @@ def fee_transfers(postings: DataFrame) -> DataFrame:
 
 
 def sweep_delays(postings: DataFrame) -> DataFrame:
-    """Per month, bank and currency, how much was never swept and how long the rest lay idle."""
-    is_swept = F.col("fee_moved")
-    delay = F.when(is_swept, whole_seconds(micros("next.datetime") - micros("datetime")))
-    is_overnight = is_swept & (day_of("next.datetime") > day_of("datetime"))
-    return (
-        with_sweep_fees(postings.where(all_present(ACCOUNT)), also_next=["datetime"])
-        .where(is_credit() & F.col("datetime").isNotNull())
-        .groupBy(year_month("datetime").alias("year_month"), "provider_name", "currency")
-        .agg(
-            F.count("*").alias("n_credits"),
-            F.count_if(is_swept).alias("n_swept"),
-            F.count_if(is_overnight).alias("n_overnight"),
-            total("credit", ~is_swept).alias("unswept_credit"),
-            F.avg(delay).alias("mean_delay_seconds"),
-            F.max(delay).alias("max_delay_seconds"),
-        )
+    """Per month, bank and currency, how much was never swept and how long the rest lay idle.
+
+    A debit sweeps its account's oldest equal credit that is still waiting and not later than
+    itself, whatever lies between them. A credit that was moved on in parts counts as unswept.
+    Repeated postings count, and those without a time or a complete account are left out.
+    """
+    sides = F.stack(F.lit(2), F.lit(False), "credit", F.lit(True), "debit")
+    movements = (
+        postings.where(all_present([*ACCOUNT, "datetime"]))
+        .select(*ACCOUNT, "datetime", "posting_id", sides.alias("is_debit", "amount"))
+        .where(F.col("amount") > 0)
+    )
+    credits = first_in_first_out(
+        movements,
+        [*ACCOUNT, "amount"],
+        ["datetime", "is_debit", "posting_id"],
+        opens=~F.col("is_debit"),
+        value=F.col("datetime"),
+    )
+    delay = whole_seconds(micros("closed") - micros("opened"))
+    month = year_month("opened").alias("year_month")
+    return credits.groupBy(month, "provider_name", "currency").agg(
+        F.count("*").alias("n_credits"),
+        F.count("closed").alias("n_swept"),
+        F.count_if(day_of("closed") > day_of("opened")).alias("n_overnight"),
+        total("amount", F.col("closed").isNull()).alias("unswept_credit"),
+        F.avg(delay).alias("mean_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
     )

@@ -9,17 +9,35 @@ SELECT posting_id, successor.debit AS next_debit, successor.commission AS next_c
 FROM postings
 """
 
+# The credits of a queue take, one after the other, the first debit that is free and not too early.
 SWEEP_TIMELINESS = f"""
-WITH {BOOKS},
+WITH RECURSIVE dated AS (
+    SELECT *, [client_name, provider_name, currency] AS account FROM bank_postings
+    WHERE client_name || provider_name || currency IS NOT NULL AND datetime IS NOT NULL
+),
+credits AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY account, credit ORDER BY datetime, posting_id) AS n
+    FROM dated WHERE credit > 0
+),
+debits AS (
+    SELECT account, debit AS credit, list(datetime ORDER BY datetime) AS times
+    FROM dated GROUP BY ALL
+),
+served AS (
+    SELECT account, credit, n, [t FOR t IN times IF t >= datetime] AS free
+    FROM credits JOIN debits USING (account, credit) WHERE n = 1
+    UNION ALL
+    SELECT c.account, c.credit, c.n, [t FOR t IN s.free[2:] IF t >= c.datetime]
+    FROM served s JOIN credits c ON c.account = s.account AND c.credit = s.credit AND c.n = s.n + 1
+),
 delays AS (
-    SELECT *, CASE WHEN fee_moved THEN successor.datetime END AS swept_at,
-        (epoch_us(swept_at) - epoch_us(datetime)) // 1000000 AS delay
-    FROM credits WHERE client_name || provider_name || currency IS NOT NULL AND datetime IS NOT NULL
+    SELECT *, free[1] AS swept_at, (epoch_us(swept_at) - epoch_us(datetime)) // 1000000 AS delay
+    FROM credits LEFT JOIN served USING (account, credit, n)
 )
 SELECT {MONTH} AS year_month, provider_name, currency, count(*) AS n_credits,
-    count(*) FILTER (fee_moved) AS n_swept,
+    count(swept_at) AS n_swept,
     count(*) FILTER (swept_at::DATE > datetime::DATE) AS n_overnight,
-    {total("credit", "NOT fee_moved")} AS unswept_credit,
+    {total("credit", "swept_at IS NULL")} AS unswept_credit,
     avg(delay) AS mean_delay_seconds, max(delay) AS max_delay_seconds
 FROM delays GROUP BY 1, 2, 3
 """
