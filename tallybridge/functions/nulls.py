@@ -21,3 +21,9 @@ def or_zero(value: Column | str) -> Column:
 def is_true(condition: Column) -> Column:
     """The condition, false where it is null."""
     return F.coalesce(condition, F.lit(False))
+
+
+def row_digest(names: Iterable[str]) -> Column:
+    """32 bytes that stand for the named columns, and tell a null from any text."""
+    values = F.struct(*[F.col(name).cast("string").alias(name) for name in names])
+    return F.unhex(F.sha2(F.to_json(values), 256))

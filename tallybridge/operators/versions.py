@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.functions.nulls import is_true
+from tallybridge.functions.nulls import is_true, row_digest
 from tallybridge.plans.sequences import (
     following,
     overall_count,
@@ -71,9 +71,10 @@ def version_history(entries: DataFrame) -> DataFrame:
 
     An entry that repeats the one before it is no new version, but a return to older values is.
     """
-    content = F.struct(*[name for name in REGISTER_FIELDS if name != "transaction_id"])
+    digest = row_digest(name for name in REGISTER_FIELDS if name != "transaction_id")
+    content = F.col("content")
     starts_version = ~content.eqNullSafe(F.col("content_before"))
-    identified = entries.where(F.col("transaction_id").isNotNull())
+    identified = entries.where(F.col("transaction_id").isNotNull()).withColumn("content", digest)
     return (
         sequences(identified, ["transaction_id"], ["loaded_at", "entry_id"])
         .scan(content_before=preceding(content))

@@ -1,9 +1,9 @@
 """Streaming jobs that append to a table: ingestion, removal of copies, and fee alerts."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallybridge.functions.nulls import row_digest
 from tallybridge.operators.fee_audit import fee_alerts
 from tallybridge.plans.copies import thin_out_copies
 from tallybridge.schemas import STATEMENT_FIELDS
@@ -26,10 +26,7 @@ def start_deduplication(
 
     The state is one 32-byte digest per distinct posting, however long its text.
     """
-    content = F.struct(*[F.col(name).cast("string") for name in STATEMENT_FIELDS])
-    digested = postings.select(
-        *STATEMENT_FIELDS, F.unhex(F.sha2(F.to_json(content), 256)).alias("digest")
-    )
+    digested = postings.select(*STATEMENT_FIELDS, row_digest(STATEMENT_FIELDS).alias("digest"))
     first_seen = thin_out_copies(digested, "digest").dropDuplicates(["digest"]).drop("digest")
     with large_state(postings.sparkSession):
         return start_appending(first_seen, output_dir, "distinct_postings", trigger)
