@@ -51,6 +51,11 @@ def record_after(text: Column, delimiter: Column, skipped: int) -> Column:
     return F.call_function("regexp_extract", text, _pattern(template, delimiter), F.lit(1))
 
 
+def ends_inside_quotes(line: Column, delimiter: Column) -> Column:
+    """Whether a line that begins a record leaves a quoted field open."""
+    return F.regexp_like(line, _pattern(rf'\A(?:{_FIELD}<d>)*+"{_INSIDE_QUOTES}\z', delimiter))
+
+
 def split_fields(record: Column, delimiter: Column) -> Column:
     """The unquoted, untrimmed fields of one record."""
     fields = F.regexp_extract_all(

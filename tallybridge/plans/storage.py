@@ -2,13 +2,23 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+class StoredFile(NamedTuple):
+    """A file's full path, its size, and the names that lead to it from the folder listed."""
+
+    path: str
+    size: int
+    parts: list[str]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``.
 
@@ -51,6 +61,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def list_files(spark: SparkSession, folder: str, suffix: str) -> Iterator[StoredFile]:
+    """All files below a folder whose names end in ``suffix``, in either case."""
+    file_system, location = _resolve(spark, folder)
+    root = file_system.makeQualified(location).toString()
+    folders = [location]
+    while folders:
+        for status in file_system.listStatus(folders.pop()):
+            if status.isDirectory():
+                folders.append(status.getPath())
+            elif (path := status.getPath().toString()).lower().endswith(suffix):
+                parts = list(filter(None, path.removeprefix(root).split("/")))
+                yield StoredFile(path, status.getLen(), parts)
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Note how far a job has come in a tiny file."""
     file_system, location = _resolve(spark, path)

@@ -1,10 +1,15 @@
-"""Raw deliveries in an input folder: loose files, or tables that hold one file per row."""
+"""Raw deliveries in an input folder: loose files, or tables that hold one file per row.
 
-from pyspark.sql import DataFrame, SparkSession
+Spark silently skips files that are empty, and *hidden* ones, whose name or folder starts with an
+underscore or a dot. Those are looked for here, so that no delivery goes missing unnoticed.
+"""
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, TimestampType
 
-from tallybridge.plans.storage import exists
+from tallybridge.plans.storage import exists, list_files
 from tallybridge.schemas import ID, TEXT, TIME, schema_of
 from tallybridge.sources.tables import read_table, table_path
 
@@ -17,30 +22,58 @@ def has_table(spark: SparkSession, folder: str, name: str) -> bool:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's ``statement_archives`` table, or else all ``*.zip`` files below it.
+    """The folder's ``statement_archives`` table, or else all ``*.zip`` files below it, in any case.
 
-    A loose file has its path as ``archive_id``.
+    A loose file has its path as ``archive_id``. One that Spark skips is listed without content, so
+    it is reported as unreadable.
     """
     if has_table(spark, folder, "statement_archives"):
         return read_table(spark, folder, "statement_archives")
-    files = _loose_files(spark, folder, "*.zip")
-    return files.toDF("archive_id", "archive_name", "received_at", "zip_bytes")
+    files = _whole_files(_reader(spark, "zip"), folder)
+    skipped = [
+        file.path
+        for file in list_files(spark, folder, ".zip")
+        if not file.size or _is_hidden(file.parts)
+    ]
+    if skipped:
+        unread = pa.table({"path": skipped, "content": [b""] * len(skipped)})
+        files = files.unionByName(spark.createDataFrame(unread), allowMissingColumns=True)
+    return _described(files).toDF("archive_id", "archive_name", "received_at", "zip_bytes")
 
 
 def read_register_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's ``register_files`` table, or else all ``*.csv`` files below it.
+    """The folder's ``register_files`` table, or else all ``*.csv`` files below it, in any case.
 
     A loose file has its path as ``export_id``, and loses its byte order mark if it has one.
     """
     if has_table(spark, folder, "register_files"):
         return read_table(spark, folder, "register_files")
     text = F.regexp_replace(F.col("content").cast("string"), r"\A\x{FEFF}", "")
-    files = _loose_files(spark, folder, "*.csv").withColumn("content", text)
-    return files.toDF("export_id", "file_name", "received_at", "csv_text")
+    files = _whole_files(export_reader(spark, folder), folder).withColumn("content", text)
+    return _described(files).toDF("export_id", "file_name", "received_at", "csv_text")
+
+
+def export_reader(spark: SparkSession, folder: str) -> DataFrameReader:
+    """A reader for the loose exports below a folder. A hidden export with content is an error."""
+    for file in list_files(spark, folder, ".csv"):
+        if file.size and _is_hidden(file.parts):
+            raise ValueError(f"rename {file.path}: Spark skips names that start with '_' or '.'")
+    return _reader(spark, "csv")
+
+
+def _is_hidden(parts: list[str]) -> bool:
+    return any(part[0] == "." or (part[0] == "_" and "=" not in part) for part in parts)
+
+
+def _reader(spark: SparkSession, extension: str) -> DataFrameReader:
+    any_case = "".join(f"[{letter}{letter.upper()}]" for letter in extension)
+    return spark.read.options(pathGlobFilter=f"*.{any_case}", recursiveFileLookup=True)
+
+
+def _whole_files(reader: DataFrameReader, folder: str) -> DataFrame:
+    return reader.format("binaryFile").schema(_FILE).load(folder)
 
 
-def _loose_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").schema(_FILE)
-    return reader.load(folder, pathGlobFilter=pattern, recursiveFileLookup=True).select(
-        "path", F.substring_index("path", "/", -1), F.col("modificationTime").cast(TIME), "content"
-    )
+def _described(files: DataFrame) -> DataFrame:
+    name = F.substring_index("path", "/", -1)
+    return files.select("path", name, F.col("modificationTime").cast(TIME), "content")

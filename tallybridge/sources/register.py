@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.functions.accounts import account_holder, labelled_provider
-from tallybridge.plans.sequences import running_count, sequences
-from tallybridge.plans.storage import staged
-from tallybridge.schemas import REGISTER_FIELDS, TEXT, schema_of
+from tallybridge.schemas import REGISTER_FIELDS
 from tallybridge.sources.casting import cast_fields
+from tallybridge.sources.deliveries import export_reader
+from tallybridge.sources.large_files import csv_chunks
 from tallybridge.sources.records import named_cells, record_blocks
 
 
@@ -27,26 +27,14 @@ def register_text_from_files(files: DataFrame, keys: Sequence[str] = ("export_id
     )
 
 
-def scan_register_csv(spark: SparkSession, folder: str, *, multi_line: bool = False) -> DataFrame:
-    """Like ``register_text_from_files``, for ``*.csv`` files of any size below a folder.
-
-    Spark splits each file between tasks, unless ``multi_line`` says that quoted fields hold line
-    breaks. The columns must be in the standard order; another header fails the scan.
-    """
-    reader = spark.read.schema(schema_of(**dict.fromkeys(REGISTER_FIELDS, TEXT)))
-    rows = reader.options(pathGlobFilter="*.csv", recursiveFileLookup=True).csv(
-        folder, header=True, enforceSchema=False, escape='"', multiLine=multi_line
-    )
-    located = rows.select(
-        F.col("_metadata.file_path").alias("export_id"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
+def scan_register_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of ``register_text_from_files``, for ``*.csv`` files of any size below a folder."""
+    chunks = csv_chunks(export_reader(spark, folder), folder, ",")
+    return register_text_from_files(chunks, ["path", "records_before"]).select(
+        F.col("path").alias("export_id"),
+        (F.col("records_before") + F.col("row_index")).alias("row_index"),
         *REGISTER_FIELDS,
     )
-    exports = sequences(staged(located, "register"), ["export_id"], ["split_start", "read_order"])
-    return exports.scan(row_no=running_count()).rows.select(
-        "export_id", (F.col("row_no") - 1).alias("row_index"), *REGISTER_FIELDS
-    )
 
 
 def typed_register(register_text: DataFrame) -> DataFrame:
