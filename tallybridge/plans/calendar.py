@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def fill_quiet_periods(series: DataFrame, keys: Sequence[str], period: str, unit: str) -> DataFrame:
+def fill_quiet_periods(
+    series: DataFrame, keys: Sequence[str], period: str, unit: str, through: Column | None = None
+) -> DataFrame:
     """Add a row of zeros for each ``unit`` ('day' or 'month') missing between a key's rows.
 
     ``series`` has one row per key and date ``period``; its other columns are measures. The
-    calendar bounds the size of each key's window.
+    calendar bounds the size of each key's window. With ``through``, all keys go on to that date.
     """
     step = F.expr(f"INTERVAL 1 {unit}")
     start = F.col(period)
@@ -18,7 +20,7 @@ def fill_quiet_periods(series: DataFrame, keys: Sequence[str], period: str, unit
     measures = [name for name in series.columns if name not in (*keys, period)]
     is_given = F.col("_period") == start
     return (
-        series.withColumn("_until", F.coalesce(until, start))
+        series.withColumn("_until", F.coalesce(until, start if through is None else through))
         .withColumn("_period", F.explode(F.sequence(start, "_until", step)))
         .select(
             *keys,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybridge.operators import balances, clients
+from tallybridge.operators import balances, clients, payouts
 from tallybridge.queries.defaults import COMPANY
 from tallybridge.sources.tables import read_books, read_table
 
@@ -42,3 +42,10 @@ def client_profitability(spark: SparkSession, data_dir: str, company: str = COMP
 def top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the ten largest depositors of each month and currency."""
     return clients.largest_depositors(read_table(spark, data_dir, "register_entries"))
+
+
+def suspected_double_payouts(
+    spark: SparkSession, data_dir: str, company: str = COMPANY
+) -> DataFrame:
+    """Flag payouts that repeat an account's earlier one, under another id, within three days."""
+    return payouts.repeated_payouts(read_table(spark, data_dir, "payout_orders"), company)

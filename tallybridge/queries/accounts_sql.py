@@ -143,3 +143,30 @@ SELECT year_month, currency,
     deposits / sum(deposits) OVER (PARTITION BY year_month, currency) AS deposit_share
 FROM clients QUALIFY place <= 10
 """
+
+SUSPECTED_DOUBLE_PAYOUTS = f"""
+WITH RECURSIVE latest AS (
+    SELECT * FROM payout_orders WHERE account_name IS NOT NULL AND transaction_id <> ''
+    QUALIFY row_number() OVER (
+        PARTITION BY account_name, transaction_id ORDER BY loaded_at DESC, payout_id DESC
+    ) = 1
+),
+payouts AS (SELECT *, [epoch_us(datetime), payout_id] AS place FROM latest WHERE {IS_PAYOUT}),
+repeats AS MATERIALIZED (
+    SELECT p.payout_id, p.transaction_id, account_name, currency, p.datetime, amount,
+        max(q.place)[2] AS previous_payout_id,
+        min(p.place[1] - q.place[1]) // 1000000 AS gap_seconds, count(*) AS n_earlier
+    FROM payouts p JOIN payouts q USING (account_name, currency, amount)
+    WHERE amount > 0 AND q.place < p.place AND q.datetime >= p.datetime - INTERVAL 72 HOUR
+    GROUP BY ALL
+),
+chains AS (
+    SELECT payout_id, previous_payout_id AS reached, 1 AS steps FROM repeats
+    UNION ALL
+    SELECT c.payout_id, r.previous_payout_id, steps + 1
+    FROM chains c JOIN repeats r ON r.payout_id = c.reached
+)
+SELECT * FROM repeats
+JOIN (SELECT payout_id, arg_max(reached, steps) AS first_payout_id FROM chains GROUP BY ALL)
+    USING (payout_id)
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybridge.jobs.closing import publish_rows
-from tallybridge.operators import controls, reconciliation
+from tallybridge.operators import controls, reconciliation, reversals
 from tallybridge.queries.defaults import output_folder
 from tallybridge.sources.tables import read_books
 
@@ -64,3 +64,8 @@ def statement_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconciliation_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk from each month's bank total to the register's, by way of what only one side has."""
     return controls.bridge(*read_books(spark, data_dir))
+
+
+def reversed_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each credit that a bank took back to its deposit, and to that deposit's entry."""
+    return reversals.trace_reversals(*read_books(spark, data_dir))

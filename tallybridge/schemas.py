@@ -57,6 +57,7 @@ REGISTER_FIELDS = {
 TABLES = {
     "bank_postings": schema_of(posting_id=ID, **STATEMENT_FIELDS, loaded_at=TIME),
     "register_entries": schema_of(entry_id=ID, **REGISTER_FIELDS, loaded_at=TIME),
+    "payout_orders": schema_of(payout_id=ID, **REGISTER_FIELDS, loaded_at=TIME),
     "statement_archives": schema_of(
         archive_id=ID, archive_name=TEXT, received_at=TIME, zip_bytes=BinaryType()
     ),

@@ -70,7 +70,7 @@ LAYOUTS = [
 
 
 def tangled_tables(seed):
-    """Rows for all nine tables."""
+    """Rows for all ten tables."""
     rng = random.Random(seed)
     postings, entries = _postings(rng), _entries(rng)
     return {
@@ -88,6 +88,7 @@ def tangled_tables(seed):
             _tariff(COMPANY, "USD", 50, 500, "0.014", 0),
         ],
         "currency_codes": [{"code": "EUR"}, {"code": "USD"}],
+        "payout_orders": _payouts(rng),
     }
 
 
@@ -147,6 +148,20 @@ def _entries(rng):
     return _with_copies(rng, rows, flooding, "entry_id")
 
 
+def _payouts(rng):
+    rows = []
+    for _ in range(350):
+        time = _time(rng)
+        later = time and time + timedelta(hours=rng.choice([0, 0, 72, 144]))
+        details = {
+            **_shared_fields(rng),
+            "account_name": rng.choice(["Acme_USD"] * 8 + ["Bolt_USD", "", None]),
+            "operation_type": rng.choice(["outcome"] * 8 + ["income", None]),
+        }
+        rows.append(entry(0, later, rng.choice(AMOUNTS), **details))
+    return _with_copies(rng, rows, rows[0], "payout_id")
+
+
 def _reviews(rng, postings, entries):
     return [
         {
