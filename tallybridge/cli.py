@@ -43,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     close.add_argument(
         "--large-register",
         action="store_true",
-        help="split register files between tasks; their fields must hold no line breaks",
+        help="split register files between tasks, so that they may be of any size",
     )
     close.set_defaults(command=_close_books)
 
@@ -73,6 +73,8 @@ def _close_books(options: argparse.Namespace) -> None:
         large_register=options.large_register,
     )
     report.orderBy("year_month", "currency").show(_ROWS_SHOWN, truncate=False)
+    for row in spark.read.csv(f"{options.output}/conclusions", header=True).collect():
+        print(row.conclusion)
 
 
 def _run_query(options: argparse.Namespace) -> None:

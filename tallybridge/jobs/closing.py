@@ -5,13 +5,19 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybridge.jobs.intake import ARCHIVE_RECORD, EXPORT_RECORD, load_entries, merge_archives
+from tallybridge.jobs import intake
 from tallybridge.operators import reports
 from tallybridge.operators.fee_audit import audit_rates
+from tallybridge.operators.findings import conclusions
 from tallybridge.operators.ledger import BASE_KEY, base_from_fees, reconciled_fees
-from tallybridge.operators.reconciliation import ROW_IDS, reconcile
+from tallybridge.operators.reconciliation import (
+    ROW_IDS,
+    count_rows_per_credit,
+    counted_credits,
+    reconcile,
+)
 from tallybridge.plans.concurrency import side_by_side
-from tallybridge.plans.storage import checkpointed
+from tallybridge.plans.storage import checkpointed, staged
 from tallybridge.sinks.datasets import write_csv, write_parquet
 from tallybridge.sources.currencies import ISO_CURRENCIES
 from tallybridge.sources.deliveries import has_table, read_archives, read_register_exports
@@ -35,40 +41,79 @@ def close_books(
     ``input_dir`` holds statement archives and register exports, as loose files or as tables.
     Each dataset in ``output_dir`` is replaced whole, so a run that stopped is simply started
     again. Besides those of ``merge_archives`` and ``load_entries``, the datasets are
-    ``reconciliation``, ``fee_audit``, ``monthly_base``, ``turnover_report`` and ``type_report``.
-
-    With ``large_register``, loose exports may be of any size but hold no line breaks in fields.
+    ``reconciliation``, ``fee_audit``, ``monthly_base``, ``turnover_report``, ``type_report`` and
+    ``conclusions``.
     """
     is_nested = f"{output_dir}/".startswith(f"{input_dir.rstrip('/')}/")
     if is_nested and not has_table(spark, input_dir, "register_files"):
         raise ValueError("write outside the input folder, or the next run would read the output")
-    if large_register:
-        register_text = scan_register_csv(spark, input_dir)
-    else:
-        register_text = register_text_from_files(read_register_exports(spark, input_dir))
-    options = {"currencies": currencies, "strict": strict}
-    postings, entries = side_by_side(
-        spark,
-        lambda: merge_archives(read_archives(spark, input_dir), output_dir, **options),
-        lambda: load_entries(register_text, output_dir, **options),
-    )
-    postings = postings.withColumn("posting_id", F.struct(*ARCHIVE_RECORD))
-    entries = entries.withColumn("entry_id", F.struct(*EXPORT_RECORD))
+    loads = load_deliveries(spark, input_dir, currencies, large_register=large_register)
+    postings, entries = _as_books(loads)
+
+    def publish_reports(reconciliation: DataFrame) -> DataFrame:
+        fees = reconciled_fees(reconciliation)
+        base = checkpointed(base_from_fees(entries, fees, tariffs, company, banks))
+        return side_by_side(
+            spark,
+            lambda: publish_turnover_report(base, output_dir),
+            lambda: publish_type_report(base, output_dir),
+            lambda: _write_monthly_base(base, output_dir),
+        )[0]
+
+    def publish_findings() -> DataFrame:
+        pairs = staged(reconcile(postings, entries), "reconciliation")
+        reconciliation, credits = pairs.drop(*ROW_IDS), count_rows_per_credit(pairs)
+        return side_by_side(
+            spark,
+            lambda: publish_reports(reconciliation),
+            lambda: write_csv(reconciliation, output_dir, "reconciliation"),
+            lambda: write_csv(audit_rates(reconciliation, tariffs), output_dir, "fee_audit"),
+            lambda: _write_conclusions(conclusions(credits, entries, tariffs, company), output_dir),
+        )[0]
+
+    def publish() -> DataFrame:
+        return side_by_side(
+            spark, publish_findings, lambda: intake.write_statements(postings, output_dir)
+        )[0]
+
+    return intake.with_reports(loads, output_dir, publish, strict=strict)
+
+
+def draw_conclusions(
+    spark: SparkSession, input_dir: str, output_dir: str, tariffs: DataFrame, company: str
+) -> DataFrame:
+    """Write only the ``conclusions`` and ``unreadable_members`` of ``close_books``."""
+    loads = load_deliveries(spark, input_dir)
+    loads[0].report_unreadable(output_dir)
+    postings, entries = _as_books(loads)
+    credits = counted_credits(postings, entries)
+    answers = checkpointed(conclusions(credits, entries, tariffs, company))
+    _write_conclusions(answers, output_dir)
+    return answers
 
-    reconciliation = checkpointed(reconcile(postings, entries).drop(*ROW_IDS))
-    totals = base_from_fees(entries, reconciled_fees(reconciliation), tariffs, company, banks)
-    base, *_ = side_by_side(
-        spark,
-        lambda: publish_monthly_base(totals, output_dir),
-        lambda: write_csv(reconciliation, output_dir, "reconciliation"),
-        lambda: write_csv(audit_rates(reconciliation, tariffs), output_dir, "fee_audit"),
-    )
-    turnover, _ = side_by_side(
+
+def load_deliveries(
+    spark: SparkSession,
+    input_dir: str,
+    currencies: Collection[str] = ISO_CURRENCIES,
+    *,
+    large_register: bool = False,
+) -> list[intake.Load]:
+    """The checked statements and register of an input folder.
+
+    With ``large_register``, loose exports are split between tasks and may be of any size.
+    """
+
+    def register_text() -> DataFrame:
+        if large_register and not has_table(spark, input_dir, "register_files"):
+            return scan_register_csv(spark, input_dir)
+        return register_text_from_files(read_register_exports(spark, input_dir))
+
+    return side_by_side(
         spark,
-        lambda: publish_turnover_report(base, output_dir),
-        lambda: publish_type_report(base, output_dir),
+        lambda: intake.check_archives(read_archives(spark, input_dir), currencies),
+        lambda: intake.check_register(register_text(), currencies),
     )
-    return turnover
 
 
 def publish_rows(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
@@ -81,7 +126,7 @@ def publish_rows(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
 def publish_monthly_base(base: DataFrame, output_dir: str) -> DataFrame:
     """Write the dashboard feed as sorted CSV, and return it."""
     base = checkpointed(base)
-    write_csv(base.orderBy(*BASE_KEY), output_dir, "monthly_base")
+    _write_monthly_base(base, output_dir)
     return base
 
 
@@ -95,3 +140,21 @@ def publish_type_report(base: DataFrame, output_dir: str) -> DataFrame:
     """Write the sorted breakdown by type, and return it as published."""
     report = reports.breakdown(base).orderBy(*reports.BREAKDOWN_KEY)
     return write_parquet(report, output_dir, "type_report")
+
+
+def _as_books(loads: list[intake.Load]) -> list[DataFrame]:
+    """Postings and entries, each with its place in the delivery as its id."""
+    return [
+        load.rows.withColumn(row_id, F.struct(*load.row_keys))
+        for load, row_id in zip(loads, ROW_IDS)
+    ]
+
+
+def _write_monthly_base(base: DataFrame, output_dir: str) -> None:
+    write_csv(base.orderBy(*BASE_KEY), output_dir, "monthly_base")
+
+
+def _write_conclusions(answers: DataFrame, output_dir: str) -> None:
+    three_rows = answers.coalesce(1).sortWithinPartitions("question")
+    readable = three_rows.withColumn("failed_months", F.array_join("failed_months", " "))
+    write_csv(readable, output_dir, "conclusions")

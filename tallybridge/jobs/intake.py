@@ -1,13 +1,17 @@
 """Loading raw deliveries: parse, validate, report what is wrong, and type."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallybridge.operators import validation_log
 from tallybridge.operators.validation import (
     Rules,
+    complaint,
     register_rules,
     statement_rules,
     verdict,
@@ -18,7 +22,7 @@ from tallybridge.plans.concurrency import side_by_side
 from tallybridge.plans.storage import checkpointed, staged
 from tallybridge.schemas import STATEMENT_FIELDS
 from tallybridge.sinks.datasets import write_csv, write_parquet
-from tallybridge.sources.archives import archive_members, member_texts, unreadable_members
+from tallybridge.sources.archives import archive_members, member_texts
 from tallybridge.sources.currencies import ISO_CURRENCIES
 from tallybridge.sources.register import typed_register
 from tallybridge.sources.statements import (
@@ -31,6 +35,8 @@ ARCHIVE_RECORD = ("archive_id", "member_no", "record_no")
 EXPORT_RECORD = ("export_id", "row_index")
 FEED_RECORD = ("batch_id", "record_no")
 
+_DATASETS = {"statement": validation_log.STATEMENTS, "register": validation_log.REGISTER}
+
 log = logging.getLogger(__name__)
 
 
@@ -38,6 +44,102 @@ class InvalidDataError(ValueError):
     """A strict load met deliveries that are unreadable or break the format rules."""
 
 
+@dataclass(frozen=True)
+class Load:
+    """Records of the 'statement' or 'register' ``subject``, read and checked in a single pass.
+
+    They lie in shared storage, and the ``verdict`` was counted as they were written.
+    """
+
+    subject: str
+    row_keys: Sequence[str]
+    checked: DataFrame
+    verdict: Mapping[str, int]
+    unreadable: DataFrame | None = None
+    n_unreadable: int = 0
+
+    @property
+    def rows(self) -> DataFrame:
+        """The records without their failures."""
+        return self.checked.drop("failures")
+
+    def report(self, output_dir: str, *, strict: bool = False) -> None:
+        """Write ``<subject>_violations``, ``<subject>_verdict`` and any ``unreadable_members``.
+
+        Problems are logged. With ``strict`` they stop the job, once they have been written.
+        """
+        spark, subject = self.checked.sparkSession, self.subject
+        message = complaint(_DATASETS[subject].missing).alias("message")
+        figures = [F.lit(value).alias(name) for name, value in self.verdict.items()]
+        found = violations(self.checked, self.row_keys).select("*", message)
+        summary = spark.range(1, numPartitions=1).select(figures)
+        side_by_side(
+            spark,
+            lambda: write_csv(found, output_dir, f"{subject}_violations"),
+            lambda: write_csv(summary, output_dir, f"{subject}_verdict"),
+            lambda: self.report_unreadable(output_dir, strict=strict),
+        )
+        if self.verdict["is_valid"]:
+            log.info("all %d %s records are valid", self.verdict["n_records"], subject)
+        else:
+            share = "{n_bad_records} of {n_records}".format_map(self.verdict)
+            problem = f"{share} {subject} records are invalid"
+            _complain(f"{problem}; see {output_dir}/{subject}_violations", strict=strict)
+
+    def report_unreadable(self, output_dir: str, *, strict: bool = False) -> None:
+        """Write ``unreadable_members``, if the records came from archives."""
+        if self.unreadable is not None:
+            write_csv(self.unreadable, output_dir, "unreadable_members")
+        if self.n_unreadable:
+            problem = f"{self.n_unreadable} archives or members cannot be read"
+            _complain(f"{problem}; see {output_dir}/unreadable_members", strict=strict)
+
+    def write_log(self, output_dir: str) -> DataFrame:
+        """Write ``<subject>_log`` in line order, and return its lines."""
+        dataset = _DATASETS[self.subject]
+        lines = checkpointed(validation_log.log_lines(self.checked, self.row_keys, dataset))
+        write_csv(lines.orderBy("line_no"), output_dir, f"{self.subject}_log")
+        return lines
+
+
+def check_archives(archives: DataFrame, currencies: Collection[str] = ISO_CURRENCIES) -> Load:
+    """Unzip, parse, check and type all postings. What cannot be read travels along with them."""
+    members = member_texts(archive_members(archives))
+    text = statement_text_from_files(members, ["archive_id", "member_no", "lost"], keep_empty=True)
+    is_record = F.col("record_no").isNotNull()
+    typed = typed_statements(with_failures(text, statement_rules(currencies)))
+    stored, counts = _store(
+        typed.withColumn("failures", F.when(is_record, F.col("failures"))),
+        F.count("lost").alias("n_lost"),
+    )
+    unreadable = stored.where("lost IS NOT NULL").select("archive_id", "member_no", "lost.*")
+    n_lost, records = counts.pop("n_lost"), stored.where(is_record).drop("lost")
+    return Load("statement", ARCHIVE_RECORD, records, counts, unreadable, n_lost)
+
+
+def check_register(register_text: DataFrame, currencies: Collection[str] = ISO_CURRENCIES) -> Load:
+    """Check and type the records that ``sources.register`` read."""
+    typed = typed_register(with_failures(register_text, register_rules(currencies)))
+    return Load("register", EXPORT_RECORD, *_store(typed))
+
+
+def write_statements(postings: DataFrame, output_dir: str) -> None:
+    """Write the ten fields of all postings as ``statements``."""
+    write_csv(postings.select(*STATEMENT_FIELDS), output_dir, "statements")
+
+
+def with_reports[T](
+    loads: Sequence[Load], output_dir: str, work: Callable[[], T], *, strict: bool = False
+) -> T:
+    """Do some work while the loads are reported on; with ``strict``, only once they have passed."""
+    spark = loads[0].checked.sparkSession
+    reports = [partial(load.report, output_dir, strict=strict) for load in loads]
+    if not strict:
+        return side_by_side(spark, work, *reports)[0]
+    side_by_side(spark, *reports)
+    return work()
+
+
 def merge_archives(
     archives: DataFrame,
     output_dir: str,
@@ -51,17 +153,9 @@ def merge_archives(
     ``statement_verdict``. Violations remove no row. With ``strict``, any violation or unreadable
     member stops the job.
     """
-    members = archive_members(archives)
-    text = statement_text_from_files(member_texts(members), ["archive_id", "member_no"])
-    checked = with_failures(text, statement_rules(currencies))
-    loaded, _ = side_by_side(
-        archives.sparkSession,
-        lambda: staged(typed_statements(checked), "statements"),
-        lambda: _report_unreadable(members, output_dir, strict=strict),
-    )
-    _report_validation(loaded, ARCHIVE_RECORD, output_dir, "statement", strict=strict)
-    write_csv(loaded.select(*STATEMENT_FIELDS), output_dir, "statements")
-    return loaded.drop("failures")
+    load = check_archives(archives, currencies)
+    with_reports([load], output_dir, lambda: write_statements(load.rows, output_dir), strict=strict)
+    return load.rows
 
 
 def load_entries(
@@ -76,19 +170,19 @@ def load_entries(
     Writes ``register_violations`` and ``register_verdict``. Violations remove no row; with
     ``strict`` they stop the job.
     """
-    checked = with_failures(register_text, register_rules(currencies))
-    loaded = staged(typed_register(checked), "register")
-    _report_validation(loaded, EXPORT_RECORD, output_dir, "register", strict=strict)
-    return loaded.drop("failures")
+    load = check_register(register_text, currencies)
+    load.report(output_dir, strict=strict)
+    return load.rows
 
 
 def validate(
     text: DataFrame, rules: Rules, row_keys: Sequence[str], output_dir: str, subject: str
 ) -> DataFrame:
     """Check records without loading them; writes both reports and returns the violations."""
-    checked = checkpointed(with_failures(text, rules).select(*row_keys, "failures"))
-    _report_validation(checked, row_keys, output_dir, subject)
-    return violations(checked, row_keys)
+    failures = with_failures(text, rules).select(*row_keys, "failures")
+    load = Load(subject, row_keys, *_store(failures))
+    load.report(output_dir)
+    return violations(load.checked, row_keys)
 
 
 def quarantine_records(
@@ -124,39 +218,11 @@ def quarantine_records(
     )
 
 
-def _report_validation(
-    checked: DataFrame,
-    row_keys: Sequence[str],
-    output_dir: str,
-    subject: str,
-    *,
-    strict: bool = False,
-) -> None:
-    """Write ``<subject>_violations``, and write and log the one-row ``<subject>_verdict``."""
-
-    def write_verdict() -> Row:
-        summary = checkpointed(verdict(checked))
-        write_csv(summary, output_dir, f"{subject}_verdict")
-        return summary.first()
-
-    found, _ = side_by_side(
-        checked.sparkSession,
-        write_verdict,
-        lambda: write_csv(violations(checked, row_keys), output_dir, f"{subject}_violations"),
-    )
-    if found.is_valid:
-        log.info("all %d %s records are valid", found.n_records, subject)
-    else:
-        problem = f"{found.n_bad_records} of {found.n_records} {subject} records are invalid"
-        _complain(f"{problem}; see {output_dir}/{subject}_violations", strict=strict)
-
-
-def _report_unreadable(members: DataFrame, output_dir: str, *, strict: bool) -> None:
-    lost = checkpointed(unreadable_members(members))
-    write_csv(lost, output_dir, "unreadable_members")
-    if n_lost := lost.count():
-        problem = f"{n_lost} archives or members cannot be read"
-        _complain(f"{problem}; see {output_dir}/unreadable_members", strict=strict)
+def _store(checked: DataFrame, *also: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Write checked records to shared storage, and count their verdict on the way."""
+    counts = Observation()
+    stored = staged(checked.observe(counts, *verdict(), *also), "checked")
+    return stored, counts.get
 
 
 def _complain(message: str, *, strict: bool) -> None:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybridge.functions.accounts import is_debit
@@ -16,34 +16,47 @@ from tallybridge.functions.amounts import (
 )
 from tallybridge.functions.nulls import all_present, is_true
 from tallybridge.functions.times import day_of, year_month
-from tallybridge.operators.matching import (
-    MATCH_KEY,
-    keyed_credits,
-    keyed_entries,
-    per_match_key,
-    with_provider_labels,
-)
+from tallybridge.operators.matching import MATCH_KEY, keyed_credits, keyed_entries, per_match_key
 from tallybridge.operators.pricing import TARIFF_KEY, with_tariff
-from tallybridge.operators.sweeps import credits_with_fees, of_fee_source, with_sweep_fees
+from tallybridge.operators.reconciliation import counted_credits
+from tallybridge.operators.sweeps import of_fee_source, with_sweep_fees
 from tallybridge.plans.joins import lookup
 from tallybridge.schemas import CENTS, STATEMENT_FIELDS, TOTAL
 
 _BASIS_POINTS = 10_000
 
 
+def charged_rate() -> Column:
+    """The share of a reconciled row's amount that its bank charged."""
+    return observed_rate(F.col("commission_banks"), F.col("amount"))
+
+
+def is_agreed_rate() -> Column:
+    """Whether that share equals the tariff's in floating point. Never null."""
+    return is_true(charged_rate() == F.col("payout_price").cast("double"))
+
+
+def fee_gap() -> Column:
+    """The fee charged less the fee due; null without a fee, an entry or a tariff."""
+    return F.col("commission_banks") - F.col("amount") * F.col("payout_price")
+
+
+def is_within_tolerance(tolerance: Decimal = HALF_CENT) -> Column:
+    """Whether that gap is small enough. Never null."""
+    return is_true(F.abs(fee_gap()) <= F.lit(tolerance))
+
+
 def audit_rates(reconciliation: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Add the rate charged, the rate agreed, and whether they are equal in floating point.
 
     This strict test also flags fees that were merely rounded, and even 1.4 on 100 at 1.4%.
     ``audit_amounts`` raises no such false alarms.
     """
-    charged = observed_rate(F.col("commission_banks"), F.col("amount"))
-    agreed = F.col("payout_price").cast("double")
     return with_tariff(reconciliation, tariffs, "payout_price").select(
         *reconciliation.columns,
-        charged.alias("bank_fact_commission"),
-        agreed.alias("dict_commissions"),
-        is_true(charged == agreed).alias("is_correct_commission"),
+        charged_rate().alias("bank_fact_commission"),
+        F.col("payout_price").cast("double").alias("dict_commissions"),
+        is_agreed_rate().alias("is_correct_commission"),
     )
 
 
@@ -51,13 +64,11 @@ def audit_amounts(
     reconciliation: DataFrame, tariffs: DataFrame, tolerance: Decimal = HALF_CENT
 ) -> DataFrame:
     """Add the fee that was due, the gap to the fee charged, and whether it is within tolerance."""
-    expected = F.col("amount") * F.col("payout_price")
-    gap = F.col("commission_banks") - expected
     return with_tariff(reconciliation, tariffs, "payout_price").select(
         *reconciliation.columns,
-        expected.cast(TOTAL).alias("expected_fee"),
-        gap.cast(TOTAL).alias("fee_gap"),
-        is_true(F.abs(gap) <= F.lit(tolerance)).alias("is_correct_commission"),
+        (F.col("amount") * F.col("payout_price")).cast(TOTAL).alias("expected_fee"),
+        fee_gap().cast(TOTAL).alias("fee_gap"),
+        is_within_tolerance(tolerance).alias("is_correct_commission"),
     )
 
 
@@ -69,21 +80,10 @@ def rate_discrepancies(
     All audit rows of one credit have the same gap, so each credit is weighted by its number of
     matches instead of being repeated.
     """
-    booked = per_match_key(
-        keyed_entries(with_provider_labels(entries)), F.count("*").alias("n_matches")
-    )
-    credits = lookup(
-        keyed_credits(credits_with_fees(postings)),
-        booked,
-        MATCH_KEY,
-        row_id="posting_id",
-        distributed_like=keyed_credits(postings),
-    )
-    difference = observed_rate(F.col("fee"), F.col("amount")) - F.col("payout_price").cast("double")
-    gap, n_rows = F.col("gap"), F.coalesce("n_matches", F.lit(1))
+    gap, n_rows = F.col("gap"), F.col("n_rows")
     return (
-        with_tariff(credits, tariffs, "payout_price")
-        .withColumn("gap", F.when(F.col("n_matches").isNotNull(), F.abs(difference)))
+        with_tariff(counted_credits(postings, entries), tariffs, "payout_price")
+        .withColumn("gap", F.abs(charged_rate() - F.col("payout_price").cast("double")))
         .groupBy(*by)
         .agg(
             F.sum(n_rows).alias("n_rows"),

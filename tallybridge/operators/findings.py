@@ -4,48 +4,84 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.functions.accounts import is_own
-from tallybridge.functions.times import month_of
-from tallybridge.operators.controls import coverage
-from tallybridge.operators.fee_audit import rate_discrepancies
+from tallybridge.functions.nulls import all_present
+from tallybridge.functions.times import year_month
+from tallybridge.operators.fee_audit import fee_gap, is_agreed_rate, is_within_tolerance
+from tallybridge.operators.pricing import with_tariff
 
+# Each question's cases, and what is to be said of those that pass.
+QUESTIONS = {
+    "credits_booked": ("bank credits", "in the register"),
+    "fees_right": ("bank fees", "as agreed"),
+    "months_billed": ("active months per currency", "billed"),
+}
 
-def checklist(
-    postings: DataFrame, entries: DataFrame, tariffs: DataFrame, company: str
+_COUNTS = ("n_cases", "n_failed", "n_unchecked", "n_minor")
+
+
+def conclusions(
+    credits: DataFrame, entries: DataFrame, tariffs: DataFrame, company: str
 ) -> DataFrame:
-    """Per question, how many cases were checked, how many failed and whether all passed.
+    """Always one row per question, with its ``answer``: 'yes', 'no' or 'unknown'.
 
-    A question without any case to check gets no row.
+    ``credits`` are ``reconciliation.counted_credits``. A fee is right if it is within half a cent
+    of the tariff; ``n_minor`` counts those that are right but not at exactly the agreed rate. A fee
+    without an entry, a tariff or a value is unchecked, and neither passes nor fails.
     """
-    months = (
-        entries.where(F.col("datetime").isNotNull())
-        .groupBy(month_of("datetime"))
-        .agg(F.max(is_own(company)).alias("is_billed"))
+    is_unchecked, is_right = fee_gap().isNull(), is_within_tolerance()
+    per_credit = F.array(
+        _cases("credits_booked", F.lit(1), n_failed=~F.col("is_present_in_register")),
+        _cases(
+            "fees_right",
+            F.col("n_rows"),
+            n_failed=~is_right & ~is_unchecked,
+            n_unchecked=is_unchecked,
+            n_minor=is_right & ~is_agreed_rate(),
+        ),
     )
-    credits = _answer(
-        "Is every bank credit in the register?",
-        coverage(postings, entries, by=()),
-        F.col("n_credits"),
-        F.col("n_credits") - F.col("n_present"),
+    month = year_month("datetime").alias("month")
+    banked = with_tariff(credits, tariffs, "payout_price").select(month, F.inline(per_credit))
+    billed = (
+        entries.where(all_present(["datetime", "currency"]))
+        .groupBy(month, "currency")
+        .agg(_cases("months_billed", F.lit(1), n_failed=~F.max(is_own(company))).alias("cases"))
+        .select("month", "cases.*")
     )
-    fees = _answer(
-        "Is every bank fee at the agreed rate?",
-        rate_discrepancies(postings, entries, tariffs, by=()),
-        F.col("n_rows"),
-        F.col("n_flagged"),
-    )
-    billing = _answer(
-        "Were account fees paid in every month?",
-        months,
-        F.count("*"),
-        F.count_if(~F.col("is_billed")),
+    no_cases = F.inline(F.array(*[_cases(question, F.lit(0)) for question in QUESTIONS]))
+    asked = entries.sparkSession.range(1, numPartitions=1).select(F.lit(None), no_cases)
+
+    n_cases, n_failed, n_unchecked, _ = map(F.col, _COUNTS)
+    failed_months = F.sort_array(F.collect_set(F.when(n_failed > 0, F.col("month"))))
+    answer = F.when(n_failed > 0, "no").when((n_unchecked > 0) | (n_cases == 0), "unknown")
+    return (
+        banked.union(billed)
+        .union(asked)
+        .groupBy("question")
+        .agg(*[F.sum(name).alias(name) for name in _COUNTS], failed_months.alias("failed_months"))
+        .withColumn("answer", answer.otherwise("yes"))
+        .select("question", "answer", *_COUNTS, "failed_months", _sentence().alias("conclusion"))
     )
-    return credits.union(fees).union(billing).where(F.col("n_checked") > 0)
 
 
-def _answer(question: str, facts: DataFrame, n_checked: Column, n_failed: Column) -> DataFrame:
-    return facts.select(
-        F.lit(question).alias("question"),
-        n_checked.alias("n_checked"),
-        n_failed.alias("n_failed"),
-        (n_failed == 0).alias("is_passed"),
-    )
+def _cases(question: str, number: Column, **conditions: Column) -> Column:
+    """A number of like cases, counted under each of the conditions that holds."""
+    conditions["n_cases"] = F.lit(True)
+    counts = [
+        F.when(conditions.get(name, F.lit(False)), number).otherwise(0).cast("long").alias(name)
+        for name in _COUNTS
+    ]
+    return F.struct(F.lit(question).alias("question"), *counts)
+
+
+def _sentence() -> Column:
+    def finding(cases: str, passed: str) -> Column:
+        failed = F.format_string(f"%d of %d {cases} are not {passed}", "n_failed", "n_cases")
+        return (
+            F.when(F.col("n_cases") == 0, f"There are no {cases} to check")
+            .when(F.col("answer") == "yes", f"All {cases} are {passed}")
+            .otherwise(failed)
+        )
+
+    findings = [F.when(F.col("question") == name, finding(*QUESTIONS[name])) for name in QUESTIONS]
+    caveat = F.format_string("; %d could not be checked.", "n_unchecked")
+    return F.concat(F.coalesce(*findings), F.when(F.col("n_unchecked") > 0, caveat).otherwise("."))

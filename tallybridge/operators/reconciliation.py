@@ -4,23 +4,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.functions.accounts import is_income
-from tallybridge.functions.nulls import all_present
+from tallybridge.functions.nulls import all_present, is_true
 from tallybridge.functions.times import MICROS_PER_SECOND, micros, whole_seconds
 from tallybridge.operators.matching import (
     MATCH_KEY,
     PAYMENT,
     keyed_credits,
     keyed_entries,
+    per_match_key,
     stack_sides,
     unmatched_income,
     with_provider_labels,
 )
+from tallybridge.operators.pricing import TARIFF_KEY
 from tallybridge.operators.sweeps import credits_with_fees
-from tallybridge.plans.joins import join_many
+from tallybridge.plans.joins import join_many, lookup
 from tallybridge.plans.sequences import following, running_count, running_max, sequences
 
 ROW_IDS = ("posting_id", "entry_id")
 
+_CREDIT_FACTS = ("posting_id", "datetime", *TARIFF_KEY, "commission_banks", "amount")
+
 
 def reconcile(postings: DataFrame, entries: DataFrame, *, keep_credit: bool = False) -> DataFrame:
     """One row per credit and matching entry, and one with null entry columns per other credit.
@@ -65,6 +69,37 @@ def reconcile(postings: DataFrame, entries: DataFrame, *, keep_credit: bool = Fa
     )
 
 
+def counted_credits(postings: DataFrame, entries: DataFrame) -> DataFrame:
+    """``reconcile`` with one row per credit and the ``n_rows`` it stands for; lists no pairs."""
+    booked = per_match_key(
+        keyed_entries(with_provider_labels(entries)),
+        F.count("*").alias("n_rows"),
+        F.count("transaction_id").alias("n_identified"),
+    )
+    credits = lookup(
+        keyed_credits(credits_with_fees(postings)),
+        booked,
+        MATCH_KEY,
+        row_id="posting_id",
+        distributed_like=keyed_credits(postings),
+    )
+    as_reconciled = {
+        "commission_banks": F.col("fee"),
+        "amount": F.when(F.col("n_rows").isNotNull(), F.col("amount")),
+    }
+    return credits.withColumns(as_reconciled).select(
+        *_CREDIT_FACTS,
+        F.coalesce("n_rows", F.lit(1)).alias("n_rows"),
+        is_true(F.col("n_identified") > 0).alias("is_present_in_register"),
+    )
+
+
+def count_rows_per_credit(reconciliation: DataFrame) -> DataFrame:
+    """``counted_credits`` from a reconciliation that has been computed anyway."""
+    is_present = F.max("is_present_in_register").alias("is_present_in_register")
+    return reconciliation.groupBy(*_CREDIT_FACTS).agg(F.count("*").alias("n_rows"), is_present)
+
+
 def pair_one_to_one(postings: DataFrame, entries: DataFrame) -> DataFrame:
     """Use each credit and income entry once: within a match key, the k-th pairs with the k-th.
 

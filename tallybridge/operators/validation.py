@@ -68,19 +68,21 @@ def violations(checked: DataFrame, row_keys: Sequence[str]) -> DataFrame:
     return checked.select(*row_keys, F.inline_outer("failures")).dropna(subset=["field_name"])
 
 
-def verdict(checked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Whether the records are valid as a whole, or per group, and how much is wrong if not."""
-    n_failures = F.col("n_failures")
-    return (
-        checked.select(*by, F.size("failures").alias("n_failures"))
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("n_records"),
-            F.count_if(n_failures > 0).alias("n_bad_records"),
-            or_zero(F.sum(n_failures)).alias("n_violations"),
-        )
-        .withColumn("is_valid", F.col("n_violations") == 0)
-    )
+def complaint(missing: str) -> Column:
+    """One of the ``violations`` in words, with its value in full and null as ``missing``."""
+    value = F.coalesce("bad_value", F.lit(missing))
+    return F.concat(F.lit("Invalid "), "field_name", F.lit(" '"), value, F.lit("'"))
+
+
+def verdict() -> list[Column]:
+    """Aggregates over checked records: whether they are valid, and how much is wrong if not."""
+    n_failures = F.array_size("failures")
+    return [
+        F.count("failures").alias("n_records"),
+        F.count_if(n_failures > 0).alias("n_bad_records"),
+        or_zero(F.sum(n_failures)).alias("n_violations"),
+        (or_zero(F.sum(n_failures)) == 0).alias("is_valid"),
+    ]
 
 
 def failure_counts(text: DataFrame, rules: Rules, by: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybridge.jobs import intake
+from tallybridge.jobs import closing, intake
 from tallybridge.operators import deliveries, validation
 from tallybridge.queries.defaults import currencies_in, output_folder
 from tallybridge.sources import archives, statements
@@ -58,6 +58,14 @@ def validate_register(
     )
 
 
+def validation_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a delivery's readable log: a verdict on each book, then one message per violation."""
+    output_dir = output_folder(spark, output_dir)
+    merged, register = closing.load_deliveries(spark, data_dir, currencies_in(spark, data_dir))
+    merged.report_unreadable(output_dir)
+    return merged.write_log(output_dir).union(register.write_log(output_dir))
+
+
 def quarantine_statement_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybridge.jobs import closing
-from tallybridge.operators import ledger, reports
-from tallybridge.operators.findings import checklist
-from tallybridge.operators.reconciliation import ROW_IDS
+from tallybridge.operators import double_entry, ledger, reports
+from tallybridge.operators.findings import conclusions
+from tallybridge.operators.reconciliation import ROW_IDS, counted_credits
 from tallybridge.operators.versions import without_copies
 from tallybridge.plans.storage import staged
 from tallybridge.queries.defaults import COMPANY, currencies_in, output_folder
+from tallybridge.sinks.datasets import write_parquet
 from tallybridge.sources.tables import read_books, read_table
 
 
@@ -83,8 +84,30 @@ def turnover_without_copies(
 
 
 def closing_checklist(spark: SparkSession, data_dir: str, company: str = COMPANY) -> DataFrame:
-    """Answer the three audit questions for the books as a whole, one row each."""
-    return checklist(*read_books(spark, data_dir), read_table(spark, data_dir, "tariffs"), company)
+    """Answer the three audit questions for the loaded books as a whole, one row each."""
+    postings, entries = read_books(spark, data_dir)
+    tariffs = read_table(spark, data_dir, "tariffs")
+    return conclusions(counted_credits(postings, entries), entries, tariffs, company)
+
+
+def closing_conclusions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, company: str = COMPANY
+) -> DataFrame:
+    """Tell from raw deliveries whether all credits are booked, fees right and months billed."""
+    tariffs = read_table(spark, data_dir, "tariffs")
+    return closing.draw_conclusions(
+        spark, data_dir, output_folder(spark, output_dir), tariffs, company
+    )
+
+
+def monthly_trial_balance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, company: str = COMPANY
+) -> DataFrame:
+    """Post both books to one double-entry journal, and draw its monthly trial balance."""
+    output_dir = output_folder(spark, output_dir)
+    lines = double_entry.journal(*read_books(spark, data_dir), company)
+    balance = double_entry.trial_balance(write_parquet(lines, output_dir, "journal"))
+    return write_parquet(balance.orderBy(*double_entry.BALANCE_KEY), output_dir, "trial_balance")
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str, company: str = COMPANY) -> DataFrame:

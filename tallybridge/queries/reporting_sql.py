@@ -1,7 +1,7 @@
 """The reporting queries in plain SQL."""
 
-from tallybridge.queries.fees_sql import FEE_DISCREPANCY_SUMMARY
-from tallybridge.queries.reconciliation_sql import REGISTER_COVERAGE
+from tallybridge.queries.fees_sql import AUDIT_COMMISSIONS
+from tallybridge.queries.reconciliation_sql import RECONCILE_REGISTER
 from tallybridge.queries.shared_sql import (
     BOOKS,
     IS_INCOME,
@@ -106,20 +106,70 @@ JOIN (
 """
 
 CLOSING_CHECKLIST = f"""
-SELECT question, n_checked::BIGINT AS n_checked, n_failed::BIGINT AS n_failed,
-    n_failed = 0 AS is_passed
-FROM (
-    SELECT 'Is every bank credit in the register?', sum(n_credits), sum(n_credits - n_present)
-    FROM ({REGISTER_COVERAGE})
+WITH cases(question, month, failed, unchecked, minor) AS (
+    SELECT 'credits_booked', any_value({MONTH}), NOT bool_or(is_present_in_register), false, false
+    FROM ({RECONCILE_REGISTER}) GROUP BY posting_id
     UNION ALL
-    SELECT 'Is every bank fee at the agreed rate?', sum(n_rows), sum(n_flagged)
-    FROM ({FEE_DISCREPANCY_SUMMARY})
+    SELECT 'fees_right', {MONTH}, abs(gap) > 0.005, gap IS NULL,
+        abs(gap) <= 0.005 AND NOT is_correct_commission
+    FROM (
+        SELECT a.*, commission_banks - amount * payout_price AS gap FROM ({AUDIT_COMMISSIONS}) a
+        LEFT JOIN tariffs t ON t.bank = a.provider_name AND t.currency = a.currency
+    )
     UNION ALL
-    SELECT 'Were account fees paid in every month?', count(DISTINCT {MONTH}),
-        count(DISTINCT {MONTH}) - count(DISTINCT {MONTH}) FILTER ({IS_OWN})
-    FROM register_entries
-) answers(question, n_checked, n_failed)
-WHERE n_checked > 0
+    SELECT 'months_billed', {MONTH}, NOT bool_or({IS_OWN}), false, false FROM register_entries
+    WHERE datetime IS NOT NULL AND currency IS NOT NULL GROUP BY {MONTH}, currency
+),
+questions(question, what, passed) AS (
+    VALUES ('credits_booked', 'bank credits', 'in the register'),
+        ('fees_right', 'bank fees', 'as agreed'),
+        ('months_billed', 'active months per currency', 'billed')
+),
+counts AS (
+    SELECT question, what, passed, count(cases.question) AS n_cases,
+        count(*) FILTER (failed) AS n_failed, count(*) FILTER (unchecked) AS n_unchecked,
+        count(*) FILTER (minor) AS n_minor,
+        list_sort(list_distinct(list(if(failed, month, NULL)))) AS failed_months
+    FROM questions LEFT JOIN cases USING (question) GROUP BY ALL
+)
+SELECT question,
+    if(n_failed > 0, 'no', if(n_unchecked > 0 OR n_cases = 0, 'unknown', 'yes')) AS answer,
+    n_cases, n_failed, n_unchecked, n_minor, failed_months,
+    CASE WHEN n_cases = 0 THEN printf('There are no %s to check', what)
+        WHEN answer = 'yes' THEN printf('All %s are %s', what, passed)
+        ELSE printf('%d of %d %s are not %s', n_failed, n_cases, what, passed)
+    END || if(n_unchecked > 0, printf('; %d could not be checked.', n_unchecked), '.') AS conclusion
+FROM counts
+"""
+
+MONTHLY_TRIAL_BALANCE = f"""
+WITH movements(datetime, currency, debited, credited, value) AS (
+    SELECT datetime, currency, 'bank', 'suspense', credit FROM bank_postings
+    UNION ALL SELECT datetime, currency, 'pool', 'bank', debit FROM bank_postings
+    UNION ALL SELECT datetime, currency, 'bank_fees', 'bank', commission FROM bank_postings
+    UNION ALL SELECT datetime, currency, 'suspense', 'clients', amount
+        FROM register_entries WHERE {IS_INCOME}
+    UNION ALL SELECT datetime, currency, 'clients', if({IS_OWN}, 'account_fees', 'pool'), amount
+        FROM register_entries WHERE {IS_OUTCOME}
+    UNION ALL SELECT datetime, currency, 'clients', 'commissions', commission
+        FROM register_entries WHERE {IS_OUTCOME}
+),
+lines AS (
+    SELECT date_trunc('month', datetime) AS moved, currency,
+        unnest([debited, credited]) AS ledger_account, unnest([value, -value]) AS signed
+    FROM movements WHERE value <> 0 AND datetime IS NOT NULL AND currency IS NOT NULL
+),
+months AS (
+    SELECT currency, ledger_account,
+        unnest(generate_series(min(moved), (SELECT max(moved) FROM lines), INTERVAL 1 MONTH)) AS m
+    FROM lines GROUP BY currency, ledger_account
+)
+SELECT currency, ledger_account, strftime(m, '%Y-%m') AS year_month,
+    {total("signed", "moved < m")} AS opening_balance,
+    {total("signed", "moved = m AND signed > 0")} AS debits,
+    {total("-signed", "moved = m AND signed < 0")} AS credits,
+    {total("signed", "moved <= m")} AS closing_balance
+FROM months JOIN lines USING (currency, ledger_account) GROUP BY 1, 2, 3
 """
 
 DASHBOARD_CUBE = f"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, IntegerType
 
+from tallybridge.plans.hot_keys import parallelism
 from tallybridge.plans.shipping import ship_with_tasks
 from tallybridge.schemas import TEXT, schema_of
 
@@ -71,17 +72,17 @@ def member_inventory(members: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_members(members: DataFrame) -> DataFrame:
-    """The archives and members whose postings are lost until the bank sends them again."""
-    lost = members.where(F.col("status").isin("unreadable", "not_utf8"))
-    return lost.select("archive_id", "member_no", "member_name", "status")
-
-
 def member_texts(members: DataFrame) -> DataFrame:
-    """The members that are text, as ``archive_id``, ``member_no`` and ``csv_text``."""
-    return members.where(F.col("status") == "text").select(
-        "archive_id", "member_no", F.col("content").cast("string").alias("csv_text")
-    )
+    """All members, spread over the cluster, as archive_id, member_no, csv_text and ``lost``.
+
+    A member that is no text gets the empty one. If that means postings are lost until the bank
+    sends them again, ``lost`` holds its name and status.
+    """
+    status = F.col("status")
+    text = F.when(status == "text", F.col("content").cast("string")).otherwise("")
+    lost = F.when(status.isin("unreadable", "not_utf8"), F.struct("member_name", status))
+    texts = members.select("archive_id", "member_no", text.alias("csv_text"), lost.alias("lost"))
+    return texts.repartition(parallelism(members.sparkSession), "archive_id", "member_no")
 
 
 def _unzip_batches(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator:

@@ -55,17 +55,23 @@ def record_blocks(
     )
 
 
-def block_records(blocks: DataFrame) -> DataFrame:
-    """One row per record, with its ``record_no`` in the file (from 1) and its ``cells``."""
+def block_records(blocks: DataFrame, *, keep_empty: bool = False) -> DataFrame:
+    """One row per record, with its ``record_no`` in the file (from 1) and its ``cells``.
+
+    With ``keep_empty``, a file without records gives one row in which both are null.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
     return (
-        blocks.select("*", F.posexplode("records").alias("place", "record"))
+        blocks.select("*", explode("records").alias("place", "record"))
         .withColumn("record_no", F.col("offset") + F.col("place") + 1)
         .withColumn("cells", split_fields(F.col("record"), F.col("delimiter")))
         .drop("delimiter", "offset", "records", "place", "record")
     )
 
 
-def named_cells(blocks: DataFrame, names: Iterable[str], *, last_wins: bool) -> DataFrame:
+def named_cells(
+    blocks: DataFrame, names: Iterable[str], *, last_wins: bool, keep_empty: bool = False
+) -> DataFrame:
     """Like ``block_records``, with ``cells`` as a struct of the named fields; null where lacking.
 
     Names are looked up in the header once per block. ``last_wins`` picks among repeated names.
@@ -79,6 +85,7 @@ def named_cells(blocks: DataFrame, names: Iterable[str], *, last_wins: bool) ->
         return F.when(from_end > 0, F.size(header) - from_end)
 
     slots = {name: slot(name).cast("int").alias(name) for name in names}
-    records = block_records(blocks.withColumn("slots", F.struct(*slots.values())))
+    slotted = blocks.withColumn("slots", F.struct(*slots.values()))
+    records = block_records(slotted, keep_empty=keep_empty)
     cells = [F.get("cells", F.col("slots")[name]).alias(name) for name in slots]
     return records.withColumn("cells", F.struct(*cells)).drop("slots")

@@ -68,12 +68,16 @@ def statement_text_from_files(
     keys: Sequence[str],
     delimiter: str | None = None,
     preamble: int = PREAMBLE_RECORDS,
+    *,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """``keys``, ``record_no`` and the ten statement fields, as text, from files in ``csv_text``.
 
     The delimiter is guessed per file unless one is given, which may be any punctuation or a tab.
+    With ``keep_empty``, a file without records gives one row, which is null but for its keys.
     """
-    records = named_cells(_blocks(files, keys, delimiter, preamble), _KNOWN_NAMES, last_wins=True)
+    blocks = _blocks(files, keys, delimiter, preamble)
+    records = named_cells(blocks, _KNOWN_NAMES, last_wins=True, keep_empty=keep_empty)
     return records.select(*keys, "record_no", *_standard_fields())
 
 

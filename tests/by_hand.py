@@ -46,6 +46,12 @@ def records(text, delimiter):
     return list(csv.reader(io.StringIO(text, newline=""), delimiter=delimiter))
 
 
+def written_rows(folder):
+    """The records of a CSV dataset, in the order in which they are stored."""
+    parts = sorted(folder.glob("*.csv"))
+    return [row for part in parts for row in records(part.read_bytes().decode(), ",")[1:]]
+
+
 def statement_delimiter(text):
     return "," if text.count(",") > text.count(";") else ";"
 

@@ -3,6 +3,7 @@
 from decimal import Decimal
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -218,6 +219,16 @@ def test_loose_files_close_alike_in_any_layout(spark, tariffs, tmp_path, delimit
     assert_same_rows(report, TURNOVER)
 
 
+def test_closing_ends_with_its_conclusions(spark, tariffs, tmp_path):
+    input_dir = deliver(tmp_path / "in", ",", flagged=False)
+    close_books(spark, input_dir, str(tmp_path / "out"), tariffs, COMPANY)
+    assert [",".join(row) for row in by_hand.written_rows(tmp_path / "out" / "conclusions")] == [
+        "credits_booked,no,4,1,0,0,2023-02,1 of 4 bank credits are not in the register.",
+        "fees_right,no,4,1,1,1,2023-01,1 of 4 bank fees are not as agreed; 1 could not be checked.",
+        "months_billed,no,2,1,0,0,2023-01,1 of 2 active months per currency are not billed.",
+    ]
+
+
 def test_a_split_register_closes_alike(spark, tariffs, tmp_path):
     folders = deliver(tmp_path / "in", ",", flagged=False), str(tmp_path / "out")
     report = close_books(spark, *folders, tariffs, COMPANY, strict=True, large_register=True)
@@ -259,6 +270,11 @@ def test_a_second_run_leaves_all_datasets_as_they_should_be(spark, data_dir, any
         schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
         assert_same_rows(read_csv(spark, output_dir, name, schema), expected)
 
+    alone = reporting.closing_conclusions(spark, data_dir, str(tmp_path / "alone"))
+    assert_same_rows(alone, plain_sql(loaded, reporting_sql.CLOSING_CHECKLIST))
+    written = [by_hand.written_rows(tmp_path / run / "conclusions") for run in ("out", "alone")]
+    assert written[0] == written[1]
+
 
 @pytest.mark.parametrize(
     ("query", "name", "n_columns"),
@@ -281,8 +297,21 @@ def test_published_csv_replaces_earlier_output_only(
 
 def test_the_dashboard_feed_is_sorted(spark, tangled_dir, tmp_path):
     reporting.monthly_provider_base(spark, tangled_dir, str(tmp_path))
-    parts = sorted((tmp_path / "monthly_base").glob("*.csv"))
-    keys = [row[:3] for part in parts for row in by_hand.records(part.read_text(), ",")[1:]]
+    keys = [row[:3] for row in by_hand.written_rows(tmp_path / "monthly_base")]
+    assert keys == sorted(keys) != []
+
+
+@pytest.mark.parametrize(
+    ("query", "name", "key"),
+    [
+        (reporting.monthly_turnover_report, "turnover_report", reports.TURNOVER_KEY),
+        (reporting.monthly_type_report, "type_report", reports.BREAKDOWN_KEY),
+    ],
+)
+def test_reports_are_stored_in_order(spark, sample_dir, tmp_path, query, name, key):
+    query(spark, sample_dir, str(tmp_path))
+    parts = [pq.read_table(part) for part in sorted((tmp_path / name).glob("*.parquet"))]
+    keys = [[row[column] for column in key] for part in parts for row in part.to_pylist()]
     assert keys == sorted(keys) != []
 
 

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tallybridge.jobs.intake import InvalidDataError, load_entries, merge_archives
 from tallybridge.operators import validation
+from tallybridge.operators.validation_log import FIELD_ORDER
 from tallybridge.queries import intake, streams
 from tallybridge.schemas import REGISTER_FIELDS, STATEMENT_FIELDS, schema_of
 from tallybridge.sinks.datasets import read_csv, write_csv
 from tallybridge.sources import archives, register, statements
+from tallybridge.sources.deliveries import read_archives, read_register_exports
 from tallybridge.sources.tables import read_table
 from tests import by_hand
 from tests.support import assert_same_rows, frame, posting, setting, stored_rows, tuples, zipped
@@ -194,13 +196,113 @@ def test_a_strict_load_passes_valid_data_and_stops_at_invalid_data(spark, tmp_pa
         load(VALID_ENTRY.replace("outcome", "refund"))
 
 
-def test_a_splittable_register_scan_reads_the_same_fields(spark, tmp_path):
-    awkward_entry = 'ab, x ,,1,"A, ""B""",income,EUR,1e3,0,"two\nlines"'
-    text = f"{REGISTER_HEADER}\n{VALID_ENTRY}\n\n{awkward_entry}\n"
-    (tmp_path / "register.csv").write_text(text)
-    scanned = register.scan_register_csv(spark, str(tmp_path), multi_line=True)
-    expected = [(i, *cells.values()) for i, cells in enumerate(by_hand.register_cells(text))]
-    assert_same_rows(scanned.drop("export_id"), expected)
+def test_split_exports_give_the_rows_of_whole_ones(spark, tangled_dir, tmp_path, any_slicing):
+    awkward_entry = 'ab, x ,5" disk,1,"A, ""B""",income,EUR,1e3,0,"two\n\n"",\n"'
+    texts = [export["csv_text"] for export in stored_rows(tangled_dir, "register_files")]
+    texts += [f"\ufeff{REGISTER_HEADER}\n{VALID_ENTRY}\n\n" + f"{awkward_entry}\r\n" * 2_100]
+    texts += [f'{REGISTER_HEADER}\n"never closed\n{VALID_ENTRY}', f"\n{REGISTER_HEADER}\n"]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.{'csv' if number % 2 else 'CSV'}").write_bytes(text.encode())
+    whole = register.register_text_from_files(read_register_exports(spark, str(tmp_path)))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "9000"):
+        scanned = register.scan_register_csv(spark, str(tmp_path))
+    assert whole.count() == sum(len(list(by_hand.register_cells(text))) for text in texts)
+    assert_same_rows(scanned, whole)
+
+
+def test_every_loose_archive_is_read_or_reported(spark, tmp_path):
+    statement = zipped([("s.csv", "1\n2\n3\n4\n5\ncredit,debit\n7,0\n")])
+    files = dict.fromkeys(["a.zip", "B.ZIP", "_c.zip", ".old/d.zip"], statement)
+    files["empty.zip"] = b""
+    (tmp_path / "in" / ".old").mkdir(parents=True)
+    for name, content in files.items():
+        (tmp_path / "in" / name).write_bytes(content)
+
+    def names(rows):
+        return sorted(row.archive_id.rpartition("/in/")[2] for row in rows.collect())
+
+    merged = merge_archives(read_archives(spark, str(tmp_path / "in")), str(tmp_path))
+    assert names(merged) == ["B.ZIP", "a.zip"]
+    reported = spark.read.csv(str(tmp_path / "unreadable_members"), header=True)
+    assert names(reported) == [".old/d.zip", "_c.zip", "empty.zip"]
+
+
+def test_a_hidden_register_export_is_an_error(spark, tmp_path):
+    (tmp_path / "_march.csv").write_text(f"{REGISTER_HEADER}\n{VALID_ENTRY}\n")
+    with pytest.raises(ValueError, match="_march.csv"):
+        read_register_exports(spark, str(tmp_path))
+
+
+def test_each_archive_is_read_once(spark, tangled_dir, tmp_path):
+    stored = read_table(spark, tangled_dir, "statement_archives")
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    merge_archives(stored.mapInArrow(counted, stored.schema), str(tmp_path)).collect()
+    assert reads.value == stored.count()
+
+
+def test_the_log_numbers_every_violation_and_is_written_in_order(
+    spark, data_dir, tmp_path, any_slicing
+):
+    currencies = {row["code"] for row in stored_rows(data_dir, "currency_codes")}
+    merged = [
+        (archive["archive_id"], cells, by_hand.statement_checks(cells, currencies))
+        for archive in stored_rows(data_dir, "statement_archives")
+        for _, _, content in by_hand.members(archive["zip_bytes"])
+        for cells in by_hand.statement_cells(by_hand.utf8(content) or "")
+    ]
+    exported = [
+        (export["export_id"], cells, by_hand.register_checks(cells, currencies))
+        for export in stored_rows(data_dir, "register_files")
+        for cells in by_hand.register_cells(export["csv_text"])
+    ]
+    log = intake.validation_log(spark, data_dir, str(tmp_path))
+
+    for name, folder, title, missing, records in (
+        ("statements", "statement_log", "Merging and Validating Banks' Records", "None", merged),
+        ("register", "register_log", "Register Validation", "nan", exported),
+    ):
+        lines = [(None, None, None, f"{title}: Validation errors found:")]
+        for row_no, (source, cells, checks) in enumerate(sorted(records, key=lambda r: r[0])):
+            for field in (field for field in FIELD_ORDER if not checks.get(field, True)):
+                value = missing if cells[field] is None else cells[field]
+                message = f"{title} Row {row_no}: Invalid {field} '{value}'"
+                lines.append((source, row_no, field, message))
+        expected = [(name, line_no, *line) for line_no, line in enumerate(lines)]
+        assert_same_rows(log.where(F.col("dataset") == name), expected)
+        written = by_hand.written_rows(tmp_path / folder)
+        assert [row[-1] for row in written] == [line[-1] for line in lines]
+    assert (tmp_path / "unreadable_members").exists()
+
+
+def test_the_log_of_a_valid_delivery_says_so(spark, empty_dir):
+    assert tuples(intake.validation_log(spark, empty_dir).select("line_no", "message")) == [
+        (0, "Merging and Validating Banks' Records: All data has been uploaded and is valid."),
+        (0, "Register Validation: All data has been uploaded and is valid."),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("query", "name", "missing"),
+    [
+        (intake.validate_statements, "statement_violations", "None"),
+        (intake.validate_register, "register_violations", "nan"),
+    ],
+)
+def test_violations_are_written_with_a_message(spark, tangled_dir, tmp_path, query, name, missing):
+    found = query(spark, tangled_dir, str(tmp_path))
+    expected = [
+        (*keys, field, value, f"Invalid {field} '{missing if value is None else value}'")
+        for *keys, field, value in found.collect()
+    ]
+    schema = found.withColumn("message", F.lit("")).schema
+    assert_same_rows(read_csv(spark, str(tmp_path), name, schema), expected)
+    assert expected
 
 
 def test_rows_of_a_split_register_file_keep_their_order(spark, tmp_path, tiny_slices):

@@ -26,6 +26,7 @@ STATEMENTS = {
     "turnover_trend": reporting_sql.TURNOVER_TREND,
     "turnover_without_copies": reporting_sql.TURNOVER_WITHOUT_COPIES,
     "closing_checklist": reporting_sql.CLOSING_CHECKLIST,
+    "monthly_trial_balance": reporting_sql.MONTHLY_TRIAL_BALANCE,
     "dashboard_cube": reporting_sql.DASHBOARD_CUBE,
     "late_entry_restatements": reporting_sql.LATE_ENTRY_RESTATEMENTS,
     "validate_statements": intake_sql.VALIDATE_STATEMENTS,
@@ -69,6 +70,7 @@ STATEMENTS = {
     "fifo_payout_funding": accounts_sql.FIFO_PAYOUT_FUNDING,
     "client_profitability": accounts_sql.CLIENT_PROFITABILITY,
     "top_clients": accounts_sql.TOP_CLIENTS,
+    "suspected_double_payouts": accounts_sql.SUSPECTED_DOUBLE_PAYOUTS,
     "duplicate_postings": history_sql.DUPLICATE_POSTINGS,
     "register_version_history": history_sql.REGISTER_VERSION_HISTORY,
     "upsert_bank_postings": history_sql.UPSERT_BANK_POSTINGS,
@@ -82,6 +84,9 @@ STATEMENTS = {
     "unusual_deposits": screening_sql.UNUSUAL_DEPOSITS,
 }
 
+# Queries that state their verdicts even without data, and how many.
+VERDICTS = {"closing_checklist": 3, "closing_conclusions": 3, "validation_log": 2}
+
 
 def check(spark, data_dir, name):
     actual, expected = QUERIES[name](spark, data_dir), plain_sql(data_dir, STATEMENTS[name])
@@ -101,5 +106,5 @@ def test_splitting_hot_keys_changes_no_row(spark, tangled_dir, tiny_slices, name
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows_but_verdicts(spark, empty_dir, name):
+    assert len(QUERIES[name](spark, empty_dir).collect()) == VERDICTS.get(name, 0)
