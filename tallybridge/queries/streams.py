@@ -1,22 +1,19 @@
 """The streaming jobs, run over stored tables until they have caught up.
 
-Each query returns the table that its job maintains. Jobs whose work depends on the order of
-arrival get the earlier loads first, and resume from their checkpoint for the latest load.
+A job takes its tables' files in the order in which they were loaded. Run again on the same output
+folder, it resumes with the files that have come since. Each query returns the table of its job.
 """
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybridge.operators.fee_audit import fee_alerts
 from tallybridge.operators.reports import daily_turnover
-from tallybridge.queries.defaults import COMPANY, LATEST_LOAD, currencies_in, output_folder
+from tallybridge.queries.defaults import COMPANY, currencies_in, output_folder
 from tallybridge.schemas import ID, STATEMENT_FIELDS, schema_of
 from tallybridge.sinks.datasets import read_parquet
-from tallybridge.sources.tables import read_books, read_table
+from tallybridge.sources.tables import read_table
 from tallybridge.streaming import matches, postings, sweep_fees, totals
-from tallybridge.streaming.running import replay, stream_table
+from tallybridge.streaming.running import stream_table
 
 
 def stream_statement_ingest(
@@ -63,43 +60,31 @@ def stream_register_validation(
 
 
 def stream_daily_turnover(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    company: str = COMPANY,
-    cuts: Sequence[str] = (LATEST_LOAD,),
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, company: str = COMPANY
 ) -> DataFrame:
     """Keep daily deposits, payouts and commissions up to date as entries stream in."""
     output_dir = output_folder(spark, output_dir)
-    entries = read_table(spark, data_dir, "register_entries")
-    job = partial(totals.start_daily_turnover, company=company, output_dir=output_dir)
-    replay([entries], job, f"{output_dir}/landing/daily_turnover", cuts)
+    entries = stream_table(spark, data_dir, "register_entries")
+    totals.start_daily_turnover(entries, company, output_dir).awaitTermination()
     schema = daily_turnover(entries, company).schema
     return read_parquet(spark, output_dir, "daily_turnover", schema)
 
 
 def stream_fee_transfer(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    cuts: Sequence[str] = (LATEST_LOAD,),
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Attach sweep fees to credits as postings stream in, correcting them for late arrivals."""
     output_dir = output_folder(spark, output_dir)
-    history = [read_table(spark, data_dir, "bank_postings")]
-    job = partial(sweep_fees.start_fee_transfer, output_dir=output_dir)
-    replay(history, job, f"{output_dir}/landing/credit_fees", cuts)
-    return sweep_fees.credit_fees(spark, output_dir).read().drop("month")
+    arriving = stream_table(spark, data_dir, "bank_postings")
+    sweep_fees.start_fee_transfer(arriving, output_dir).awaitTermination()
+    return sweep_fees.credit_fees(spark, output_dir).read()
 
 
 def stream_reconciliation(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    cuts: Sequence[str] = (LATEST_LOAD,),
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Reconcile continuously while statements and entries arrive in either order."""
     output_dir = output_folder(spark, output_dir)
-    job = partial(matches.start_reconciliation, output_dir=output_dir)
-    replay(read_books(spark, data_dir), job, f"{output_dir}/landing/matches", cuts)
+    books = [stream_table(spark, data_dir, name) for name in ("bank_postings", "register_entries")]
+    matches.start_reconciliation(*books, output_dir).awaitTermination()
     return matches.current_reconciliation(spark, output_dir)

@@ -1,18 +1,24 @@
 """Rows that a streaming job has seen, kept as a table rather than as keyed state.
 
 Keyed state puts all rows of a key into one task. A table can be joined and windowed with hot keys
-spread out, and a batch reads only the months that it touches.
+spread out, and a batch reads only the months and the buckets of keys that it touches.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallybridge.functions.times import year_month
+from tallybridge.plans.storage import read_marker, write_marker
 from tallybridge.schemas import ID
+from tallybridge.sinks.datasets import no_rows
+
+FAN_IN = 16
+
+_N_BUCKETS = 4_096
 
 
 def booking_month() -> Column:
@@ -20,19 +26,83 @@ def booking_month() -> Column:
     return F.coalesce(year_month("datetime"), F.lit("undated")).alias("month")
 
 
+def key_bucket(keys: Sequence[str]) -> Column:
+    """What a journal's files are sorted by, so that a scan for a few keys skips most pages."""
+    return F.pmod(F.hash(*keys), F.lit(_N_BUCKETS)).alias("bucket")
+
+
+def touched_by(rows: DataFrame) -> tuple[Column, Column]:
+    """Filters for the months and for the buckets of some rows, which a scan can push down."""
+    months, buckets = rows.agg(F.collect_set("month"), F.collect_set("bucket")).first()
+    return F.col("month").isin(months), F.expr(f"bucket IN ({', '.join(map(str, [-1, *buckets]))})")
+
+
 @dataclass(frozen=True)
 class Journal:
-    """A Parquet table with one folder per micro-batch. A repeated batch replaces its own folder."""
+    """A Parquet table to which each micro-batch adds a folder. A repeated batch replaces its own.
+
+    Every 16th batch merges the 15 folders before it into its own, every 256th the 15 merged ones
+    too, and so on. A million batches thus lie in under 80 folders, and each row is rewritten four
+    times. The first batch, usually the whole history, is never rewritten.
 
+    With a ``key``, a row replaces those of earlier batches that have the same key.
+    """
+
+    spark: SparkSession
     path: str
+    schema: StructType
+    key: str | None = None
+
+    def record(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """Store a batch's rows, and return them as stored."""
+        own, *kept = _folders(batch_no)
+        rows = rows.select(*self.schema.names, F.lit(batch_no).cast(ID).alias("batch"))
+        if merged := [folder for folder in _folders(batch_no - 1) if folder not in kept]:
+            rows = self._latest(rows.unionByName(self._scan(merged)))
+        by = [name for name in ("month",) if name in rows.columns]
+        if by:
+            rows = rows.hint("rebalance", *by).sortWithinPartitions(*by, "bucket")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*by).parquet(f"{self.path}/{own}")
+        write_marker(self.spark, self._marker, str(batch_no))
+        return self._scan([own]).where(F.col("batch") == batch_no).drop("batch")
+
+    def before(self, batch_no: int) -> DataFrame:
+        """The table as the batches before this one left it."""
+        folders = _folders(batch_no - 1)
+        rows = self._scan(folders)
+        return (self._latest(rows) if len(folders) > 1 else rows).drop("batch")
+
+    def read(self) -> DataFrame:
+        """The table as the last stored batch left it."""
+        last = read_marker(self.spark, self._marker)
+        return self.before(0 if last is None else int(last) + 1)
+
+    @property
+    def _marker(self) -> str:
+        return f"{self.path}/_last_batch"
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType([*self.schema, StructField("batch", ID)])
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{name}" for name in folders]).select(schema.names)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        if self.key is None:
+            return rows
+        latest = F.max_by(F.struct(*rows.columns), "batch").alias("latest")
+        return rows.groupBy(self.key).agg(latest).select("latest.*")
 
-    def record(self, rows: DataFrame, batch_no: int, by: Sequence[str] = ()) -> DataFrame:
-        """Store a batch's rows, partitioned ``by`` some columns, and return the whole journal.
 
-        ``is_new`` marks the rows of this batch.
-        """
-        clustered = rows.hint("rebalance", *by) if by else rows
-        clustered.write.mode("overwrite").partitionBy(*by).parquet(f"{self.path}/batch={batch_no}")
-        schema = StructType([*rows.schema, StructField("batch", ID)])
-        journal = rows.sparkSession.read.schema(schema).parquet(self.path)
-        return journal.select(*rows.columns, (F.col("batch") == batch_no).alias("is_new"))
+def _folders(batch_no: int) -> list[str]:
+    """The folders that hold the batches up to this one, its own first: a digit's worth per tier."""
+    if batch_no < 0:
+        return []
+    folders, tier = [], 0
+    while batch_no:
+        batch_no, digit = divmod(batch_no, FAN_IN)
+        folders += [f"part=tier{tier}-{number}" for number in range(digit, 0, -1)]
+        tier += 1
+    return [*folders, "part=first"]

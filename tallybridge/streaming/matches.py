@@ -17,9 +17,7 @@ from tallybridge.operators.matching import (
 )
 from tallybridge.plans.joins import join_many, narrowed_to
 from tallybridge.schemas import ID, MONEY, TIME, schema_of
-from tallybridge.sinks.datasets import read_parquet
-from tallybridge.sinks.standing import distinct_periods
-from tallybridge.streaming.journal import Journal, booking_month
+from tallybridge.streaming.journal import Journal, booking_month, key_bucket, touched_by
 from tallybridge.streaming.running import UNTIL_CAUGHT_UP, Trigger, start
 
 _MATCH = schema_of(
@@ -39,7 +37,7 @@ def start_reconciliation(
         keyed_entries(with_provider_labels(entries))
         .where(all_present(MATCH_KEY))
         .withColumn("has_id", F.col("transaction_id").isNotNull()),
-        keep=["loaded_at", "has_id", booking_month()],
+        keep=["loaded_at", "has_id", booking_month(), key_bucket(MATCH_KEY)],
     )
     writer = items.writeStream.foreachBatch(partial(absorb_items, output_dir=output_dir))
     return start(writer, output_dir, "matches", trigger)
@@ -47,10 +45,11 @@ def start_reconciliation(
 
 def absorb_items(batch: DataFrame, batch_no: int, output_dir: str) -> None:
     """Store the matches in which a batch takes part. Repeating a batch changes nothing."""
-    journal = Journal(f"{output_dir}/item_journal").record(batch, batch_no, by=["month"])
-    new = journal.where("is_new")
-    same_months = journal.where(F.col("month").isin(distinct_periods(new, "month")))
-    old = narrowed_to(same_months.where("NOT is_new"), new, MATCH_KEY)
+    spark = batch.sparkSession
+    journal = Journal(spark, f"{output_dir}/item_journal", batch.schema)
+    new = journal.record(batch, batch_no)
+    in_months, in_buckets = touched_by(new)
+    old = narrowed_to(journal.before(batch_no).where(in_months & in_buckets), new, MATCH_KEY)
 
     def matches(credits: DataFrame, entries: DataFrame) -> DataFrame:
         banked = credits.where("is_credit").select(
@@ -63,14 +62,14 @@ def absorb_items(batch: DataFrame, batch_no: int, output_dir: str) -> None:
         )
 
     found = matches(new, new.union(old)).union(matches(old, new)).toDF(*_MATCH.names)
-    Journal(f"{output_dir}/matches").record(found, batch_no)
+    Journal(spark, f"{output_dir}/matches", _MATCH).record(found, batch_no)
 
 
 def current_reconciliation(spark: SparkSession, output_dir: str) -> DataFrame:
     """All matches found so far, and one row with a null ``entry_id`` per credit still open."""
-    matches = read_parquet(spark, output_dir, "matches", _MATCH)
+    matches = Journal(spark, f"{output_dir}/matches", _MATCH).read()
     item = schema_of(is_credit=BooleanType(), item_id=ID, amount=MONEY)
-    items = read_parquet(spark, output_dir, "item_journal", item)
+    items = Journal(spark, f"{output_dir}/item_journal", item).read()
     credits = items.where("is_credit").select(
         F.col("item_id").alias("posting_id"),
         F.col("amount").alias("credit"),

@@ -1,18 +1,13 @@
-"""Reading tables as streams, starting jobs, and replaying history through them."""
+"""Reading tables as streams, and starting jobs."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallybridge.functions.times import moment
-from tallybridge.plans.storage import exists, write_marker
 from tallybridge.schemas import TABLES
-from tallybridge.sinks.datasets import write_parquet
 
 # Arguments of ``DataStreamWriter.trigger``, such as ``{"processingTime": "1 minute"}``.
 Trigger = Mapping[str, Any]
@@ -23,7 +18,7 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: Any) -> DataFrame:
-    """A stored table as a stream of its files, old and newly arriving."""
+    """A stored table as a stream of its files, old and new, in the order in which they came."""
     # As a pattern, the path may name a single file as well as a folder.
     path = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(TABLES[name]).options(**options).parquet(path)
@@ -77,40 +72,3 @@ def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-
-
-def replay(
-    tables: Sequence[DataFrame],
-    start_job: Callable[..., StreamingQuery],
-    landing_dir: str,
-    cuts: Sequence[str],
-) -> None:
-    """Backfill a job from stored tables, in the order in which their rows were loaded.
-
-    The ascending times ``cuts`` divide the history into deliveries. After each has landed,
-    ``start_job`` is called with one stream per table, and has to stop once it has caught up.
-    A replay that was interrupted goes on with the first delivery that had not fully landed.
-    Rows added to the tables after that are not picked up; use ``stream_table`` to follow a table.
-    """
-    spark = tables[0].sparkSession
-    folders = [f"{landing_dir}/table-{number}" for number in range(len(tables))]
-    for delivery_no, (since, until) in enumerate(pairwise([None, *cuts, None])):
-        landed = f"{landing_dir}/_LANDED_{delivery_no}"
-        if not exists(spark, landed):
-            for table, folder in zip(tables, folders):
-                write_parquet(_loaded_in(table, since, until), folder, f"delivery-{delivery_no}")
-            write_marker(spark, landed)
-        elif until is not None:
-            # The next delivery may be half written; the job must not see it before it is redone.
-            continue
-        streams = [
-            spark.readStream.schema(table.schema).parquet(f"{folder}/delivery-*")
-            for table, folder in zip(tables, folders)
-        ]
-        start_job(*streams).awaitTermination()
-
-
-def _loaded_in(rows: DataFrame, since: str | None, until: str | None) -> DataFrame:
-    if since:
-        rows = rows.where(F.col("loaded_at") >= moment(since))
-    return rows.where(F.col("loaded_at") < moment(until)) if until else rows

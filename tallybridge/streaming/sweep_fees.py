@@ -9,25 +9,27 @@ from pyspark.sql.streaming import StreamingQuery
 from tallybridge.functions.accounts import is_credit
 from tallybridge.operators.sweeps import ACCOUNT, of_fee_source, posting_order, with_sweep_fees
 from tallybridge.plans.joins import narrowed_to
-from tallybridge.schemas import ID, MONEY, TEXT, schema_of
-from tallybridge.sinks.standing import StandingTable, distinct_periods
-from tallybridge.streaming.journal import Journal, booking_month
+from tallybridge.schemas import ID, MONEY, schema_of
+from tallybridge.streaming.journal import Journal, booking_month, key_bucket, touched_by
 from tallybridge.streaming.running import UNTIL_CAUGHT_UP, Trigger, start
 
 _POSTING = ("posting_id", "datetime", "credit", "debit", "commission")
 
 
-def credit_fees(spark: SparkSession, output_dir: str) -> StandingTable:
-    """The table of each credit's current fee and the posting that bears it."""
-    schema = schema_of(posting_id=ID, fee_posting_id=ID, fee=MONEY, month=TEXT)
-    return StandingTable(spark, output_dir, "credit_fees", schema, "month")
+def credit_fees(spark: SparkSession, output_dir: str) -> Journal:
+    """The table of each credit's current fee and the posting that bears it.
+
+    A batch appends only the fees that it sets or changes, and ``read`` gives the latest of each.
+    """
+    schema = schema_of(posting_id=ID, fee_posting_id=ID, fee=MONEY)
+    return Journal(spark, f"{output_dir}/credit_fees", schema, key="posting_id")
 
 
 def start_fee_transfer(
     postings: DataFrame, output_dir: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep ``credit_fees`` up to date, correcting a credit whenever its next posting changes."""
-    slim = postings.select(*ACCOUNT, *_POSTING, booking_month())
+    slim = postings.select(*ACCOUNT, *_POSTING, booking_month(), key_bucket(ACCOUNT))
     writer = slim.writeStream.foreachBatch(partial(absorb_postings, output_dir=output_dir))
     return start(writer, output_dir, "credit_fees", trigger)
 
@@ -37,25 +39,29 @@ def absorb_postings(batch: DataFrame, batch_no: int, output_dir: str) -> None:
 
     A new posting concerns only itself and its predecessor. Its neighbours lie in its own month,
     or are the first or last posting of its account in some other month. So the journal is read
-    for the batch's months only, and the other months are stood in for by their two ends.
+    for the batch's months and accounts only, and other months are stood in for by their two ends.
     """
-    journal = Journal(f"{output_dir}/posting_journal").record(batch, batch_no, by=["month"])
-    new = journal.where("is_new")
-    ends = Journal(f"{output_dir}/month_ends").record(_month_ends(new), batch_no)
-    in_batch = F.col("month").isin(distinct_periods(ends.where("is_new"), "month"))
-    history = journal.where(in_batch).unionByName(ends.where(~in_batch)).where("NOT is_new")
-    context = new.unionByName(narrowed_to(history, ends.where("is_new"), ACCOUNT))
+    spark = batch.sparkSession
+    journal = Journal(spark, f"{output_dir}/posting_journal", batch.schema)
+    ends = Journal(spark, f"{output_dir}/month_ends", batch.schema)
+    new = journal.record(batch, batch_no)
+    new_ends = ends.record(_month_ends(new), batch_no)
+    in_months, in_buckets = touched_by(new_ends)
+    history = journal.before(batch_no).where(in_months & in_buckets)
+    history = history.union(ends.before(batch_no).where(~in_months & in_buckets))
+    old = narrowed_to(history, new_ends, ACCOUNT)
+    context = new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False)))
     changed = (
         with_sweep_fees(context, also_next=["posting_id", "is_new"])
         .where(is_credit() & (F.col("is_new") | F.col("next.is_new")))
-        .select("posting_id", of_fee_source("posting_id").alias("fee_posting_id"), "fee", "month")
+        .select("posting_id", of_fee_source("posting_id").alias("fee_posting_id"), "fee")
     )
-    credit_fees(batch.sparkSession, output_dir).upsert(changed, ["posting_id"])
+    credit_fees(spark, output_dir).record(changed, batch_no)
 
 
 def _month_ends(postings: DataFrame) -> DataFrame:
     """The first and last posting of each account in each month."""
     posting, position = F.struct(*_POSTING), F.struct(*posting_order())
     both = F.array_distinct(F.array(F.min_by(posting, position), F.max_by(posting, position)))
-    months = postings.groupBy(*ACCOUNT, "month").agg(both.alias("ends"))
-    return months.select(*ACCOUNT, "month", F.inline("ends"))
+    months = postings.groupBy(*ACCOUNT, "month", "bucket").agg(both.alias("ends"))
+    return months.select(*ACCOUNT, "month", "bucket", F.inline("ends"))
