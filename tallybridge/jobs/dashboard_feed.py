@@ -1,43 +1,46 @@
-"""The monthly base as a stored table, refreshed month by month as rows arrive.
+"""The monthly base as a stored table, to which each load adds what it changes.
 
 New rows can change months other than their own in two ways. A late sweep changes the fee of the
 credit before it, which may lie in an earlier month. And a changed fee reaches every entry with the
-same transaction id, whatever its month.
+same transaction id, whatever its month. A refresh follows both from the new rows outwards, and
+shuffles only the accounts and ids that it meets on the way.
 """
 
-from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybridge.functions.accounts import is_credit
 from tallybridge.functions.nulls import all_present
-from tallybridge.functions.times import moment, month_of, year_month
-from tallybridge.operators.ledger import (
-    BASE_KEY,
-    BASE_MEASURES,
-    base_from_fees,
-    fees_by_transaction,
-    monthly_base,
+from tallybridge.functions.times import moment
+from tallybridge.operators.ledger import ALL_TYPES, BASE_KEY, BASE_MEASURES, monthly_base, totalled
+from tallybridge.operators.matching import (
+    MATCH_KEY,
+    keyed_credits,
+    keyed_entries,
+    with_provider_labels,
 )
-from tallybridge.operators.matching import keyed_entries, with_provider_labels
-from tallybridge.operators.sweeps import ACCOUNT, posting_order
-from tallybridge.plans.joins import broadcast_if_small, lookup
+from tallybridge.operators.sweeps import ACCOUNT, with_sweep_fees
+from tallybridge.plans.joins import narrowed_to
 from tallybridge.plans.storage import checkpointed
 from tallybridge.schemas import TEXT, TIME, TOTAL, schema_of
-from tallybridge.sinks.standing import StandingTable
+from tallybridge.sinks.standing import StandingTable, distinct_periods
 
 _SCHEMA = schema_of(
     **dict.fromkeys(BASE_KEY, TEXT),
     **dict.fromkeys(BASE_MEASURES, TOTAL),
     row_state=TEXT,
     state_since=TIME,
+    loaded_through=TIME,
 )
-_FEE_COLUMNS = ("posting_id", "datetime", "credit", "debit", "commission")
+
+# A bank's monthly price counts once, however many entries there are. All other types add up.
+_PRICE = "outcome_service_banks"
+_ADDITIVE = [name for name in ALL_TYPES if name != _PRICE]
 
 
 def stored_feed(spark: SparkSession, output_dir: str) -> StandingTable:
-    """The feed by month. Each row also records what its last refresh did to it."""
+    """The feed by month. A row also records its last refresh: what it did, and the loads it saw."""
     return StandingTable(spark, output_dir, "dashboard_feed", _SCHEMA, "year_month")
 
 
@@ -45,8 +48,12 @@ def build_feed(
     postings: DataFrame, entries: DataFrame, tariffs: DataFrame, company: str, output_dir: str
 ) -> None:
     """Store the monthly base of all the given rows."""
+    untouched = {
+        "row_state": F.lit("same"),
+        "state_since": F.lit(None).cast(TIME),
+        "loaded_through": moment(_latest("loaded_at", postings, entries)),
+    }
     base = monthly_base(postings, entries, tariffs, company)
-    untouched = {"row_state": F.lit("same"), "state_since": F.lit(None).cast(TIME)}
     stored_feed(postings.sparkSession, output_dir).replace_periods(base.withColumns(untouched))
 
 
@@ -58,110 +65,72 @@ def refresh_feed(
     output_dir: str,
     since: str,
 ) -> DataFrame:
-    """Bring a feed of the rows loaded before ``since`` up to date with all rows, and return it.
+    """Add to the feed what the rows loaded after its last refresh change, and return it.
+
+    Only the months in which a figure moves are replaced. The feed records how far it has come in
+    the same write, so no load is added twice. After a change of tariffs, build it anew.
 
-    Only the months that the new rows can affect are computed and replaced. ``row_state`` is 'new',
-    'changed' or 'same'; it is stored with the figures, so a repeated refresh reports it again.
+    ``row_state`` is 'new', 'changed' or 'same', over all refreshes with this value of ``since``.
     """
     feed = stored_feed(postings.sparkSession, output_dir)
-    stale, sources = _months_to_refresh(postings, entries, F.col("loaded_at") >= moment(since))
+    seen = _latest("loaded_through", feed.read())
+    is_new = F.col("loaded_at") > moment(seen) if seen else F.lit(True)
     state = F.when(F.col("state_since") == moment(since), F.col("row_state")).otherwise("same")
-    if stale:
-        fees = fees_by_transaction(_with_sweeps(postings, sources), _in_months(entries, sources))
-        fresh = base_from_fees(_in_months(entries, stale), fees, tariffs, company)
-
-        figures = F.struct(*BASE_MEASURES)
-        before = feed.read(stale).select(*BASE_KEY, figures.alias("was"), state.alias("row_state"))
-        new_state = (
-            F.when(F.col("was").isNull() | (F.col("row_state") == "new"), "new")
-            .when(F.col("was") != figures, "changed")
-            .otherwise(F.col("row_state"))
-        )
-        compared = fresh.join(before, list(BASE_KEY), "left")
-        feed.replace_periods(
-            compared.withColumns({"row_state": new_state, "state_since": moment(since)})
-        )
-    return feed.read().withColumn("row_state", state).drop("state_since")
+    if latest := _latest("loaded_at", postings.where(is_new), entries.where(is_new)):
+        books = _affected_rows(postings, entries, is_new)
+        before = monthly_base(*[rows.where(~is_new) for rows in books], tariffs, company)
+        undone = before.withColumns({name: -F.col(name) for name in _ADDITIVE})
+        changes = monthly_base(*books, tariffs, company).union(undone)
+        updated = checkpointed(_add_up(feed.read().withColumn("row_state", state), changes))
+        if months := distinct_periods(updated.where("has_moved"), "year_month"):
+            progress = {"state_since": moment(since), "loaded_through": moment(latest)}
+            stale = updated.where(F.col("year_month").isin(months))
+            feed.replace_periods(stale.withColumns(progress))
+    return feed.read().select(*BASE_KEY, *BASE_MEASURES, state.alias("row_state"))
 
 
-def _in_months(rows: DataFrame, months: Sequence[str]) -> DataFrame:
-    """The rows dated in these months. The range lets the scan skip older files altogether."""
-    not_older = F.col("datetime") >= moment(f"{min(months)}-01")
-    return rows.where(not_older & year_month("datetime").isin(list(months)))
+def _latest(time: str, *tables: DataFrame) -> str | None:
+    times = reduce(DataFrame.union, [table.select(time) for table in tables])
+    return times.agg(F.max(time).cast("string")).first()[0]
 
 
-def _with_sweeps(postings: DataFrame, months: Sequence[str]) -> DataFrame:
-    """The postings of these months, and all that could sweep a credit at the end of one.
+def _affected_rows(postings: DataFrame, entries: DataFrame, is_new: Column) -> list[DataFrame]:
+    """At least the entries that count differently now, and the postings that decide their fees.
 
-    Those are each account's first posting in every other, later month, and its first undated one.
+    Entries that share an id are taken together, so any surplus ones count the same as before.
     """
-    month = year_month("datetime")
-    first = F.min_by(F.struct(*_FEE_COLUMNS), F.struct(*posting_order()))
-    openers = (
-        postings.where(month.isNull() | ((month > min(months)) & ~month.isin(list(months))))
-        .groupBy(*ACCOUNT, month)
-        .agg(first.alias("first"))
-        .select(*ACCOUNT, "first.*")
-    )
-    return _in_months(postings, months).select(openers.columns).union(checkpointed(openers))
-
-
-def _months_to_refresh(
-    postings: DataFrame, entries: DataFrame, is_new: Column
-) -> tuple[list[str], list[str]]:
-    """The months that may be stale, and all months whose matches feed into those."""
-    spans = checkpointed(_account_months(postings, is_new))
-    dated = keyed_entries(with_provider_labels(entries)).where(F.col("datetime").isNotNull())
-    dated = dated.withColumn("month", month_of("datetime"))
-    touched = spans.where("is_touched").select("month").union(dated.where(is_new).select("month"))
-    # One row per pair of months, so the calendar bounds what is collected.
-    ties = (
-        _months_sharing_ids(dated, spans, is_new)
-        .union(touched.dropna().select("month", "month", F.lit(True)))
-        .groupBy("month", "source")
-        .agg(F.max("is_stale").alias("is_stale"))
-        .withColumns({name: year_month(name) for name in ("month", "source")})
-        .collect()
-    )
-    stale = {tie.month for tie in ties if tie.is_stale}
-    return sorted(stale), sorted({tie.source for tie in ties if tie.month in stale})
-
-
-def _account_months(postings: DataFrame, is_new: Column) -> DataFrame:
-    """Each account's months, and whether new postings may have changed their credits or fees."""
-    time = F.col("datetime")
-    may_start_new = F.max(is_new) & F.min(F.when(is_new, time)).eqNullSafe(F.min(time))
-    may_end_in_credit = F.max(F.when(is_credit(), time)).eqNullSafe(F.max(time))
-    by_month = Window.partitionBy(*ACCOUNT).orderBy(F.asc_nulls_last("month"))
-    may_gain_sweep = F.col("may_end_in_credit") & F.lead("may_start_new", 1, False).over(by_month)
-    return (
-        postings.where(all_present(ACCOUNT))
-        .groupBy(*ACCOUNT, month_of(time).alias("month"))
+    postings = postings.where(all_present(ACCOUNT)).withColumn("is_new", is_new)
+    entries = keyed_entries(with_provider_labels(entries.drop("commentary")))
+
+    def postings_of(rows: DataFrame) -> DataFrame:
+        return narrowed_to(postings, checkpointed(rows.select(*ACCOUNT).distinct()), ACCOUNT)
+
+    swept = with_sweep_fees(postings_of(postings.where(is_new)), also_next=["is_new"])
+    changed = checkpointed(keyed_credits(swept).where("is_new OR next.is_new").select(*MATCH_KEY))
+    rematched = narrowed_to(entries, changed, MATCH_KEY).union(entries.where(is_new))
+    has_id = F.col("transaction_id").isNotNull()
+    ids = checkpointed(rematched.where(has_id).select("transaction_id").distinct())
+    namesakes = narrowed_to(entries.where(has_id), ids, ["transaction_id"])
+    affected = checkpointed(namesakes.union(entries.where(is_new & ~has_id)))
+    return [postings_of(affected), affected]
+
+
+def _add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored rows plus the changes, with the ``row_state`` that this leaves them in."""
+    figures = F.struct(*BASE_MEASURES)
+    summed = (
+        stored.withColumn("was", figures)
+        .unionByName(changes, allowMissingColumns=True)
+        .groupBy(*BASE_KEY)
         .agg(
-            F.max(is_new).alias("has_new"),
-            may_start_new.alias("may_start_new"),
-            may_end_in_credit.alias("may_end_in_credit"),
+            *[F.sum(name).alias(name) for name in _ADDITIVE],
+            *[F.max(name).alias(name) for name in (_PRICE, "was", "row_state")],
         )
-        .select(*ACCOUNT, "month", (F.col("has_new") | may_gain_sweep).alias("is_touched"))
-    )
-
-
-def _months_sharing_ids(entries: DataFrame, spans: DataFrame, is_new: Column) -> DataFrame:
-    """The ``month`` and ``source`` month that each id ties, and whether its matches may differ."""
-    straddling_ids = checkpointed(
-        entries.groupBy("transaction_id")
-        .agg((F.min("month") < F.max("month")).alias("straddles"))
-        .where("straddles")
-    )
-    tied = lookup(
-        entries, broadcast_if_small(straddling_ids), ["transaction_id"], "semi", row_id="entry_id"
     )
-    # A new entry can add matches to its id only if its account has postings in that month.
-    may_change_matches = F.col("is_touched") | (is_new & F.col("is_touched").isNotNull())
-    return (
-        lookup(tied, spans, [*ACCOUNT, "month"], row_id="entry_id", distributed_like=entries)
-        .groupBy("transaction_id")
-        .agg(F.collect_set("month").alias("months"), F.max(may_change_matches).alias("is_stale"))
-        .withColumn("month", F.explode("months"))
-        .select("month", F.explode("months").alias("source"), "is_stale")
+    has_moved = ~F.col("was").eqNullSafe(figures)
+    state = (
+        F.when(F.col("was").isNull() | (F.col("row_state") == "new"), "new")
+        .when(has_moved, "changed")
+        .otherwise(F.col("row_state"))
     )
+    return totalled(summed).withColumns({"has_moved": has_moved, "row_state": state})

@@ -140,13 +140,16 @@ def base_from_fees(
             *[total(value).alias(name) for name, value in _operation_measures(company).items()],
         )
     )
-    return (
-        with_tariff(operations, tariffs, "price_per_month")
-        .withColumns(_service_measures(company, banks, F.col("n_counted")))
-        .withColumn("outcome", sum(map(F.col, OUTCOME_TYPES)))
-        .withColumn("income", sum(map(F.col, INCOME_TYPES)))
-        .select(*BASE_KEY, *[F.col(name).cast(TOTAL) for name in BASE_MEASURES])
-    )
+    priced = with_tariff(operations, tariffs, "price_per_month")
+    services = _service_measures(company, banks, F.col("n_counted"))
+    return totalled(priced.withColumns(services)).select(*BASE_KEY, *BASE_MEASURES)
+
+
+def totalled(by_type: DataFrame) -> DataFrame:
+    """Add ``outcome`` and ``income`` to the six measures, and type all eight as totals."""
+    sums = {"outcome": sum(map(F.col, OUTCOME_TYPES)), "income": sum(map(F.col, INCOME_TYPES))}
+    measures = {name: sums.get(name, F.col(name)).cast(TOTAL) for name in BASE_MEASURES}
+    return by_type.withColumns(measures)
 
 
 def _operation_measures(company: str) -> dict[str, Column]:

@@ -3,6 +3,7 @@
 import random
 import shutil
 from functools import partial
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,8 +15,8 @@ from tallybridge.plans.storage import write_marker
 from tallybridge.queries import history, history_sql, streams, streams_sql
 from tallybridge.queries.defaults import COMPANY, LATEST_LOAD
 from tallybridge.sinks import standing
-from tallybridge.sources.tables import read_table
-from tallybridge.streaming import matches, running, sweep_fees
+from tallybridge.sources.tables import read_books, read_table
+from tallybridge.streaming import journal, matches, running, sweep_fees
 from tests.support import (
     DAY,
     arrow_table,
@@ -33,7 +34,8 @@ from tests.support import (
 
 LATE = {"loaded_at": at(LATEST_LOAD)}
 EVERY_LOAD = ["2020-01-01", "2024-02-01", "2025-01-01", "2025-04-01", LATEST_LOAD, "2025-07-01"]
-REPLAYED = {
+BOOKS = ("bank_postings", "register_entries")
+ORDER_DEPENDENT = {
     streams.stream_daily_turnover: streams_sql.STREAM_DAILY_TURNOVER,
     streams.stream_fee_transfer: streams_sql.STREAM_FEE_TRANSFER,
     streams.stream_reconciliation: streams_sql.STREAM_RECONCILIATION,
@@ -77,6 +79,16 @@ def forget_last_commit(output_dir):
         path.unlink()
 
 
+def deliveries(source_dir, data_dir, cuts):
+    """Let the books of ``source_dir`` arrive in ``data_dir`` by load time, step by step."""
+    for number, (since, until) in enumerate(pairwise(map(at, ["1900-01-01", *cuts, "2100-01-01"]))):
+        for name in BOOKS:
+            rows = [r for r in stored_rows(source_dir, name) if since <= r["loaded_at"] < until]
+            (data_dir / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+            pq.write_table(arrow_table(name, rows), data_dir / f"{name}.parquet" / f"part-{number}")
+        yield
+
+
 def test_loads_can_be_merged_in_any_order_and_again(spark, tangled_dir, tmp_path):
     postings = read_table(spark, tangled_dir, "bank_postings")
     for load in ("loaded_at >= '2025-06-01'", "loaded_at < '2025-01-01'", "true"):
@@ -184,12 +196,44 @@ def test_a_refresh_for_a_few_random_rows_equals_a_rebuild(spark, tmp_path, seed)
     assert_same_rows(history.refresh_monthly_base(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("query", REPLAYED)
-def test_a_replay_may_be_cut_anywhere_and_repeat_a_batch(spark, tangled_dir, tmp_path, query):
-    expected = plain_sql(tangled_dir, REPLAYED[query])
-    assert_same_rows(query(spark, tangled_dir, str(tmp_path), cuts=EVERY_LOAD), expected)
+@pytest.mark.parametrize("query", ORDER_DEPENDENT)
+def test_loads_may_be_cut_anywhere_and_repeat_a_batch(
+    spark, tangled_dir, tmp_path, monkeypatch, query
+):
+    monkeypatch.setattr(journal, "FAN_IN", 2)
+    run = partial(query, spark, str(tmp_path / "data"), str(tmp_path))
+    for _ in deliveries(tangled_dir, tmp_path / "data", EVERY_LOAD):
+        result = run()
+    expected = plain_sql(tangled_dir, ORDER_DEPENDENT[query])
+    assert_same_rows(result, expected)
     forget_last_commit(tmp_path)
-    assert_same_rows(query(spark, tangled_dir, str(tmp_path), cuts=EVERY_LOAD), expected)
+    assert_same_rows(run(), expected)
+
+
+def test_a_journal_keeps_all_batches_in_few_folders():
+    stored = {}
+    for batch_no in range(5_000):
+        own, *kept = journal._folders(batch_no)
+        before = journal._folders(batch_no - 1)
+        assert own not in before
+        stored[own] = 1 + sum(stored[folder] for folder in before if folder not in kept)
+        assert sum(stored[folder] for folder in (own, *kept)) == batch_no + 1
+    assert len(stored) < 50
+
+
+def test_a_batch_of_one_row_rewrites_nothing(spark, tangled_dir, tmp_path):
+    data_dir, output_dir = tmp_path / "data", tmp_path / "out"
+    next(deliveries(tangled_dir, data_dir, []))
+    streams.stream_fee_transfer(spark, str(data_dir), str(output_dir))
+    before = set(output_dir.rglob("*.parquet"))
+
+    late = arrow_table("bank_postings", [posting(9_999, "2024-03-31 01:45:00", 5, commission=1)])
+    pq.write_table(late, data_dir / "bank_postings.parquet" / "late")
+    fees = streams.stream_fee_transfer(spark, str(data_dir), str(output_dir))
+    assert tuples(fees.where("posting_id = 9999")) == [(9_999, 9_999, 1)]
+    after = set(output_dir.rglob("*.parquet"))
+    assert before < after
+    assert sum(pq.read_metadata(path).num_rows for path in after - before) <= 4
 
 
 def test_running_jobs_correct_their_tables_as_rows_arrive(spark, tmp_path):
@@ -223,18 +267,16 @@ def test_running_jobs_correct_their_tables_as_rows_arrive(spark, tmp_path):
             job.stop()
 
 
-def test_a_delivery_that_lands_twice_is_counted_once(spark, tangled_dir, tmp_path, monkeypatch):
-    def failing_marker(spark, path):
-        if path.endswith("_1"):
-            monkeypatch.undo()
-            raise PowerCut
-        write_marker(spark, path)
+def test_successive_refreshes_add_no_load_twice(spark, tangled_dir, tmp_path):
+    both, tariffs = read_books(spark, tangled_dir), read_table(spark, tangled_dir, "tariffs")
 
-    monkeypatch.setattr(running, "write_marker", failing_marker)
-    run = partial(streams.stream_daily_turnover, spark, tangled_dir, str(tmp_path))
-    with pytest.raises(PowerCut):
-        run()
-    assert_same_rows(run(), plain_sql(tangled_dir, streams_sql.STREAM_DAILY_TURNOVER))
+    def loaded_before(day):
+        return *[rows.where(f"loaded_at < '{day}'") for rows in both], tariffs, COMPANY
+
+    dashboard_feed.build_feed(*loaded_before(LATEST_LOAD), str(tmp_path))
+    for day in ("2025-07-01", "2026-01-01", "2026-01-01"):
+        feed = dashboard_feed.refresh_feed(*loaded_before(day), str(tmp_path), LATEST_LOAD)
+    assert_same_rows(feed, plain_sql(tangled_dir, history_sql.REFRESH_MONTHLY_BASE))
 
 
 def test_streams_leave_the_session_as_they_found_it(spark, tangled_dir):
@@ -245,21 +287,28 @@ def test_streams_leave_the_session_as_they_found_it(spark, tangled_dir):
     assert not spark.streams.active
 
 
-@pytest.mark.parametrize(
-    ("query", "table"),
-    [
-        (streams.stream_daily_turnover, "daily_turnover"),
-        (streams.stream_fee_transfer, "credit_fees"),
-    ],
-)
-def test_a_stream_that_stopped_in_a_swap_resumes(
-    spark, tangled_dir, tmp_path, cut_power, query, table
-):
-    cut_power(tmp_path / table, 2)
+def test_a_stream_that_stopped_in_a_swap_resumes(spark, tangled_dir, tmp_path, cut_power):
+    run = partial(streams.stream_daily_turnover, spark, str(tmp_path / "data"), str(tmp_path))
+    cut_power(tmp_path / "daily_turnover", 2)
     with pytest.raises(StreamingQueryException, match="PowerCut"):
-        query(spark, tangled_dir, str(tmp_path))
-    expected = plain_sql(tangled_dir, REPLAYED[query])
-    assert_same_rows(query(spark, tangled_dir, str(tmp_path)), expected)
+        for _ in deliveries(tangled_dir, tmp_path / "data", [LATEST_LOAD]):
+            run()
+    assert_same_rows(run(), plain_sql(tangled_dir, streams_sql.STREAM_DAILY_TURNOVER))
+
+
+def test_a_stream_that_stopped_between_tables_resumes(spark, tangled_dir, tmp_path, monkeypatch):
+    def failing_marker(spark, path, batch_no):
+        if "month_ends" in path and batch_no == "1":
+            monkeypatch.undo()
+            raise PowerCut
+        write_marker(spark, path, batch_no)
+
+    monkeypatch.setattr(journal, "write_marker", failing_marker)
+    run = partial(streams.stream_fee_transfer, spark, str(tmp_path / "data"), str(tmp_path))
+    with pytest.raises(StreamingQueryException, match="PowerCut"):
+        for _ in deliveries(tangled_dir, tmp_path / "data", [LATEST_LOAD]):
+            run()
+    assert_same_rows(run(), plain_sql(tangled_dir, streams_sql.STREAM_FEE_TRANSFER))
 
 
 @pytest.mark.parametrize(
@@ -269,6 +318,9 @@ def test_a_stream_that_stopped_in_a_swap_resumes(
         (streams.stream_register_validation, "register_files"),
         (streams.stream_dedup_postings, "bank_postings"),
         (streams.stream_fee_alerts, "bank_postings"),
+        (streams.stream_daily_turnover, "register_entries"),
+        (streams.stream_fee_transfer, "bank_postings"),
+        (streams.stream_reconciliation, "register_entries"),
     ],
 )
 def test_a_growing_table_is_streamed_exactly_once(spark, tangled_dir, tmp_path, query, table):
