@@ -32,12 +32,11 @@ def replies_from_turns(turns: DataFrame) -> DataFrame:
     """Rows of conv_id, turn, role and text as messages, each a reply to the one before it.
 
     Every row is a message, repeated ones too. Null turns come last, and rows of one turn are in
-    order of role and then of a hash of their text.
+    order of role and then of text.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "digest")
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     number = F.row_number().over(in_order)
-    hashed = turns.select("conv_id", "turn", "role", "text", F.xxhash64("text").alias("digest"))
-    return hashed.select(
+    return turns.select(
         "conv_id",
         number.alias("message_id"),
         F.nullif(number - 1, F.lit(0)).alias("parent_id"),
