@@ -4,65 +4,28 @@ Documents with the same set of shingles become one *node*. Nodes that agree in a
 registers share a *bucket*. Two nodes of a bucket are linked if their collision-corrected Jaccard
 estimate leaves room for it and their full sets then confirm it.
 
-The pairs of a bucket are never listed. First each node meets only its bucket's smallest node,
-which joins up a flood of near copies in linear time. Then, in buckets that still hold several
-components, the nodes outside the largest one meet all others, in tiles of bounded size. So every
-pair of a bucket is either compared or already connected, and no bucket is capped.
-"""
+The pairs of a bucket are never listed, and no bucket is capped:
 
-import math
-from typing import NamedTuple
+1. Each node meets only its bucket's smallest, which joins up a flood of near copies in linear time.
+2. In buckets that still hold several components, the nodes outside the largest meet all the others.
+3. Where those are thousands, as when a passage is common to many unrelated texts, they meet only
+   the nodes with which they share a rare shingle. That filter is exact.
+"""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybridge.llm.batches import per_text, starts_run
+from tallybridge.llm.batches import per_text
 from tallybridge.llm.corpus import row_key, text_or_empty
-from tallybridge.llm.hyperminhash import (
-    N_REGISTERS,
-    REGISTER,
-    SKETCH_TYPE,
-    corrected_similarity,
-    shingle_sets,
-    sketch,
-    zero_count_chances,
-)
+from tallybridge.llm.hyperminhash import N_REGISTERS, REGISTER, SKETCH_TYPE, shingle_sets, sketch
+from tallybridge.llm.tiles import BLOCK_WEIGHT, NODE_WEIGHT, Similarity, confirmed_links
 from tallybridge.plans.components import connected_components
-from tallybridge.plans.hot_keys import parallelism
 from tallybridge.plans.joins import lookup, narrowed_to
-from tallybridge.plans.shipping import ship_with_tasks
 from tallybridge.plans.storage import staged
 
-ship_with_tasks(__name__)
-
-# A pair exactly on the threshold shares no band with at most this probability, and its estimate
-# may fall short by this many standard deviations. More similar pairs are lost far more rarely.
-MAX_MISS_CHANCE = 1e-5
-_ESTIMATE_SLACK = 6
-
-# A tile compares two blocks of about this weight: a million shingles, or 512 short documents.
-BLOCK_WEIGHT = 2**20
-_NODE_WEIGHT = 2**11
-
-
-class _Similarity(NamedTuple):
-    shingle_words: int
-    min_percent: int
-
-    @property
-    def band_width(self) -> int:
-        """The most registers per band that keep ``MAX_MISS_CHANCE``."""
-        threshold = self.min_percent / 100
-        widths = range(1, N_REGISTERS + 1)
-        safe = (w for w in widths if (1 - threshold**w) ** (N_REGISTERS // w) <= MAX_MISS_CHANCE)
-        return max(safe, default=1)
-
-    @property
-    def min_estimate(self) -> float:
-        threshold = self.min_percent / 100
-        return threshold - _ESTIMATE_SLACK * math.sqrt(threshold * (1 - threshold) / N_REGISTERS)
+_CROWD_BLOCKS = 8
 
 
 def find_near_copies(
@@ -75,7 +38,7 @@ def find_near_copies(
     that id are ``kept``. ``keep_key`` singles out one row even if ids repeat. A null text, or one
     without words, is linked with nothing. No rows give no rows.
     """
-    similarity = _Similarity(shingle_words, min_percent)
+    similarity = Similarity(shingle_words, min_percent)
     sketched = per_text(lambda texts: sketch(texts, shingle_words), SKETCH_TYPE)(text_or_empty())
     rows = staged(docs.select(row_key(), sketched.alias("s")).select("row_key", "s.*"), "sketches")
     nodes = staged(
@@ -89,11 +52,13 @@ def find_near_copies(
     candidates = _with_texts(nodes.join(members.select("node").distinct(), "node"), docs)
 
     def components(meetings: DataFrame) -> DataFrame:
-        tiles = _tiles(staged(meetings, "meetings"), block_weight)
-        return staged(connected_components(_links(tiles, candidates, similarity)), "components")
+        links = confirmed_links(meetings, candidates, similarity, block_weight)
+        return staged(connected_components(links), "components")
 
     stars = components(_around_pivots(members))
-    merged = components(_across_components(staged(_relabelled(members, stars), "members")))
+    unmet = _relabelled(members.where("node <> pivot AND n_nodes > 2"), stars)
+    meetings = _across_components(staged(unmet, "members"))
+    merged = components(_thin_out_crowds(meetings, candidates, similarity, block_weight))
     labelled = _relabelled(nodes.select("set_digest", "row_key", "node"), stars, merged)
     return _verdicts(rows, staged(labelled, "labels"))
 
@@ -111,7 +76,7 @@ def _shared_buckets(nodes: DataFrame, band_width: int) -> DataFrame:
         F.xxhash64("band", content).alias("bucket"),
         "band",
         "node",
-        (F.col("n_shingles") + _NODE_WEIGHT).alias("weight"),
+        (F.col("n_shingles") + NODE_WEIGHT).alias("weight"),
     )
     shared = staged(
         entries.groupBy("bucket")
@@ -140,19 +105,19 @@ def _relabelled(rows: DataFrame, *steps: DataFrame) -> DataFrame:
 
 def _around_pivots(members: DataFrame) -> DataFrame:
     """Meetings in which a bucket's smallest node probes the others, of all its buckets at once."""
-    return members.select(
+    meetings = members.select(
         F.col("pivot").alias("meeting"),
         F.lit(0).alias("band"),
         "node",
         F.col("node").alias("label"),
         "weight",
         (F.col("node") == F.col("pivot")).alias("is_probe"),
-    ).distinct()
+    )
+    return staged(meetings.distinct(), "meetings")
 
 
 def _across_components(members: DataFrame) -> DataFrame:
     """Meetings in which the nodes outside a bucket's largest component probe all the others."""
-    members = members.where("node <> pivot AND n_nodes > 2")
     mixed = (
         members.groupBy("bucket", "label")
         .count()
@@ -160,7 +125,8 @@ def _across_components(members: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "label"))["label"].alias("largest"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    return lookup(members, staged(mixed, "buckets"), ["bucket"], "inner", row_id="node").select(
+    in_mixed = lookup(members, staged(mixed, "buckets"), ["bucket"], "inner", row_id="node")
+    meetings = in_mixed.select(
         F.col("bucket").alias("meeting"),
         "band",
         "node",
@@ -168,113 +134,51 @@ def _across_components(members: DataFrame) -> DataFrame:
         "weight",
         (F.col("label") != F.col("largest")).alias("is_probe"),
     )
+    return staged(meetings, "meetings")
 
 
-def _tiles(meetings: DataFrame, block_weight: int) -> DataFrame:
-    """Cut meetings into blocks, and pair each block of probes with itself and every later block.
-
-    A meeting no heavier than a block is one tile. The pairs of a tile are its nodes that are
-    ``on_left`` with those ``on_right``.
-    """
-
-    def blocks(which: Column) -> Column:
-        return F.ceil(F.sum(F.when(which, F.col("weight")).otherwise(0)) / block_weight)
-
-    is_probe, n_probing, n_passive = F.col("is_probe"), F.col("n_probing"), F.col("n_passive")
-    sizes = meetings.groupBy("meeting").agg(
-        blocks(is_probe).alias("n_probing"),
-        F.when(F.sum("weight") > block_weight, blocks(~is_probe)).otherwise(0).alias("n_passive"),
-    )
-    draw = F.xxhash64("node")
-    own_block = F.when(is_probe | (n_passive == 0), F.pmod(draw, n_probing)).otherwise(
-        n_probing + F.pmod(draw, n_passive)
-    )
-    last_partner = n_probing + F.when(is_probe, n_passive).otherwise(0) - 1
-    block, partner = F.col("block"), F.col("partner")
-    corners = F.least(block, partner), F.greatest(block, partner)
-    return (
-        lookup(meetings, staged(sizes, "blocks"), ["meeting"], "inner", row_id="node")
-        .withColumn("block", own_block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
-        .select(
-            F.concat_ws("/", "meeting", *corners).alias("tile"),
-            "band",
-            "node",
-            "label",
-            (is_probe & (block <= partner)).alias("on_left"),
-            (block >= partner).alias("on_right"),
-        )
+def _thin_out_crowds(
+    meetings: DataFrame, candidates: DataFrame, similarity: Similarity, block_weight: int
+) -> DataFrame:
+    """Replace meetings with very many probes by meetings of their nodes around rare shingles."""
+    probing = meetings.where("is_probe").groupBy("meeting").agg(F.sum("weight").alias("probing"))
+    crowds = staged(probing.where(F.col("probing") > _CROWD_BLOCKS * block_weight), "crowds")
+    if crowds.isEmpty():
+        return meetings
+    crowded, others = (
+        lookup(meetings, crowds, ["meeting"], how, row_id="node") for how in ("semi", "anti")
     )
+    nodes = crowded.select("node", "label", "weight").distinct().join(candidates, "node")
+    around_shingles = _across_components(_rare_shingles(nodes, similarity))
+    return others.unionByName(around_shingles)
 
 
-def _links(tiles: DataFrame, candidates: DataFrame, similarity: _Similarity) -> DataFrame:
-    """Confirmed links ``a``, ``b`` between labels. Only nodes with a good estimate fetch a text."""
-    band_width, min_estimate = similarity.band_width, similarity.min_estimate
-
-    def screen(tile: pa.Table) -> pa.Table:
-        return _screen(tile, band_width, min_estimate)
+def _rare_shingles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node in one bucket for each of its rarest shingles (prefix filtering).
 
-    def confirm(tile: pa.Table) -> pa.Table:
-        return _confirm(tile, similarity)
+    A node that must share k shingles to be linked cannot do so with its k - 1 most common ones
+    alone. So the rarest shingle that two linked nodes share puts both into one bucket, and a
+    passage that many nodes have, but that is too short to link them, puts none into any.
+    """
 
-    def by_tile(rows: DataFrame, *fetched: str):
-        joined = rows.join(candidates.select("node", *fetched), "node")
-        return joined.repartition(parallelism(rows.sparkSession), "tile").groupBy("tile")
+    def hashed(texts: pa.Array) -> pa.Array:
+        sets = shingle_sets(texts, similarity.shingle_words)
+        return pa.array([hashes.view(np.int64) for hashes in sets], pa.list_(pa.int64()))
 
-    promising = by_tile(tiles, "n_shingles", "registers").applyInArrow(
-        screen, "tile string, node long, label long, partners array<long>"
+    shingles = F.explode(per_text(hashed, "array<long>")("text")).alias("bucket")
+    postings = staged(nodes.select("node", "label", "weight", "n_shingles", shingles), "shingles")
+    shared = (
+        postings.groupBy("bucket")
+        .agg(F.count("*").alias("n_nodes"), (F.min("label") < F.max("label")).alias("is_mixed"))
+        .where("is_mixed")
     )
-    return staged(by_tile(promising, "text").applyInArrow(confirm, "a long, b long"), "links")
-
-
-def _screen(tile: pa.Table, band_width: int, min_estimate: float) -> pa.Table:
-    """The nodes of a tile that are in a pair with a good estimate; the left one lists the other.
-
-    A pair that also shares an earlier band is left to that band's bucket.
-    """
-    nodes, labels, on_left, on_right, sizes = (
-        tile[name].to_numpy() for name in ("node", "label", "on_left", "on_right", "n_shingles")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("n_nodes"), "bucket")
+    return staged(
+        lookup(postings, shared, ["bucket"], "inner", row_id="node")
+        .withColumns({"rank": F.row_number().over(commonest_first).cast("long"), "band": F.lit(0)})
+        .where(100 * F.col("rank") >= similarity.min_percent * F.col("n_shingles")),
+        "members",
     )
-    packed = b"".join(tile["registers"].to_pylist())
-    registers = np.frombuffer(packed, REGISTER).reshape(len(tile), N_REGISTERS)
-    chances, band = zero_count_chances(sizes), tile["band"][0].as_py()
-    partners, is_needed = [nodes[:0]] * len(tile), np.zeros(len(tile), bool)
-    for i in np.flatnonzero(on_left):
-        others = np.flatnonzero(on_right & (labels != labels[i]) & (~on_left | (nodes > nodes[i])))
-        agree = registers[others] == registers[i]
-        close = corrected_similarity(agree.mean(1), chances[i], chances[others]) >= min_estimate
-        if close.any():
-            earlier = agree[close, : band * band_width].reshape(close.sum(), band, band_width)
-            found = others[close][~earlier.all(2).any(1)]
-            partners[i], is_needed[found] = nodes[found], True
-            is_needed[i] |= found.size > 0
-    listed = pa.array(partners, pa.list_(pa.int64()))
-    screened = tile.select(["tile", "node", "label"]).append_column("partners", listed)
-    return screened.filter(is_needed)
-
-
-def _confirm(tile: pa.Table, similarity: _Similarity) -> pa.Table:
-    """Compare the full sets of listed pairs, except those that earlier links already connect."""
-    nodes = tile["node"].to_pylist()
-    sets = dict(zip(nodes, shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words)))
-    label_of = dict(zip(nodes, tile["label"].to_pylist()))
-    joined_to: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while label_of[node] in joined_to:
-            label_of[node] = joined_to[label_of[node]]
-        return label_of[node]
-
-    for node, partners in zip(nodes, tile["partners"].to_pylist()):
-        for partner in partners:
-            low, high = sorted((root(node), root(partner)))
-            if low != high:
-                both = np.sort(np.concatenate([sets[node], sets[partner]]))
-                union = np.count_nonzero(starts_run(both))
-                if 100 * (len(both) - union) >= similarity.min_percent * union:
-                    joined_to[high] = low
-    ends = pa.array(joined_to.values(), pa.int64()), pa.array(joined_to.keys(), pa.int64())
-    return pa.table(ends, ["a", "b"])
 
 
 def _verdicts(rows: DataFrame, labelled: DataFrame) -> DataFrame:

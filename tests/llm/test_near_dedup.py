@@ -3,11 +3,12 @@
 import random
 import re
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from tallybridge.llm import hyperminhash, queries
+from tallybridge.llm import hyperminhash, near_dedup, queries
 from tallybridge.llm.near_dedup import find_near_copies
 from tallybridge.llm.queries_sql import NEAR_DUPLICATES
 from tests.llm.corpora import corpus, doc, documents_sql, odd_docs, prose, words_of
@@ -59,7 +60,7 @@ def test_sample_documents_equal_their_sql(spark, sample_dir):
     assert_same_rows(queries.near_duplicates(spark, sample_dir), expected)
 
 
-@pytest.mark.parametrize(("width", "percent", "block_weight"), [(3, 85, 20_000), (5, 80, 2**20)])
+@pytest.mark.parametrize(("width", "percent", "block_weight"), [(3, 85, 20_000), (5, 80, 5_000)])
 def test_groups_equal_comparing_all_pairs(spark, width, percent, block_weight):
     texts = tangled_texts()
     docs = corpus(spark, [doc(i, text) for i, text in enumerate(texts)])
@@ -67,6 +68,20 @@ def test_groups_equal_comparing_all_pairs(spark, width, percent, block_weight):
     assert tuples(found) == all_pairs_groups(texts, width, percent)
 
 
+def test_texts_that_only_share_a_passage_are_not_compared(spark, monkeypatch):
+    rng = random.Random(4)
+    passage = prose(rng, 150)
+    texts = [f"{passage} {prose(rng, 45)}" for _ in range(400)]
+    texts += [f"{text} ka" for text in texts[:5]]
+    link = Mock(wraps=near_dedup.confirmed_links)
+    monkeypatch.setattr(near_dedup, "confirmed_links", link)
+    docs = corpus(spark, [doc(i, text) for i, text in enumerate(texts)])
+    found = find_near_copies(docs, block_weight=10_000).drop("row_key", "keep_key")
+    assert tuples(found) == all_pairs_groups(texts, 5, 80)
+    meetings = link.call_args.args[0].groupBy("meeting").count().collect()
+    assert sum(size**2 for _, size in meetings) < len(texts) ** 2 / 10
+
+
 def test_odd_rows_each_get_a_verdict(spark, tiny_slices):
     rows = odd_docs()
     found = find_near_copies(corpus(spark, rows))
