@@ -31,7 +31,9 @@ def pack(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     places = _places(rows.sparkSession, plan_runs(_histogram(rows, capacity)))
     identity = ["row.doc_id", "row.piece"]
     ranked = with_shuffled_start(rows, "length", F.lit(1), identity, "rank", seed)
-    return ranked.join(places, ["length", "rank"]).select("row.*", "sequence_id", "offset")
+    # Spark would judge the places by the few runs that they come from, and broadcast them.
+    placed = ranked.join(places.hint("merge"), ["length", "rank"])
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
