@@ -54,6 +54,15 @@ def learn_rarity(docs: DataFrame) -> np.ndarray:
     return counts.argsort(stable=True).argsort().astype(np.int32)
 
 
+def fingerprint_documents(docs: DataFrame, rarity: np.ndarray | None = None) -> DataFrame:
+    """Add or replace ``fingerprint`` on every row, with the corpus's own rarity by default.
+
+    Ids play no part, so null and repeated ones are passed on. No rows give no rows.
+    """
+    rarity = learn_rarity(docs) if rarity is None else rarity
+    return docs.withColumn("fingerprint", fingerprint(text_or_empty(), rarity))
+
+
 def fingerprint(text: Column, rarity: np.ndarray) -> Column:
     """The digest of a whole text in Base64, about a fifth of its size.
 

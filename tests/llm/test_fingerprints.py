@@ -77,8 +77,9 @@ def test_likeness_follows_the_share_of_common_text(spark):
 
 
 def test_odd_texts_are_like_themselves_and_unlike_the_empty_text(spark):
-    docs = corpus(spark, odd_docs())
-    digest = fingerprints.fingerprint(F.col("text"), fingerprints.learn_rarity(corpus(spark, [])))
+    assert fingerprints.fingerprint_documents(corpus(spark, [])).collect() == []
+    docs = fingerprints.fingerprint_documents(corpus(spark, odd_docs()))
+    digest = F.col("fingerprint")
     others = digest, F.lit(None).cast("string")
     found = docs.select(digest == "", *[fingerprints.likeness(digest, other) for other in others])
     assert Counter(tuples(found)) == {(True, 1, 1): 3, (False, 1, 0): len(odd_docs()) - 3}
