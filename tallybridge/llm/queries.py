@@ -23,7 +23,7 @@ END_OF_DOCUMENT = 1
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, having learnt from the labels that are not held out."""
-    scores = quality_filter(_documents(spark, data_dir), data_dir).scores()
+    scores = quality_filter(spark, data_dir).scores()
     predicted = F.col("accepted").cast("int").alias("predicted")
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
@@ -103,10 +103,10 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(_documents(spark, data_dir))
 
 
-def quality_filter(docs: DataFrame, data_dir: str) -> QualityFilter:
-    """A filter for ``docs`` that learns from the folder's labels, except the held-out ones."""
-    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
-    return fit_quality_filter(docs, training_rows(labels))
+def quality_filter(spark: SparkSession, data_dir: str) -> QualityFilter:
+    """A filter fitted to the folder's documents and their labels, except the held-out ones."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return fit_quality_filter(_documents(spark, data_dir), training_rows(labels))
 
 
 def training_mix(docs: DataFrame) -> DataFrame:
