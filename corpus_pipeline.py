@@ -17,7 +17,7 @@ from tallybridge.plans.storage import staged
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the pairwise ranker accepts; everything, if the labels teach it nothing."""
-    return quality_filter(docs, sf_dir).keep_accepted(docs)
+    return quality_filter(spark, sf_dir).keep_accepted(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
