@@ -5,6 +5,7 @@ from rules about the data, which hold at any size, and each settlement names the
 
 ``payment_number``  a balanced run among the items that are filed under one number
 ``same_burst``      a balanced run among items that were booked within minutes of one another
+``two_parts``       the only two entries near a credit that add up to it, whatever lies between
 ``equal_amount``    one credit and one entry of the same amount, closest in time first
 ``total_only``      a balanced run over any length of time; weak, and used only when asked for
 
@@ -15,7 +16,7 @@ was. Sides *contradict* if each quotes a number that the other does not, and are
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybridge.functions.nulls import all_present, is_true
@@ -24,6 +25,7 @@ from tallybridge.functions.times import MICROS_PER_SECOND, micros
 from tallybridge.operators.cases import LINE_ORDER, side_name
 from tallybridge.operators.matching import MATCH_KEY, leftovers
 from tallybridge.operators.pairing import link_ends, pair_on_time_lines
+from tallybridge.operators.splits import split_deposits
 from tallybridge.plans.joins import lookup
 from tallybridge.plans.sequences import (
     following,
@@ -38,7 +40,7 @@ from tallybridge.plans.sequences import (
 from tallybridge.plans.storage import checkpointed, staged
 from tallybridge.schemas import TOTAL
 
-EVIDENCE = ("payment_number", "same_burst", "equal_amount")
+EVIDENCE = ("payment_number", "same_burst", "two_parts", "equal_amount")
 
 _CLIENT = ("client_name", "currency")
 _ITEM = ("is_credit", "item_id")
@@ -63,6 +65,7 @@ def settlements(
     rules = {
         "payment_number": [lambda items: _balanced_runs(_filed_by_number(items), "number")],
         "same_burst": [lambda items: _balanced_runs(_in_bursts(items, burst_seconds), "burst")],
+        "two_parts": [lambda items: _two_part_splits(items, burst_seconds)],
         # Items that share a number have met by now, and an item without any contradicts nothing.
         "equal_amount": [
             lambda items: _equal_pairs(items.where(~is_credit | is_unnumbered)),
@@ -194,10 +197,32 @@ def _without_contradictions(members: DataFrame) -> DataFrame:
     return lookup(members, contradictory, ["group"], "left_anti", row_id="item_id")
 
 
+def _two_part_splits(items: DataFrame, max_seconds: int) -> DataFrame:
+    """Credits with exactly one split, unless another such credit claims one of its entries."""
+    entries = [column for n in ("first", "second") for column in (F.lit(False), f"{n}_entry_id")]
+    three_items = F.stack(F.lit(3), F.lit(True), "posting_id", *entries)
+    members = (
+        split_deposits(items, max_seconds)
+        .where("n_splits = 1")
+        .select(three_items.alias(*_ITEM), _credit_as_group())
+        .groupBy(*_ITEM)
+        .agg(F.min("group").alias("group"), F.count("*").alias("n_claims"))
+        .where("n_claims = 1")
+        .withColumn("n_members", F.count("*").over(Window.partitionBy("group")))
+        .where("n_members = 3")
+    )
+    return _without_contradictions(checkpointed(members.join(items, list(_ITEM))))
+
+
 def _equal_pairs(items: DataFrame) -> DataFrame:
     links = pair_on_time_lines(items, [*_CLIENT, "amount"], _ANY_GAP)
+    return link_ends(links).select(*_ITEM, _credit_as_group())
+
+
+def _credit_as_group() -> Column:
+    """A group is known by one of its items."""
     credit = F.struct(F.lit(True).alias("is_credit"), F.col("posting_id").alias("item_id"))
-    return link_ends(links).withColumn("group", credit)
+    return credit.alias("group")
 
 
 def _on_both_sides() -> Column:

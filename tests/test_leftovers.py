@@ -215,6 +215,14 @@ def test_scaling_all_amounts_changes_no_group(spark):
     assert max(len(ids) for ids, _ in small) > 2
 
 
+def test_interleaved_groups_are_told_apart(spark):
+    postings = [posting(1, 0, 100), posting(2, 1, "70.07"), posting(3, 2, "999.99")]
+    amounts = [60, "30.03", 40, 5000, "40.04", *[f"{i}.000001" for i in range(1, 41)]]
+    entries = [entry(11 + i, 10 + i, amount) for i, amount in enumerate(amounts)]
+    expected = [([1, 11, 13], "two_parts"), ([2, 12, 15], "two_parts")]
+    assert settled_groups(spark, postings, entries) == expected
+
+
 def test_interleaved_groups_are_told_apart_by_the_rarest_number_in_their_texts(spark):
     postings = [
         posting(1, 0, 100, description="2024 invoice 57170"),
