@@ -17,6 +17,7 @@ from tallybridge.operators.reconciliation import (
     reconcile,
 )
 from tallybridge.plans.concurrency import side_by_side
+from tallybridge.plans.joins import gathered_if_small
 from tallybridge.plans.storage import checkpointed, staged
 from tallybridge.sinks.datasets import write_csv, write_parquet
 from tallybridge.sources.currencies import ISO_CURRENCIES
@@ -51,8 +52,8 @@ def close_books(
     postings, entries = _as_books(loads)
 
     def publish_reports(reconciliation: DataFrame) -> DataFrame:
-        fees = reconciled_fees(reconciliation)
-        base = checkpointed(base_from_fees(entries, fees, tariffs, company, banks))
+        totals = base_from_fees(entries, reconciled_fees(reconciliation), tariffs, company, banks)
+        base = gathered_if_small(checkpointed(totals))
         return side_by_side(
             spark,
             lambda: publish_turnover_report(base, output_dir),
@@ -125,7 +126,7 @@ def publish_rows(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
 
 def publish_monthly_base(base: DataFrame, output_dir: str) -> DataFrame:
     """Write the dashboard feed as sorted CSV, and return it."""
-    base = checkpointed(base)
+    base = gathered_if_small(checkpointed(base))
     _write_monthly_base(base, output_dir)
     return base
 

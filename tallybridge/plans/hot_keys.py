@@ -71,9 +71,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column) -> Hot
     ends_slice = F.row_number().over(in_order) % per_slice == 0
     full_slice_follows = F.lead(F.lit(True), per_slice, False).over(in_order)
     table = checkpointed(
-        sample.limit(2 * sample_size)
-        .withColumn("_is_cut", ends_slice & full_slice_follows)
+        sample.withColumn("_is_cut", ends_slice & full_slice_follows)
         .where("_is_cut")
+        .limit(2 * slices)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
         .where(F.size("_cuts") + 1 >= _SLICES_PER_PARTITION)

@@ -22,6 +22,11 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(table) if _has_at_most(table, max_rows) else table
 
 
+def gathered_if_small(summary: DataFrame) -> DataFrame:
+    """Put a small, stored summary into one partition, to group and sort it without a shuffle."""
+    return summary.coalesce(1) if _has_at_most(summary, MAX_BROADCAST_ROWS) else summary
+
+
 def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least the rows whose key, nulls included, occurs in ``wanted``; nothing is shuffled.
 

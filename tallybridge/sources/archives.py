@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, IntegerType
 
-from tallybridge.plans.hot_keys import parallelism
 from tallybridge.plans.shipping import ship_with_tasks
 from tallybridge.schemas import TEXT, schema_of
 
@@ -82,7 +81,7 @@ def member_texts(members: DataFrame) -> DataFrame:
     text = F.when(status == "text", F.col("content").cast("string")).otherwise("")
     lost = F.when(status.isin("unreadable", "not_utf8"), F.struct("member_name", status))
     texts = members.select("archive_id", "member_no", text.alias("csv_text"), lost.alias("lost"))
-    return texts.repartition(parallelism(members.sparkSession), "archive_id", "member_no")
+    return texts.repartition("archive_id", "member_no")
 
 
 def _unzip_batches(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator:
