@@ -1,11 +1,13 @@
 """Formatting reply trees. All chat turns here are made up."""
 
 import random
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from tallybridge.llm import chat
-from tests.support import assert_same_rows, tuples
+from tallybridge.llm.corpus import read_corpus_table
+from tests.support import assert_same_rows, stored_rows, tuples
 
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -38,6 +40,15 @@ def test_the_best_branch_is_rendered_with_its_loss_mask(spark):
     assert (row.leaf_id, row.branch_rank, row.branch_score) == (3, 1, 0.9)
 
 
+def test_sample_conversations_survive_the_round_trip(spark, sample_dir, no_python_workers):
+    said = defaultdict(list)
+    for row in sorted(stored_rows(sample_dir, "conversations"), key=lambda row: row["turn"]):
+        said[row["conv_id"]].append((row["role"], row["text"]))
+    messages = chat.replies_from_turns(read_corpus_table(spark, sample_dir, "conversations"))
+    found = read_back(chat.format_reply_trees(messages))
+    assert {conv_id: turns for conv_id, (turns, _) in found.items()} == said
+
+
 def test_all_branches_equal_walking_up_from_each_leaf(spark, any_slicing):
     rng = random.Random(9)
     messages, expected = [], []

@@ -8,7 +8,7 @@ from tests.llm.corpora import by_id, corpus, doc, documents_sql, labels, odd_doc
 from tests.support import assert_same_rows
 
 
-def test_sample_documents_equal_their_sql(spark, sample_dir):
+def test_sample_documents_equal_their_sql(spark, sample_dir, no_python_workers):
     expected = documents_sql(sample_dir, EXACT_DUPLICATES)
     assert_same_rows(queries.exact_duplicates(spark, sample_dir), expected)
 

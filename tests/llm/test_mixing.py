@@ -40,7 +40,7 @@ def assert_mixed_to_targets(spark, data_dir):
         assert 0 <= mixed.taken <= 2 * mixed.size
 
 
-def test_sample_sources_come_near_their_targets(spark, sample_dir):
+def test_sample_sources_come_near_their_targets(spark, sample_dir, no_python_workers):
     assert_mixed_to_targets(spark, sample_dir)
 
 

@@ -39,7 +39,7 @@ def plain_spans(text):
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
-def test_sample_documents(spark, sample_dir):
+def test_sample_documents(spark, sample_dir, no_python_workers):
     def listed(spans):
         return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
