@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybridge.llm.arrays import let, running_totals
-from tallybridge.llm.corpus import text_or_empty
+from tallybridge.llm.corpus import key_digest, text_or_empty
 from tallybridge.plans.joins import lookup
 from tallybridge.plans.storage import staged
 
@@ -61,7 +61,7 @@ def format_reply_trees(
     counts. Replies that run in a circle reach no root and give no path. No rows give no rows.
     """
     said = F.struct(text_or_empty("role").alias("role"), text_or_empty().alias("text"))
-    content_key = F.struct("conv_id", F.xxhash64(said).alias("digest")).alias("content_key")
+    content_key = F.struct("conv_id", key_digest(said)).alias("content_key")
     nodes = staged(_skeleton(messages, content_key), "messages")
     steps = lookup(_paths(nodes), nodes, ["node"], "inner", row_id="leaf")
     steps = staged(steps.select("leaf", "height", "score", "content_key"), "paths")

@@ -45,6 +45,14 @@ def row_key(*also: str) -> Column:
     return F.struct("doc_id", digest.alias("digest")).alias("row_key")
 
 
+def key_digest(*values: Column | str) -> Column:
+    """A hash for use inside a key, declared nullable as it would be once read from Parquet.
+
+    A key of any other type is cast to join a stored one, and its rows are then shuffled again.
+    """
+    return F.try_add(F.xxhash64(*values), F.lit(0)).alias("digest")
+
+
 def take_rows(docs: DataFrame, decisions: DataFrame, *also: str) -> DataFrame:
     """The documents, with all their columns, each as often as ``decisions`` asks in total.
 
