@@ -99,11 +99,13 @@ def _affected_rows(postings: DataFrame, entries: DataFrame, is_new: Column) -> l
 
     Entries that share an id are taken together, so any surplus ones count the same as before.
     """
+    postings = postings.drop("account_name", "transaction_id", "description")
     postings = postings.where(all_present(ACCOUNT)).withColumn("is_new", is_new)
     entries = keyed_entries(with_provider_labels(entries.drop("commentary")))
 
     def postings_of(rows: DataFrame) -> DataFrame:
-        return narrowed_to(postings, checkpointed(rows.select(*ACCOUNT).distinct()), ACCOUNT)
+        accounts = checkpointed(rows.select(*ACCOUNT).distinct())
+        return checkpointed(narrowed_to(postings, accounts, ACCOUNT))
 
     swept = with_sweep_fees(postings_of(postings.where(is_new)), also_next=["is_new"])
     changed = checkpointed(keyed_credits(swept).where("is_new OR next.is_new").select(*MATCH_KEY))
