@@ -41,8 +41,7 @@ def row_key(*also: str) -> Column:
 
     ``also`` names further columns to hash. The key is never null, so it joins like any value.
     """
-    digest = F.xxhash64(F.col("text").cast("string"), *also)
-    return F.struct("doc_id", digest.alias("digest")).alias("row_key")
+    return F.struct("doc_id", key_digest(F.col("text").cast("string"), *also)).alias("row_key")
 
 
 def key_digest(*values: Column | str) -> Column:

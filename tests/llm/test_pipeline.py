@@ -4,9 +4,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallybridge.llm import queries
+from tallybridge.llm.corpus import read_corpus_table, row_key, take_rows
 from tallybridge.plans.storage import staged
 from tests.llm.corpora import corpus, doc, labels, odd_docs, prose, words_of, write_corpus
 from tests.support import tuples
@@ -70,3 +72,10 @@ def test_odd_rows_pass_through_every_stage(spark, tmp_path):
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     data_dir = write_corpus(tmp_path, corpus(spark, []), labels(spark, []))
     assert query(spark, data_dir).collect() == []
+
+
+def test_applying_decisions_shuffles_the_texts_once(spark, sample_dir, tiny_slices, capsys):
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    decisions = staged(docs.select(row_key(), F.lit(1).alias("copies")), "decisions")
+    take_rows(docs, decisions).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
