@@ -3,6 +3,8 @@
 Self-joins list every path from a root to a leaf, each tree's paths are ranked by score, and the
 best are rendered by a template. A turn reads ``<turn>role<text>what was said</turn>`` and a line
 feed. Inside roles and texts, ``&`` and ``<`` are written as in XML, so no text can forge a marker.
+
+Until then a digest stands for each message's content, so texts are shuffled only for the rendering.
 """
 
 from functools import reduce
@@ -12,11 +14,15 @@ from pyspark.sql import functions as F
 
 from tallybridge.llm.arrays import let, running_totals
 from tallybridge.llm.corpus import key_digest, text_or_empty
-from tallybridge.plans.joins import lookup
+from tallybridge.plans.hot_keys import find_hot_keys
+from tallybridge.plans.joins import broadcast_if_small, lookup
+from tallybridge.plans.sequences import running_count, sequences
 from tallybridge.plans.storage import staged
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
 
+_BRANCH = ("conv_id", "leaf_id", "branch_rank", "branch_score")
+
 
 def escape(text: Column) -> Column:
     """A text without any marker in it."""
@@ -28,24 +34,6 @@ def unescape(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("&lt;"), F.lit("<")), F.lit("&amp;"), F.lit("&"))
 
 
-def replies_from_turns(turns: DataFrame) -> DataFrame:
-    """Rows of conv_id, turn, role and text as messages, each a reply to the one before it.
-
-    Every row is a message, repeated ones too. Null turns come last, and rows of one turn are in
-    order of role and then of text.
-    """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    number = F.row_number().over(in_order)
-    return turns.select(
-        "conv_id",
-        number.alias("message_id"),
-        F.nullif(number - 1, F.lit(0)).alias("parent_id"),
-        "role",
-        "text",
-        F.lit(None).cast("double").alias("score"),
-    )
-
-
 def format_reply_trees(
     messages: DataFrame, branches: int | None = 1, loss_role: str = "assistant"
 ) -> DataFrame:
@@ -60,34 +48,16 @@ def format_reply_trees(
     A message whose parent is missing is a root. Of messages with one id, the highest scored
     counts. Replies that run in a circle reach no root and give no path. No rows give no rows.
     """
-    said = F.struct(text_or_empty("role").alias("role"), text_or_empty().alias("text"))
-    content_key = F.struct("conv_id", key_digest(said)).alias("content_key")
-    nodes = staged(_skeleton(messages, content_key), "messages")
-    steps = lookup(_paths(nodes), nodes, ["node"], "inner", row_id="leaf")
-    steps = staged(steps.select("leaf", "height", "score", "content_key"), "paths")
-    chosen = steps.join(_ranked_branches(steps, branches), "leaf")
+    return _format_paths(_skeleton(messages), messages, branches, loss_role)
 
-    # Texts join only now, so the loop never moves them.
-    contents = messages.select(content_key, said.alias("said")).dropDuplicates(["content_key"])
-    turn = F.struct(
-        (-F.col("height")).alias("position"),
-        F.concat(F.lit(TURN_START), escape(F.col("said.role")), F.lit(TEXT_START)).alias("head"),
-        escape(F.col("said.text")).alias("body"),
-        (F.col("said.role") == loss_role).alias("in_loss"),
-    )
-    return (
-        lookup(chosen, contents, ["content_key"], "inner", row_id="leaf", distributed_like=steps)
-        .groupBy("leaf", "branch_rank", "branch_score")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        .select(
-            "leaf.conv_id",
-            F.col("leaf.id").alias("leaf_id"),
-            "branch_rank",
-            "branch_score",
-            F.array_join(F.transform("turns", _rendered), "").alias("formatted"),
-            _loss_spans(F.col("turns")).alias("loss_spans"),
-        )
-    )
+
+def format_turns(turns: DataFrame, loss_role: str = "assistant") -> DataFrame:
+    """``format_reply_trees`` for rows of conv_id, turn, role and text, each a reply to the last.
+
+    Every row is a message, repeated ones too, and their ids count from 1. Null turns come last,
+    and rows of one turn are in order of role and then of text.
+    """
+    return _format_paths(_chained(turns), turns, None, loss_role)
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -113,15 +83,65 @@ def texts_under_loss(formatted: Column, loss_spans: Column) -> Column:
     )
 
 
-def _skeleton(messages: DataFrame, content_key: Column) -> DataFrame:
-    """One row per message, without its text: node, score, parent and content_key."""
+def _format_paths(
+    nodes: DataFrame, messages: DataFrame, branches: int | None, loss_role: str
+) -> DataFrame:
+    """Render the best paths among ``nodes`` with the roles and texts of ``messages``."""
+    nodes = staged(nodes, "messages")
+    steps = lookup(_paths(nodes), nodes, ["node"], "inner", row_id="leaf")
+    steps = staged(steps.select("leaf", "height", "score", "digest"), "paths")
+    ranked = _ranked_branches(steps, branches)
+    chosen = steps.join(ranked, "leaf").select(*_BRANCH, "height", "digest")
+    contents = messages.select("conv_id", key_digest(_said()), _said().alias("said"))
+    turn = F.struct(
+        (-F.col("height")).alias("position"),
+        F.concat(F.lit(TURN_START), escape(F.col("said.role")), F.lit(TEXT_START)).alias("head"),
+        escape(F.col("said.text")).alias("body"),
+        (F.col("said.role") == loss_role).alias("in_loss"),
+    )
+    tree_rows = messages.select("conv_id").union(steps.select("leaf.conv_id"))
+    gathered = [
+        part.groupBy(*_BRANCH).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        for part in _with_contents(chosen, contents, tree_rows)
+    ]
+    return reduce(DataFrame.union, gathered).select(
+        *_BRANCH,
+        F.array_join(F.transform("turns", _rendered), "").alias("formatted"),
+        _loss_spans(F.col("turns")).alias("loss_spans"),
+    )
+
+
+def _said() -> Column:
+    return F.struct(text_or_empty("role").alias("role"), text_or_empty().alias("text"))
+
+
+def _chained(turns: DataFrame) -> DataFrame:
+    """The ``_skeleton`` of numbered turns. Only rows that share a turn are sorted by their text."""
+    place = F.struct("conv_id", "turn").alias("place")
+    rows = turns.select(place, key_digest(_said()), _said().alias("said"))
+    shared = staged(rows.groupBy("place").count().where("count > 1"), "ties")
+    tie_break = F.when(F.col("count").isNotNull(), F.col("said")).alias("tie_break")
+    marked = lookup(rows, broadcast_if_small(shared), ["place"], row_id="digest")
+    narrow = staged(marked.select("place.*", "digest", tie_break), "turns")
+    in_order = sequences(narrow, ["conv_id"], [F.col("turn").isNull(), "turn", "tie_break"])
+    number = F.col("id")
+    return in_order.scan(id=running_count()).rows.select(
+        F.struct("conv_id", number).alias("node"),
+        F.lit(None).cast("double").alias("score"),
+        F.when(number > 1, F.struct("conv_id", (number - 1).alias("id"))).alias("parent"),
+        "digest",
+    )
+
+
+def _skeleton(messages: DataFrame) -> DataFrame:
+    """One row per message, without its text: node, score, parent and digest."""
     id_type = messages.schema["message_id"].dataType
 
     def node(id_column: str) -> Column:
         return F.struct("conv_id", F.col(id_column).cast(id_type).alias("id"))
 
     parent = F.when(F.col("parent_id").isNotNull(), node("parent_id")).alias("parent")
-    facts = F.struct(F.col("score").cast("double").alias("score"), parent, content_key)
+    facts = F.struct(F.col("score").cast("double").alias("score"), parent, key_digest(_said()))
     return (
         messages.select(node("message_id").alias("node"), facts.alias("facts"))
         .groupBy("node")
@@ -163,19 +183,47 @@ def _paths(nodes: DataFrame) -> DataFrame:
 
 
 def _ranked_branches(steps: DataFrame, branches: int | None) -> DataFrame:
-    best_first = Window.partitionBy("leaf.conv_id").orderBy(
-        F.desc("branch_score"), F.desc("length"), "leaf"
-    )
     # Rounded, so that the order of summation cannot decide between equal paths.
     mean_score = F.round(F.avg("score"), 9).alias("branch_score")
-    ranked = (
-        steps.groupBy("leaf")
-        .agg(mean_score, F.count("*").alias("length"))
-        .withColumn("branch_rank", F.row_number().over(best_first))
-    )
+    scored = steps.groupBy("leaf").agg(mean_score, F.count("*").alias("length"))
+    leaves = staged(scored.selectExpr("*", "leaf.conv_id", "leaf.id AS leaf_id"), "leaves")
+    score = F.col("branch_score")
+    best_first = [score.isNull(), -score, -F.col("length"), "leaf_id"]
+    ranked = sequences(leaves, ["conv_id"], best_first).scan(branch_rank=running_count()).rows
     return ranked if branches is None else ranked.where(F.col("branch_rank") <= branches)
 
 
+def _with_contents(steps: DataFrame, contents: DataFrame, tree_rows: DataFrame) -> list[DataFrame]:
+    """The steps with what was ``said``: those of ordinary trees, then any of hot ones.
+
+    An ordinary tree meets its texts in one partition, where its paths can then be gathered without
+    another shuffle. A tree with too many of the ``tree_rows`` for that is spread by message.
+    """
+    hot = find_hot_keys(tree_rows, ["conv_id"], F.lit(0))
+    if not hot:
+        return [_tree_by_tree(steps, contents)]
+
+    def of_trees(condition: str) -> list[DataFrame]:
+        counted = [hot.with_slice_count(rows, "n_slices") for rows in (steps, contents)]
+        return [rows.where(condition).drop("n_slices") for rows in counted]
+
+    return [_tree_by_tree(*of_trees("n_slices = 1")), _by_message(*of_trees("n_slices > 1"))]
+
+
+def _tree_by_tree(steps: DataFrame, contents: DataFrame) -> DataFrame:
+    content_first = Window.partitionBy("conv_id", "digest").orderBy("height")
+    said = F.first("said").over(content_first.rowsBetween(Window.unboundedPreceding, 0))
+    both = steps.unionByName(contents, allowMissingColumns=True).repartition("conv_id")
+    return both.withColumn("said", said).where("height IS NOT NULL")
+
+
+def _by_message(steps: DataFrame, contents: DataFrame) -> DataFrame:
+    key = F.struct("conv_id", "digest").alias("content_key")
+    distinct = contents.select(key, "said").dropDuplicates(["content_key"])
+    keyed = staged(steps.select("*", key), "paths")
+    return lookup(keyed, distinct, ["content_key"], "inner", row_id="leaf_id")
+
+
 def _rendered(turn: Column) -> Column:
     return F.concat(turn["head"], turn["body"], F.lit(TURN_END))
 

@@ -1,6 +1,7 @@
 """Formatting reply trees. All chat turns here are made up."""
 
 import random
+import re
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -44,8 +45,7 @@ def test_sample_conversations_survive_the_round_trip(spark, sample_dir, no_pytho
     said = defaultdict(list)
     for row in sorted(stored_rows(sample_dir, "conversations"), key=lambda row: row["turn"]):
         said[row["conv_id"]].append((row["role"], row["text"]))
-    messages = chat.replies_from_turns(read_corpus_table(spark, sample_dir, "conversations"))
-    found = read_back(chat.format_reply_trees(messages))
+    found = read_back(chat.format_turns(read_corpus_table(spark, sample_dir, "conversations")))
     assert {conv_id: turns for conv_id, (turns, _) in found.items()} == said
 
 
@@ -68,7 +68,7 @@ def test_all_branches_equal_walking_up_from_each_leaf(spark, any_slicing):
     assert_same_rows(found.select("conv_id", "branch_rank", "formatted"), expected)
 
 
-def test_turns_of_any_text_survive_the_round_trip(spark):
+def test_turns_of_any_text_survive_the_round_trip(spark, any_slicing):
     rng = random.Random(10)
     said = {
         conv_id: [
@@ -83,7 +83,7 @@ def test_turns_of_any_text_survive_the_round_trip(spark):
     said[4] = [("assistant", "twice"), ("assistant", "twice"), ("", ""), ("user", "last")]
 
     turns = with_clashing_columns(spark.createDataFrame(rng.sample(rows, len(rows)), TURNS))
-    assert read_back(chat.format_reply_trees(chat.replies_from_turns(turns))) == {
+    assert read_back(chat.format_turns(turns)) == {
         conv_id: (turns, [text for role, text in turns if role == "assistant"])
         for conv_id, turns in said.items()
     }
@@ -101,5 +101,11 @@ def test_broken_trees_have_defined_results(spark):
 
 
 def test_no_turns_give_no_conversations(spark):
-    messages = chat.replies_from_turns(spark.createDataFrame([], TURNS))
-    assert tuples(chat.format_reply_trees(messages)) == []
+    assert tuples(chat.format_turns(spark.createDataFrame([], TURNS))) == []
+
+
+def test_texts_are_shuffled_once(spark, capsys):
+    turns = spark.createDataFrame([(1, 0, "user", "Hello"), (1, 1, "assistant", "Hi")], TURNS)
+    chat.format_turns(turns).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert [bool(re.search("said|buf", columns)) for columns in shuffled].count(True) == 1
