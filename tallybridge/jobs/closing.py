@@ -17,6 +17,7 @@ from tallybridge.operators.reconciliation import (
     reconcile,
 )
 from tallybridge.plans.concurrency import side_by_side
+from tallybridge.plans.hot_keys import rows_at_most
 from tallybridge.plans.joins import gathered_if_small
 from tallybridge.plans.storage import checkpointed, staged
 from tallybridge.sinks.datasets import write_csv, write_parquet
@@ -50,9 +51,12 @@ def close_books(
         raise ValueError("write outside the input folder, or the next run would read the output")
     loads = load_deliveries(spark, input_dir, currencies, large_register=large_register)
     postings, entries = _as_books(loads)
+    n_records = sum(load.verdict["n_records"] for load in loads)
 
     def publish_reports(reconciliation: DataFrame) -> DataFrame:
-        totals = base_from_fees(entries, reconciled_fees(reconciliation), tariffs, company, banks)
+        fees = reconciled_fees(reconciliation)
+        with rows_at_most(n_records):
+            totals = base_from_fees(entries, fees, tariffs, company, banks)
         base = gathered_if_small(checkpointed(totals))
         return side_by_side(
             spark,
@@ -62,7 +66,8 @@ def close_books(
         )[0]
 
     def publish_findings() -> DataFrame:
-        pairs = staged(reconcile(postings, entries), "reconciliation")
+        with rows_at_most(n_records):
+            pairs = staged(reconcile(postings, entries), "reconciliation")
         reconciliation, credits = pairs.drop(*ROW_IDS), count_rows_per_credit(pairs)
         return side_by_side(
             spark,

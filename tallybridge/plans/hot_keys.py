@@ -4,7 +4,9 @@ A sample of bounded size decides only how work is spread. Results never depend o
 of hot keys and cut points gives the same rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,6 +26,8 @@ _MIN_SLICES = 16
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
 
+_row_bound: ContextVar[int | None] = ContextVar("row_bound", default=None)
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -54,13 +58,23 @@ def python_tasks(rows: DataFrame, rows_per_task: int = 2_000) -> int:
     return min(rows.count() // rows_per_task + 1, parallelism(rows.sparkSession))
 
 
+@contextmanager
+def rows_at_most(n_rows: int) -> Iterator[None]:
+    """Bound the inputs searched in this block. Those too small to split are then not counted."""
+    token = _row_bound.set(n_rows)
+    try:
+        yield
+    finally:
+        _row_bound.reset(token)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column) -> HotKeys | None:
     """The keys that would fill a shuffle partition on their own, cut along ``position``.
 
     None if there are no such keys. This reads ``rows`` twice, so they should come straight from a
     table or a checkpoint.
     """
-    n_rows = rows.count()
+    n_rows = _size(rows)
     if not (slices := _slices(rows.sparkSession, n_rows)):
         return None
 
@@ -90,7 +104,7 @@ def find_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     than ``MAX_SLICES`` be heavy, the lighter ones are each a tiny share of the work and stay whole.
     """
     sides = left.select(*keys, F.lit(1).alias("_is_left")).union(right.select(*keys, F.lit(0)))
-    n_rows = sides.count()
+    n_rows = _size(sides)
     if not (slices := _slices(left.sparkSession, n_rows)):
         return None
 
@@ -129,6 +143,12 @@ def attach_bounded(rows: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -
     return joined.drop(*renamed.values())
 
 
+def _size(rows: DataFrame) -> int:
+    """The number of rows; or a known bound on it, if even that many would not be split."""
+    bound = _row_bound.get()
+    return rows.count() if bound is None or _slices(rows.sparkSession, bound) else bound
+
+
 def _slices(spark: SparkSession, n_rows: int) -> int:
     """Into how many slices to divide this many rows; 0 if splitting them is not worth it."""
     min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))

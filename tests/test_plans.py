@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallybridge.plans import joins, storage
+from tallybridge.plans import hot_keys, joins, storage
 from tallybridge.plans import sequences as seq
 from tallybridge.plans.components import connected_components
 from tallybridge.plans.copies import thin_out_copies
@@ -160,3 +160,13 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=storage.CHECKPOINT_SETTING):
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_small_row_bound_spares_the_count_and_a_large_one_hides_no_key(skewed, tiny_slices):
+    uncountable = skewed.where("raise_error(string(id)) IS NULL")
+    with hot_keys.rows_at_most(10):
+        assert hot_keys.find_hot_keys(uncountable, ["key"], F.lit(0)) is None
+        assert hot_keys.find_grids(uncountable, uncountable, ["key"]) is None
+    assert hot_keys.find_hot_keys(skewed, ["key"], F.lit(0))
+    with hot_keys.rows_at_most(N_ROWS):
+        assert hot_keys.find_hot_keys(skewed, ["key"], F.lit(0))
