@@ -14,6 +14,7 @@ HALF_CENT = Decimal("0.005")
 
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _PLAIN_NUMBER = rf"\A *{_MANTISSA} *\z"
+_USUAL_AMOUNT = r"\A[0-9]{1,13}(?:\.[0-9]{1,6})?\z"
 _ANY_NUMBER = rf"\A *{_MANTISSA}(?:[eE][+-]?[0-9]++)? *\z"
 
 
@@ -32,8 +33,9 @@ def parse_money(text: Column, kind: DecimalType = MONEY) -> Column:
 
 
 def is_money(text: Column) -> Column:
-    """Whether text is a decimal number below 1e14 in size."""
-    return parse_money(text, DecimalType(38, 24)).isNotNull()
+    """Whether text is a decimal number below 1e14 in size. The usual form needs no parsing."""
+    is_parsed = parse_money(text, DecimalType(38, 24)).isNotNull()
+    return F.when(text.rlike(_USUAL_AMOUNT), True).otherwise(is_parsed)
 
 
 def decimal_comma(text: Column) -> Column:

@@ -55,10 +55,11 @@ def _shared_rules(currencies: Collection[str]) -> dict[str, Column]:
 
 def with_failures(text: DataFrame, rules: Rules) -> DataFrame:
     """Add ``failures``: the ``field_name`` and ``bad_value`` of each rule that a row breaks."""
+    nothing = F.array()
 
     def failure(name: str) -> Column:
-        found = F.struct(F.lit(name).alias("field_name"), F.col(name).alias("bad_value"))
-        return F.when(rules[name], F.array()).otherwise(F.array(found))
+        found = F.expr(f"array(struct({name!r} AS field_name, `{name}` AS bad_value))")
+        return F.when(rules[name], nothing).otherwise(found)
 
     return text.withColumn("failures", F.concat(*map(failure, rules)))
 

@@ -5,7 +5,7 @@ checking and typing the fields, which is most of the work, is then balanced howe
 files are.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,24 +33,17 @@ def record_blocks(
     files: DataFrame, keys: Sequence[str], delimiter: Column, preamble: int
 ) -> DataFrame:
     """The non-blank records after each file's header, in blocks. ``keys`` identify a file."""
-    records = F.col("records")
-    body = F.array_remove(F.slice(records, preamble + 2, F.size(records)), "")
-    offsets = F.sequence(F.lit(0), F.greatest(F.size(records) - 1, F.lit(0)), F.lit(_BLOCK_RECORDS))
-    blocks = F.transform(
-        offsets,
-        lambda offset: F.struct(
-            offset.cast("long").alias("offset"),
-            F.slice(records, offset + 1, _BLOCK_RECORDS).alias("records"),
-        ),
-    )
+    body = f"array_remove(slice(records, {preamble + 2}, size(records)), '')"
+    offsets = f"sequence(0, greatest(size(records) - 1, 0), {_BLOCK_RECORDS})"
+    block = f"struct(bigint(n) AS offset, slice(records, n + 1, {_BLOCK_RECORDS}) AS records)"
+    blocks = F.expr(f"inline(transform({offsets}, n -> {block}))")
     # In a stream, the session's number of partitions is that of the state, which may be tiny.
     n_tasks = [parallelism(files.sparkSession)] if files.isStreaming else []
     return (
         with_header(files, delimiter, preamble)
         .withColumn("records", split_records(F.col("csv_text"), F.col("delimiter")))
-        .withColumn("records", body)
-        .select(*keys, "delimiter", "header", F.inline(blocks))
-        .withColumn("header", F.coalesce("header", F.array().cast("array<string>")))
+        .withColumn("records", F.expr(body))
+        .select(*keys, "delimiter", F.expr("coalesce(header, array()) AS header"), blocks)
         .repartition(*n_tasks, *keys, "offset")
     )
 
@@ -61,31 +54,27 @@ def block_records(blocks: DataFrame, *, keep_empty: bool = False) -> DataFrame:
     With ``keep_empty``, a file without records gives one row in which both are null.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    return (
-        blocks.select("*", explode("records").alias("place", "record"))
-        .withColumn("record_no", F.col("offset") + F.col("place") + 1)
-        .withColumn("cells", split_fields(F.col("record"), F.col("delimiter")))
-        .drop("delimiter", "offset", "records", "place", "record")
+    kept = [name for name in blocks.columns if name not in ("delimiter", "offset", "records")]
+    return blocks.select("*", explode("records").alias("place", "record")).select(
+        *kept,
+        F.expr("offset + place + 1 AS record_no"),
+        split_fields(F.col("record"), F.col("delimiter")).alias("cells"),
     )
 
 
 def named_cells(
-    blocks: DataFrame, names: Iterable[str], *, last_wins: bool, keep_empty: bool = False
+    blocks: DataFrame, names: Collection[str], *, last_wins: bool, keep_empty: bool = False
 ) -> DataFrame:
     """Like ``block_records``, with ``cells`` as a struct of the named fields; null where lacking.
 
     Names are looked up in the header once per block. ``last_wins`` picks among repeated names.
     """
-    header = F.col("header")
-
-    def slot(name: str) -> Column:
-        if not last_wins:
-            return F.array_position(header, name) - 1
-        from_end = F.array_position(F.reverse(header), name)
-        return F.when(from_end > 0, F.size(header) - from_end)
-
-    slots = {name: slot(name).cast("int").alias(name) for name in names}
-    slotted = blocks.withColumn("slots", F.struct(*slots.values()))
-    records = block_records(slotted, keep_empty=keep_empty)
-    cells = [F.get("cells", F.col("slots")[name]).alias(name) for name in slots]
-    return records.withColumn("cells", F.struct(*cells)).drop("slots")
+    first = "array_position(header, name) - 1"
+    last = "size(header) - array_position(reverse(header), name)"
+    listed = ", ".join(map(repr, names))
+    slot = f"cast({last if last_wins else first} AS int)"
+    # A lacking name points just before or just after the header, where a surplus cell may lie.
+    slots = f"transform(array({listed}), name -> nullif({slot}, size(header)))"
+    records = block_records(blocks.withColumn("slots", F.expr(slots)), keep_empty=keep_empty)
+    cells = ", ".join(f"get(cells, slots[{i}]) AS `{name}`" for i, name in enumerate(names))
+    return records.selectExpr("* EXCEPT (slots, cells)", f"struct({cells}) AS cells")

@@ -49,7 +49,7 @@ def test_money_is_rounded_half_up_and_malformed_money_is_null(spark):
 @in_bulk
 @given(texts=many_texts(*"0159.-+e ", "9999999", "000000", max_size=6))
 def test_money_agrees_with_the_decimal_module(spark, texts):
-    texts = texts + NUMBER_TEXTS + ["99999999999999.9999996"]
+    texts = texts + NUMBER_TEXTS + ["99999999999999.9999996", "9" * 13, "9" * 15, "12.5\n"]
     assert evaluate(spark, texts, amounts.parse_money) == list(map(by_hand.money, texts))
     assert evaluate(spark, texts, amounts.is_money) == list(map(by_hand.is_money, texts))
 
