@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.plans.storage import checkpointed
+from tallybridge.plans.storage import checkpointed, scratch_folder
 
 # Clues are hashed, which fixes the model's size whatever the vocabulary.
 _HASHED_FEATURES = 1 << 14
@@ -60,7 +60,11 @@ def fit_classifier(examples: DataFrame, label: Column, penalty: float = 0.002) -
     regression = LogisticRegression(
         weightCol="weight", regParam=penalty, standardization=False, maxIter=50, tol=1e-4
     )
-    return ClueClassifier(regression.fit(_hashed(patterns)), base_rate)
+    # Saving drops the training summary. That holds the session, which cannot be sent to the
+    # executors along with the model once any job has observed metrics in it.
+    path = scratch_folder(examples.sparkSession, "model")
+    regression.fit(_hashed(patterns)).save(path)
+    return ClueClassifier(LogisticRegressionModel.load(path), base_rate)
 
 
 def _hashed(rows: DataFrame) -> DataFrame:

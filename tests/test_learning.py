@@ -8,6 +8,7 @@ from itertools import combinations, product
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tallybridge.learning import fee_schedules, forecast, predictions, segments
@@ -237,3 +238,9 @@ def test_few_accounts_get_the_best_segments_there_are(spark, sizes):
     best = min(scatter(points, np.array(labels)) for labels in product(range(4), repeat=len(sizes)))
     assert scatter(points, rows.segment.to_numpy()) == pytest.approx(best)
     assert rows.groupby("log_size").segment.nunique().max() == 1
+
+
+@pytest.mark.parametrize("query", [models.suggest_operation_types, models.segment_client_accounts])
+def test_models_work_in_a_session_that_has_observed_metrics(spark, sample_dir, query):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert query(spark, sample_dir).toArrow().num_rows > 0
