@@ -8,6 +8,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Parsing and sorting cost much per compressed byte, so even a small shuffle is worth spreading.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Lets Spark reclaim a checkpoint once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Micro-batches and loops repeat their plans, whose compiled code outgrows the default cache.
