@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallybridge.functions.nulls import all_present
 from tallybridge.plans.hot_keys import attach_bounded, find_grids, find_hot_keys, parallelism
+from tallybridge.plans.sieve import sifted
 
 MAX_BROADCAST_ROWS = 200_000
 
@@ -30,10 +31,11 @@ def gathered_if_small(summary: DataFrame) -> DataFrame:
 def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least the rows whose key, nulls included, occurs in ``wanted``; nothing is shuffled.
 
-    If ``wanted`` is small, hardly any other rows are left. If it is large, all of them are.
+    If ``wanted`` is small, hardly any other rows are left. If it has millions of rows, some are,
+    and beyond what a sieve can hold, all of them.
     """
     if not _has_at_most(wanted, MAX_BROADCAST_ROWS):
-        return rows
+        return sifted(rows, wanted, keys, "_passes").where("_passes").drop("_passes")
     hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
     return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 

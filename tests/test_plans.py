@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallybridge.plans import hot_keys, joins, storage
+from tallybridge.plans import hot_keys, joins, sieve, storage
 from tallybridge.plans import sequences as seq
 from tallybridge.plans.components import connected_components
 from tallybridge.plans.copies import thin_out_copies
@@ -124,8 +124,28 @@ def test_narrowing_keeps_all_wanted_rows(spark, skewed):
     wanted = skewed.where("id IN (0, 1)")
     expected = skewed.where("key IS NULL OR key = 'hot'")
     assert_same_rows(joins.narrowed_to(skewed, wanted, ["key"]), expected)
-    too_many = spark.range(-joins.MAX_BROADCAST_ROWS, 1)
-    assert joins.narrowed_to(skewed, too_many, ["id"]).count() == N_ROWS
+    too_many = spark.range(-joins.MAX_BROADCAST_ROWS, 100)
+    left = {row.id for row in joins.narrowed_to(skewed, too_many, ["id"]).collect()}
+    assert left >= set(range(100))
+    assert len(left) < 150
+
+
+def test_a_sieve_of_millions_of_keys_passes_them_all_and_few_others(spark):
+    wanted = spark.range(sieve.MAX_KEYS // 4)
+    passed = sieve.sifted(spark.range(-100_000, 100_000), wanted, ["id"], "passes").where("passes")
+    counts = dict(passed.groupBy(F.col("id") >= 0).count().collect())
+    assert counts[True] == 100_000
+    assert counts[False] < 1_000
+
+
+def test_a_sieve_knows_null_keys_and_no_keys_and_passes_everything_once_full(skewed):
+    def passing(wanted, max_keys):
+        return sieve.sifted(skewed, wanted, ["key"], "ok", max_keys).where("ok").drop("ok")
+
+    wanted = skewed.where("id IN (0, 1)")
+    assert_same_rows(passing(wanted, 2), skewed.where("key IS NULL OR key = 'hot'"))
+    assert passing(wanted, 1).count() == N_ROWS
+    assert passing(wanted.limit(0), 1).isEmpty()
 
 
 def test_copies_are_thinned_out_before_any_shuffle(skewed):
