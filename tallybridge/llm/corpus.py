@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybridge.plans.sieve import sifted
+from tallybridge.plans.storage import staged
 from tallybridge.sources.tables import table_path
 
 # The inside of a character class: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -59,16 +61,40 @@ def take_rows(docs: DataFrame, decisions: DataFrame, *also: str) -> DataFrame:
     repeats of one document; the one whose other columns come first as JSON stands for them all.
     """
     wanted = decisions.where("copies > 0").groupBy("row_key").agg(F.sum("copies").alias("copies"))
-    other_columns = F.to_json(F.col("row").dropFields("text"))
     return (
-        docs.select(row_key(*also), F.struct("*").alias("row"))
-        .groupBy("row_key")
-        .agg(F.min_by("row", other_columns).alias("row"))
+        _without_repeats(_keyed(docs, *also))
         .join(wanted, "row_key")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select("row.*")
     )
 
 
+def drop_rows(docs: DataFrame, verdicts: DataFrame, kept: Column) -> DataFrame:
+    """The ``kept`` documents, with all their columns and without repeats, as ``take_rows`` gives.
+
+    ``verdicts`` has a ``row_key`` for each row of ``docs``. Most documents stay and occur once. A
+    sieve of the others lets those pass without a shuffle.
+    """
+    exceptions = staged(
+        verdicts.groupBy("row_key")
+        .agg(F.count("*").alias("n_rows"), F.bool_or(kept).alias("stays"))
+        .where("n_rows > 1 OR NOT stays"),
+        "exceptions",
+    )
+    rows = sifted(_keyed(docs), exceptions, ["row_key"], "is_suspect")
+    suspects = _without_repeats(rows.where("is_suspect"))
+    cleared = suspects.join(exceptions.where("NOT stays"), "row_key", "anti")
+    return rows.where("NOT is_suspect").select("row").union(cleared.select("row")).select("row.*")
+
+
+def _keyed(docs: DataFrame, *also: str) -> DataFrame:
+    return docs.select(row_key(*also), F.struct("*").alias("row"))
+
+
+def _without_repeats(keyed: DataFrame) -> DataFrame:
+    other_columns = F.to_json(F.col("row").dropFields("text"))
+    return keyed.groupBy("row_key").agg(F.min_by("row", other_columns).alias("row"))
+
+
 def _fold() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % N_FOLDS

@@ -2,16 +2,18 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallybridge.llm import queries
-from tallybridge.llm.corpus import read_corpus_table, row_key, take_rows
+from tallybridge.llm.corpus import drop_rows, read_corpus_table, row_key, take_rows
+from tallybridge.plans.sieve import MAX_KEYS, sifted
 from tallybridge.plans.storage import staged
 from tests.llm.corpora import corpus, doc, labels, odd_docs, prose, words_of, write_corpus
-from tests.support import tuples
+from tests.support import assert_same_rows, tuples
 
 
 def ids_of(rows):
@@ -79,3 +81,16 @@ def test_applying_decisions_shuffles_the_texts_once(spark, sample_dir, tiny_slic
     decisions = staged(docs.select(row_key(), F.lit(1).alias("copies")), "decisions")
     take_rows(docs, decisions).explain()
     assert capsys.readouterr().out.count("Exchange") == 2
+
+
+@pytest.mark.parametrize("max_keys", [0, MAX_KEYS])
+def test_dropping_equals_taking_the_rest_with_or_without_a_sieve(spark, monkeypatch, max_keys):
+    monkeypatch.setattr("tallybridge.llm.corpus.sifted", partial(sifted, max_keys=max_keys))
+    rows = odd_docs() + [doc(100 + i, f"text {i % 7}") for i in range(50)]
+    rows += [doc(200, "twice", source=source) for source in "ba"] + [doc(201, "twice")] * 2
+    docs = corpus(spark, rows)
+    verdicts = docs.select(row_key(), F.expr("nvl(doc_id % 3 <> 0, true) AS kept"))
+    expected = take_rows(docs, verdicts.distinct().withColumn("copies", F.col("kept").cast("int")))
+    left = drop_rows(docs, verdicts, F.col("kept"))
+    assert_same_rows(left, expected)
+    assert tuples(left.where("doc_id IN (200, 201)").select("doc_id", "source")) == [(200, "a")]
