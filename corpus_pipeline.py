@@ -8,7 +8,7 @@ never clash with a stage's own. Null texts count as empty, and no rows give no r
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybridge.llm.corpus import read_corpus_table, take_rows
+from tallybridge.llm.corpus import drop_rows, read_corpus_table, take_rows
 from tallybridge.llm.exact_dedup import find_copies
 from tallybridge.llm.near_dedup import find_near_copies
 from tallybridge.llm.queries import packing_manifest, quality_filter, training_mix
@@ -22,12 +22,12 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in white space, keep one row: that with the smallest id."""
-    return _one_row_each(docs, find_copies(docs).where("kept"))
+    return drop_rows(docs, find_copies(docs), kept=F.col("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each group linked by 80% of their five-word shingles."""
-    return _one_row_each(docs, find_near_copies(docs).where("row_key = keep_key"))
+    return drop_rows(docs, find_near_copies(docs), kept=F.col("row_key") == F.col("keep_key"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +58,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
     return docs
-
-
-def _one_row_each(docs: DataFrame, keepers: DataFrame) -> DataFrame:
-    return take_rows(docs, keepers.select("row_key").distinct().withColumn("copies", F.lit(1)))
