@@ -19,8 +19,9 @@ ship_with_tasks(__name__)
 
 ID_BYTES = 4
 
-# About 150 MB per Python worker. The words met first are the common ones, so none is evicted.
-_MAX_CACHED_WORDS = 1_000_000
+# About a million words per Python worker. Those met first are the common ones, so none is evicted.
+_MAX_CACHE_BYTES = 40 * 2**20
+_CACHED = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
 _WORD_CHUNK_BYTES = 2**22
 _TEXTS_PER_CALL = 512
 
@@ -43,7 +44,7 @@ def tokenize(
     several times as fast, by encoding each distinct word once.
     """
     # A Python worker keeps a broadcast value from task to task, and with it this cache of words.
-    shared = docs.sparkSession.sparkContext.broadcast((Tokenizer.from_file(path), {}))
+    shared = docs.sparkSession.sparkContext.broadcast((Tokenizer.from_file(path), []))
     piece_bytes = max_length * ID_BYTES
     end = array("I", [end_id]).tobytes()
 
@@ -60,6 +61,7 @@ def tokenize(
                 else:
                     encoded = _encode(tokenizer, texts.to_pylist())
                 yield _cut(batch["doc_id"][rows], [ids + end for ids in encoded], piece_bytes)
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
@@ -76,22 +78,30 @@ def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> list[bytes]:
     ]
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, cache: dict[str, bytes]) -> np.ndarray:
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, cache: list[pa.Table]) -> np.ndarray:
     words = split_words(texts)
-    vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-    known = list(map(cache.get, vocabulary))
-    new_words = [word for word, ids in zip(vocabulary, known) if ids is None]
-    new_ids = _encode(tokenizer, new_words)
-    if len(cache) < _MAX_CACHED_WORDS:
-        cache.update(zip(new_words, new_ids))
-
-    fresh = iter(new_ids)
-    ids_of = pa.array([next(fresh) if ids is None else ids for ids in known], pa.large_binary())
+    ids_of = _encode_vocabulary(tokenizer, words.vocabulary.cast(pa.large_string()), cache)
     bounds = np.append(0, words.counts.cumsum())
     per_text = pa.LargeListArray.from_arrays(bounds, ids_of.take(words.ids))
     return as_bytes(pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())))
 
 
+def _encode_vocabulary(tokenizer: Tokenizer, words: pa.Array, cache: list[pa.Table]) -> pa.Array:
+    """The ids of distinct words. Only those that ``cache`` lacks are encoded, and then added."""
+    cached = pa.concat_tables([_CACHED.empty_table(), *cache])
+    # The few words are hashed and the many cached ones looked up among them, not the reverse.
+    places = pc.index_in(cached["word"], value_set=words)
+    known = places.drop_null().to_numpy()
+    new = np.delete(np.arange(len(words)), known)
+    new_words = words.take(new)
+    new_ids = _encode(tokenizer, new_words.to_numpy(zero_copy_only=False))
+    fresh = pa.table([new_words, new_ids], schema=_CACHED)
+    if new.size and cached.nbytes < _MAX_CACHE_BYTES:
+        cache[:] = [pa.concat_tables([cached, fresh]).combine_chunks()]
+    found = pa.concat_tables([cached.filter(places.is_valid()), fresh])["ids"].combine_chunks()
+    return found.take(np.concatenate([known, new]).argsort())
+
+
 def _cut(doc_ids: pa.Array, documents: Sequence[bytes], piece_bytes: int) -> pa.RecordBatch:
     rows, starts, pieces = zip(
         *(
