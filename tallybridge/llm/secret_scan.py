@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tallybridge.llm.arrays import let, running_totals
 from tallybridge.llm.corpus import row_key, text_or_empty
 from tallybridge.llm.trigram_index import ANYTHING, build_index, search, trigram_query
-from tallybridge.plans.joins import broadcast_if_small
+from tallybridge.plans.joins import MAX_BROADCAST_ROWS
+from tallybridge.plans.sieve import sifted
 from tallybridge.plans.storage import staged
 
 
@@ -79,11 +80,17 @@ def find_secrets(
     spans = F.transform(
         in_order, lambda span: F.struct(*[span[f].alias(f) for f in ("kind", "start", "end")])
     )
-    return (
-        docs.select("doc_id", row_key(), text_or_empty().alias("text"))
-        .join(broadcast_if_small(candidates), "row_key", "left")
-        .select("doc_id", "text", spans.alias("spans"))
-    )
+    texts = docs.select("doc_id", row_key(), text_or_empty().alias("text"))
+    return _with_queries(texts, candidates).select("doc_id", "text", spans.alias("spans"))
+
+
+def _with_queries(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Add the ``queries`` that each text satisfies. At most the likely candidates are shuffled."""
+    if candidates.count() <= MAX_BROADCAST_ROWS:
+        return texts.join(F.broadcast(candidates), "row_key", "left")
+    texts = sifted(texts, candidates, ["row_key"], "is_likely")
+    likely = texts.where("is_likely").join(candidates, "row_key", "left")
+    return likely.unionByName(texts.where("NOT is_likely"), allowMissingColumns=True)
 
 
 def _verified_spans(text: Column, rule: Rule, rank: int) -> Column:

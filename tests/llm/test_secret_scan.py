@@ -52,8 +52,11 @@ def test_sample_documents(spark, sample_dir, no_python_workers):
     assert_same_rows(queries.secret_spans(spark, sample_dir), expected)
 
 
-@pytest.mark.parametrize("has_full_index", [False, True])
-def test_the_index_loses_no_span(spark, has_full_index):
+@pytest.mark.parametrize(
+    ("has_full_index", "max_broadcast_rows"), [(False, 1_000), (True, 1_000), (False, 0)]
+)
+def test_the_index_loses_no_span(spark, monkeypatch, has_full_index, max_broadcast_rows):
+    monkeypatch.setattr("tallybridge.llm.secret_scan.MAX_BROADCAST_ROWS", max_broadcast_rows)
     rng = random.Random(7)
     rows = [doc(100 + i, "".join(rng.choices(FRAGMENTS, k=i % 40))) for i in range(400)]
     rows += [doc(98, "token: token: abcdefgh AKIA" + "Z" * 16)]
