@@ -23,13 +23,15 @@ class Rule:
     """One kind of secret. ``pattern`` is a Java expression that never matches the empty text.
 
     The secret is the capture ``group``, which must end where the match ends. Matches are leftmost
-    and do not overlap; those whose secret is shorter than ``min_length`` are then dropped.
+    and do not overlap; those whose secret is shorter than ``min_length`` are then dropped. A span
+    covers the secret alone, or with ``whole_match`` also what leads up to it, such as its name.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -39,6 +41,7 @@ BASE_RULES = (
         r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=6,
+        whole_match=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
@@ -102,9 +105,13 @@ def _verified_spans(text: Column, rule: Rule, rank: int) -> Column:
     def extract(group: int) -> Column:
         return F.regexp_extract_all(text, F.lit(rule.pattern), group)
 
-    def span(secret: Column, end: Column) -> Column:
+    def width_if_kept(match: Column, secret: Column) -> Column:
+        covered = match if rule.whole_match else secret
+        return F.when(F.length(secret) >= rule.min_length, F.length(covered))
+
+    def span(width: Column, end: Column) -> Column:
         return F.struct(
-            (end - F.length(secret)).alias("start"),
+            (end - width).alias("start"),
             F.lit(rank).alias("rank"),
             F.lit(rule.kind).alias("kind"),
             end.alias("end"),
@@ -114,8 +121,8 @@ def _verified_spans(text: Column, rule: Rule, rank: int) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         secrets = extract(rule.group) if rule.group else matches
-        spans = F.zip_with(secrets, running_totals(steps), span)
-        long_enough = F.filter(spans, lambda s: s["end"] - s["start"] >= rule.min_length)
+        spans = F.zip_with(F.zip_with(matches, secrets, width_if_kept), running_totals(steps), span)
+        long_enough = F.filter(spans, lambda s: s["start"].isNotNull())
         return F.when(F.size(matches) > 0, long_enough)
 
     return let(extract(0), located)

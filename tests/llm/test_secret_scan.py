@@ -31,7 +31,7 @@ FRAGMENTS = [
 
 def plain_spans(text):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if kind == "assign" else group), rank, kind, match.end(group))
         for rank, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
@@ -52,6 +52,22 @@ def test_sample_documents(spark, sample_dir, no_python_workers):
     assert_same_rows(queries.secret_spans(spark, sample_dir), expected)
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark):
+    # These credentials are made up for the test.
+    expected = {
+        "password=abcdef": [("assign", 0, 15)],
+        "password=abcde": [],
+        "token=token: abcdefgh": [],
+        "passwd=abc \U0001f600 API_KEY' : 'abcdef'": [("assign", 13, 31)],
+        f'token = "{"f" * 24}"': [("assign", 0, 33), ("hex", 9, 33)],
+        f"secret:AKIA{'Z' * 16}": [("assign", 0, 27), ("access", 7, 27)],
+        f"{'0' * 23}apikey=uvwxyz": [("hex", 0, 24), ("assign", 23, 36)],
+        "a://me:pw@host": [("url_password", 7, 9)],
+    }
+    found = find_secrets(corpus(spark, [doc(i, text) for i, text in enumerate(expected)]))
+    assert {row.text: list(map(tuple, row.spans)) for row in found.collect()} == expected
+
+
 @pytest.mark.parametrize(
     ("has_full_index", "max_broadcast_rows"), [(False, 1_000), (True, 1_000), (False, 0)]
 )
