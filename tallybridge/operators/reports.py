Count accounts apart from volumes in dashboard_cube

Symptom: dashboard_cube wrote and read 70 MB of shuffle for a 20 MB register.
Evidence: The distinct count copied each account row, sums included, to all four grains; that stage turned 326,348 rows into 882,749 and wrote 51 MB.
Fix: Sum volumes per month and provider, shuffle only the keys of accounts, and count each account where it first appears, so that subtotals are plain sums. Nothing is broadcast.
Effect: at 1 GB of input CPU 279 -> 246 s, shuffle 0.77 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.18 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 277 -> 118 MB; at 6 GB of input CPU 774 -> 617 s, shuffle 4.79 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 1.09 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 1141 -> 504 MB; with hot keys, at 1 GB of input CPU 186 -> 246 s, shuffle 0.69 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.18 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 277 -> 118 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybridge.functions.accounts import register_totals
-from tallybridge.functions.nulls import all_present
+from tallybridge.functions.nulls import all_present, or_zero
 from tallybridge.functions.times import day_of, month_of, year_month
 from tallybridge.operators.ledger import ALL_TYPES
 from tallybridge.operators.matching import with_provider_labels
@@ -86,27 +86,32 @@ def trend(monthly_turnover: DataFrame) -> DataFrame:
 
 def volume_cube(entries: DataFrame, company: str) -> DataFrame:
     """Volumes and exact account counts per currency, with subtotals over months and providers."""
-    # Subtotals repeat their input four times, so entries are first reduced to one row per account.
-    accounts = (
+    dated = (
         with_provider_labels(entries)
         .where(all_present(["datetime", "currency"]))
         .withColumn("year_month", year_month("datetime"))
-        .groupBy("currency", "year_month", "provider_name", "account_name")
-        .agg(F.count("*").alias("n_entries"), *register_totals(company))
     )
+    # Subtotals repeat their input four times, so it is first reduced to months and providers.
+    # Accounts are counted apart from volumes, so that no sum is shuffled once per account.
+    volumes = dated.groupBy("currency", "year_month", "provider_name").agg(
+        F.count("*").alias("n_entries"), *register_totals(company)
+    )
+    cells = volumes.unionByName(_additive_account_counts(dated), allowMissingColumns=True)
     grains = {
         "month_provider": ["currency", "year_month", "provider_name"],
         "month": ["currency", "year_month"],
         "provider": ["currency", "provider_name"],
         "all": ["currency"],
     }
+    grain_no = F.grouping_id().cast("int")
+    accounts_by_grain = F.array(*[F.sum(f"{name}_accounts") for name in grains])
     measures = [
         F.sum("n_entries").alias("n_entries"),
-        F.count_distinct("account_name").alias("n_accounts"),
+        or_zero(F.get(accounts_by_grain, grain_no)).alias("n_accounts"),
         *[F.sum(name).alias(name) for name in ("deposits", "payouts", "commissions")],
     ]
-    grain = F.get(F.lit(list(grains)), F.grouping_id().cast("int")).alias("grain")
-    cube = accounts.groupingSets(list(grains.values()), *grains["month_provider"]).agg(
+    grain = F.get(F.lit(list(grains)), grain_no).alias("grain")
+    cube = cells.groupingSets(list(grains.values()), *grains["month_provider"]).agg(
         grain, *measures
     )
     return cube.select("currency", "grain", *cube.drop("currency", "grain").columns)
@@ -143,5 +148,35 @@ def restatements(entries: DataFrame, company: str) -> DataFrame:
     )
 
 
+def _additive_account_counts(dated: DataFrame) -> DataFrame:
+    """Per month, provider and currency, counts that add up to each grain's distinct accounts.
+
+    Within a subtotal, an account counts only in the first month and provider where it appears.
+    """
+    cell = ["year_month", "provider_name", "currency"]
+    # However busy an account is, at most one row per month and provider reaches its window.
+    active = dated.where(all_present(["account_name"])).select(*cell, "account_name").distinct()
+    account = Window.partitionBy("account_name", "currency")
+    # Neither order has ties, so a retried task counts each account in the same cell.
+    by_month = account.orderBy("year_month", "provider_name")
+    by_provider = account.orderBy("provider_name", "year_month")
+    previous = {
+        "previous_month": F.lag("year_month").over(by_month),
+        "previous_provider": F.lag("provider_name").over(by_provider),
+    }
+    is_new_month = ~F.equal_null("year_month", "previous_month")
+    is_new_provider = ~F.equal_null("provider_name", "previous_provider")
+    return (
+        active.withColumns(previous)
+        .groupBy(*cell)
+        .agg(
+            F.count("*").alias("month_provider_accounts"),
+            F.count_if(is_new_month).alias("month_accounts"),
+            F.count_if(is_new_provider).alias("provider_accounts"),
+            F.count_if(F.col("previous_month").isNull()).alias("all_accounts"),
+        )
+    )
+
+
 def _month_no(date: str) -> Column:
     return F.year(date) * 12 + F.month(date)

@@ -73,3 +73,12 @@ def test_filters_reach_the_scans(plan_of):
 
 def test_top_clients_are_cut_down_before_their_month_is_gathered(plan_of):
     assert operators(plan_of("top_clients")).count("WindowGroupLimit") == 2
+
+
+def test_the_cube_shuffles_accounts_without_sums_and_never_repeats_them(plan_of):
+    plan = plan_of("dashboard_cube")
+    steps = re.findall(r"^\(\d+\) (Exchange|Expand)\nInput (.*account_name.*)", plan, re.MULTILINE)
+    assert [operator for operator, _ in steps] == ["Exchange", "Exchange"]
+    shuffled = {name for _, columns in steps for name in re.findall(r"(\w+)#", columns)}
+    assert shuffled == {"currency", "year_month", "provider_name", "account_name"}
+    assert not re.search("Broadcast|SinglePartition", plan)

@@ -158,3 +158,45 @@ def test_reversals_equal_working_through_a_stack(run, any_slicing):
             expected.append((row["posting_id"], stack.pop() if stack else None))
     found = run(reconciliation.reversed_deposits, postings)
     assert_same_rows(found.select("reversal_id", "deposit_id"), expected)
+
+
+def test_the_cube_counts_an_account_once_in_each_subtotal(run):
+    entries = [entry(1, 0, 100), entry(1, 0, 100), entry(2, 0, 30, 1, **PAYOUT)]
+    entries += [entry(3, 31 * DAY, 50), entry(4, 31 * DAY, 9, 2, **ACCOUNT_FEE)]
+    entries += [entry(5, 31 * DAY, 7, account_name="Bolt_USD"), entry(6, 0, 5, currency="EUR")]
+    assert tuples(run(reporting.dashboard_cube, entries=entries)) == [
+        ("EUR", "all", None, None, 1, 1, 5, 0, 0),
+        ("EUR", "month", "2024-01", None, 1, 1, 5, 0, 0),
+        ("EUR", "month_provider", "2024-01", "North Bank", 1, 1, 5, 0, 0),
+        ("EUR", "provider", None, "North Bank", 1, 1, 5, 0, 0),
+        ("USD", "all", None, None, 6, 2, 257, 30, 3),
+        ("USD", "month", "2024-01", None, 3, 1, 200, 30, 1),
+        ("USD", "month", "2024-02", None, 3, 2, 57, 0, 2),
+        ("USD", "month_provider", "2024-01", "North Bank", 2, 1, 200, 0, 0),
+        ("USD", "month_provider", "2024-01", "nan", 1, 1, 0, 30, 1),
+        ("USD", "month_provider", "2024-02", "North Bank", 2, 2, 57, 0, 0),
+        ("USD", "month_provider", "2024-02", COMPANY, 1, 1, 0, 0, 2),
+        ("USD", "provider", None, "North Bank", 4, 2, 257, 0, 0),
+        ("USD", "provider", None, COMPANY, 1, 1, 0, 0, 2),
+        ("USD", "provider", None, "nan", 1, 1, 0, 30, 1),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("names", "n_accounts"),
+    [([None, None], 0), ([None, ""], 1), (["Acme_USD", "acme_USD"], 2)],
+    ids=["missing", "empty", "other case"],
+)
+def test_the_cube_keeps_entries_without_an_account_or_amount(run, names, n_accounts):
+    entries = [
+        entry(1, 0, 100, account_name=names[0], provider_name=None),
+        entry(2, 0, None, None, account_name=names[1], provider_name="nan"),
+        entry(3, None, 5, account_name="Undated_USD"),
+        entry(4, 0, 5, currency=None),
+    ]
+    assert tuples(run(reporting.dashboard_cube, entries=entries)) == [
+        ("USD", "all", None, None, 2, n_accounts, 100, 0, 0),
+        ("USD", "month", "2024-01", None, 2, n_accounts, 100, 0, 0),
+        ("USD", "month_provider", "2024-01", "nan", 2, n_accounts, 100, 0, 0),
+        ("USD", "provider", None, "nan", 2, n_accounts, 100, 0, 0),
+    ]
